@@ -75,7 +75,8 @@ def _measure(matrix: SparseMatrix, assignment: DataFrame, k: int) -> _Fit:
     explained = sum(size * length for size, length in zip(sizes, lengths)) - corpus_length / max(sum(sizes), 1)
 
     squares = F.array(*(F.greatest(1 - 2 * dot + length, F.lit(0.0)) for dot, length in zip(parts, lengths)))
-    docs = materialize(assignment.join(matrix.times(centres, k), "doc").select("doc", "cluster_no", squares.alias("squares")))
+    dots = assignment.join(matrix.times(centres, k), "doc")
+    docs = materialize(dots.select("doc", "cluster_no", squares.alias("squares")))
     return _Fit(docs, centres, sizes, explained, docs.where(_cheapest(F.col("squares")) != F.col("cluster_no")).count())
 
 

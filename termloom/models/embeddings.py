@@ -9,7 +9,7 @@ from termloom.functions.numbers import quotient, total
 from termloom.models.algebra import SparseMatrix, elements, scaled
 from termloom.models.svd import truncated_svd
 from termloom.operators.joins import attach, broadcast_if_small
-from termloom.operators.ordering import running_totals, top_per_group
+from termloom.operators.ordering import SortedRows, top_per_group
 from termloom.workspace import materialize
 
 # Raising context counts to this power keeps rare contexts from getting extreme weights.
@@ -33,7 +33,9 @@ def fit_word_vectors(meetings: DataFrame, width: int = 24, tolerance: float = 0.
     return measured.select("word", F.transform("vector", lambda element: element / F.col("length")).alias("vector"))
 
 
-def nearest_words(vectors: DataFrame, k: int = 5, n_orders: int = 12, block_size: int = 1024, seed: int = 0) -> DataFrame:
+def nearest_words(
+    vectors: DataFrame, k: int = 5, n_orders: int = 12, block_size: int = 1024, seed: int = 0
+) -> DataFrame:
     """``word, place, neighbour, similarity``: about the ``k`` nearest unit vectors, by exact cosine.
 
     The words are sorted ``n_orders`` times by the sides of random hyperplanes that they lie on, which
@@ -60,12 +62,13 @@ def nearest_words(vectors: DataFrame, k: int = 5, n_orders: int = 12, block_size
         for _ in range(k):
             cosines[everyone, chosen] = -np.inf
             chosen = cosines.argmax(axis=1)
-            picks.append(pd.DataFrame({"word": words, "neighbour": words[chosen], "similarity": cosines[everyone, chosen]}))
+            similarity = cosines[everyone, chosen]
+            picks.append(pd.DataFrame({"word": words, "neighbour": words[chosen], "similarity": similarity}))
         found = pd.concat(picks)
         return found[np.isfinite(found["similarity"])]
 
     signed = materialize(vectors.select("word", F.posexplode(signatures("vector")).alias("order", "signature")))
-    placed = running_totals(signed, ["signature", "word"], {"place": F.lit(1)}, within=["order"])
+    placed = SortedRows(signed, ["signature", "word"], within=["order"]).numbered("place")
     blocks = placed.select("word", "order", quotient(F.col("place") - 1, block_size).alias("block"))
     offers = blocks.join(broadcast_if_small(vectors), "word").groupBy("order", "block")
     offers = offers.applyInPandas(nearest_in_block, "word string, neighbour string, similarity double")

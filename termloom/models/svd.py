@@ -38,7 +38,8 @@ def truncated_svd(matrix: SparseMatrix, k: int, tolerance: float, seed: int = 0)
         size = older + width
         newest = basis.withColumn("vector", F.slice("vector", older + 1, width))
         image = matrix.times(materialize(matrix.transposed_times(newest, width)), width).toDF(matrix.row, "image")
-        both = materialize(basis.join(image, matrix.row).select(matrix.row, F.concat("vector", "image").alias("vector")))
+        side_by_side = basis.join(image, matrix.row).withColumn("vector", F.concat("vector", "image"))
+        both = materialize(side_by_side.drop("image"))
 
         products = gram(both, size + width)
         overlap, image_products = products[:size, size:], products[size:, size:]

@@ -52,7 +52,8 @@ def _initial_mixes(postings: DataFrame, k: int) -> DataFrame:
     members = fit_clusters(postings, k, _ROUGH_CLUSTERING).members
     own_topic = F.coalesce("cluster_no", F.pmod(F.xxhash64("doc"), k))
     shares = ((own_topic == topic).cast("double") * _HEAD_START + (1 - _HEAD_START) / k for topic in range(k))
-    return postings.select("doc").distinct().join(members, "doc", "left").select("doc", F.array(*shares).alias("vector"))
+    docs = postings.select("doc").distinct().join(members, "doc", "left")
+    return docs.select("doc", F.array(*shares).alias("vector"))
 
 
 def _expected_counts(counts: SparseMatrix, words: DataFrame, mixes: DataFrame, key: str, k: int) -> DataFrame:

@@ -99,7 +99,8 @@ def rising_words(lines: DataFrame, stopwords: DataFrame | None = None, min_freq:
 
     sizes = weekly.groupBy("week_start").agg(F.sum("freq").cast("double").alias("size"))
     weeks = materialize(sizes.join(a_week_later(sizes, "size"), "week_start"))
-    compared = weekly.where(F.col("freq") >= min_freq).join(a_week_later(weekly, "freq"), ["week_start", "word"], "left")
+    frequent = weekly.where(F.col("freq") >= min_freq)
+    compared = frequent.join(a_week_later(weekly, "freq"), ["week_start", "word"], "left")
     lift = (F.col("freq") + 1) * F.col("previous_size") / ((F.col("previous_freq") + 1) * F.col("size"))
     lifted = attach(compared.fillna({"previous_freq": 0}), weeks, "week_start").withColumn("lift", lift)
     best = top_per_group(lifted, ["week_start"], [F.round("lift", 9).desc(), "word"], k)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.ordering import number_rows
+from termloom.operators.ordering import SortedRows
 
 # A word is a stop word when it occurs more often than this, and a report names the top ten.
 STOP_WORD_THRESHOLD = 4000
@@ -40,7 +40,7 @@ def rank_order() -> list[Column]:
 
 def rank_by_frequency(counts: DataFrame) -> DataFrame:
     """The counts in rank order, with their ``place`` from 1."""
-    return number_rows(counts, rank_order(), "place").select("place", *counts.columns)
+    return SortedRows(counts, rank_order()).numbered("place").select("place", *counts.columns)
 
 
 def top_words(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:

@@ -1,17 +1,17 @@
 """Inverted indexes, with and without occurrence counts.
 
-Flat postings are the form to compute with. An index packs them into one sorted list per word, cut
-into segments of bounded length; most words need only segment 0.
+Flat postings are the form to compute with. An index packs them into one sorted list per word. The
+few words whose lists would be too long for a row get several, called segments.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.ordering import number_rows, running_totals
+from termloom.operators.ordering import SortedRows
 from termloom.operators.segments import pack
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import remove_stopwords, skip_words
-from termloom.workspace import pin
+from termloom.workspace import materialize, pin
 
 
 def term_frequency(tokens: DataFrame) -> DataFrame:
@@ -36,12 +36,15 @@ def count_documents(rows: DataFrame) -> int:
 
 def inverted_index(tokens: DataFrame) -> DataFrame:
     """The sorted, distinct ``docs`` of each word, from tokens or postings."""
-    return pack(tokens.select("word", "doc").distinct(), "word", "doc", F.col("doc"), "docs")
+    return pack(materialize(tokens.select("word", "doc").distinct()), "word", "doc", F.col("doc"), "docs")
 
 
-def frequency_index(postings: DataFrame) -> DataFrame:
-    """The ``postings`` of each word: its (``doc``, ``tf``) pairs in document order."""
-    return pack(postings, "word", "doc", F.struct("doc", "tf"), "postings")
+def frequency_index(postings: DataFrame, stored: bool = False) -> DataFrame:
+    """The ``postings`` of each word: its (``doc``, ``tf``) pairs in document order.
+
+    The input is materialized first, unless it is ``stored`` and so is cheap to read again.
+    """
+    return pack(postings if stored else materialize(postings), "word", "doc", F.struct("doc", "tf"), "postings")
 
 
 def drop_counts(index: DataFrame) -> DataFrame:
@@ -51,10 +54,12 @@ def drop_counts(index: DataFrame) -> DataFrame:
 
 def assign_word_ids(index: DataFrame) -> DataFrame:
     """Sort an index and number its words 1..N in byte order. A word's segments share its id."""
-    numbered = number_rows(index, ["word", "segment"], "word_id")
-    if not numbered.where(F.col("segment") > 0).isEmpty():
-        starts_word = (F.col("segment") == 0).cast("long")
-        numbered = pin(running_totals(numbered.drop("word_id"), ["word", "segment"], {"word_id": starts_word}))
+    ordered = SortedRows(index, ["word", "segment"])
+    starts_word = F.col("segment") == 0
+    if ordered.rows.where(~starts_word).isEmpty():
+        numbered = ordered.numbered("word_id")
+    else:
+        numbered = pin(ordered.with_totals({"word_id": starts_word.cast("long")}))
     return numbered.select("word_id", *index.columns)
 
 

@@ -9,13 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import broadcast_if_small, shuffle_partitions
+from termloom.functions.numbers import quotient
+from termloom.operators.joins import broadcast_if_small
 from termloom.workspace import materialize, pin
 
 Order = Sequence[Column | str]
-
-# A block holds 2**22 consecutive positions, and so at most that many rows.
-BLOCK_BITS = 22
+Totals = Mapping[str, Column]
 
 # Spark keeps a row's place in its partition in the low 33 bits of monotonically_increasing_id.
 _PLACE_MASK = (1 << 33) - 1
@@ -31,66 +30,73 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, k:
     return best.withColumn("place", F.col("place").cast("long"))
 
 
-def number_rows(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
-    """Sort ``rows`` and number them 1..N in a new column. ``order_by`` must leave no ties."""
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
-    sliced = pin(rows.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), name: place}))
-    carried = pin(_carried_into_slices(sliced, (), {name: F.lit(1)}))
-    return _add_carried(sliced, F.broadcast(carried), (), [name])
-
+class SortedRows:
+    """Rows sorted by ``order_by``, which must leave no ties, in groups of the non-null columns ``within``.
 
-def running_totals(
-    rows: DataFrame, order_by: Order, totals: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """Sort ``rows`` and add a column per entry of ``totals``: its sum up to and including each row.
-
-    The sums start again in each group of the non-null columns ``within``. The slices are Spark's
-    range partitions, so they are even under any skew and their summary is small enough to broadcast.
+    The slices are Spark's range partitions. They are even under any skew, and their summary is small
+    enough to broadcast. Their bounds come from a sample, so the sorted rows are checkpointed, lest the
+    summary and the rows see different bounds. Both methods return the rows in their sorted order.
     """
-    ranged = rows.repartitionByRange(*within, *order_by)
-    sliced = pin(ranged.withColumn("_slice", F.spark_partition_id()))
-    carried = pin(_carried_into_slices(sliced, within, totals))
-    in_place = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-    summed = _sum_in_slices(in_place, within, order_by, totals)
-    return _add_carried(summed, F.broadcast(carried), within, list(totals))
 
+    def __init__(self, rows: DataFrame, order_by: Order, within: Sequence[str] = ()):
+        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
+        located = rows.orderBy(*within, *order_by).withColumns({"_slice": F.spark_partition_id(), "_place": place})
+        self._sliced = pin(located)
+        self._within = within
+        self.rows = self._sliced.select(*rows.columns)
 
-def running_totals_by_position(
-    rows: DataFrame, within: Sequence[str], position: str, totals: Mapping[str, Column]
-) -> DataFrame:
-    """Running totals along a whole-number ``position`` that is unique in its group.
+    def numbered(self, name: str) -> DataFrame:
+        """Number each group's rows from 1. Without groups that takes no shuffle."""
+        count = {name: F.lit(1)}
+        if self._within:
+            return self.with_totals(count)
+        return self._continued(self._sliced.withColumn(name, F.col("_place")), count)
 
-    Such a position gives the slices by arithmetic, which saves the sort. ``rows`` is read twice.
-    """
-    sliced = rows.withColumn("_slice", F.shiftright(position, BLOCK_BITS))
-    carried = materialize(_carried_into_slices(sliced, within, totals))
-    summed = _sum_in_slices(sliced, within, [position], totals)
-    return _add_carried(summed, broadcast_if_small(carried), within, list(totals))
+    def with_totals(self, totals: Totals) -> DataFrame:
+        """Add a column per entry of ``totals``: its sum over the group up to and including each row."""
+        in_place = self._sliced.repartitionById(max(self._sliced.rdd.getNumPartitions(), 1), "_slice")
+        return self._continued(_sum_in_slices(in_place, self._within, "_place", totals), totals)
 
+    def _continued(self, summed: DataFrame, totals: Totals) -> DataFrame:
+        carried = pin(_carried_into_slices(self._sliced, self._within, totals))
+        return _add_carried(summed.drop("_place"), F.broadcast(carried), self._within, totals)
 
-def with_previous(rows: DataFrame, within: Sequence[str], position: Column, value: str, name: str) -> DataFrame:
-    """Add, as ``name``, the non-null ``value`` of the group's row before; null for its first row.
 
-    ``position`` is a whole number that is unique in its group. ``rows`` is read twice.
+class PositionedRows:
+    """Rows with a whole-number ``position`` that is unique in their group of the columns ``within``.
+
+    Such a position gives slices of at most ``slice_width`` rows by arithmetic, which saves a sort.
+    Both methods read ``rows`` twice.
     """
-    keys = [*within, "_slice"]
-    sliced = rows.withColumn("_slice", F.shiftright(position, BLOCK_BITS))
-    ends = sliced.groupBy(*keys).agg(F.max_by(value, position).alias("_last"))
-    before = F.lag("_last").over(Window.partitionBy(*within).orderBy("_slice"))
-    carried = materialize(ends.select(*keys, before.alias("_carried")).dropna(subset="_carried"))
-    lagged = sliced.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(position)))
-    joined = lagged.join(broadcast_if_small(carried), keys, "left")
-    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_slice", "_carried")
-
-
-def _sum_in_slices(
-    sliced: DataFrame, within: Sequence[str], order_by: Order, totals: Mapping[str, Column]
-) -> DataFrame:
-    so_far = Window.partitionBy(*within, "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+
+    def __init__(self, rows: DataFrame, within: Sequence[str], position: Column, slice_width: int = 2**16):
+        self._sliced = rows.withColumn("_slice", quotient(position, slice_width))
+        self._within = within
+        self._position = position
+
+    def with_totals(self, totals: Totals) -> DataFrame:
+        """Add a column per entry of ``totals``: its sum over the group up to and including each row."""
+        carried = materialize(_carried_into_slices(self._sliced, self._within, totals))
+        summed = _sum_in_slices(self._sliced, self._within, self._position, totals)
+        return _add_carried(summed, broadcast_if_small(carried), self._within, totals)
+
+    def with_previous(self, value: str, name: str) -> DataFrame:
+        """Add, as ``name``, the non-null ``value`` of the group's row before; null for its first row."""
+        keys = [*self._within, "_slice"]
+        ends = self._sliced.groupBy(*keys).agg(F.max_by(value, self._position).alias("_last"))
+        before = F.lag("_last").over(Window.partitionBy(*self._within).orderBy("_slice"))
+        carried = materialize(ends.select(*keys, before.alias("_carried")).dropna(subset="_carried"))
+        lagged = self._sliced.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(self._position)))
+        joined = lagged.join(broadcast_if_small(carried), keys, "left")
+        return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_slice", "_carried")
+
+
+def _sum_in_slices(sliced: DataFrame, within: Sequence[str], position: Column | str, totals: Totals) -> DataFrame:
+    so_far = Window.partitionBy(*within, "_slice").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
-def _carried_into_slices(sliced: DataFrame, within: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+def _carried_into_slices(sliced: DataFrame, within: Sequence[str], totals: Totals) -> DataFrame:
     """What earlier slices add up to: a row for each slice that continues a group."""
     keys = [*within, "_slice"]
     sums = sliced.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
@@ -99,7 +105,7 @@ def _carried_into_slices(sliced: DataFrame, within: Sequence[str], totals: Mappi
     return sums.withColumns(carried).select(*keys, *carried).dropna(how="all", subset=list(carried))
 
 
-def _add_carried(summed: DataFrame, carried: DataFrame, within: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _add_carried(summed: DataFrame, carried: DataFrame, within: Sequence[str], totals: Totals) -> DataFrame:
     joined = summed.join(carried, [*within, "_slice"], "left")
-    full = {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in names}
+    full = {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals}
     return joined.withColumns(full).select(*summed.drop("_slice").columns)

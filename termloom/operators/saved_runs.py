@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import total
 from termloom.operators.counts import STOP_WORD_THRESHOLD, flag_stop_words, frequent_words, merge_counts, rank_order
 from termloom.operators.index import merge_postings
 from termloom.operators.joins import attach
 from termloom.operators.layouts import valid_lines
-from termloom.operators.ordering import running_totals, with_previous
+from termloom.operators.ordering import PositionedRows, SortedRows
 from termloom.workspace import materialize
 
 _FAULTS = ("n_malformed", "n_repeated_words", "n_unsorted", "n_split_postings", "n_id_breaks")
@@ -37,7 +36,7 @@ def merge_run_counts(parsed: DataFrame, threshold: int = STOP_WORD_THRESHOLD) ->
 def rank_run_counts(parsed: DataFrame, threshold: int = STOP_WORD_THRESHOLD) -> DataFrame:
     """Each run's stop words in rank order. The threshold applies to each line before lines are summed."""
     counts = merge_counts(frequent_words(valid_lines(parsed), threshold).select("run_id", "word", "freq"))
-    ranked = running_totals(counts, rank_order(), {"place": F.lit(1)}, within=["run_id"])
+    ranked = SortedRows(counts, rank_order(), within=["run_id"]).numbered("place")
     return ranked.select("run_id", "place", "word", "freq")
 
 
@@ -61,7 +60,7 @@ def audit_frequency_index(parsed: DataFrame) -> DataFrame:
 
     def beside_previous(column: str) -> DataFrame:
         rows = valid.select("run_id", "line_no", column).dropna()
-        return with_previous(rows, ["run_id"], F.col("line_no"), column, "previous")
+        return PositionedRows(rows, ["run_id"], F.col("line_no")).with_previous(column, "previous")
 
     breaks_sequence = F.col("word_id") != F.coalesce("previous", F.lit(0)) + 1
     tallies = lines.groupBy("run_id").agg(

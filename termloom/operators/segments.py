@@ -1,41 +1,44 @@
-"""Packing flat rows into sorted lists of bounded length."""
+"""Packing flat rows into sorted lists whose length doesn't grow with the corpus."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import quotient
 from termloom.operators.joins import attach
-from termloom.operators.ordering import running_totals
 from termloom.settings import SEGMENT_POSTINGS
 from termloom.workspace import materialize
 
 
-def pack(rows: DataFrame, key: str, order_by: str, item: Column, name: str, size: int | None = None) -> DataFrame:
-    """Collect each key's items into the sorted array ``name``, at most ``size`` to a row.
+def pack(rows: DataFrame, key: str, member: str, item: Column, name: str) -> DataFrame:
+    """Collect each key's items, one per ``member``, into the sorted array ``name``.
 
-    A longer list continues in further rows, numbered by ``segment`` from 0, so that no task holds
-    a whole hot key. ``order_by`` must be unique per key and be the first field of ``item``. The
-    result is range-partitioned, so sorting it by key and segment needs no further shuffle.
+    A hot key's members are dealt out by hash over several rows, told apart by ``segment``, so that no
+    task holds them all. Every key has a segment 0. The result is range-partitioned, so sorting it by
+    key and segment needs no further shuffle. ``rows`` is read three times.
     """
-    size = size or SEGMENT_POSTINGS.get(rows.sparkSession)
-    rows = materialize(rows)
+    size = SEGMENT_POSTINGS.get(rows.sparkSession)
     items = F.sort_array(F.collect_list(item)).alias(name)
-    first_segment = F.lit(0).cast("long")
-    long_keys = rows.groupBy(key).count().where(F.col("count") > size).select(key)
-    if long_keys.isEmpty():
-        return rows.repartitionByRange(key).groupBy(key).agg(first_segment.alias("segment"), items)
-
-    long_keys = materialize(long_keys)
-    short_lists = attach(rows, long_keys, key, "left_anti").withColumn("segment", first_segment)
-    placed = running_totals(attach(rows, long_keys, key, "left_semi"), [order_by], {"_place": F.lit(1)}, [key])
-    long_lists = placed.withColumn("segment", quotient(F.col("_place") - 1, size)).drop("_place")
-    return short_lists.unionByName(long_lists).repartitionByRange(key, "segment").groupBy(key, "segment").agg(items)
+    salt = F.hash(member).cast("long")
+    keys = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_segments"), F.min(salt).alias("_least_salt"))
+    hot_keys = materialize(keys.where(F.col("_segments") > 1))
+    if hot_keys.isEmpty():
+        return rows.repartitionByRange(key).groupBy(key).agg(F.lit(0).cast("long").alias("segment"), items)
+    segment = F.coalesce(F.pmod(salt - F.col("_least_salt"), "_segments"), F.lit(0))
+    salted = attach(rows, hot_keys, key, "left").withColumn("segment", segment)
+    return salted.repartitionByRange(key, "segment").groupBy(key, "segment").agg(items)
 
 
 def join_segments(packed: DataFrame, name: str) -> DataFrame:
-    """Put the segments of each list ``name`` together again, for reports that show a list whole.
+    """Merge the segments of each list ``name`` into one sorted array, for reports that show it whole.
 
     This is the one step whose rows grow with the corpus, so nothing that is stored depends on it.
+    Lists that are whole already skip the shuffle, if there is a ``segment`` column to tell by.
     """
     keys = packed.drop("segment", name).columns
-    return packed.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list(name))).alias(name))
+    whole_list = F.sort_array(F.flatten(F.collect_list(name))).alias(name)
+    if "segment" not in packed.columns:
+        return packed.groupBy(*keys).agg(whole_list)
+    divided = packed.where(F.col("segment") > 0).select(*keys)
+    if divided.isEmpty():
+        return packed.drop("segment")
+    joined = attach(packed, divided, keys, "left_semi").groupBy(*keys).agg(whole_list)
+    return attach(packed, divided, keys, "left_anti").drop("segment").unionByName(joined)

@@ -7,7 +7,7 @@ from termloom.functions.numbers import quotient
 from termloom.operators.counts import rank_order
 from termloom.operators.graphs import follow_parents
 from termloom.operators.joins import attach
-from termloom.operators.ordering import number_rows, top_per_group
+from termloom.operators.ordering import SortedRows, top_per_group
 from termloom.operators.word_lists import drop_words, only_words
 from termloom.workspace import materialize
 
@@ -53,7 +53,7 @@ def trace_spellings(counts: DataFrame, min_length: int = 5) -> DataFrame:
     are one edit apart exactly if they share a pattern with one open letter, so each pattern offers
     its best word to all its words. A pattern has at most one word per letter, and one without.
     """
-    ranked = materialize(number_rows(counts.where(F.length("word") >= min_length), rank_order(), "node"))
+    ranked = materialize(SortedRows(counts.where(F.length("word") >= min_length), rank_order()).numbered("node"))
     cuts = ranked.select("node", "word", F.explode(F.sequence(F.lit(0), 2 * F.length("word"))).alias("cut"))
     patterns = cuts.select("node", _open_letter(F.col("word"), F.col("cut")).alias("pattern"))
     offers = patterns.select("node", F.min("node").over(Window.partitionBy("pattern")).alias("best"))
@@ -61,7 +61,8 @@ def trace_spellings(counts: DataFrame, min_length: int = 5) -> DataFrame:
 
     words = ranked.select("node", "word", "freq")
     offered = attach(words.join(best, "node"), words.toDF("best", "parent_word", "parent_freq"), "best")
-    links = offered.where(F.col("parent_freq") > F.col("freq")).select("node", F.col("best").alias("parent"), "parent_word")
+    accepted = offered.where(F.col("parent_freq") > F.col("freq"))
+    links = accepted.select("node", F.col("best").alias("parent"), "parent_word")
     family_tree = materialize(words.join(links, "node", "left"))
     heads = attach(follow_parents(family_tree), words.select("node", "word").toDF("root", "head_word"), "root")
     return family_tree.join(heads, "node").select(

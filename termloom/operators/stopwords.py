@@ -1,4 +1,4 @@
-"""Finding stop words, and judging a list or a threshold."""
+"""Finding stop words, and assessing a list or a threshold."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -30,7 +30,7 @@ def discover_stopwords(
 
 
 def audit_stop_list(counts: DataFrame, stop_list: DataFrame, threshold: int = STOP_WORD_THRESHOLD) -> DataFrame:
-    """Judge each entry of a hand-kept list, and each frequent word that it lacks, against the counts.
+    """Check each entry of a hand-kept list, and each frequent word that it lacks, against the counts.
 
     The ``finding`` is ``unusable`` if no lower-cased word can equal the entry, and otherwise
     ``missing``, ``unused``, ``rare`` or ``confirmed``.

@@ -7,7 +7,7 @@ from termloom.functions.dates import utc_date
 from termloom.functions.numbers import idf, total
 from termloom.operators.counts import rank_order, word_count
 from termloom.operators.index import count_documents, word_stats
-from termloom.operators.ordering import number_rows, running_totals, top_per_group
+from termloom.operators.ordering import SortedRows, top_per_group
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import remove_stopwords
 from termloom.workspace import materialize, pin
@@ -16,7 +16,7 @@ from termloom.workspace import materialize, pin
 def build_dictionary(postings: DataFrame) -> DataFrame:
     """``word_id, word, freq, n_docs, idf`` in word order, with the ids that an index would have."""
     postings = materialize(postings)
-    numbered = number_rows(word_stats(postings), ["word"], "word_id")
+    numbered = SortedRows(word_stats(postings), ["word"]).numbered("word_id")
     rarity = idf(F.col("n_docs"), count_documents(postings))
     return numbered.select("word_id", "word", "freq", "n_docs", rarity.alias("idf"))
 
@@ -28,7 +28,7 @@ def map_word_ids(presence: DataFrame) -> DataFrame:
     """
     words = presence.groupBy("word").agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
     sides = {"old_id": F.col("before"), "new_id": F.col("after")}
-    numbered = running_totals(words, ["word"], {name: present.cast("long") for name, present in sides.items()})
+    numbered = SortedRows(words, ["word"]).with_totals({name: present.cast("long") for name, present in sides.items()})
     return numbered.select("word", *(F.when(present, F.col(name)).alias(name) for name, present in sides.items()))
 
 
@@ -47,7 +47,7 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
 def coverage(counts: DataFrame) -> DataFrame:
     """All words in rank order, each with the share of the text that it and those above it cover."""
     totals = {"place": F.lit(1), "running_freq": F.col("freq")}
-    ranked = pin(running_totals(counts, rank_order(), totals))
+    ranked = pin(SortedRows(counts, rank_order()).with_totals(totals))
     n_tokens = ranked.agg(total("freq")).first()[0]
     return ranked.select("place", "word", "freq", "running_freq", (F.col("running_freq") / n_tokens).alias("coverage"))
 

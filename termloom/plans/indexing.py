@@ -28,7 +28,7 @@ from termloom.sources.results import (
     write_table,
     write_word_list,
 )
-from termloom.workspace import materialize
+from termloom.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,8 @@ def run_inverted_index(
     files.require_absent(spark, output)
     source = TextInput(spark, inputs, options)
     stopwords = read_word_list(spark, stop_list, allow_missing_stop_list)
-    index = assign_word_ids(inverted_index(source.postings(stopwords)))
+    with temporary_tables(spark):
+        index = assign_word_ids(inverted_index(source.postings(stopwords)))
     write_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", presorted=True)
     write_index(index, f"{output}/{INDEX}", presorted=True)
     write_doc_sizes(doc_sizes(source.corpus), sizes)
@@ -81,7 +82,8 @@ def run_frequency_index(
     files.require_absent(spark, output)
     source = TextInput(spark, inputs, options)
     stopwords = read_word_list(spark, stop_list, allow_missing_stop_list)
-    index = assign_word_ids(frequency_index(source.postings(stopwords)))
+    with temporary_tables(spark):
+        index = assign_word_ids(frequency_index(source.postings(stopwords)))
     write_frequency_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", "text", presorted=True)
     write_frequency_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
     write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
@@ -95,10 +97,11 @@ def run_frequency_index(
 def index_corpus(corpus: DataFrame, output: str, stop_list: str, threshold: int = STOP_WORD_THRESHOLD) -> None:
     """Find the stop words of a corpus table and write its frequency ``index``, tokenizing only once."""
     files.require_absent(corpus.sparkSession, output)
-    postings = materialize(build_postings(corpus))
-    stop_words = materialize(frequent_words(word_stats(postings), threshold))
-    write_word_list(stop_words, stop_list)
-    index = assign_word_ids(frequency_index(remove_stopwords(postings, stop_words)))
+    with temporary_tables(corpus.sparkSession):
+        postings = materialize(build_postings(corpus))
+        stop_words = materialize(frequent_words(word_stats(postings), threshold))
+        write_word_list(stop_words, stop_list)
+        index = assign_word_ids(frequency_index(remove_stopwords(postings, stop_words), stored=True))
     write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
 
 
@@ -110,7 +113,8 @@ def export_text_index(corpus: DataFrame, stopwords: DataFrame | None, output: st
     """
     files.require_absent(corpus.sparkSession, output)
     unfit = F.col("doc").rlike(r"\s")
-    index = build_inverted_index(corpus.where(~unfit), stopwords)
+    with temporary_tables(corpus.sparkSession):
+        index = build_inverted_index(corpus.where(~unfit), stopwords)
     write_table(corpus.where(unfit).select("doc").distinct(), f"{output}/{REJECTED_DOCS}")
     write_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
 
@@ -123,7 +127,8 @@ def write_shards(postings: DataFrame, output: str, n_shards: int = N_SHARDS) ->
     """
     spark = postings.sparkSession
     files.require_absent(spark, output)
-    sharded = assign_shards(postings, n_shards)
-    sharded.orderBy("shard", "word", "doc").write.partitionBy("shard").parquet(f"{output}/{SHARDS}")
+    with temporary_tables(spark):
+        sharded = assign_shards(postings, n_shards)
+        sharded.orderBy("shard", "word", "doc").write.partitionBy("shard").parquet(f"{output}/{SHARDS}")
     written = spark.read.schema(sharded.schema).parquet(files.literal(f"{output}/{SHARDS}"))
     return write_table(shard_manifest(written), f"{output}/{MANIFEST}")

@@ -11,7 +11,7 @@ from termloom.functions.dates import utc_month
 from termloom.operators.counts import merge_counts, word_count
 from termloom.operators.index import build_postings
 from termloom.operators.joins import attach
-from termloom.operators.ordering import number_rows
+from termloom.operators.ordering import SortedRows
 from termloom.operators.revisions import latest_revisions, newer_revisions, revision_postings
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import remove_stopwords
@@ -110,7 +110,7 @@ class GrowingDictionary:
         """Add the words of one load, ``word, month``, that have no id yet."""
         known = self.words()
         offered = load.groupBy("word").agg(F.min("month").alias("first_month"))
-        numbered = number_rows(offered.join(known, "word", "left_anti"), ["word"], "word_id")
+        numbered = SortedRows(offered.join(known, "word", "left_anti"), ["word"]).numbered("word_id")
         if not numbered.isEmpty():
             self._log.append({"words": numbered.withColumn("word_id", F.col("word_id") + known.count())})
 

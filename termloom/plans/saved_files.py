@@ -22,7 +22,7 @@ from termloom.sources import files
 from termloom.sources.results import write_counts, write_frequency_index, write_index, write_table
 from termloom.sources.snapshots import new_snapshot
 from termloom.sources.text_files import read_numbered_lines, write_lines
-from termloom.workspace import materialize, pin
+from termloom.workspace import materialize, pin, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +61,9 @@ def run_rank_counts(
     ``stop_lists``, laid out likewise, all at once. Returns the ranked stop words of all runs.
     """
     run_id = F.regexp_replace(parent_folder("path"), r"\Arun_id=", "")
-    lines = read_numbered_lines(spark, runs, recursive=True).withColumn("run_id", run_id)
-    ranked = pin(saved_runs.rank_run_counts(screen(layouts.parse_counts(lines), output, strict), threshold))
+    with temporary_tables(spark):
+        lines = read_numbered_lines(spark, runs, recursive=True).withColumn("run_id", run_id)
+        ranked = pin(saved_runs.rank_run_counts(screen(layouts.parse_counts(lines), output, strict), threshold))
     ordered = ranked.sortWithinPartitions("run_id", "place")
     write_lines(ordered.select("run_id", "word", "freq"), f"{output}/{STOP_WORDS}", folder_by=["run_id"])
     with new_snapshot(spark, stop_lists) as folder:
@@ -82,18 +83,12 @@ def run_number_index(
 
     Words and names are lower-cased, partial counts are added up, and old ids are discarded.
     """
-    groups = {False: unnumbered, True: numbered}
-    if not any(groups.values()):
-        raise ValueError("At least one input path is needed")
-    parts = (
-        read_numbered_lines(spark, *paths).withColumn("numbered", F.lit(has_ids))
-        for has_ids, paths in groups.items()
-        if paths
-    )
     parse = layouts.parse_frequency_index if with_tf else layouts.parse_index
-    entries = layouts.valid_lines(screen(parse(reduce(DataFrame.unionByName, parts)), output, strict))
     write = write_frequency_index if with_tf else write_index
-    write(assign_word_ids(merge_index_entries(entries)), f"{output}/{INDEX_TEXT}", "text", presorted=True)
+    with temporary_tables(spark):
+        parsed = screen(parse(_index_lines(spark, unnumbered, numbered)), output, strict)
+        index = assign_word_ids(merge_index_entries(layouts.valid_lines(parsed)))
+    write(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
 
 
 def merge_count_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -110,7 +105,19 @@ def merge_with_corpus(
 
     A document of the corpus replaces whatever was saved under its name.
     """
-    parsed = screen(layouts.parse_frequency_index(lines), output, strict)
-    postings = saved_runs.overlay_postings(parsed, build_postings(corpus), corpus)
-    index = assign_word_ids(frequency_index(remove_stopwords(postings, stopwords)))
+    with temporary_tables(corpus.sparkSession):
+        parsed = screen(layouts.parse_frequency_index(lines), output, strict)
+        postings = saved_runs.overlay_postings(parsed, build_postings(corpus), corpus)
+        index = assign_word_ids(frequency_index(remove_stopwords(postings, stopwords)))
     write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
+
+
+def _index_lines(spark: SparkSession, unnumbered: Sequence[str], numbered: Sequence[str]) -> DataFrame:
+    parts = [
+        read_numbered_lines(spark, *paths).withColumn("numbered", F.lit(has_ids))
+        for has_ids, paths in ((False, unnumbered), (True, numbered))
+        if paths
+    ]
+    if not parts:
+        raise ValueError("At least one input path is needed")
+    return reduce(DataFrame.unionByName, parts)

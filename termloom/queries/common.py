@@ -1,12 +1,11 @@
 """The starting point of most queries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from termloom.operators.index import build_postings
 from termloom.sources.tables import Tables
 
 
-def indexed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexed_postings(tables: Tables) -> DataFrame:
     """The postings of the corpus of lines, without the words of the hand-kept stop list."""
-    tables = Tables(spark, data_dir)
     return build_postings(tables.lines(), tables.stop_list())

@@ -11,7 +11,8 @@ PLACE = "row_number() OVER (ORDER BY freq DESC, word)"
 
 def words_of(text: str) -> str:
     """The list of words in a text expression."""
-    return f"list_filter(regexp_extract_all({text}, '[{WORD_CHARACTER}]+'), lambda w: regexp_full_match(w, '[A-Za-z]+'))"
+    runs = f"regexp_extract_all({text}, '[{WORD_CHARACTER}]+')"
+    return f"list_filter({runs}, lambda run: regexp_full_match(run, '[A-Za-z]+'))"
 
 
 def unlisted(table: str, column: str = "word") -> str:

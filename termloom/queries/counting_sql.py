@@ -6,7 +6,8 @@ WORD_COUNTS = f"WITH {CORPUS} SELECT word, freq FROM counts"
 
 LEGACY_WORD_COUNTS = f"""
 WITH {FRAGMENTS}
-SELECT fragment AS word, count(*) AS freq FROM fragments WHERE regexp_full_match(fragment, '[A-z]+') GROUP BY fragment"""
+SELECT fragment AS word, count(*) AS freq FROM fragments
+WHERE regexp_full_match(fragment, '[A-z]+') GROUP BY fragment"""
 
 UNION_CORPORA_COUNTS = f"""
 WITH texts AS (SELECT text, true AS is_line FROM corpus_lines UNION ALL SELECT text, false FROM documents)

@@ -14,12 +14,14 @@ from termloom.workspace import materialize
 
 def document_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's distinct words, and those that no other document has."""
-    return doc_vocabulary(indexed_postings(spark, data_dir), Tables(spark, data_dir).read("corpus_lines"))
+    tables = Tables(spark, data_dir)
+    return doc_vocabulary(indexed_postings(tables), tables.read("corpus_lines"))
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each document's ten most telling words by tf-idf weight."""
-    return keywords.top_keywords(indexed_postings(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return keywords.top_keywords(indexed_postings(tables))
 
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +33,5 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents, such as the volumes of a series, through chains of shared rare words."""
-    return keywords.group_families(indexed_postings(spark, data_dir), Tables(spark, data_dir).read("corpus_lines"))
+    tables = Tables(spark, data_dir)
+    return keywords.group_families(indexed_postings(tables), tables.read("corpus_lines"))

@@ -31,7 +31,8 @@ def approx_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_posting_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long posting lists get, to size blocks and foresee skew."""
-    return estimates.estimate_length_quantiles(word_stats(indexed_postings(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return estimates.estimate_length_quantiles(word_stats(indexed_postings(tables)))
 
 
 def approx_word_count_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,5 +45,5 @@ def approx_word_count_lookup(spark: SparkSession, data_dir: str, output: str | N
 def approx_document_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a Bloom filter per document, and shortlist documents for the searches from these alone."""
     tables = Tables(spark, data_dir)
-    filters = write_table(summaries.document_filters(indexed_postings(spark, data_dir)), output or scratch_path(spark))
+    filters = write_table(summaries.document_filters(indexed_postings(tables)), output or scratch_path(spark))
     return summaries.shortlist_documents(filters, required_words(tables.searches(), tables.stop_list()))

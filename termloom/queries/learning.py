@@ -24,9 +24,9 @@ def classify_subjects(spark: SparkSession, data_dir: str, output: str | None = N
 
     Stores the ``model``, its ``predictions``, and their ``accuracy`` on the held-out labels.
     """
-    output = output or scratch_path(spark)
-    labels = Tables(spark, data_dir).read("doc_subjects")
-    postings = materialize(indexed_postings(spark, data_dir))
+    tables, output = Tables(spark, data_dir), output or scratch_path(spark)
+    labels = tables.read("doc_subjects")
+    postings = materialize(indexed_postings(tables))
     SubjectModel.fit(postings, labels.where(~F.col("held_out"))).save(f"{output}/model")
     predictions = write_table(SubjectModel.load(spark, f"{output}/model").predict(postings), f"{output}/predictions")
     report = write_table(accuracy(predictions, labels.where("held_out")), f"{output}/accuracy").first()
@@ -36,15 +36,16 @@ def classify_subjects(spark: SparkSession, data_dir: str, output: str | None = N
 
 def cluster_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the documents into six groups of similar vocabulary, and store the groups' centres."""
-    clustering = fit_clusters(indexed_postings(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    clustering = fit_clusters(indexed_postings(tables))
     write_table(clustering.centres, output or scratch_path(spark))
     return clustering.members
 
 
 def topic_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn six ``topics`` and each document's ``mixes`` of them, store both, and list them together."""
-    output = output or scratch_path(spark)
-    topics = fit_topics(indexed_postings(spark, data_dir))
+    tables, output = Tables(spark, data_dir), output or scratch_path(spark)
+    topics = fit_topics(indexed_postings(tables))
     words = write_table(topics.words, f"{output}/topics").select(F.lit("word"), "*")
     mixes = write_table(topics.mixes, f"{output}/mixes").select(F.lit("doc"), "*")
     return words.union(mixes).toDF("kind", "item", "topic", "weight")
@@ -52,7 +53,8 @@ def topic_model(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def latent_semantic_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Place the documents in ten dimensions, and store the word weights that place new ones."""
-    space = fit_semantic_space(indexed_postings(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    space = fit_semantic_space(indexed_postings(tables))
     write_table(space.word_weights, output or scratch_path(spark))
     return space.coordinates
 

@@ -34,7 +34,9 @@ def read_saved_frequency_index(
     return write_table(saved_runs.line_postings(parsed), f"{output}/postings")
 
 
-def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def merge_saved_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add up the counts of all runs without reading any text again."""
     lines = Tables(spark, data_dir).read("saved_count_lines")
     return saved_files.merge_count_lines(lines, output or scratch_path(spark), strict)

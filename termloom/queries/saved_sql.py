@@ -27,7 +27,8 @@ combined AS (
   SELECT word, doc, tf FROM postings
   UNION ALL
   SELECT lower(word), doc, sum(tf) FROM saved_postings WHERE doc NOT IN (SELECT doc FROM corpus_lines) GROUP BY ALL)
-SELECT {WORD_ID} AS word_id, word, {POSTING_LIST} AS postings FROM combined WHERE {unlisted("stop_list")} GROUP BY word"""
+SELECT {WORD_ID} AS word_id, word, {POSTING_LIST} AS postings
+FROM combined WHERE {unlisted("stop_list")} GROUP BY word"""
 
 AUDIT_SAVED_INDEX = f"""
 WITH {SAVED},

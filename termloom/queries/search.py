@@ -67,4 +67,5 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _occurrences(tables: Tables) -> DataFrame:
     """Indexed occurrences as partial postings. Ranking needs no full postings of unsought words."""
-    return remove_stopwords(tokenize(tables.lines().select("doc", "text")), tables.stop_list()).withColumn("tf", F.lit(1))
+    tokens = tokenize(tables.lines().select("doc", "text"))
+    return remove_stopwords(tokens, tables.stop_list()).withColumn("tf", F.lit(1))

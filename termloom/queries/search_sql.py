@@ -20,7 +20,8 @@ SELECT * FROM matches ANTI JOIN (SELECT search_id, doc FROM banned JOIN postings
 
 BM25_SCORES = f"""
 WITH {CORPUS}, {SEARCHES},
-lengths AS (SELECT doc, sum(tf) AS length, count(*) OVER () AS n, avg(sum(tf)) OVER () AS mean FROM postings GROUP BY doc)
+lengths AS (
+  SELECT doc, sum(tf) AS length, count(*) OVER () AS n, avg(sum(tf)) OVER () AS mean FROM postings GROUP BY doc)
 SELECT search_id, doc,
        sum(ln(1 + (n - n_docs + 0.5) / (n_docs + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / mean))) AS score
 FROM required JOIN postings USING (word) JOIN word_stats USING (word) JOIN lengths USING (doc) GROUP BY ALL"""
@@ -40,11 +41,13 @@ SELECT search_id, folder, doc, count(*) AS n_hits, min(byte_offset) AS first_off
 
 PROXIMITY_SEARCH = f"""
 WITH {POSITIONS}, {SEARCHES},
-hits AS MATERIALIZED (SELECT search_id, n_required, folder, doc, word, word_no FROM required JOIN positions USING (word)),
+hits AS MATERIALIZED (
+  SELECT search_id, n_required, folder, doc, word, word_no FROM required JOIN positions USING (word)),
 starts AS (SELECT search_id, folder, doc, word_no AS start, word_no + unnest(range(20)) AS word_no FROM hits),
 reaches AS (
   SELECT search_id, n_required, folder, doc, start, word, min(word_no) - start + 1 AS reach
-  FROM starts JOIN hits USING (search_id, folder, doc, word_no) GROUP BY search_id, n_required, folder, doc, start, word),
+  FROM starts JOIN hits USING (search_id, folder, doc, word_no)
+  GROUP BY search_id, n_required, folder, doc, start, word),
 runs AS (
   SELECT search_id, doc, max(reach) AS span FROM reaches
   GROUP BY search_id, n_required, folder, doc, start HAVING count(*) = n_required)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import counts, index, layouts, stats, stopwords, tokens, word_lists
+from termloom.operators import counts, index, layouts, stopwords, tokens, word_lists
+from termloom.operators.segments import join_segments
 from termloom.queries.common import indexed_postings
 from termloom.sources import results
 from termloom.sources.tables import Tables
@@ -75,12 +76,14 @@ def saved_stop_list(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def document_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document index before it is numbered, in its text layout."""
-    return layouts.format_index(index.inverted_index(indexed_postings(spark, data_dir)))
+    return layouts.format_index(join_segments(index.inverted_index(indexed_tokens(spark, data_dir)), "docs"))
 
 
 def frequency_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency index before it is numbered, in its text layout."""
-    return layouts.format_frequency_index(index.frequency_index(indexed_postings(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    packed = index.frequency_index(indexed_postings(tables))
+    return layouts.format_frequency_index(join_segments(packed, "postings"))
 
 
 def numbered_document_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_documents_into_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each revision's whole text into lines with byte offsets, as line-based operators take them."""
     revisions = revision_texts(Tables(spark, data_dir).read("doc_revisions"))
-    return tokens.locate_lines(revisions.select("revision_id", "doc", "text").dropDuplicates(["revision_id"]), "revision_id")
+    once_each = revisions.select("revision_id", "doc", "text").dropDuplicates(["revision_id"])
+    return tokens.locate_lines(once_each, "revision_id")
 
 
 def fragment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

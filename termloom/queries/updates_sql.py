@@ -15,7 +15,8 @@ FROM counts FULL JOIN revised_counts USING (word) WHERE greatest(freq_before, fr
 
 EXTEND_WORD_DICTIONARY = f"""
 WITH {CORPUS},
-debuts AS (SELECT word, date_trunc('month', min({utc_day("arrived_at")}))::DATE AS first_month FROM indexed GROUP BY word)
+debuts AS (
+  SELECT word, date_trunc('month', min({utc_day("arrived_at")}))::DATE AS first_month FROM indexed GROUP BY word)
 SELECT row_number() OVER (ORDER BY first_month, word) AS word_id, word, first_month FROM debuts"""
 
 REMAP_WORD_IDS = f"""
@@ -33,7 +34,8 @@ postings AS (
   FROM (SELECT doc, step, unnest({words_of("lower(body)")}) AS word FROM steps WHERE NOT deleted)
   WHERE {unlisted("stop_list")} GROUP BY ALL),
 islands AS (SELECT *, step - row_number() OVER (PARTITION BY word, doc, tf ORDER BY step) AS island FROM postings),
-stretches AS (SELECT word, doc, tf, min(step) AS first_step, max(step) AS last_step FROM islands GROUP BY 1, 2, 3, island)
+stretches AS (
+  SELECT word, doc, tf, min(step) AS first_step, max(step) AS last_step FROM islands GROUP BY 1, 2, 3, island)
 SELECT word, stretches.doc, opening.revision_id AS from_revision, tf,
        opening.changed_at AS valid_from, closing.next_change AS valid_to
 FROM stretches

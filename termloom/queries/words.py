@@ -16,7 +16,8 @@ from termloom.workspace import scratch_path
 
 def word_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every indexed word's id, counts and inverse document frequency, in word order."""
-    return write_table(vocabulary.build_dictionary(indexed_postings(spark, data_dir)), output or scratch_path(spark))
+    tables = Tables(spark, data_dir)
+    return write_table(vocabulary.build_dictionary(indexed_postings(tables)), output or scratch_path(spark))
 
 
 def case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a type-ahead table of the five most widespread words for every short prefix."""
-    return vocabulary.completions(word_stats(indexed_postings(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return vocabulary.completions(word_stats(indexed_postings(tables)))
 
 
 def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,27 @@
 
 from pyspark.sql import SparkSession
 
-# The library gives the same results in any session; these only make it faster.
+# The library gives the same results in any session; these only make it faster or tidier.
 TUNING = {
-    # Tokenizing is CPU-bound, so even small inputs are worth splitting over all cores.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs run the same few dozen plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, opening a file is far cheaper than tokenizing it, so files are shared out by size.
+LOCAL_TUNING = {
+    "spark.sql.files.openCostInBytes": str(16 * 1024),
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("termloom").config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName("termloom").config(map=TUNING)
     if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_TUNING if master.startswith("local") else {})
+    return builder.config(map=settings or {}).getOrCreate()

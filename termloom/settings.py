@@ -1,7 +1,7 @@
 """Size limits that decide between a fast plan and one that is safe at any scale.
 
-Each limit is a Spark setting, so it can be tuned per cluster with ``--conf``. None of them changes
-a result.
+Each limit is a Spark setting, so it can be tuned per cluster with ``--conf``. They change how rows are
+moved and stored, never which words, documents or counts come out.
 """
 
 from dataclasses import dataclass
@@ -23,5 +23,5 @@ class Setting:
 # A lookup table is broadcast only if it was measured to be smaller than this.
 BROADCAST_BYTES = Setting("spark.termloom.broadcastBytes", 64 * 1024 * 1024)
 
-# The most postings in one row of a packed index. Longer lists continue in further rows.
+# A word with more postings than this is divided over several rows of a packed index.
 SEGMENT_POSTINGS = Setting("spark.termloom.segmentPostings", 100_000)

@@ -2,10 +2,12 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -17,13 +19,13 @@ def literal(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -39,13 +41,20 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output already exists: {path}")
 
 
+def require_no_file(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` is a plain file, where a folder is needed."""
+    system, location = locate(spark, path)
+    if system.exists(location) and system.getFileStatus(location).isFile():
+        raise FileExistsError(f"A folder is needed, but this is a file: {path}")
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if there is no such folder."""
-    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()

@@ -33,6 +33,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 @contextmanager
 def new_snapshot(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to. It becomes the current version of ``path`` if the block succeeds."""
+    files.require_no_file(spark, path)
     attempts = _attempts(spark, path)
     version = int(attempts[-1].split("-")[1]) + 1 if attempts else 1
     with committing(spark, f"{path}/{_PREFIX}-{version:010d}") as folder:

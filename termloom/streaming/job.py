@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termloom.workspace import temporary_tables
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,7 +38,7 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
         """Run a batch every ``interval``; with ``None``, stop once the waiting input is used up."""
-        writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _default_setting(self.spark, _STATE_STORE, _STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -46,6 +48,10 @@ class StreamJob(ABC):
         self.start(source, interval=None).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            self.store(batch, batch_id)
+
 
 @contextmanager
 def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:

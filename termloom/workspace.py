@@ -4,17 +4,25 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.sources.files import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -38,11 +46,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps can read it many times, prune its columns, and be planned with its true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables materialized in this block in a new folder, and remove that folder afterwards.
+
+    For work that publishes all its results before the block ends, such as a job or a stream's batch.
+    """
+    folder = scratch_path(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        system, own_folder = locate(spark, folder)
+        system.delete(own_folder, True)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping partitions and row order."""
     shared_folder(rows.sparkSession)

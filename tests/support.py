@@ -1,7 +1,7 @@
 """Helpers that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +9,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from termloom.sources.tables import SCHEMAS
 
@@ -26,6 +28,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The same column names, types and rows, in any row order. Doubles may differ by rounding."""
     with connect(folder) as connection:
@@ -43,6 +50,16 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
             raise AssertionError(f"{name} is {difference[0]!r:.300}, not {difference[1]!r:.300}")
 
 
+def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. It is built through Arrow, so that reading it starts no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in records], columns))
+
+
+def word_list(spark: SparkSession, *words: str | None) -> DataFrame:
+    return table(spark, "word string", zip(words))
+
+
 def rows(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in the order in which they come."""
     return [tuple(row) for row in result.collect()]
