@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+BITS_PER_LONG = 64
+
 
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
@@ -18,6 +20,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def one_bit(place: Column) -> Column:
+    """The 64-bit number that has only the bit at ``place`` modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, BITS_PER_LONG).cast("int"))
+
+
 def idf(n_docs: Column, corpus_docs: int) -> Column:
     """Inverse document frequency of a word that ``n_docs`` of ``corpus_docs`` documents hold."""
     return F.log(F.lit(corpus_docs) / n_docs)

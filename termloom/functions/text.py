@@ -13,7 +13,8 @@ _W = r"\p{L}\p{Nd}\p{Mn}_"
 _WIDE_LETTER = "\N{DESERET CAPITAL LETTER LONG I}"
 
 RUN = rf"[{_W}]++"
-WORD = rf"(?<![{_W}{_WIDE_LETTER}])[A-Za-z]++(?![{_W}])"
+# A word that follows the previous one after a single space needs no look at Unicode classes.
+WORD = rf"(?:\G|(?<![{_W}{_WIDE_LETTER}]))([A-Za-z]+)(?: |(?![{_W}]))"
 INDENT = rf"\A\s++(?=[{_W}])"
 FRAGMENT = rf"(?:{INDENT})?({RUN}|[^{_W}]++\z|[^{_W}]*[^{_W}\s])\s*+"
 COUNTED_FRAGMENT = rf"{RUN}|\s(?=[{_W}])|[^{_W}\s](?:[^{_W}]*[^{_W}\s])?"
@@ -28,7 +29,7 @@ def words(text: Column) -> Column:
 
     ``don't`` gives ``don`` and ``t``; ``abc123`` and ``café`` give nothing.
     """
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.regexp_extract_all(text, F.lit(WORD), 1)
 
 
 def folded_words(text: Column | str) -> Column:

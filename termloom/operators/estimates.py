@@ -1,14 +1,14 @@
-"""Estimates that avoid shuffling the whole vocabulary or all postings."""
+"""Estimates that read less text, or shuffle fewer rows, than the exact answers need."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import total
+from termloom.functions.numbers import BITS_PER_LONG, one_bit, quotient, total
 from termloom.functions.text import folded_words
 from termloom.operators.counts import STOP_WORD_THRESHOLD, frequent_words, word_count
-from termloom.operators.tokens import tokenize
+from termloom.operators.tokens import tokenize, words_in_order
 from termloom.operators.word_lists import only_words
 from termloom.workspace import materialize
 
@@ -16,13 +16,20 @@ from termloom.workspace import materialize
 WHOLE_CORPUS = "/"
 PERMILLES = (500, 750, 900, 990, 999, 1000)
 
-# A HyperLogLog sketch of 2**bits registers has a standard error of 1.04 / sqrt(2**bits).
+# A HyperLogLog sketch of 2**15 registers has a standard error of 0.6%.
 _CORPUS_SKETCH_BITS = 15
-_WORD_SKETCH_BITS = 12
 
-# A word at the threshold is expected in at least this many sampled lines, however it is spread.
-_MIN_SIGHTINGS = 32
-_SHORTLIST_MARGIN = 4
+# Multiresolution bitmaps (Estan, Varghese and Fisk, 2003) of this size have a standard error of 1.6%.
+_BITMAP_BITS = 12
+_BITMAP_SIZE = 2**_BITMAP_BITS
+_MAX_FILL = 0.8
+
+# Lines are sampled at this rate at least. Longer ones weigh more, and are sure to be from this length.
+_SAMPLING_RATE = 0.4
+_CERTAIN_BYTES = 200
+# An estimate is trusted if the allowed error is at least this many of its standard errors.
+_SAFETY = 5
+
 _QUANTILE_ACCURACY = 10_000
 
 
@@ -44,25 +51,46 @@ def estimate_index_size(lines: DataFrame) -> DataFrame:
 
 
 def estimate_document_frequencies(tokens: DataFrame) -> DataFrame:
-    """Each word's exact ``freq`` and an estimate of its ``n_docs``, from one small sketch per word."""
-    n_docs = F.hll_sketch_estimate(F.hll_sketch_agg("doc_hash", _WORD_SKETCH_BITS))
-    hashed = tokens.select("word", F.xxhash64("doc").alias("doc_hash"))
-    words = hashed.groupBy("word").agg(F.count("*").alias("freq"), n_docs.alias("n_docs"))
+    """Each word's exact ``freq`` and an estimate of its ``n_docs``.
+
+    A document sets one bit in one of the word's bitmaps, where each ``level`` takes half as many
+    documents as the one before. The levels that aren't too full tell the number. Unlike sketch
+    objects, such bits stay in Spark's compiled hash aggregation however many words there are.
+    """
+    mark = F.col("mark")
+    coin_flips = F.shiftrightunsigned(mark, _BITMAP_BITS)
+    level = F.bit_count(coin_flips.bitwiseAND(-coin_flips) - 1).alias("level")
+    cell = quotient(mark.bitwiseAND(_BITMAP_SIZE - 1), BITS_PER_LONG).alias("cell")
+    marks = tokens.select("word", F.xxhash64("word", "doc").alias("mark"))
+    cells = marks.groupBy("word", level, cell).agg(F.count("*").alias("freq"), F.bit_or(one_bit(mark)).alias("bits"))
+
+    by_level = cells.repartition("word").groupBy("word", "level")
+    bitmaps = by_level.agg(F.sum("freq").alias("freq"), (F.sum(F.bit_count("bits")) / _BITMAP_SIZE).alias("fill"))
+    first_usable = F.max(F.when(F.col("fill") > _MAX_FILL, F.col("level") + 1).otherwise(0))
+    based = bitmaps.withColumn("base", first_usable.over(Window.partitionBy("word")))
+    docs = F.when(F.col("level") >= F.col("base"), -_BITMAP_SIZE * F.log1p(-F.col("fill")) * 2 ** F.col("base"))
+    words = based.groupBy("word").agg(F.sum("freq").alias("freq"), F.round(F.sum(docs)).cast("long").alias("n_docs"))
     return words.withColumn("n_docs", F.least("n_docs", "freq"))
 
 
-def shortlist_stop_words(corpus: DataFrame, threshold: int = STOP_WORD_THRESHOLD, seed: int = 0) -> DataFrame:
-    """The words above ``threshold``, counting only those that a sample of the lines points to.
+def estimate_stop_words(
+    corpus: DataFrame, row_key: Sequence[Column | str], threshold: int = STOP_WORD_THRESHOLD, max_error: float = 0.15
+) -> DataFrame:
+    """The words whose estimated ``freq`` is above ``threshold``, tokenizing only a sample of the rows.
 
-    Long lines are sampled more readily, and copies of a line independently, so a frequent word is all
-    but certain to be shortlisted. The counts returned are exact and don't depend on the sample.
+    The sample is drawn by hashing ``row_key``, which must differ even between copies of a row. It also
+    shows how sure each estimate is. Words that come in bursts, and so might be off by more than
+    ``max_error``, are counted exactly in a second pass; usually there are none.
     """
-    shortest_text = 2 * max(threshold, 1)
-    chance = F.least((F.octet_length("text") + 1) * (_MIN_SIGHTINGS / shortest_text), F.lit(1.0))
-    sample = corpus.select("text", chance.alias("chance")).where(F.rand(seed) < F.col("chance"))
-    estimates = tokenize(sample).groupBy("word").agg(F.sum(1 / F.col("chance")).alias("freq"))
-    shortlist = materialize(frequent_words(estimates, threshold // _SHORTLIST_MARGIN))
-    return frequent_words(only_words(word_count(tokenize(corpus)), shortlist), threshold)
+    chance = F.least(F.greatest(F.octet_length("text") / _CERTAIN_BYTES, F.lit(_SAMPLING_RATE)), F.lit(1.0))
+    sample = corpus.where(F.xxhash64(*row_key) / 2.0**64 + 0.5 <= chance)
+    estimates = _weighted_counts(sample.select("text", (1 / chance).alias("weight")))
+    candidates = materialize(estimates.where(F.col("freq") + 2 * F.col("doubt") > threshold))
+    is_sure = F.col("doubt") <= max_error * F.greatest("freq", F.lit(threshold))
+    counts = candidates.where(is_sure).drop("doubt")
+    if not candidates.where(~is_sure).isEmpty():
+        counts = counts.unionByName(only_words(word_count(tokenize(corpus)), candidates.where(~is_sure)))
+    return frequent_words(counts, threshold)
 
 
 def estimate_length_quantiles(stats: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
@@ -71,3 +99,18 @@ def estimate_length_quantiles(stats: DataFrame, permilles: Sequence[int] = PERMI
     lengths = stats.agg(F.percentile_approx("n_docs", fractions, _QUANTILE_ACCURACY).alias("n_docs"))
     labelled = lengths.withColumn("permille", F.lit(list(permilles)).cast("array<long>"))
     return labelled.select(F.inline(F.arrays_zip("permille", "n_docs")))
+
+
+def _weighted_counts(sample: DataFrame) -> DataFrame:
+    """Each word's estimated ``freq``, and the ``doubt`` about it, from rows that stand for ``weight`` rows.
+
+    A row adds to the variance by the square of its count of the word. That square is summed as
+    1 + 3 + 5 + ... over the repeats, which saves grouping by row. Weights are summed in whole
+    thousandths, so that the order of summing can't change an estimate.
+    """
+    tokens = words_in_order(sample.select("weight", F.sort_array(folded_words("text")).alias("words")))
+    weight = F.col("weight")
+    repeats = F.col("index") + 1 - F.array_position("words", F.col("word"))
+    variance = total(F.when(weight > 1, weight * (weight - 1) * (2 * repeats + 1)))
+    freq = quotient(F.sum((weight * 1000).cast("long")), 1000)
+    return tokens.groupBy("word").agg(freq.alias("freq"), (_SAFETY * F.sqrt(variance)).alias("doubt"))

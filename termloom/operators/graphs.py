@@ -28,7 +28,7 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
         jumped = attach(climbing, onward, "root").select(
             "node", "next_root", F.col("depth") + F.col("next_depth"), "next_arrived"
         )
-        pointers = materialize(pointers.where("arrived").union(jumped).hint("rebalance"))
+        pointers = materialize(pointers.where("arrived").union(jumped))
     return pointers.drop("arrived")
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import one_bit
 from termloom.operators.joins import attach
 from termloom.workspace import materialize
 
@@ -21,12 +22,12 @@ _WORDS_PER_BLOCK = 32
 _BITS_PER_CHOICE = 6
 
 
-def count_sketches(tokens: DataFrame, group: str) -> DataFrame:
-    """A count-min sketch of each group's words, as its non-zero ``cell`` counters.
+def count_sketches(counts: DataFrame, group: str) -> DataFrame:
+    """A count-min sketch of each group, as its non-zero ``cell`` counters, from full or partial counts.
 
     Sketches have at most ``SKETCH_DEPTH * SKETCH_WIDTH`` rows each, and merge by addition.
     """
-    return tokens.select(group, _cells()).groupBy(group, "cell").agg(F.count("*").alias("freq"))
+    return counts.select(group, _cells(), "freq").groupBy(group, "cell").agg(F.sum("freq").alias("freq"))
 
 
 def estimate_counts(sketches: DataFrame, words: DataFrame) -> DataFrame:
@@ -71,10 +72,8 @@ def _cells() -> Column:
 def _place_in_filter(keys: DataFrame) -> DataFrame:
     """Add the ``block`` that a hashed word falls in, and the bit that it takes in each lane."""
     choices = F.xxhash64("key")
-
-    def bit(lane_no: int) -> Column:
-        place = F.shiftrightunsigned(choices, lane_no * _BITS_PER_CHOICE).bitwiseAND(2**_BITS_PER_CHOICE - 1)
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-
-    lanes = {lane: bit(lane_no) for lane_no, lane in enumerate(FILTER_LANES)}
+    lanes = {
+        lane: one_bit(F.shiftrightunsigned(choices, number * _BITS_PER_CHOICE))
+        for number, lane in enumerate(FILTER_LANES)
+    }
     return keys.withColumns({"block": F.pmod("key", "n_blocks"), **lanes})

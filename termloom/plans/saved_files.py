@@ -62,7 +62,7 @@ def run_rank_counts(
     """
     run_id = F.regexp_replace(parent_folder("path"), r"\Arun_id=", "")
     with temporary_tables(spark):
-        lines = read_numbered_lines(spark, runs, recursive=True).withColumn("run_id", run_id)
+        lines = read_numbered_lines(spark, runs).withColumn("run_id", run_id)
         ranked = pin(saved_runs.rank_run_counts(screen(layouts.parse_counts(lines), output, strict), threshold))
     ordered = ranked.sortWithinPartitions("run_id", "place")
     write_lines(ordered.select("run_id", "word", "freq"), f"{output}/{STOP_WORDS}", folder_by=["run_id"])

@@ -11,6 +11,7 @@ from termloom.operators.counts import word_count
 from termloom.operators.index import build_postings
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import skip_words
+from termloom.sources.balance import balanced_files
 from termloom.sources.results import read_word_list
 from termloom.sources.text_files import read_corpus
 
@@ -38,7 +39,8 @@ class TextInput:
     """Files and folders of text, opened with options. A missing path fails here, before any output."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], options: TextOptions):
-        self.corpus = read_corpus(spark, *paths, exclude=options.skip_file)
+        self._files = read_corpus(spark, *paths, exclude=options.skip_file)
+        self.corpus = balanced_files(self._files)
         self._options = options
         self._skip = None if options.skip_file is None else read_word_list(spark, options.skip_file)
 
@@ -53,6 +55,6 @@ class TextInput:
 
     def totals(self, index: DataFrame) -> Totals:
         """Totals of this input and of a frequency index built from it. Reads the files once more."""
-        n_files, n_lines = self.corpus.agg(F.count_distinct("_metadata.file_path"), F.count("*")).first()
+        n_files, n_lines = self._files.agg(F.count_distinct("_metadata.file_path"), F.count("*")).first()
         counts = index.select("word", F.explode("postings.tf").alias("tf"))
         return Totals(n_files, n_lines, *counts.agg(total("tf"), F.count_distinct("word")).first())

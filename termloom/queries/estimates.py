@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import estimates, summaries
+from termloom.operators.counts import word_count
 from termloom.operators.index import word_stats
 from termloom.operators.searches import required_words, sought_words
 from termloom.operators.tokens import tokenize
@@ -19,8 +20,9 @@ def approx_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stop words without counting the long tail of the vocabulary."""
-    return estimates.shortlist_stop_words(Tables(spark, data_dir).lines())
+    """Find the stop words from a repeatable sample of the lines."""
+    lines = Tables(spark, data_dir).lines()
+    return estimates.estimate_stop_words(lines, row_key=["doc", "byte_offset", "_metadata.row_index"])
 
 
 def approx_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def approx_posting_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def approx_word_count_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a fixed-size sketch per folder, and tell from them how often each search word occurs."""
     tables = Tables(spark, data_dir)
-    sketches = write_table(summaries.count_sketches(tokenize(tables.lines()), "folder"), output or scratch_path(spark))
+    counts = word_count(tokenize(tables.lines()), "folder")
+    sketches = write_table(summaries.count_sketches(counts, "folder"), output or scratch_path(spark))
     return summaries.estimate_counts(sketches, sought_words(tables.searches()))
 
 

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.sources import files
 from termloom.sources.results import replace_table
@@ -25,9 +26,14 @@ def replay_table(tables: Tables, table: str, staging: str, n_batches: int = 3) -
     rows, path = tables.read(table), tables.path(table)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
-        n_files = n_batches * tables.spark.sparkContext.defaultParallelism
         if latest_snapshot(tables.spark, staging) is None:
-            replace_table(rows.repartitionByRange(n_files, "arrived_at"), staging)
+            replace_table(_split_by_arrival(rows, n_batches * tables.spark.sparkContext.defaultParallelism), staging)
         path = resolve(tables.spark, staging)
         n_files = len(files.names_in(tables.spark, path, "*.parquet"))
     return watch_folder(tables.spark, path, table, max(1, math.ceil(n_files / n_batches)))
+
+
+def _split_by_arrival(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Equal parts in order of arrival, also when most rows arrived at the same instant."""
+    serial = rows.withColumn("serial", F.monotonically_increasing_id())
+    return serial.repartitionByRange(n_parts, "arrived_at", "serial").drop("serial")

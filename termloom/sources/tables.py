@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources import files
+from termloom.sources.balance import balanced_table
 
 SCHEMAS = {
     "corpus_lines": (
@@ -39,8 +40,7 @@ class Tables:
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """A table. With ``spread``, one too small to occupy the cores is dealt out among them."""
         table = self.spark.read.schema(SCHEMAS[name]).parquet(files.literal(self.path(name)))
-        cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if spread and _leaves_most_idle(table, cores) else table
+        return balanced_table(table) if spread else table
 
     def lines(self) -> DataFrame:
         """The corpus of lines."""
@@ -64,11 +64,3 @@ class Tables:
 
     def _word_list(self, name: str) -> DataFrame:
         return self.read(name).select(F.col("entry").alias("word")).where(F.col("word").isNotNull())
-
-
-def _leaves_most_idle(table: DataFrame, cores: int) -> bool:
-    """A Parquet row group goes to one split whole, so the splits of a small table may be empty."""
-    n_splits = table.rdd.getNumPartitions()
-    if cores < 2 * n_splits <= 2 * cores:
-        n_splits = table.select(F.spark_partition_id()).distinct().count()
-    return 2 * n_splits <= cores

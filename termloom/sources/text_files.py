@@ -13,16 +13,16 @@ from termloom.workspace import materialize
 
 
 def read_corpus(spark: SparkSession, *paths: str, exclude: str | None = None) -> DataFrame:
-    """The lines of files, and of the files directly in folders, as ``folder, doc, text``.
+    """The lines of files, and of all files in folders and their subfolders, as ``folder, doc, text``.
 
     A document is known by its file's base name, so equal names in different folders are one
     document. Lines may end in LF, CRLF or CR. A byte-order mark that opens a file is dropped. Hidden
     and empty files give no rows, and a path that doesn't exist raises ``FileNotFoundError``.
-    ``exclude`` names a file, such as a word list, that is no corpus text even if it lies among it.
+    ``exclude`` names a path, such as a word list, that is no corpus text even if it lies among it.
     """
     lines = _scan(spark, paths)
     if exclude is not None:
-        lines = lines.where(_file_path() != files.qualified(spark, exclude))
+        lines = lines.where(~F.concat(_file_path(), F.lit("/")).startswith(f"{files.qualified(spark, exclude)}/"))
     return lines.select(
         unescaped(parent_folder("_metadata.file_path")).alias("folder"),
         unescaped(F.col("_metadata.file_name")).alias("doc"),
@@ -35,14 +35,14 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return _scan(spark, paths).select(_file_path(), F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, *paths: str, recursive: bool = False) -> DataFrame:
-    """Like :func:`read_lines`, with each line's ``line_no`` in its file, and subfolders if ``recursive``.
+def read_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Like :func:`read_lines`, with each line's ``line_no`` in its file, from 1.
 
     A large file is still read by many tasks: each numbers its own split, and the line counts of the
     splits before it are added afterwards.
     """
     lines = materialize(
-        _scan(spark, paths, recursive).select(
+        _scan(spark, paths).select(
             _file_path(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
@@ -67,12 +67,13 @@ def write_lines(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> No
     rows.select(*folder_by, line.alias("value")).write.partitionBy(*folder_by).text(path)
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], recursive: bool = False) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         raise ValueError("At least one input path is needed")
     for path in paths:
         files.require_present(spark, path)
-    lines = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=recursive)
+    # Without recursion, one subfolder called like key=value would make Spark skip the files beside it.
+    lines = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
     return lines.where(~is_hidden(F.col("_metadata.file_name")))
 
 

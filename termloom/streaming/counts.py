@@ -15,6 +15,7 @@ from termloom.operators.counts import (
     rank_order,
     word_count,
 )
+from termloom.operators.joins import attach
 from termloom.operators.ordering import top_per_group
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import only_words, remove_stopwords, skip_words
@@ -148,7 +149,11 @@ class NewWordStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.select(F.col("written_at").alias("first_written_at"), "doc", "text").dropna()
-        self._log.append(self._merge({"register": tokenize(dated)}))
+        # The least of a time and a name would sort every occurrence, while the time alone is hashed.
+        # So the times are found first, and only the few lines written at those times compete.
+        earliest = tokenize(dated).groupBy("word").agg(F.min("first_written_at").alias("first_written_at"))
+        contenders = attach(dated, materialize(earliest.drop("word").distinct()), "first_written_at", "left_semi")
+        self._log.append(self._merge({"register": tokenize(contenders).distinct()}))
 
     def result(self) -> DataFrame:
         return self._log.read()["register"]

@@ -110,7 +110,8 @@ def _lines(chance: random.Random, docs: list[str]) -> list[tuple]:
         texts["odd [1] a=b", doc] = chance.sample(_ODD_LINES, 6)
     for number in range(9):
         texts["copies", f"copy{number}.txt"] = ["\ufeffsame old notice", "kor dim"]
-    texts["copies", "wordless.txt"] = ["12 34", None]
+    texts["copies", "wordless.txt"] = texts["no words", "wordless.txt"] = ["12 34", None]
+    texts["_shy", "*?\\{a,b}.txt"] = texts[".shy", " padded "] = ["kor and dim"]
     texts["other", docs[0]] = ["the of " * 4001] + [_sentence(chance, 12) for _ in range(250)]
 
     lines = []

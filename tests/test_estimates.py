@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.operators import summaries
-from termloom.operators.estimates import shortlist_stop_words
+from termloom.operators.estimates import estimate_document_frequencies, estimate_stop_words
 from termloom.queries import estimates, search
 from termloom.queries.common_sql import CORPUS, SEARCHES
 from termloom.queries.search_sql import BM25_SCORES
-from tests.support import fetch, rows, sorted_rows, table
+from tests.support import configured, fetch, rows, sorted_rows, table
 
 
 def exact(folder: str, select: str) -> list[tuple]:
@@ -30,15 +30,27 @@ def test_index_size_is_within_five_percent(spark, collection):
         assert got[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
 
 
-def test_shortlisted_stop_words_are_the_true_ones(spark, collection):
-    truth = exact(collection, "SELECT word, freq FROM counts WHERE freq > 4000")
-    assert sorted_rows(estimates.approx_stop_words(spark, collection)) == sorted(truth)
+def test_estimated_stop_words_are_close_and_repeatable(spark, collection):
+    truth = dict(exact(collection, "SELECT word, freq FROM counts WHERE freq >= 3400"))
+    found = dict(rows(estimates.approx_stop_words(spark, collection)))
+    assert {word for word, freq in truth.items() if freq >= 5000} <= found.keys() <= truth.keys()
+    assert found == pytest.approx({word: truth[word] for word in found}, rel=0.15)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 50_000, "spark.sql.shuffle.partitions": 7}):
+        assert dict(rows(estimates.approx_stop_words(spark, collection))) == found
 
 
-def test_shortlist_finds_words_that_hide_in_one_line_or_in_copies(spark):
-    corpus = table(spark, "text string", [("x " * 4001,), *[("y",)] * 4001, ("z " * 4000,), (None,)])
-    for seed in range(3):
-        assert sorted_rows(shortlist_stop_words(corpus, seed=seed)) == [("x", 4001), ("y", 4001)]
+def test_sampling_is_not_fooled_by_long_lines_copies_or_bursts(spark):
+    texts = ["long " * 4001, "shy " * 4000, *["copied"] * 9000, *["b " * 40] * 101, *["c " * 40] * 100, None]
+    found = dict(rows(estimate_stop_words(table(spark, "id long, text string", enumerate(texts)), ["id"])))
+    assert found == {"long": 4001, "copied": pytest.approx(9000, rel=0.05), "b": 4040}
+
+
+def test_document_frequencies_hold_for_very_common_words(spark):
+    sizes = {f"word{power}": 3**power for power in range(13)}
+    words = table(spark, "word string, size long", sizes.items())
+    tokens = words.select("word", F.explode(F.sequence(F.lit(1), "size")).alias("doc"))
+    found = estimate_document_frequencies(tokens.union(tokens))
+    assert dict(rows(found.select("word", "n_docs"))) == pytest.approx(sizes, rel=0.1)
 
 
 def test_document_frequencies_are_within_ten_percent(spark, collection):
@@ -71,8 +83,8 @@ def test_sketched_counts_are_never_low_and_rarely_high(spark, collection):
 
 
 def test_a_sketch_does_not_grow_with_the_vocabulary(spark):
-    tokens = spark.range(400_000).select(F.lit("f").alias("folder"), F.col("id").cast("string").alias("word"))
-    assert summaries.count_sketches(tokens, "folder").count() <= summaries.SKETCH_DEPTH * summaries.SKETCH_WIDTH
+    counts = spark.range(400_000).select(F.lit("f"), "id", F.lit(1)).toDF("folder", "word", "freq")
+    assert summaries.count_sketches(counts, "folder").count() <= summaries.SKETCH_DEPTH * summaries.SKETCH_WIDTH
 
 
 def test_filters_miss_no_match_and_admit_few_others(spark, collection):

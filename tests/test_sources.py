@@ -32,8 +32,8 @@ def counts_of(spark, **freqs: int):
 
 def test_a_corpus_keeps_odd_names_and_all_line_ends(spark, tmp_path):
     folder = tmp_path / "in [1], a=b%41"
-    (folder / "nested").mkdir(parents=True)
-    contents = {"a+b %20#.txt": "\ufeffone\r\n\r\n\ufefftwo", "cr~": "x\ry\r", "empty": "", "nested/deep": "no"}
+    (folder / "k=v").mkdir(parents=True)
+    contents = {"a+b %20#.txt": "\ufeffone\r\n\r\n\ufefftwo", "cr~": "x\ry\r", "empty": "", "k=v/deep": "w"}
     for name, content in {**contents, "_k=v": "no", "_hidden": "no", ".swap": "no"}.items():
         (folder / name).write_bytes(content.encode())
     (tmp_path / "single").write_text("z\n")
@@ -43,6 +43,7 @@ def test_a_corpus_keeps_odd_names_and_all_line_ends(spark, tmp_path):
         (folder.name, "a+b %20#.txt", "\ufefftwo"),
         (folder.name, "cr~", "x"),
         (folder.name, "cr~", "y"),
+        ("k=v", "deep", "w"),
         (tmp_path.name, "single", "z"),
     ]
 
