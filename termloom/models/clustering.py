@@ -1,18 +1,19 @@
 """k-means over the documents' unit tf-idf vectors, in the full vocabulary."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
-from termloom.models.algebra import SparseMatrix, elements, unit_rows
+from termloom.models.algebra import SparseMatrix, elements, unit_rows, weighted_sum
+from termloom.operators.joins import attach
 from termloom.operators.keywords import tf_idf
 from termloom.workspace import materialize
 
-# Moves that discount a document's pull on its own centre may swing back and forth, so they are
-# followed by plain moves, which always settle.
-_BOLD_ITERATIONS = 12
+# Hartigan's moves may swing back and forth when all are made at once. Plain moves always settle.
+_HARTIGAN_ITERATIONS = 12
 
 
 @dataclass(frozen=True)
@@ -23,17 +24,6 @@ class Clustering:
     centres: DataFrame
 
 
-@dataclass(frozen=True)
-class _Fit:
-    """One assignment, measured. ``docs`` holds each document's ``squares``, its squared distances."""
-
-    docs: DataFrame
-    centres: DataFrame
-    sizes: list[int]
-    explained: float
-    n_misplaced: int
-
-
 def fit_clusters(postings: DataFrame, k: int = 6, tolerance: float = 0.02, max_iterations: int = 100) -> Clustering:
     """Sort the documents into ``k`` clusters, each with its exact distance to its cluster's mean.
 
@@ -42,71 +32,74 @@ def fit_clusters(postings: DataFrame, k: int = 6, tolerance: float = 0.02, max_i
     """
     weights = tf_idf(postings).withColumnRenamed("weight", "value")
     with SparseMatrix(unit_rows(weights, "doc"), "doc", "word") as matrix:
-        fit = _measure(matrix, _around_seeds(matrix, k), k)
+        assignment, explained = _around_seeds(matrix.entries, k), -math.inf
         for iteration in range(max_iterations):
-            before, fit = fit, _measure(matrix, _reassigned(fit, bold=iteration < _BOLD_ITERATIONS), k)
-            n_docs = sum(fit.sizes)
-            settled = fit.explained - before.explained <= tolerance * abs(fit.explained)
-            if settled and fit.n_misplaced <= tolerance * n_docs and fit.sizes.count(0) <= max(k - n_docs, 0):
+            sizes = list(assignment.agg(*(F.count_if(F.col("cluster_no") == number) for number in range(k))).first())
+            centres = materialize(matrix.transposed_times(_memberships(assignment, sizes), k))
+            explained_before = explained
+            docs, explained = _measure(assignment.join(matrix.times(centres, k), "doc"), centres, sizes)
+            if explained - explained_before <= tolerance * abs(explained) and _is_settled(docs, sizes, tolerance):
                 break
-    members = fit.docs.select("doc", F.col("cluster_no").cast("long"), F.sqrt(_own_square()).alias("distance"))
-    centres = fit.centres.select("word", F.posexplode("vector").alias("cluster_no", "weight"))
-    return Clustering(members, centres.where(F.col("weight") > 0))
+            assignment = _reassigned(docs, sizes, hartigan=iteration < _HARTIGAN_ITERATIONS)
+    members = docs.select("doc", F.col("cluster_no").cast("long"), F.sqrt(_own_square()).alias("distance"))
+    flat_centres = centres.select("word", F.posexplode("vector").alias("cluster_no", "weight"))
+    return Clustering(members, flat_centres.where(F.col("weight") > 0))
 
 
-def _around_seeds(matrix: SparseMatrix, k: int) -> DataFrame:
+def _around_seeds(entries: DataFrame, k: int) -> DataFrame:
     """Pick ``k`` documents by hash, and send each document to the one most like it."""
-    docs = materialize(matrix.entries.select("doc").distinct())
-    seeds = _first(docs, F.xxhash64("doc"), list(range(k)))
-    likeness = matrix.times(materialize(matrix.transposed_times(_memberships(seeds, [1] * k), k)), k)
+    seeds = _first(entries.select("doc").distinct(), F.xxhash64("doc"), list(range(k)))
+    seed_entries = entries.join(F.broadcast(_memberships(seeds, [1] * k)), "doc")
+    seed_vectors = materialize(seed_entries.groupBy("word").agg(weighted_sum("vector", "value", k)))
+    likeness = attach(entries, seed_vectors, "word", "left").groupBy("doc").agg(weighted_sum("vector", "value", k))
     likest = F.array_position("vector", F.array_max("vector")) - 1
     cluster_no = F.coalesce(likest, F.pmod(F.xxhash64("doc"), k)).cast("int")
-    return docs.join(likeness, "doc", "left").select("doc", cluster_no.alias("cluster_no"))
-
+    return materialize(likeness.select("doc", cluster_no.alias("cluster_no")))
 
-def _measure(matrix: SparseMatrix, assignment: DataFrame, k: int) -> _Fit:
-    assignment = materialize(assignment)
-    sizes = list(assignment.agg(*(F.count_if(F.col("cluster_no") == number) for number in range(k))).first())
-    centres = materialize(matrix.transposed_times(_memberships(assignment, sizes), k))
 
-    parts = elements("vector", k)
+def _measure(dots: DataFrame, centres: DataFrame, sizes: list[int]) -> tuple[DataFrame, float]:
+    """Each document's ``squares``, its squared distances to the centres, and the variance these explain."""
+    parts = elements("vector", len(sizes))
     corpus_sum = sum(size * part for size, part in zip(sizes, parts))
     *lengths, corpus_length = centres.agg(*(total(part * part) for part in [*parts, corpus_sum])).first()
     explained = sum(size * length for size, length in zip(sizes, lengths)) - corpus_length / max(sum(sizes), 1)
-
     squares = F.array(*(F.greatest(1 - 2 * dot + length, F.lit(0.0)) for dot, length in zip(parts, lengths)))
-    dots = assignment.join(matrix.times(centres, k), "doc")
-    docs = materialize(dots.select("doc", "cluster_no", squares.alias("squares")))
-    return _Fit(docs, centres, sizes, explained, docs.where(_cheapest(F.col("squares")) != F.col("cluster_no")).count())
+    return materialize(dots.select("doc", "cluster_no", squares.alias("squares"))), explained
+
+
+def _is_settled(docs: DataFrame, sizes: list[int], tolerance: float) -> bool:
+    n_used = sum(size > 0 for size in sizes)
+    misplaced = docs.where(_cheapest(F.col("squares")) != F.col("cluster_no"))
+    return n_used == min(len(sizes), sum(sizes)) and misplaced.count() <= tolerance * sum(sizes)
 
 
-def _reassigned(fit: _Fit, bold: bool) -> DataFrame:
+def _reassigned(docs: DataFrame, sizes: list[int], hartigan: bool) -> DataFrame:
     """Move documents to their best cluster, and refill empty clusters with the worst-fitting ones.
 
     A sparse vector is always close to a mean that it is part of, which freezes plain k-means early.
-    Bold moves follow Hartigan and compare what a move would really add and save.
+    Hartigan's rule compares what a move would really add to one cluster and save in the other.
     """
-    costs = elements("squares", len(fit.sizes))
-    if bold:
-        costs = [
-            cost * F.when(F.col("cluster_no") == number, size / max(size - 1, 1)).otherwise(size / (size + 1) or 1.0)
-            for number, (cost, size) in enumerate(zip(costs, fit.sizes))
-        ]
-    usable = F.array(*(F.when(F.lit(size > 0), cost) for cost, size in zip(costs, fit.sizes)))
-    moved = fit.docs.select("doc", _cheapest(usable).alias("cluster_no"))
-    empty = [number for number, size in enumerate(fit.sizes) if size == 0]
+
+    def cost(number: int, size: int) -> Column:
+        if size == 0:
+            return F.lit(math.inf)
+        pull = F.when(F.col("cluster_no") == number, size / max(size - 1, 1)).otherwise(size / (size + 1))
+        return F.col("squares")[number] * (pull if hartigan else 1.0)
+
+    costed = docs.withColumn("costs", F.array(*(cost(number, size) for number, size in enumerate(sizes))))
+    moved = costed.select("doc", _cheapest(F.col("costs")).alias("cluster_no"))
+    empty = [number for number, size in enumerate(sizes) if size == 0]
     if not empty:
         return moved
-    dispensable = fit.docs.where(F.lit(fit.sizes)[F.col("cluster_no")] > 1)
-    founders = _first(dispensable, _own_square().desc(), empty)
-    return moved.join(F.broadcast(founders), "doc", "left_anti").unionByName(founders)
+    founders = _first(docs.where(F.lit(sizes)[F.col("cluster_no")] > 1), _own_square().desc(), empty)
+    return materialize(moved.join(F.broadcast(founders), "doc", "left_anti").unionByName(founders))
 
 
 def _first(docs: DataFrame, order: Column, cluster_nos: list[int]) -> DataFrame:
     """Give the first few documents one of ``cluster_nos`` each."""
     chosen = docs.orderBy(order, "doc").limit(len(cluster_nos))
     place = F.row_number().over(Window.orderBy("doc"))
-    return materialize(chosen.select("doc", F.element_at(F.lit(cluster_nos), place).alias("cluster_no")))
+    return chosen.select("doc", F.element_at(F.lit(cluster_nos), place).alias("cluster_no"))
 
 
 def _memberships(assignment: DataFrame, sizes: list[int]) -> DataFrame:

@@ -37,7 +37,7 @@ def truncated_svd(matrix: SparseMatrix, k: int, tolerance: float, seed: int = 0)
         older = len(projected)
         size = older + width
         newest = basis.withColumn("vector", F.slice("vector", older + 1, width))
-        image = matrix.times(materialize(matrix.transposed_times(newest, width)), width).toDF(matrix.row, "image")
+        image = matrix.times(matrix.transposed_times(newest, width), width).toDF(matrix.row, "image")
         side_by_side = basis.join(image, matrix.row).withColumn("vector", F.concat("vector", "image"))
         both = materialize(side_by_side.drop("image"))
 

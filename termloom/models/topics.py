@@ -1,6 +1,7 @@
 """Topics by probabilistic latent semantic analysis (Hofmann, 1999)."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.numbers import total
 from termloom.models.algebra import SparseMatrix, elements, scaled
 from termloom.models.clustering import fit_clusters
-from termloom.operators.joins import attach
+from termloom.operators.joins import attach, fits_broadcast
 from termloom.workspace import materialize
 
 # A document starts with this share in the topic of its cluster, and the rest spread evenly.
@@ -31,18 +32,25 @@ def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.01, max_iter
     Expectation-maximisation leaves a random start very slowly, so it starts from a rough clustering.
     """
     postings = materialize(postings)
-    n_tokens = postings.agg(total("tf")).first()[0]
+    topic_sizes = [total(count) for count in elements("vector", k)]
     mixes = materialize(_initial_mixes(postings, k))
+    mixes_fit = fits_broadcast(mixes)
     with SparseMatrix(postings.withColumnRenamed("tf", "value"), "doc", "word") as counts:
-        words = _as_distributions(materialize(counts.transposed_times(mixes, k)), k)
+
+        def expected_counts(words: DataFrame, mixes: DataFrame, key: str) -> DataFrame:
+            entries = attach(counts.by_column.attach(words), mixes.toDF("doc", "mix"), "doc", fits=mixes_fit)
+            return materialize(_shared_among_topics(entries, key, k))
+
+        by_word = materialize(counts.transposed_times(mixes, k))
+        words = _as_distributions(by_word, by_word.agg(*topic_sizes).first())
         fit = -math.inf
         for _ in range(max_iterations):
-            by_doc = _expected_counts(counts, words, mixes, "doc", k)
             shares = F.transform("vector", lambda count: count / F.col("n_tokens"))
-            mixes = by_doc.select("doc", shares.alias("vector"))
-            by_word = _expected_counts(counts, words, mixes, "word", k)
-            words = _as_distributions(by_word, k)
-            before, fit = fit, by_word.agg(total("log_probability")).first()[0] / max(n_tokens, 1)
+            mixes = expected_counts(words, mixes, "doc").select("doc", shares.alias("vector"))
+            by_word = expected_counts(words, mixes, "word")
+            log_probability, *sizes = by_word.agg(total("log_probability"), *topic_sizes).first()
+            words = _as_distributions(by_word, sizes)
+            before, fit = fit, log_probability / max(sum(sizes), 1)
             if fit - before < min_gain:
                 break
     return Topics(_flat(words, "word"), _flat(mixes, "doc"))
@@ -56,23 +64,19 @@ def _initial_mixes(postings: DataFrame, k: int) -> DataFrame:
     return docs.select("doc", F.array(*shares).alias("vector"))
 
 
-def _expected_counts(counts: SparseMatrix, words: DataFrame, mixes: DataFrame, key: str, k: int) -> DataFrame:
+def _shared_among_topics(entries: DataFrame, key: str, k: int) -> DataFrame:
     """Share every occurrence among the topics by how well each explains it, and total that by ``key``."""
-    entries = attach(counts.by_column.attach(words), mixes.toDF("doc", "mix"), "doc")
     joint = [weight * share for weight, share in zip(elements("vector", k), elements("mix", k))]
     explained = entries.withColumn("probability", sum(joint))
-    return materialize(
-        explained.groupBy(key).agg(
-            F.array(*(F.sum(F.col("value") * part / F.col("probability")) for part in joint)).alias("vector"),
-            F.sum("value").alias("n_tokens"),
-            F.sum(F.col("value") * F.log("probability")).alias("log_probability"),
-        )
+    return explained.groupBy(key).agg(
+        F.array(*(F.sum(F.col("value") * part / F.col("probability")) for part in joint)).alias("vector"),
+        F.sum("value").alias("n_tokens"),
+        F.sum(F.col("value") * F.log("probability")).alias("log_probability"),
     )
 
 
-def _as_distributions(word_counts: DataFrame, k: int) -> DataFrame:
-    sizes = word_counts.agg(*map(F.sum, elements("vector", k))).first()
-    return word_counts.select("word", scaled("vector", [1 / (size or 1) for size in sizes]).alias("vector"))
+def _as_distributions(word_counts: DataFrame, topic_sizes: Sequence[float]) -> DataFrame:
+    return word_counts.select("word", scaled("vector", [1 / (size or 1) for size in topic_sizes]).alias("vector"))
 
 
 def _flat(tall: DataFrame, key: str) -> DataFrame:

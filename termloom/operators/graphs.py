@@ -1,5 +1,6 @@
 """Iterative graph jobs. Each iteration is written out, so plans stay short and no work is lost."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -67,14 +68,18 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     state = nodes.withColumns({"score": guess, "earlier": guess})
 
     outgoing = SkewedRows(links, "node", reuse=True)
-    boost = 1.0
+    rate = damping / (1 + math.sqrt(1 - damping**2))
+    target = tolerance / (1 + tolerance)
+    boost, expected_error = 1.0, 0.0
     try:
         for step in count():
             shares = state.select("node", (F.col("score") / F.col("strength")).alias("share"))
             inflow = outgoing.attach(shares).groupBy(F.col("other").alias("node"))
             inflow = inflow.agg((1 - damping + damping * F.sum(F.col("share") * F.col("weight"))).alias("image"))
             state = materialize(state.join(inflow, "node"))
-            if _error_bound(state, damping) <= tolerance / (1 + tolerance):
+            # The error is measured again only once it should have become small enough.
+            expected_error *= rate
+            if expected_error <= target and (expected_error := _error_bound(state, damping)) <= target:
                 return state.select("node", "n_links", F.col("image").alias("score"))
             improved = F.col("earlier") + boost * (F.col("image") - F.col("earlier"))
             state = state.withColumns({"score": improved, "earlier": F.col("score")}).drop("image")

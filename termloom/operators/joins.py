@@ -49,34 +49,40 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", fits: bool | None = None
+) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``rows``, where one key may dominate.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is read twice, and so
-    are the rows when it is large, so materialize whichever is costly to compute.
+    are the rows when it is large, so materialize whichever is costly to compute. ``fits`` passes on
+    what :func:`fits_broadcast` said of a lookup of this size, and saves measuring it again.
     """
-    return SkewedRows(rows, on).attach(lookup, how)
+    return SkewedRows(rows, on, fits=fits).attach(lookup, how)
 
 
 class SkewedRows:
-    """The large side of one or many lookups on the same key.
+    """The large side of one or many lookups on the same key, none of them larger than the first.
 
-    Hot keys are found once. With ``reuse`` the rows are also shuffled only once, which is what an
-    iterative job wants; it calls :meth:`release` when it is done.
+    The first lookup is measured, and hot keys are found, only once. With ``reuse`` the rows are also
+    shuffled only once, which is what an iterative job wants; it calls :meth:`release` at its end.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], reuse: bool = False):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], reuse: bool = False, fits: bool | None = None):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
         self._reuse = reuse
+        self._fits = fits
         self._shuffled: DataFrame | None = None
 
     def attach(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``lookup`` to the rows; see :func:`attach`."""
-        if fits_broadcast(lookup):
+        if self._fits is None:
+            self._fits = fits_broadcast(lookup)
+        if self._fits:
             return self._rows.join(F.broadcast(lookup), self._keys, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        copies = self._with_salt(lookup, every_salt)
+        copies = self._with_salt(lookup, every_salt).hint("merge")
         return self._salted_rows().join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
     def release(self) -> None:

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.sources.files import locate
+from termloom.sources.files import locate, qualified
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -20,8 +20,11 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 def shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master)
+    named, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if named and not (current or "").startswith(f"{qualified(spark, named)}/"):
+        context.setCheckpointDir(named)
+    elif current is None:
+        folder = _local_folder(context.master)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
