@@ -54,9 +54,9 @@ def attach(
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``rows``, where one key may dominate.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is read twice, and so
-    are the rows when it is large, so materialize whichever is costly to compute. ``fits`` passes on
-    what :func:`fits_broadcast` said of a lookup of this size, and saves measuring it again.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is read twice, so
+    materialize it if it is costly to compute. ``fits`` passes on what :func:`fits_broadcast` said of
+    a lookup of this size, and saves measuring it again.
     """
     return SkewedRows(rows, on, fits=fits).attach(lookup, how)
 
@@ -81,6 +81,7 @@ class SkewedRows:
             self._fits = fits_broadcast(lookup)
         if self._fits:
             return self._rows.join(F.broadcast(lookup), self._keys, how)
+        self._rows = materialize(self._rows)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         copies = self._with_salt(lookup, every_salt).hint("merge")
         return self._salted_rows().join(copies, [*self._keys, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ it from a summary that has one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, k:
 class SortedRows:
     """Rows sorted by ``order_by``, which must leave no ties, in groups of the non-null columns ``within``.
 
-    The slices are Spark's range partitions. They are even under any skew, and their summary is small
-    enough to broadcast. Their bounds come from a sample, so the sorted rows are checkpointed, lest the
-    summary and the rows see different bounds. Both methods return the rows in their sorted order.
+    The slices are Spark's range partitions. They are even under any skew, and what they carry over is one
+    row per partition at most. Their bounds come from a sample, so the sorted rows are checkpointed, lest
+    the summary and the rows see different bounds. Both methods return the rows in their sorted order.
     """
 
     def __init__(self, rows: DataFrame, order_by: Order, within: Sequence[str] = ()):
@@ -58,8 +59,17 @@ class SortedRows:
         return self._continued(_sum_in_slices(in_place, self._within, "_place", totals), totals)
 
     def _continued(self, summed: DataFrame, totals: Totals) -> DataFrame:
-        carried = pin(_carried_into_slices(self._sliced, self._within, totals))
-        return _add_carried(summed.drop("_place"), F.broadcast(carried), self._within, totals)
+        """Add to each slice's own sums what the slices before it come to."""
+        summed = summed.drop("_place")
+        if self._within:
+            carried = pin(_carried_into_slices(self._sliced, self._within, totals))
+            return _add_carried(summed, F.broadcast(carried), self._within, totals)
+        slices = {row["_slice"]: row for row in _slice_sums(self._sliced, (), totals).collect()}
+        for name in totals:
+            sums = (slices[number][name] if number in slices else 0 for number in range(max(slices, default=0)))
+            offsets = F.lit(list(accumulate(sums, initial=0))).cast("array<long>")
+            summed = summed.withColumn(name, F.col(name) + offsets[F.col("_slice")])
+        return summed.drop("_slice")
 
 
 class PositionedRows:
@@ -96,13 +106,16 @@ def _sum_in_slices(sliced: DataFrame, within: Sequence[str], position: Column |
     return sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
+def _slice_sums(sliced: DataFrame, within: Sequence[str], totals: Totals) -> DataFrame:
+    return sliced.groupBy(*within, "_slice").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+
+
 def _carried_into_slices(sliced: DataFrame, within: Sequence[str], totals: Totals) -> DataFrame:
     """What earlier slices add up to: a row for each slice that continues a group."""
-    keys = [*within, "_slice"]
-    sums = sliced.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {f"_carried_{name}": F.sum(name).over(earlier) for name in totals}
-    return sums.withColumns(carried).select(*keys, *carried).dropna(how="all", subset=list(carried))
+    summary = _slice_sums(sliced, within, totals).withColumns(carried).drop(*totals)
+    return summary.dropna(how="all", subset=list(carried))
 
 
 def _add_carried(summed: DataFrame, carried: DataFrame, within: Sequence[str], totals: Totals) -> DataFrame:

@@ -36,8 +36,7 @@ def top_matches(queries: DataFrame, postings: DataFrame, k: int, n_certain: int
     and so is the choice of the first ``n_certain`` documents, by default all ``k``.
     """
     nominees = nominate(queries, postings, k, n_certain or k)
-    terms = attach(nominees, queries, "query")
-    products = attach(terms, postings, ["word", "doc"])
+    products = nominees.join(broadcast_if_small(queries), "query").join(broadcast_if_small(postings), ["word", "doc"])
     return best_scores(products.groupBy("query", "doc").agg(_dot_product()), "query", k)
 
 

@@ -27,6 +27,12 @@ def only_words(rows: DataFrame, words: DataFrame) -> DataFrame:
     return attach(rows, words.select("word"), "word", "left_semi").select(*rows.columns)
 
 
+def fetch_words(stored: DataFrame, words: DataFrame) -> DataFrame:
+    """:func:`only_words` for a table stored in word order. A short list lets its scan skip most files."""
+    listed = _as_literals(words)
+    return only_words(stored, words) if listed is None else stored.where(F.col("word").isin(listed))
+
+
 def skip_words(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
     """Leave out the words that a user doesn't want counted."""
     return drop_words(rows, skip)
@@ -44,10 +50,18 @@ def drop_from_arrays(sequences: DataFrame, words: DataFrame | None) -> DataFrame
     """
     if words is None:
         return sequences.select("words")
-    if fits_broadcast(words) and words.count() <= _MAX_LITERALS:
-        listed = [row.word for row in words.dropna(subset="word").collect()]
+    listed = _as_literals(words)
+    if listed is not None:
         return sequences.select(F.filter("words", lambda word: ~word.isin(listed)).alias("words"))
     numbered = materialize(sequences.select(F.monotonically_increasing_id().alias("sequence"), "words"))
     kept = drop_words(numbered.select("sequence", F.posexplode("words").alias("index", "word")), words)
     in_order = F.sort_array(F.collect_list(F.struct("index", "word")))
     return kept.groupBy("sequence").agg(in_order["word"].alias("words")).drop("sequence")
+
+
+def _as_literals(words: DataFrame) -> list[str] | None:
+    """The words of a short list, or None for a long one."""
+    if not fits_broadcast(words):
+        return None
+    listed = [row.word for row in words.dropna(subset="word").take(_MAX_LITERALS + 1)]
+    return listed if len(listed) <= _MAX_LITERALS else None

@@ -8,6 +8,12 @@ DOC_LIST = "string_agg(doc, ' ' ORDER BY doc)"
 WORD_ID = "row_number() OVER (ORDER BY word)"
 PLACE = "row_number() OVER (ORDER BY freq DESC, word)"
 
+LINE_SIZE = f"""if(text IS NULL, 0, greatest(1,
+  len(regexp_extract_all(text, '[{WORD_CHARACTER}]+'))
+  + len(regexp_extract_all(text, '[{WHITE_SPACE}][{WORD_CHARACTER}]'))
+  + len(regexp_extract_all(text, '[^{WORD_CHARACTER}{WHITE_SPACE}][^{WORD_CHARACTER}]*'))
+  + regexp_matches(text, '^[{WHITE_SPACE}]+[{WORD_CHARACTER}]')::INT))"""
+
 
 def words_of(text: str) -> str:
     """The list of words in a text expression."""
@@ -36,6 +42,10 @@ uncommon_postings AS (
   SELECT word, doc, count(*) AS tf FROM tokens
   WHERE word IN (SELECT word FROM counts WHERE freq <= 4000) GROUP BY word, doc)"""
 
+DOCUMENTS = f"""
+document_tokens AS (SELECT doc_id::VARCHAR AS doc, unnest({words_of("lower(text)")}) AS word FROM documents),
+document_postings AS (SELECT word, doc, count(*) AS tf FROM document_tokens GROUP BY word, doc)"""
+
 SEARCHES = f"""
 search_words AS (SELECT DISTINCT search_id, unnest({words_of("lower(terms)")}) AS word FROM saved_searches),
 required AS (

@@ -3,20 +3,20 @@
 from termloom.queries.common_sql import (
     CORPUS,
     DOC_LIST,
+    DOCUMENTS,
     POSITIONS,
     POSTING_LIST,
     WHITE_SPACE,
     WORD_ID,
     unlisted,
-    words_of,
 )
 
 TERM_FREQUENCIES = f"WITH {CORPUS} SELECT word, doc, tf FROM postings"
 
 INDEX_DOCUMENTS_TABLE = f"""
-WITH tokens AS (SELECT doc_id::VARCHAR AS doc, unnest({words_of("lower(text)")}) AS word FROM documents),
-pairs AS (SELECT word, doc, count(*) AS tf FROM tokens GROUP BY word, doc)
-SELECT {WORD_ID} AS word_id, word, {POSTING_LIST} AS postings FROM pairs GROUP BY word HAVING sum(tf) <= 4000"""
+WITH {DOCUMENTS}
+SELECT {WORD_ID} AS word_id, word, {POSTING_LIST} AS postings
+FROM document_postings GROUP BY word HAVING sum(tf) <= 4000"""
 
 EXPORT_INDEX_TEXT = f"""
 WITH {CORPUS}

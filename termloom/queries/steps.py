@@ -86,6 +86,31 @@ def frequency_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.format_frequency_index(join_segments(packed, "postings"))
 
 
+def folded_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A case-sensitive frequency index after merging the words, and the names, that differ in case."""
+    spellings = index.frequency_index(index.build_postings(Tables(spark, data_dir).lines(), case_sensitive=True))
+    return layouts.format_frequency_index(join_segments(index.merge_index_entries(spellings), "postings"))
+
+
+def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that the index gives each word."""
+    numbered = index.assign_word_ids(index.inverted_index(indexed_tokens(spark, data_dir)))
+    return numbered.where(numbered["segment"] == 0).select("word_id", "word")
+
+
+def numbered_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered document index in its text layout."""
+    tables = Tables(spark, data_dir)
+    return layouts.format_index(join_segments(index.build_inverted_index(tables.lines(), tables.stop_list()), "docs"))
+
+
+def numbered_frequency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered frequency index in its text layout."""
+    tables = Tables(spark, data_dir)
+    numbered = index.build_frequency_index(tables.lines(), tables.stop_list())
+    return layouts.format_frequency_index(join_segments(numbered, "postings"))
+
+
 def numbered_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered document index without the corpus's own stop words."""
     lines = Tables(spark, data_dir).lines()

@@ -32,6 +32,17 @@ DOCUMENT_INDEX_LINES = f"WITH {CORPUS} SELECT word, {DOC_LIST} AS postings FROM
 
 FREQUENCY_INDEX_LINES = f"WITH {CORPUS} SELECT word, {POSTING_LIST} AS postings FROM postings GROUP BY word"
 
+FOLDED_INDEX_LINES = f"""
+WITH spellings AS (SELECT doc, unnest({words_of("text")}) AS word FROM corpus_lines),
+folded AS (SELECT lower(word) AS word, lower(doc) AS doc, count(*) AS tf FROM spellings GROUP BY 1, 2)
+SELECT word, {POSTING_LIST} AS postings FROM folded GROUP BY word"""
+
+WORD_IDS = f"WITH {CORPUS} SELECT {WORD_ID} AS word_id, word FROM word_stats"
+
+NUMBERED_DOCUMENT_LINES = f"SELECT word, postings || ' ' || {WORD_ID} AS postings FROM ({DOCUMENT_INDEX_LINES})"
+
+NUMBERED_FREQUENCY_LINES = f"SELECT word, postings || ', ' || {WORD_ID} AS postings FROM ({FREQUENCY_INDEX_LINES})"
+
 NUMBERED_DOCUMENT_INDEX = f"""
 WITH {CORPUS}
 SELECT {WORD_ID} AS word_id, word, count(*) AS n_docs, {DOC_LIST} AS docs FROM uncommon_postings GROUP BY word"""

@@ -1,6 +1,6 @@
 """The reports on files, lines, fragments and tokens in DuckDB's SQL."""
 
-from termloom.queries.common_sql import CORPUS, FRAGMENTS, WHITE_SPACE, WORD_CHARACTER
+from termloom.queries.common_sql import CORPUS, FRAGMENTS, LINE_SIZE, WORD_CHARACTER
 
 CHECK_INPUT_FILES = """
 WITH received AS (
@@ -45,15 +45,7 @@ SELECT folder,
        sum(freq)::BIGINT AS n_tokens, count(*) AS n_distinct, first(token ORDER BY freq DESC, token) AS commonest
 FROM counts GROUP BY folder, kind"""
 
-DOCUMENT_SIZES = f"""
-WITH sizes AS (
-  SELECT doc, text,
-         len(regexp_extract_all(text, '[{WORD_CHARACTER}]+'))
-         + len(regexp_extract_all(text, '[{WHITE_SPACE}][{WORD_CHARACTER}]'))
-         + len(regexp_extract_all(text, '[^{WORD_CHARACTER}{WHITE_SPACE}][^{WORD_CHARACTER}]*'))
-         + regexp_matches(text, '^[{WHITE_SPACE}]+[{WORD_CHARACTER}]')::INT AS size
-  FROM corpus_lines)
-SELECT doc, sum(if(text IS NULL, 0, greatest(size, 1)))::BIGINT AS n_fragments FROM sizes GROUP BY doc"""
+DOCUMENT_SIZES = f"SELECT doc, sum({LINE_SIZE})::BIGINT AS n_fragments FROM corpus_lines GROUP BY doc"
 
 CORPUS_STATS = f"""
 WITH {CORPUS}

@@ -7,14 +7,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.sources.files import locate, qualified
+from termloom.sources.files import literal, locate, qualified
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,14 +46,18 @@ def scratch_path(spark: SparkSession, label: str = "output") -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return that table.
+    """Compute ``rows`` once into a Parquet table, unless it is one, and return that table.
 
     Later steps can read it many times, prune its columns, and be planned with its true size.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(literal(path))
+    _materialized.add(table)
+    return table
 
 
 @contextmanager

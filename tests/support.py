@@ -40,14 +40,14 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     actual = result.toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     for name, got, wanted in zip(actual.schema.names, actual.sort_by(order), expected.sort_by(order)):
         if pa.types.is_floating(got.type):
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         elif not got.equals(wanted):
             difference = next(pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1])
-            raise AssertionError(f"{name} is {difference[0]!r:.300}, not {difference[1]!r:.300}")
+            raise AssertionError(f"In {folder}, {name} is {difference[0]!r:.300}, not {difference[1]!r:.300}")
 
 
 def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:

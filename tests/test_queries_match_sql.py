@@ -2,47 +2,57 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from termloom.cli import find_queries
-from tests.support import assert_matches_sql, data_folder
+from termloom.sources.tables import SCHEMAS
+from tests.awkward_tables import write_table
+from tests.support import assert_matches_sql, data_folder, rows
 
 QUERIES = find_queries()
 
-
-def _statement(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
-
-
-STATED = [name for name in QUERIES if _statement(name)]
-
 # Between them, these use every operator whose plan changes with the size of its input.
 SIZE_DEPENDENT = [
     "audit_saved_index",
-    "boolean_search",
+    "export_index_text",
     "forward_index",
-    "keyword_in_context",
-    "numbered_frequency_index",
+    "lookup_words",
     "phrase_search",
     "posting_history",
-    "shard_index",
     "vocabulary_coverage",
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, _statement(name))
+def statement(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, _statement(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+def test_on_sample_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+    def check(folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+
+    # Small jobs mostly wait for Spark to plan them, so three take little longer than one.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [data_folder("sf0.001"), awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_with_plans_for_large_inputs(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, _statement(name))
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement(name))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not statement(name)])
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert rows(QUERIES[name](spark, empty_dir)) == ([("/", 0, 0, 0)] if name == "approx_corpus_stats" else [])

@@ -38,3 +38,8 @@ def test_the_best_of_a_group_are_picked_before_the_shuffle(spark):
 def test_a_concordance_tokenizes_the_corpus_once(spark):
     plan = physical_plan(search.keyword_in_context(spark, data_folder("sf0.001")))
     assert plan.count("regexp_extract_all(lower(text") == 1
+
+
+def test_a_lookup_pushes_its_words_into_the_scan_of_the_stored_index(spark):
+    plan = physical_plan(search.lookup_words(spark, data_folder("sf0.001")))
+    assert "PushedFilters: [In(word" in plan
