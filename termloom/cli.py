@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, job: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=shared, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         return command
 
@@ -75,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("--stop-list", required=True, metavar="PATH", help="the stop-word list")
     text.add_argument("--skip", dest="skip_file", metavar="FILE", help="words to leave out, one per line")
     text.add_argument("--case-sensitive", action="store_true", help="keep spellings that differ in case apart")
-    text.add_argument("--tokenizer", dest="mode", choices=sorted(WORD_SHAPES), default="ascii")
+    text.add_argument("--tokenizer", dest="mode", choices=WORD_SHAPES, default="ascii", help="what makes a word")
     threshold = _option("--threshold", type=int, default=STOP_WORD_THRESHOLD, help="the count that stop words exceed")
     lenient = _option("--allow-missing-stop-list", action="store_true", help="index every word if there is no list")
     strict = _option("--strict", action="store_true", help="fail on any malformed line, publishing nothing")

@@ -3,13 +3,14 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
 from termloom.models.algebra import SparseMatrix, elements, unit_rows, weighted_sum
 from termloom.operators.joins import attach
 from termloom.operators.keywords import tf_idf
+from termloom.operators.ordering import top_rows
 from termloom.workspace import materialize
 
 # Hartigan's moves may swing back and forth when all are made at once. Plain moves always settle.
@@ -97,9 +98,8 @@ def _reassigned(docs: DataFrame, sizes: list[int], hartigan: bool) -> DataFrame:
 
 def _first(docs: DataFrame, order: Column, cluster_nos: list[int]) -> DataFrame:
     """Give the first few documents one of ``cluster_nos`` each."""
-    chosen = docs.orderBy(order, "doc").limit(len(cluster_nos))
-    place = F.row_number().over(Window.orderBy("doc"))
-    return chosen.select("doc", F.element_at(F.lit(cluster_nos), place).alias("cluster_no"))
+    chosen = top_rows(docs, [order, "doc"], len(cluster_nos))
+    return chosen.select("doc", F.lit(cluster_nos)[F.col("place") - 1].alias("cluster_no"))
 
 
 def _memberships(assignment: DataFrame, sizes: list[int]) -> DataFrame:

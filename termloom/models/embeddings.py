@@ -5,27 +5,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import quotient, total
+from termloom.functions.numbers import quotient
 from termloom.models.algebra import SparseMatrix, elements, scaled
 from termloom.models.svd import truncated_svd
 from termloom.operators.joins import attach, broadcast_if_small
 from termloom.operators.ordering import SortedRows, top_per_group
 from termloom.workspace import materialize
 
-# Raising context counts to this power keeps rare contexts from getting extreme weights.
-CONTEXT_SMOOTHING = 0.75
+# Every word's total is padded by this many times the mean, so that rare words can't claim a dimension.
+SMOOTHING = 2
 
 _SIGNATURE_BITS = 62
 
 
-def fit_word_vectors(meetings: DataFrame, width: int = 24, tolerance: float = 0.25) -> DataFrame:
+def fit_word_vectors(meetings: DataFrame, width: int = 16, tolerance: float = 0.25) -> DataFrame:
     """``word, vector`` of length 1, from how often each ``word`` met each ``neighbour``.
 
-    The vectors factorise the positive pointwise mutual information of words and contexts, which is
-    what skip-gram training approximates (Levy and Goldberg, 2014). Rare words are kept; only a word
-    with no context that it meets more often than by chance gets no vector.
+    The vectors factorise the dampened counts, scaled by the totals of word and neighbour, as in
+    spectral word embeddings (Stratos, Collins and Hsu, 2015). Every word that met another gets one,
+    however rare it is.
     """
-    with SparseMatrix(_positive_pmi(materialize(meetings)), "word", "neighbour") as matrix:
+    with SparseMatrix(_affinities(meetings), "word", "neighbour") as matrix:
         found = truncated_svd(matrix, width, tolerance)
     weighted = found.vectors.withColumn("vector", scaled("vector", np.sqrt(found.values)))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, element: so_far + element * element))
@@ -77,10 +77,10 @@ def nearest_words(
     return best.select("word", "place", "neighbour", "similarity")
 
 
-def _positive_pmi(meetings: DataFrame) -> DataFrame:
-    totals = materialize(meetings.groupBy("word").agg(F.sum("freq").alias("word_total")))
-    contexts = totals.select("word", F.col("word_total") ** CONTEXT_SMOOTHING).toDF("neighbour", "context_total")
-    all_contexts = contexts.agg(total("context_total")).first()[0]
-    described = attach(attach(meetings, totals, "word"), contexts, "neighbour")
-    pmi = F.log(F.col("freq") * all_contexts / (F.col("word_total") * F.col("context_total")))
-    return described.withColumn("value", pmi).where(F.col("value") > 0)
+def _affinities(meetings: DataFrame) -> DataFrame:
+    dampened = materialize(meetings).withColumn("value", F.log1p("freq"))
+    totals = materialize(dampened.groupBy("word").agg(F.sum("value").alias("total")))
+    padding = SMOOTHING * (totals.agg(F.avg("total")).first()[0] or 0.0)
+    scales = totals.select("word", F.sqrt(F.col("total") + padding).alias("scale"))
+    described = attach(attach(dampened, scales, "word"), scales.toDF("neighbour", "neighbour_scale"), "neighbour")
+    return described.withColumn("value", F.col("value") / (F.col("scale") * F.col("neighbour_scale")))

@@ -14,7 +14,7 @@ from termloom.operators.joins import attach, fits_broadcast
 from termloom.workspace import materialize
 
 # A document starts with this share in the topic of its cluster, and the rest spread evenly.
-_HEAD_START = 0.7
+_HEAD_START = 0.9
 _ROUGH_CLUSTERING = 0.1
 
 
@@ -26,7 +26,7 @@ class Topics:
     mixes: DataFrame
 
 
-def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.01, max_iterations: int = 50) -> Topics:
+def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_iterations: int = 50) -> Topics:
     """Learn ``k`` topics, until the mean log-probability of an occurrence rises by less than ``min_gain``.
 
     Expectation-maximisation leaves a random start very slowly, so it starts from a rough clustering.

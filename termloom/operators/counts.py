@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.ordering import SortedRows
+from termloom.operators.ordering import SortedRows, top_rows
 
 # A word is a stop word when it occurs more often than this, and a report names the top ten.
 STOP_WORD_THRESHOLD = 4000
@@ -45,9 +45,7 @@ def rank_by_frequency(counts: DataFrame) -> DataFrame:
 
 def top_words(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
     """The first ``k`` rows of :func:`rank_by_frequency`, found without sorting the rest."""
-    best = counts.orderBy(*rank_order()).limit(k)
-    place = F.row_number().over(Window.orderBy(*rank_order())).cast("long")
-    return best.select(place.alias("place"), *counts.columns)
+    return top_rows(counts, rank_order(), k).select("place", *counts.columns)
 
 
 def sort_by_word(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _BITMAP_BITS = 12
 _BITMAP_SIZE = 2**_BITMAP_BITS
 _MAX_FILL = 0.8
 
-# Lines are sampled at this rate at least. Longer ones weigh more, and are sure to be from this length.
+# Rows are sampled at this rate or more: the chance rises with their length, up to certainty at this size.
 _SAMPLING_RATE = 0.4
 _CERTAIN_BYTES = 200
 # An estimate is trusted if the allowed error is at least this many of its standard errors.

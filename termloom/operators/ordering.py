@@ -21,6 +21,12 @@ Totals = Mapping[str, Column]
 _PLACE_MASK = (1 << 33) - 1
 
 
+def top_rows(rows: DataFrame, order_by: Order, k: int) -> DataFrame:
+    """The first ``k`` rows, with their ``place`` from 1. Each task passes on only its own first ``k``."""
+    best = rows.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+    return best.withColumn("place", F.monotonically_increasing_id() + 1)
+
+
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 

@@ -1,6 +1,6 @@
 """The vocabulary: its dictionary, spellings, coverage and growth."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_date
@@ -64,15 +64,9 @@ def daily_growth(lines: DataFrame, stopwords: DataFrame | None = None) -> DataFr
     for more in (debuts("words", "word"), debuts("postings", "word", "doc"), dated.select("arrived_on")):
         events = events.unionByName(more, allowMissingColumns=True)
     days = events.groupBy("arrived_on").agg(*(total(name).alias(name) for name in ("freq", "words", "postings")))
-    # This window spans all rows, but there is only one per calendar day.
-    so_far = Window.orderBy("arrived_on")
-    return days.select(
-        "arrived_on",
-        F.col("words").alias("n_new_words"),
-        F.sum("freq").over(so_far).alias("total_tokens"),
-        F.sum("words").over(so_far).alias("total_words"),
-        F.sum("postings").over(so_far).alias("total_postings"),
-    )
+    totals = {"total_tokens": F.col("freq"), "total_words": F.col("words"), "total_postings": F.col("postings")}
+    growth = SortedRows(days, ["arrived_on"]).with_totals(totals)
+    return growth.select("arrived_on", F.col("words").alias("n_new_words"), *totals)
 
 
 def completions(stats: DataFrame, max_prefix: int = 4, k: int = 5) -> DataFrame:

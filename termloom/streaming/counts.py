@@ -38,7 +38,7 @@ class WordCountStream(StreamJob):
         return word_count(tokenize(source))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append({"counts": skip_words(materialize(batch), self._skip)})
+        self._log.append({"counts": skip_words(batch, self._skip)})
 
     def result(self) -> DataFrame:
         return self._log.read()["counts"]

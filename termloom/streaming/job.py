@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termloom.workspace import temporary_tables
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,7 +39,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``; with ``None``, stop once the waiting input is used up."""
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _default_setting(self.spark, _STATE_STORE, _STATE_ON_DISK):
+        with _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -54,13 +53,17 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` for a setting that the session leaves open, within the block only."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep state off the heap and in a store per core, unless the session says otherwise."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in left_open:
+            spark.conf.unset(key)
