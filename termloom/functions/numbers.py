@@ -15,6 +15,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def array_total(counts: Column | str) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, exact beyond the 53 bits of a double."""
     return F.call_function("div", dividend, F.lit(divisor))

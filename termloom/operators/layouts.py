@@ -15,6 +15,7 @@ malformed line gets a ``problem`` and null values. Their input columns pass thro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import array_total
 from termloom.operators.segments import join_segments
 
 # The separators of the layouts above.
@@ -69,7 +70,7 @@ def list_frequency_index(index: DataFrame) -> DataFrame:
         "word_id",
         "word",
         F.size("postings").cast("long").alias("n_docs"),
-        F.aggregate("postings.tf", F.lit(0).cast("long"), lambda so_far, tf: so_far + tf).alias("freq"),
+        array_total("postings.tf").alias("freq"),
         format_postings("postings").alias("postings"),
     )
 

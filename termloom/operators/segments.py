@@ -40,5 +40,6 @@ def join_segments(packed: DataFrame, name: str) -> DataFrame:
     divided = packed.where(F.col("segment") > 0).select(*keys)
     if divided.isEmpty():
         return packed.drop("segment")
+    divided = materialize(divided.distinct())
     joined = attach(packed, divided, keys, "left_semi").groupBy(*keys).agg(whole_list)
     return attach(packed, divided, keys, "left_anti").drop("segment").unionByName(joined)

@@ -57,8 +57,9 @@ def run_rank_counts(
     """Finish stop-word runs from their saved counts.
 
     Each subfolder of ``runs``, called ``NAME`` or ``run_id=NAME``, holds one run's files. Writes
-    ``stop_words/run_id=NAME`` in the new folder ``output``, and replaces the word lists under
-    ``stop_lists``, laid out likewise, all at once. Returns the ranked stop words of all runs.
+    ``stop_words/run_id=NAME`` in the new folder ``output``, and replaces all word lists under
+    ``stop_lists`` at once. An index job reads one of them as ``STOP_LISTS/run_id=NAME``; a run without
+    stop words has none. Returns the ranked stop words of all runs.
     """
     run_id = F.regexp_replace(parent_folder("path"), r"\Arun_id=", "")
     with temporary_tables(spark):

@@ -47,7 +47,13 @@ def latest_snapshot(spark: SparkSession, path: str) -> str | None:
 
 
 def resolve(spark: SparkSession, path: str) -> str:
-    """Where to read ``path``: in its newest finished snapshot, or in place if it isn't versioned."""
+    """Where to read ``path``: in its newest finished snapshot, or in place if it isn't versioned.
+
+    ``versioned/part`` names that part of the newest snapshot of ``versioned``.
+    """
+    parent, _, part = path.rpartition("/")
+    if parent and not files.exists(spark, path):
+        path = f"{latest_snapshot(spark, parent) or parent}/{part}"
     files.require_present(spark, path)
     if not _attempts(spark, path):
         return path

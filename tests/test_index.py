@@ -14,7 +14,7 @@ from termloom import (
     tokenize,
 )
 from termloom.operators.index import drop_counts
-from termloom.operators.index_forms import gap_coded_blocks, number_documents
+from termloom.operators.index_forms import decode_blocks, gap_coded_blocks, number_documents
 from termloom.operators.layouts import list_frequency_index
 from termloom.settings import SEGMENT_POSTINGS
 from tests.support import configured, rows, sorted_rows, table, word_list
@@ -91,11 +91,12 @@ def test_blocks_decode_to_the_postings(hot, either_plan):
     doc_numbers = number_documents(postings)
     names = {doc_no: doc for doc, doc_no in rows(doc_numbers)}
     decoded = []
-    for block in gap_coded_blocks(postings, doc_numbers, size=2).collect():
+    blocks = gap_coded_blocks(postings, doc_numbers, size=2)
+    for block in blocks.collect():
         doc_no = block.first_doc_no
         for gap, tf in (map(int, entry.split(":")) for entry in block.entries.split()):
             doc_no += gap
             decoded.append((block.word, names[doc_no], tf))
         assert block.n_docs <= 2
         assert doc_no == block.last_doc_no
-    assert sorted(decoded) == sorted_rows(postings)
+    assert sorted(decoded) == sorted_rows(decode_blocks(blocks, doc_numbers)) == sorted_rows(postings)

@@ -132,6 +132,7 @@ def test_each_run_gets_its_own_ranked_list(spark, workdir, either_plan):
     assert file_lines(workdir / "out/stop_words/run_id=may") == ["b\t13", "a\t6"]
     lists = Path(resolve(spark, f"{workdir}/lists"))
     assert (file_lines(lists / "run_id=may"), file_lines(lists / "run_id=june")) == (["b", "a"], ["z"])
+    assert rows(read_word_list(spark, f"{workdir}/lists/run_id=june")) == [("z",)]
     quarantine = read_table(spark, f"{workdir}/out/quarantine").select("path", "line_no", "line", "problem")
     assert rows(quarantine) == [(f"file:{workdir}/runs/may/p1", 2, "broken", "tabs")]
 

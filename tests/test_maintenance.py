@@ -2,6 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from termloom.operators.revisions import posting_intervals, postings_as_of
 from termloom.plans.maintenance import GrowingDictionary, RevisableCounts, RevisableIndex
 from termloom.sources import change_log, files
 from termloom.sources.tables import SCHEMAS
@@ -64,6 +65,14 @@ def test_counts_take_back_both_original_and_revised_text(spark, corpus, tmp_path
     assert sorted_rows(stored.original_counts()) == [("ant", 2), ("bee", 2), ("cow", 1)]
 
 
+def test_the_history_gives_the_index_of_any_moment(spark):
+    edits = [(1, "a", "ant bee"), (2, "a", "ant ant bee"), (3, "a", None), (4, "a", "bee")]
+    history = posting_intervals(revisions(spark, *edits))
+    assert history.count() == 4
+    by_day = [sorted_rows(postings_as_of(history, START + timedelta(days=day)).drop("doc")) for day in range(6)]
+    assert by_day == [[], [("ant", 1), ("bee", 1)], [("ant", 2), ("bee", 1)], [], [("bee", 1)], [("bee", 1)]]
+
+
 def test_ids_never_change_and_are_given_once(spark, tmp_path):
     may, june = date(2025, 5, 1), date(2025, 6, 1)
     for words, month in (("elk cow cow", may), ("elk cow", may), ("fox ant elk", june)):

@@ -19,11 +19,12 @@ from termloom import (
     write_word_list,
 )
 from termloom.operators.counts import merge_counts
+from termloom.sources.balance import balanced_files, balanced_table
 from termloom.sources.change_log import FAN_IN, ChangeLog
 from termloom.sources.snapshots import new_snapshot
 from termloom.sources.text_files import read_numbered_lines, write_lines
 from termloom.workspace import materialize, shared_folder, temporary_tables
-from tests.support import configured, file_lines, rows, sorted_rows, table, word_list
+from tests.support import configured, file_lines, physical_plan, rows, sorted_rows, table, word_list
 
 
 def counts_of(spark, **freqs: int):
@@ -162,6 +163,25 @@ def test_only_the_tables_of_a_temporary_block_are_removed(spark):
         passing.count()
 
 
+def test_the_shared_folder_follows_the_session_setting(spark, tmp_path):
+    with configured(spark, {"spark.checkpoint.dir": tmp_path}):
+        assert shared_folder(spark).startswith(f"file:{tmp_path}/")
+        assert shared_folder(spark) == shared_folder(spark)
+    assert str(tmp_path) not in shared_folder(spark)
+
+
+def test_only_inputs_that_split_unevenly_are_dealt_out(spark, tmp_path):
+    spark.range(4000).repartition(4).write.parquet(f"{tmp_path}/even")
+    spark.range(4000).coalesce(1).write.parquet(f"{tmp_path}/one_row_group")
+    spark.range(40).select(F.lit("x")).write.option("maxRecordsPerFile", 1).text(f"{tmp_path}/files")
+    with configured(spark, {"spark.sql.files.openCostInBytes": 100}):
+        assert "Exchange" not in physical_plan(balanced_table(spark.read.parquet(f"{tmp_path}/even")))
+        assert "Exchange" in physical_plan(balanced_table(spark.read.parquet(f"{tmp_path}/one_row_group")))
+        assert "Exchange" not in physical_plan(balanced_files(read_corpus(spark, f"{tmp_path}/files")))
+    with configured(spark, {"spark.sql.files.openCostInBytes": "64m"}):
+        assert "Exchange" in physical_plan(balanced_files(read_corpus(spark, f"{tmp_path}/files")))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
