@@ -3,8 +3,8 @@
 This is the MaxScore idea (Turtle and Flood, 1995) as a handful of joins:
 
 1. The heaviest few postings of every word give each query a score that its best documents reach.
-2. That score is shared out among the query's words as allowances, weakest words first. A document
-   that stays within every allowance can't reach it.
+2. That score is shared out as allowances. The query's weakest words get all that they could add, as
+   far as it lasts, and the others split the rest. A document within every allowance can't reach it.
 3. So only postings above an allowance nominate documents, and only those are scored in full.
 """
 
@@ -62,9 +62,12 @@ def _weight_floors(queries: DataFrame, ceilings: DataFrame, bars: DataFrame) ->
     """The weight at which a posting exceeds its word's allowance, for the words where one can."""
     terms = attach(queries, ceilings, "word").join(broadcast_if_small(bars), "query", "left")
     most = F.col("query_weight") * F.col("ceiling")
-    weaker = Window.partitionBy("query").orderBy(most, "word").rowsBetween(Window.unboundedPreceding, -1)
-    allowance = F.coalesce("bar", F.lit(0.0)) - F.coalesce(F.sum(most).over(weaker), F.lit(0.0))
-    floors = terms.withColumn("floor", F.greatest(allowance, F.lit(0.0)) / F.col("query_weight"))
+    bar = F.greatest("bar", F.lit(0.0))
+    query = Window.partitionBy("query")
+    ranked = terms.withColumn("weaker", F.sum(most).over(query.orderBy(most, "word")) - most)
+    essential = ranked.where(F.col("weaker") + most > bar)
+    allowance = F.greatest(bar - F.min("weaker").over(query), F.lit(0.0)) / F.count("*").over(query)
+    floors = essential.withColumn("floor", allowance / F.col("query_weight"))
     return floors.where(F.col("floor") <= F.col("ceiling"))
 
 

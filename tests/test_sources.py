@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from termloom import (
@@ -164,10 +165,14 @@ def test_only_the_tables_of_a_temporary_block_are_removed(spark):
 
 
 def test_the_shared_folder_follows_the_session_setting(spark, tmp_path):
-    with configured(spark, {"spark.checkpoint.dir": tmp_path}):
-        assert shared_folder(spark).startswith(f"file:{tmp_path}/")
-        assert shared_folder(spark) == shared_folder(spark)
-    assert str(tmp_path) not in shared_folder(spark)
+    def folder_under(named: str) -> str:
+        return shared_folder(SparkSession.builder.config("spark.checkpoint.dir", named).getOrCreate())
+
+    usual = spark.conf.get("spark.checkpoint.dir")
+    moved, again, back = map(folder_under, [str(tmp_path), str(tmp_path), usual])
+    assert moved == again
+    assert moved.startswith(f"file:{tmp_path}/")
+    assert back.startswith(f"file:{usual}/")
 
 
 def test_only_inputs_that_split_unevenly_are_dealt_out(spark, tmp_path):
