@@ -7,11 +7,14 @@ from termloom.llm.boosting import BoostedTrees
 from termloom.llm.columns import byte_count, word_count
 from termloom.llm.decontamination import find_contamination
 from termloom.llm.jaccard_join import JaccardJoin
+from termloom.llm.language import identify_languages, train_text_model
+from termloom.llm.main_text import bootstrap_labels, extract_main_text, train_content_model
 from termloom.llm.mixing import cyclic_weights, plan_mix
 from termloom.llm.quality import score_quality, train_quality_model
 from termloom.llm.sharding import assign_shards, record_bytes
 from termloom.llm.token_counts import count_tokens
 from termloom.llm.token_files import read_token_files, write_token_files
+from termloom.llm.vector_search import quantize, top_k_search
 from termloom.sources.files import literal
 from termloom.workspace import materialize, scratch_path
 
@@ -59,6 +62,13 @@ def token_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported_tokens(read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page. As the pages have no labels, the model learns from their prose in known layouts."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_content_model(bootstrap_labels(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that are linked by sharing nine tenths of their three-word shingles."""
     classes = JaccardJoin(read_table(spark, data_dir, "documents"), n_words=3, threshold=0.9).classes()
@@ -95,6 +105,20 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page from its text, markup and address, with a text model of all the documents."""
+    model = train_text_model(read_table(spark, data_dir, "documents"))
+    identified = identify_languages(read_table(spark, data_dir, "pages"), model)
+    return identified.select("page_id", "url", "lang", "probability", "text_lang", "declared_lang")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
+    vectors = materialize(vectors)
+    return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, exclude_self=True)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 512 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"))
