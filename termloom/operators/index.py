@@ -1,17 +1,19 @@
 """Inverted indexes, with and without occurrence counts.
 
 Flat postings are the form to compute with. An index packs them into one sorted list per word. The
-few words whose lists would be too long for a row get several, called segments.
+few words whose lists would be too long for a row get several consecutive ones, called segments.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.operators.counts import STOP_WORD_THRESHOLD, frequent_words, sort_by_word
+from termloom.operators.joins import attach
 from termloom.operators.ordering import SortedRows
 from termloom.operators.segments import pack
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import remove_stopwords, skip_words
-from termloom.workspace import materialize, pin
+from termloom.workspace import materialize
 
 
 def term_frequency(tokens: DataFrame) -> DataFrame:
@@ -34,17 +36,19 @@ def count_documents(rows: DataFrame) -> int:
     return rows.select("doc").distinct().count()
 
 
-def inverted_index(tokens: DataFrame) -> DataFrame:
-    """The sorted, distinct ``docs`` of each word, from tokens or postings."""
-    return pack(materialize(tokens.select("word", "doc").distinct()), "word", "doc", F.col("doc"), "docs")
+def inverted_index(tokens: DataFrame, stored: bool = False, numbered: bool = False) -> DataFrame:
+    """The sorted, distinct ``docs`` of each word, from tokens or postings, in word order.
 
+    ``stored`` says that the input is postings that are cheap to read again. ``numbered`` adds ``word_id``.
+    """
+    pairs = tokens if stored else materialize(tokens.select("word", "doc").distinct())
+    return pack(pairs, "word", "doc", F.col("doc"), "docs", "word_id" if numbered else None)
 
-def frequency_index(postings: DataFrame, stored: bool = False) -> DataFrame:
-    """The ``postings`` of each word: its (``doc``, ``tf``) pairs in document order.
 
-    The input is materialized first, unless it is ``stored`` and so is cheap to read again.
-    """
-    return pack(postings if stored else materialize(postings), "word", "doc", F.struct("doc", "tf"), "postings")
+def frequency_index(postings: DataFrame, stored: bool = False, numbered: bool = False) -> DataFrame:
+    """The ``postings`` of each word, its (``doc``, ``tf``) pairs in document order. See :func:`inverted_index`."""
+    postings = postings if stored else materialize(postings)
+    return pack(postings, "word", "doc", F.struct("doc", "tf"), "postings", "word_id" if numbered else None)
 
 
 def drop_counts(index: DataFrame) -> DataFrame:
@@ -52,26 +56,35 @@ def drop_counts(index: DataFrame) -> DataFrame:
     return index.withColumn("postings", F.col("postings.doc")).withColumnRenamed("postings", "docs")
 
 
+def flat_postings(index: DataFrame) -> DataFrame:
+    """``word, doc, tf`` of a frequency index, whether it is packed or flat already."""
+    flat = index.select("word", F.inline("postings")) if "postings" in index.columns else index
+    return flat.select("word", "doc", "tf")
+
+
+def number_words(rows: DataFrame) -> DataFrame:
+    """The distinct words of tokens, postings or an index, with a ``word_id`` from 1 in byte order."""
+    return SortedRows(rows.select("word").distinct(), ["word"]).numbered("word_id")
+
+
 def assign_word_ids(index: DataFrame) -> DataFrame:
-    """Sort an index and number its words 1..N in byte order. A word's segments share its id."""
-    ordered = SortedRows(index, ["word", "segment"])
-    starts_word = F.col("segment") == 0
-    if ordered.rows.where(~starts_word).isEmpty():
-        numbered = ordered.numbered("word_id")
-    else:
-        numbered = pin(ordered.with_totals({"word_id": starts_word.cast("long")}))
-    return numbered.select("word_id", *index.columns)
+    """Sort an existing index and number its words 1..N in byte order. A word's segments share its id.
+
+    Only the vocabulary is stored for that. An index that is still to be built gets its ids more cheaply by
+    being built ``numbered``.
+    """
+    return sort_by_word(attach(index, number_words(index), "word").select("word_id", *index.columns))
 
 
-def merge_index_entries(index: DataFrame, lowercase: bool = True) -> DataFrame:
+def merge_index_entries(index: DataFrame, lowercase: bool = True, numbered: bool = False) -> DataFrame:
     """Merge the entries that share a word, after lower-casing words and names. Old ids are dropped.
 
     The entries may come from several indexes of one kind, with their lists in any order.
     """
     word, doc = ((F.lower(name) if lowercase else F.col(name)).alias(name) for name in ("word", "doc"))
     if "postings" in index.columns:
-        return frequency_index(merge_postings(index.select(word, F.inline("postings")).select("word", doc, "tf")))
-    return inverted_index(index.select(word, F.explode("docs").alias("doc")).select("word", doc))
+        return frequency_index(merge_postings(flat_postings(index).select(word, doc, "tf")), numbered=numbered)
+    return inverted_index(index.select("word", F.explode("docs").alias("doc")).select(word, doc), numbered=numbered)
 
 
 def build_postings(
@@ -86,6 +99,13 @@ def build_postings(
     return remove_stopwords(skip_words(postings, skip), stopwords)
 
 
+def split_off_stop_words(postings: DataFrame, threshold: int = STOP_WORD_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The counts of a corpus's own stop words, and the stored postings of its other words, on one tokenization."""
+    postings = materialize(postings)
+    stop_words = materialize(frequent_words(word_stats(postings), threshold))
+    return stop_words, remove_stopwords(postings, stop_words)
+
+
 def build_inverted_index(
     corpus: DataFrame,
     stopwords: DataFrame | None = None,
@@ -94,7 +114,8 @@ def build_inverted_index(
     mode: str = "ascii",
 ) -> DataFrame:
     """The numbered document index of a corpus, in word order."""
-    return assign_word_ids(inverted_index(build_postings(corpus, stopwords, skip, case_sensitive, mode)))
+    postings = materialize(build_postings(corpus, stopwords, skip, case_sensitive, mode).drop("tf"))
+    return inverted_index(postings, stored=True, numbered=True)
 
 
 def build_frequency_index(
@@ -105,4 +126,4 @@ def build_frequency_index(
     mode: str = "ascii",
 ) -> DataFrame:
     """The numbered frequency index of a corpus, in word order."""
-    return assign_word_ids(frequency_index(build_postings(corpus, stopwords, skip, case_sensitive, mode)))
+    return frequency_index(build_postings(corpus, stopwords, skip, case_sensitive, mode), numbered=True)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import array_total
-from termloom.operators.segments import join_segments
+from termloom.operators.joins import attach
+from termloom.operators.segments import continued, join_pieces
 
 # The separators of the layouts above.
 FIELD_SEPARATOR = "\t"
@@ -27,7 +28,13 @@ COUNT_MARK = " #"
 # Longer numbers in a file of unknown origin are taken for damage, such as two counts run together.
 PLAUSIBLE_DIGITS = 12
 
-_TRIMMED_ITEM = "[^ ,](?:[^,]*[^ ,])?"
+_TRIMMED_ITEM = "([^ ,](?:[^,]*[^ ,])?)"
+# An item that runs on over commas, until one follows a part made only of digits and count marks.
+_ITEM_WITH_COMMAS = r"(?s)\G[ ,]*+((?:.*? )??[0-9#]++(?= *+,)|.*[^ ])"
+
+# The names that a reader of each layout would split or trim.
+UNSAFE_IN_INDEX = r"\s"
+UNSAFE_IN_FREQUENCY_INDEX = r"[\t\r\n]|\A[ ,]|(?:\A| )[0-9#]+ *,"
 
 
 def format_docs(docs: Column | str) -> Column:
@@ -42,37 +49,40 @@ def format_postings(postings: Column | str) -> Column:
 
 
 def format_index(index: DataFrame) -> DataFrame:
-    """The two fields, ``word`` and ``postings``, of each line of a document index."""
+    """The two fields, ``word`` and ``postings``, of each line of a document index.
+
+    An index in segments gives its lines in the same pieces, each with its ``segment``, and the id in the last.
+    """
     return _fields(index, format_docs("docs"), DOC_SEPARATOR)
 
 
 def format_frequency_index(index: DataFrame) -> DataFrame:
-    """The two fields, ``word`` and ``postings``, of each line of a frequency index."""
+    """Like :func:`format_index`, for a frequency index."""
     return _fields(index, format_postings("postings"), POSTING_SEPARATOR)
 
 
 def _fields(index: DataFrame, listing: Column, separator: str) -> DataFrame:
     if "word_id" in index.columns:
-        listing = F.concat_ws(separator, listing, "word_id")
-    return index.select("word", listing.alias("postings"))
+        word_id = F.col("word_id")
+        if (divided := continued(index, "word")) is not None:
+            index = attach(index, divided, "word", "left")
+            word_id = F.when(F.col("segment") == F.coalesce("last_segment", F.lit(0)), word_id)
+        listing = F.concat_ws(separator, listing, word_id)
+    return index.select(*(name for name in ("word", "segment") if name in index.columns), listing.alias("postings"))
 
 
 def list_index(index: DataFrame) -> DataFrame:
     """A numbered document index for reading: ``word_id, word, n_docs, docs``, one row per word."""
-    return join_segments(index, "docs").select(
-        "word_id", "word", F.size("docs").cast("long").alias("n_docs"), format_docs("docs").alias("docs")
-    )
+    pieces = index.withColumns({"n_docs": F.size("docs").cast("long"), "docs": format_docs("docs")})
+    return join_pieces(pieces, "word", "docs", DOC_SEPARATOR, ["n_docs"]).select("word_id", "word", "n_docs", "docs")
 
 
 def list_frequency_index(index: DataFrame) -> DataFrame:
     """A numbered frequency index for reading: ``word_id, word, n_docs, freq, postings``."""
-    return join_segments(index, "postings").select(
-        "word_id",
-        "word",
-        F.size("postings").cast("long").alias("n_docs"),
-        array_total("postings.tf").alias("freq"),
-        format_postings("postings").alias("postings"),
-    )
+    sums = {"n_docs": F.size("postings").cast("long"), "freq": array_total("postings.tf")}
+    pieces = index.withColumns({**sums, "postings": format_postings("postings")})
+    whole = join_pieces(pieces, "word", "postings", POSTING_SEPARATOR, list(sums))
+    return whole.select("word_id", "word", *sums, "postings")
 
 
 def parse_counts(lines: DataFrame, max_digits: int = PLAUSIBLE_DIGITS) -> DataFrame:
@@ -96,10 +106,13 @@ def parse_index(lines: DataFrame, max_digits: int = PLAUSIBLE_DIGITS) -> DataFra
     return _parsed(cut, lines.columns, _index_problem(max_digits), docs=F.col("_entries"), word_id=word_id)
 
 
-def parse_frequency_index(lines: DataFrame, max_digits: int = PLAUSIBLE_DIGITS) -> DataFrame:
+def parse_frequency_index(
+    lines: DataFrame, max_digits: int = PLAUSIBLE_DIGITS, commas_in_names: bool = False
+) -> DataFrame:
     """Like :func:`parse_index`, with ``postings`` for ``docs`` and one more problem, ``bad_posting``.
 
-    The postings stay as written, so a document may come twice with a share of its count.
+    The postings stay as written, so a document may come twice with a share of its count. Every comma ends a
+    posting, which exposes postings that lost their count. With ``commas_in_names`` only one after a number does.
     """
 
     def posting(entry: Column) -> Column:
@@ -107,7 +120,7 @@ def parse_frequency_index(lines: DataFrame, max_digits: int = PLAUSIBLE_DIGITS)
         doc = entry.substr(F.lit(1), F.length(entry) - F.length(digits) - len(COUNT_MARK))
         return F.struct(doc.alias("doc"), digits.cast("long").alias("tf"))
 
-    items = F.regexp_extract_all("_value", F.lit(_TRIMMED_ITEM), 0)
+    items = F.regexp_extract_all("_value", F.lit(_ITEM_WITH_COMMAS if commas_in_names else _TRIMMED_ITEM), 1)
     cut = _cut_off_id(_cut_at_tab(lines).withColumn("_items", items))
     counted = F.forall("_entries", lambda entry: entry.rlike(rf"{COUNT_MARK}[0-9]{{1,{max_digits}}}\z"))
     problem = _index_problem(max_digits).when(~counted, "bad_posting")

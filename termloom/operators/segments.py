@@ -1,45 +1,68 @@
 """Packing flat rows into sorted lists whose length doesn't grow with the corpus."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import quotient
 from termloom.operators.joins import attach
+from termloom.operators.ordering import SortedRows
 from termloom.settings import SEGMENT_POSTINGS
 from termloom.workspace import materialize
 
 
-def pack(rows: DataFrame, key: str, member: str, item: Column, name: str) -> DataFrame:
-    """Collect each key's items, one per ``member``, into the sorted array ``name``.
+def pack(rows: DataFrame, key: str, member: str, item: Column, name: str, key_id: str | None = None) -> DataFrame:
+    """Collect each key's items, one per ``member`` and in that order, into the array ``name``.
 
-    A hot key's members are dealt out by hash over several rows, told apart by ``segment``, so that no
-    task holds them all. Every key has a segment 0. The result is range-partitioned, so sorting it by
-    key and segment needs no further shuffle. ``rows`` is read three times.
+    A long list is cut into consecutive rows of equal length, numbered by ``segment`` from 0, so that no task
+    holds it whole. The column ``key_id``, if asked for, numbers the keys from 1. Lengths and ids both come from
+    one count of the keys. The result is sorted by key and segment. ``rows`` is read several times.
     """
     size = SEGMENT_POSTINGS.get(rows.sparkSession)
-    items = F.sort_array(F.collect_list(item)).alias(name)
-    salt = F.hash(member).cast("long")
-    keys = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_segments"), F.min(salt).alias("_least_salt"))
-    hot_keys = materialize(keys.where(F.col("_segments") > 1))
+    keys = rows.groupBy(key).agg(quotient(F.count("*") - 1, size).alias("_last"))
+    keys = SortedRows(keys, [key]).numbered(key_id) if key_id else materialize(keys)
+    hot_keys = keys.where(F.col("_last") > 0).select(key)
+    items = rows.select(key, member, item.alias("_item"))
     if hot_keys.isEmpty():
-        return rows.repartitionByRange(key).groupBy(key).agg(F.lit(0).cast("long").alias("segment"), items)
-    segment = F.coalesce(F.pmod(salt - F.col("_least_salt"), "_segments"), F.lit(0))
-    salted = attach(rows, hot_keys, key, "left").withColumn("segment", segment)
-    return salted.repartitionByRange(key, "segment").groupBy(key, "segment").agg(items)
+        order, aggregates = [key], [F.lit(0).cast("long").alias("segment")]
+    else:
+        order, aggregates, items = [key, "segment"], [], _with_segments(items, hot_keys, key, member, size)
+    if key_id:
+        # The ids take the same shuffle as the items, so no join is needed however many keys there are.
+        labels = keys.select(key, key_id, F.explode(F.sequence(F.lit(0), "_last")).alias("segment"))
+        items = items.unionByName(labels, allowMissingColumns=True)
+        aggregates.append(F.max(key_id).alias(key_id))
+    in_order = F.sort_array(F.collect_list("_item")).alias(name)
+    packed = items.repartitionByRange(*order).groupBy(*order).agg(*aggregates, in_order)
+    return packed.select(*filter(None, [key_id, key, "segment", name])).orderBy(key, "segment")
+
+
+def _with_segments(items: DataFrame, hot_keys: DataFrame, key: str, member: str, size: int) -> DataFrame:
+    """Give each item the ``segment`` of its rank in its list. Only the hot keys' items need ranking."""
+    ranked = SortedRows(attach(items, hot_keys, key, "left_semi"), [key, member]).numbered("_rank")
+    starts = materialize(ranked.groupBy(key).agg(F.min("_rank").alias("_start")))
+    hot = attach(ranked, starts, key).withColumn("segment", quotient(F.col("_rank") - F.col("_start"), size))
+    others = attach(items, hot_keys, key, "left_anti").withColumn("segment", F.lit(0).cast("long"))
+    return others.unionByName(hot.select(*others.columns))
+
+
+def continued(packed: DataFrame, key: str) -> DataFrame | None:
+    """The keys that have several segments, each with its ``last_segment``; None if there are none."""
+    if "segment" not in packed.columns or (later := packed.where(F.col("segment") > 0)).isEmpty():
+        return None
+    return materialize(later.groupBy(key).agg(F.max("segment").alias("last_segment")))
 
 
-def join_segments(packed: DataFrame, name: str) -> DataFrame:
-    """Merge the segments of each list ``name`` into one sorted array, for reports that show it whole.
+def join_pieces(pieces: DataFrame, key: str, text: str, separator: str, sums: Sequence[str] = ()) -> DataFrame:
+    """One row per key, with its segments' ``text`` joined in order and their ``sums`` added up.
 
-    This is the one step whose rows grow with the corpus, so nothing that is stored depends on it.
-    Lists that are whole already skip the shuffle, if there is a ``segment`` column to tell by.
+    This is for reports that must show a list whole. It is the one step whose rows grow with the corpus, so
+    nothing that is stored depends on it. Lists that are whole already skip the shuffle.
     """
-    keys = packed.drop("segment", name).columns
-    whole_list = F.sort_array(F.flatten(F.collect_list(name))).alias(name)
-    if "segment" not in packed.columns:
-        return packed.groupBy(*keys).agg(whole_list)
-    divided = packed.where(F.col("segment") > 0).select(*keys)
-    if divided.isEmpty():
-        return packed.drop("segment")
-    divided = materialize(divided.distinct())
-    joined = attach(packed, divided, keys, "left_semi").groupBy(*keys).agg(whole_list)
-    return attach(packed, divided, keys, "left_anti").drop("segment").unionByName(joined)
+    if (divided := continued(pieces, key)) is None:
+        return pieces.drop("segment")
+    in_order = F.sort_array(F.collect_list(F.struct("segment", text)))[text]
+    joined = attach(pieces, divided, key, "left_semi").groupBy(*pieces.drop("segment", text, *sums).columns)
+    joined = joined.agg(F.array_join(in_order, separator).alias(text), *(F.sum(name).alias(name) for name in sums))
+    return attach(pieces, divided, key, "left_anti").select(*pieces.drop("segment").columns).unionByName(joined)

@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from termloom.operators.index import build_postings
+from termloom.operators.index import build_postings, split_off_stop_words
 from termloom.sources.tables import Tables
 
 
 def indexed_postings(tables: Tables) -> DataFrame:
     """The postings of the corpus of lines, without the words of the hand-kept stop list."""
     return build_postings(tables.lines(), tables.stop_list())
+
+
+def uncommon_postings(corpus: DataFrame) -> DataFrame:
+    """The stored postings of a corpus, without its own stop words."""
+    return split_off_stop_words(build_postings(corpus))[1]

@@ -76,7 +76,7 @@ revised_tokens AS (
   SELECT doc, word FROM tokens WHERE doc NOT IN (SELECT doc FROM latest)
   UNION ALL SELECT doc, word FROM latest_tokens)"""
 
-SAVED = r"""
+_SAVED = r"""
 saved_counts AS (
   SELECT run_id, line_no, split_part(line, chr(9), 1) AS word, try_cast(split_part(line, chr(9), 2) AS BIGINT) AS freq
   FROM saved_count_lines WHERE regexp_full_match(line, '[^\t]+\t[0-9]{1,12}')),
@@ -88,8 +88,7 @@ saved_docs AS (
          unnest(items[:len(items) - numbered::INT]) AS doc, if(numbered, try_cast(items[-1] AS BIGINT), NULL) AS word_id
   FROM index_items WHERE NOT numbered OR regexp_full_match(items[-1], '[0-9]{1,12}')),
 frequency_items AS (
-  SELECT *, list_filter(list_transform(string_split(split_part(line, chr(9), 2), ','), lambda item: trim(item, ' ')),
-                        lambda item: item <> '') AS items
+  SELECT *, list_filter(list_transform(%s, lambda item: trim(item, ' ')), lambda item: item <> '') AS items
   FROM saved_frequency_lines WHERE regexp_full_match(line, '[^\t]+\t[^\t]*')),
 frequency_lines AS (
   SELECT run_id, line_no, split_part(line, chr(9), 1) AS word, items[:len(items) - numbered::INT] AS entries,
@@ -101,3 +100,11 @@ saved_postings AS (
   SELECT run_id, line_no, word, word_id, regexp_replace(entry, ' #[0-9]+$', '') AS doc,
          regexp_extract(entry, '[0-9]+$')::BIGINT AS tf
   FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry FROM frequency_lines))"""
+
+
+def saved_runs(frequency_items: str) -> str:
+    """The valid saved lines, given the expression that cuts a frequency-index ``line`` into its items."""
+    return _SAVED % frequency_items
+
+
+SAVED = saved_runs("string_split(split_part(line, chr(9), 2), ',')")

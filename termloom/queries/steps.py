@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import counts, index, layouts, stopwords, tokens, word_lists
-from termloom.operators.segments import join_segments
-from termloom.queries.common import indexed_postings
+from termloom.queries.common import indexed_postings, uncommon_postings
 from termloom.sources import results
 from termloom.sources.tables import Tables
 from termloom.workspace import scratch_path
@@ -75,49 +74,45 @@ def saved_stop_list(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def document_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document index before it is numbered, in its text layout."""
-    return layouts.format_index(join_segments(index.inverted_index(indexed_tokens(spark, data_dir)), "docs"))
+    """The document index before it is numbered, in its text layout. A long line comes in consecutive segments."""
+    return layouts.format_index(index.inverted_index(indexed_tokens(spark, data_dir)))
 
 
 def frequency_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequency index before it is numbered, in its text layout."""
-    tables = Tables(spark, data_dir)
-    packed = index.frequency_index(indexed_postings(tables))
-    return layouts.format_frequency_index(join_segments(packed, "postings"))
+    """The frequency index before it is numbered, in segments of its text layout."""
+    return layouts.format_frequency_index(index.frequency_index(indexed_postings(Tables(spark, data_dir))))
 
 
 def folded_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A case-sensitive frequency index after merging the words, and the names, that differ in case."""
     spellings = index.frequency_index(index.build_postings(Tables(spark, data_dir).lines(), case_sensitive=True))
-    return layouts.format_frequency_index(join_segments(index.merge_index_entries(spellings), "postings"))
+    return layouts.format_frequency_index(index.merge_index_entries(spellings))
 
 
 def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that the index gives each word."""
-    numbered = index.assign_word_ids(index.inverted_index(indexed_tokens(spark, data_dir)))
-    return numbered.where(numbered["segment"] == 0).select("word_id", "word")
+    return index.number_words(indexed_tokens(spark, data_dir)).select("word_id", "word")
 
 
 def numbered_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered document index in its text layout."""
+    """The numbered document index, in segments of its text layout."""
     tables = Tables(spark, data_dir)
-    return layouts.format_index(join_segments(index.build_inverted_index(tables.lines(), tables.stop_list()), "docs"))
+    return layouts.format_index(index.build_inverted_index(tables.lines(), tables.stop_list()))
 
 
 def numbered_frequency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered frequency index in its text layout."""
+    """The numbered frequency index, in segments of its text layout."""
     tables = Tables(spark, data_dir)
-    numbered = index.build_frequency_index(tables.lines(), tables.stop_list())
-    return layouts.format_frequency_index(join_segments(numbered, "postings"))
+    return layouts.format_frequency_index(index.build_frequency_index(tables.lines(), tables.stop_list()))
 
 
 def numbered_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered document index without the corpus's own stop words."""
-    lines = Tables(spark, data_dir).lines()
-    return layouts.list_index(index.build_inverted_index(lines, stopwords.discover_stopwords(lines)))
+    postings = uncommon_postings(Tables(spark, data_dir).lines())
+    return layouts.list_index(index.inverted_index(postings, stored=True, numbered=True))
 
 
 def numbered_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered frequency index without the corpus's own stop words."""
-    lines = Tables(spark, data_dir).lines()
-    return layouts.list_frequency_index(index.build_frequency_index(lines, stopwords.discover_stopwords(lines)))
+    postings = uncommon_postings(Tables(spark, data_dir).lines())
+    return layouts.list_frequency_index(index.frequency_index(postings, stored=True, numbered=True))

@@ -1,6 +1,18 @@
 """The single steps of indexing in DuckDB's SQL."""
 
 from termloom.queries.common_sql import CORPUS, DOC_LIST, FRAGMENTS, PLACE, POSTING_LIST, WORD_ID, unlisted, words_of
+from termloom.settings import SEGMENT_POSTINGS
+
+
+def _in_segments(postings: str, listing: str) -> str:
+    segment = f"(row_number() OVER (PARTITION BY word ORDER BY doc) - 1) // {SEGMENT_POSTINGS.default} AS segment"
+    return f"SELECT word, segment, {listing} AS postings FROM (SELECT *, {segment} FROM {postings}) GROUP BY ALL"
+
+
+def _with_ids(pieces: str, separator: str) -> str:
+    word_id = "if(segment = max(segment) OVER (PARTITION BY word), dense_rank() OVER (ORDER BY word), NULL)"
+    return f"SELECT word, segment, concat_ws('{separator}', postings, {word_id}) AS postings FROM ({pieces})"
+
 
 COMBINED_CORPUS = "SELECT doc, text FROM corpus_lines UNION ALL SELECT doc_id::VARCHAR, text FROM documents"
 
@@ -28,20 +40,20 @@ OWN_STOP_WORDS = f"{RANKED_COUNTS} WHERE freq > 4000"
 
 SAVED_STOP_LIST = f"WITH {CORPUS} SELECT word FROM counts WHERE freq > 4000"
 
-DOCUMENT_INDEX_LINES = f"WITH {CORPUS} SELECT word, {DOC_LIST} AS postings FROM postings GROUP BY word"
+DOCUMENT_INDEX_LINES = f"WITH {CORPUS} {_in_segments('postings', DOC_LIST)}"
 
-FREQUENCY_INDEX_LINES = f"WITH {CORPUS} SELECT word, {POSTING_LIST} AS postings FROM postings GROUP BY word"
+FREQUENCY_INDEX_LINES = f"WITH {CORPUS} {_in_segments('postings', POSTING_LIST)}"
 
 FOLDED_INDEX_LINES = f"""
 WITH spellings AS (SELECT doc, unnest({words_of("text")}) AS word FROM corpus_lines),
 folded AS (SELECT lower(word) AS word, lower(doc) AS doc, count(*) AS tf FROM spellings GROUP BY 1, 2)
-SELECT word, {POSTING_LIST} AS postings FROM folded GROUP BY word"""
+{_in_segments("folded", POSTING_LIST)}"""
 
 WORD_IDS = f"WITH {CORPUS} SELECT {WORD_ID} AS word_id, word FROM word_stats"
 
-NUMBERED_DOCUMENT_LINES = f"SELECT word, postings || ' ' || {WORD_ID} AS postings FROM ({DOCUMENT_INDEX_LINES})"
+NUMBERED_DOCUMENT_LINES = _with_ids(DOCUMENT_INDEX_LINES, " ")
 
-NUMBERED_FREQUENCY_LINES = f"SELECT word, postings || ', ' || {WORD_ID} AS postings FROM ({FREQUENCY_INDEX_LINES})"
+NUMBERED_FREQUENCY_LINES = _with_ids(FREQUENCY_INDEX_LINES, ", ")
 
 NUMBERED_DOCUMENT_INDEX = f"""
 WITH {CORPUS}

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import counts, index, layouts, stats
-from termloom.operators.segments import join_segments
-from termloom.operators.stopwords import discover_stopwords
 from termloom.operators.tokens import tokenize
+from termloom.queries.common import uncommon_postings
 from termloom.sources import results
 from termloom.sources.tables import Tables
 from termloom.workspace import scratch_path
@@ -46,15 +45,13 @@ def export_ranked_counts(spark: SparkSession, data_dir: str, output: str | None
 
 def export_document_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the numbered document index as text, without stop words, and return it as read back."""
-    corpus, output = Tables(spark, data_dir).documents(), output or scratch_path(spark)
-    results.write_index(index.build_inverted_index(corpus, discover_stopwords(corpus)), output, "text", presorted=True)
+    postings, output = uncommon_postings(Tables(spark, data_dir).documents()), output or scratch_path(spark)
+    results.write_index(index.inverted_index(postings, stored=True, numbered=True), output, "text", presorted=True)
     return layouts.list_index(results.read_index(spark, output, with_tf=False, with_ids=True))
 
 
 def export_frequency_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the frequency index as text, without stop words or ids, and return it as read back."""
-    corpus, output = Tables(spark, data_dir).documents(), output or scratch_path(spark)
-    packed = index.frequency_index(index.build_postings(corpus, discover_stopwords(corpus)))
-    results.write_frequency_index(packed, output, "text")
-    written = results.read_index(spark, output, with_tf=True, with_ids=False)
-    return layouts.format_frequency_index(join_segments(written, "postings"))
+    postings, output = uncommon_postings(Tables(spark, data_dir).documents()), output or scratch_path(spark)
+    results.write_frequency_index(index.frequency_index(postings, stored=True), output, "text", presorted=True)
+    return layouts.format_frequency_index(results.read_index(spark, output, with_tf=True, with_ids=False))

@@ -23,5 +23,8 @@ class Setting:
 # A lookup table is broadcast only if it was measured to be smaller than this.
 BROADCAST_BYTES = Setting("spark.termloom.broadcastBytes", 64 * 1024 * 1024)
 
-# A word with more postings than this is divided over several rows of a packed index.
+# A word with more postings than this continues in further rows of a packed index.
 SEGMENT_POSTINGS = Setting("spark.termloom.segmentPostings", 100_000)
+
+# A batch of a stream takes whole files up to this size in all, and at least one.
+BATCH_BYTES = Setting("spark.termloom.batchBytes", 64 * 1024**3)

@@ -1,6 +1,11 @@
 """The few file-system calls that the DataFrame API lacks."""
 
+import os
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +22,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def partition_name(spark: SparkSession, value: str) -> str:
+    """How Spark's writers spell ``value`` in the name of a ``key=value`` folder."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
     system, location = locate(spark, path)
@@ -41,10 +51,15 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output already exists: {path}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def require_no_file(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if ``path`` is a plain file, where a folder is needed."""
-    system, location = locate(spark, path)
-    if system.exists(location) and system.getFileStatus(location).isFile():
+    if exists(spark, path) and not is_folder(spark, path):
         raise FileExistsError(f"A folder is needed, but this is a file: {path}")
 
 
@@ -58,3 +73,41 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
     system, location = locate(spark, path)
     system.create(location, False).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+@contextmanager
+def folder_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """The path of a new hidden folder next to ``path``. That folder is removed when the block ends."""
+    folder = f"{qualified(spark, path).rpartition('/')[0]}/.unfinished-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, own_folder = locate(spark, folder)
+        system.delete(own_folder, True)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the file ``source`` to ``target`` in one step, so that readers see the old file or the new one."""
+    old, new = (locate(spark, qualified(spark, path))[1] for path in (source, target))
+    if new.toUri().getScheme() == "file":
+        # Hadoop's local file system would delete the target first.
+        _replace_local_file(Path(old.toUri().getPath()), Path(new.toUri().getPath()))
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, overwrite)
+
+
+def _replace_local_file(source: Path, target: Path) -> None:
+    """A checksum file is kept current if there is one, but none is added, as it would forbid editing by hand."""
+    os.replace(source, target)
+    new_checksum, old_checksum = (path.with_name(f".{path.name}.crc") for path in (source, target))
+    if old_checksum.exists():
+        os.replace(new_checksum, old_checksum)

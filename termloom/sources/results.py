@@ -1,14 +1,17 @@
 """Saving and loading counts, word lists, indexes and document sizes."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators import layouts
 from termloom.operators.counts import rank_order, sort_by_word
+from termloom.operators.segments import continued
 from termloom.sources import files
-from termloom.sources.snapshots import new_snapshot, resolve
+from termloom.sources.long_lines import write_pieced_lines
+from termloom.sources.snapshots import latest_snapshot, new_snapshot, resolve
 from termloom.sources.text_files import read_lines, write_lines
 
 log = logging.getLogger(__name__)
@@ -38,6 +41,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(files.literal(resolve(spark, path)))
 
 
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is built and stored first unless an earlier call has finished that."""
+    return read_table(spark, path) if latest_snapshot(spark, path) else replace_table(build(), path)
+
+
 def write_counts(counts: DataFrame, path: str, ranked: bool = False) -> None:
     """Write ``word<TAB>count`` lines to a new folder, in word order or in rank order."""
     ordered = counts.orderBy(*rank_order()) if ranked else sort_by_word(counts)
@@ -51,9 +59,20 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_word_list(counts: DataFrame, path: str) -> None:
-    """Replace the list at ``path`` by these words, one per line, most frequent first."""
-    with new_snapshot(counts.sparkSession, path) as folder:
-        write_lines(counts.orderBy(*rank_order()).select("word"), folder)
+    """Replace the list at ``path`` by these words, one per line, most frequent first.
+
+    The list is one plain file, also when it is empty. It is written beside ``path`` and then renamed, so readers
+    see the old list or the new one. If ``path`` is a folder, the list becomes its newest snapshot instead.
+    """
+    spark, words = counts.sparkSession, counts.orderBy(*rank_order()).select("word")
+    if files.is_folder(spark, path):
+        with new_snapshot(spark, path) as folder:
+            write_lines(words, folder)
+        return
+    with files.folder_beside(spark, path) as folder:
+        write_lines(words.coalesce(1), folder)
+        (part,) = files.names_in(spark, folder, "part-*")
+        files.replace_file(spark, f"{folder}/{part}", path)
 
 
 def read_word_list(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -71,38 +90,45 @@ def read_word_list(spark: SparkSession, path: str, missing_ok: bool = False) ->
     return read_lines(spark, folder).select(F.col("line").alias("word"))
 
 
-def write_index(index: DataFrame, path: str, fmt: str = "parquet", presorted: bool = False) -> None:
+def write_index(
+    index: DataFrame, path: str, fmt: str = "parquet", presorted: bool = False, allow_spaces: bool = False
+) -> None:
     """Write a document index to a new folder in word order. ``presorted`` saves sorting it again.
 
-    The text layout separates names by spaces, so a name with a space in it fails the job.
+    As text, a word takes one line however long it gets. That layout separates names by spaces, so a name with
+    white space in it fails the job, unless ``allow_spaces``.
     """
     ordered = _in_word_order(index, fmt, presorted)
     if fmt == "parquet":
         write_table(ordered, path)
         return
-    unfit = F.array_join("docs", "").rlike(r"[ \t\r\n]")
+    unfit = F.array_join("docs", "").rlike(r"[\t\r\n]" if allow_spaces else layouts.UNSAFE_IN_INDEX)
     complaint = F.concat(F.lit("The text layout can't hold a name with white space, under the word "), "word")
     checked = ordered.withColumn("docs", F.when(unfit, F.raise_error(complaint)).otherwise(F.col("docs")))
-    write_lines(layouts.format_index(checked), path)
+    _write_index_text(layouts.format_index(checked), path, layouts.DOC_SEPARATOR)
 
 
 def write_frequency_index(index: DataFrame, path: str, fmt: str = "parquet", presorted: bool = False) -> None:
     """Write a frequency index to a new folder in word order. ``presorted`` saves sorting it again.
 
-    Names are written as they are, so only the Parquet form can be read back if some hold commas.
+    As text, a word takes one line however long it gets. Names are written as they are, so only the Parquet form
+    can be read back if some match ``layouts.UNSAFE_IN_FREQUENCY_INDEX``, such as ``vol 2, draft``.
     """
     ordered = _in_word_order(index, fmt, presorted)
     if fmt == "parquet":
         write_table(ordered, path)
     else:
-        write_lines(layouts.format_frequency_index(ordered), path)
+        _write_index_text(layouts.format_frequency_index(ordered), path, layouts.POSTING_SEPARATOR)
 
 
 def read_index(spark: SparkSession, path: str, with_tf: bool, with_ids: bool) -> DataFrame:
     """Read the text form of an index, a row per line. A malformed line fails the job that reads it."""
     lines = read_lines(spark, resolve(spark, path)).withColumn("numbered", F.lit(with_ids))
-    parse, listing = (layouts.parse_frequency_index, "postings") if with_tf else (layouts.parse_index, "docs")
-    index = _or_fail(parse(lines, _LONG_DIGITS)).select("word_id", "word", listing)
+    if with_tf:
+        parsed, listing = layouts.parse_frequency_index(lines, _LONG_DIGITS, commas_in_names=True), "postings"
+    else:
+        parsed, listing = layouts.parse_index(lines, _LONG_DIGITS), "docs"
+    index = _or_fail(parsed).select("word_id", "word", listing)
     return index if with_ids else index.drop("word_id")
 
 
@@ -117,6 +143,14 @@ def _in_word_order(index: DataFrame, fmt: str, presorted: bool) -> DataFrame:
     return index if presorted else sort_by_word(index)
 
 
+def _write_index_text(pieces: DataFrame, path: str, separator: str) -> None:
+    """Both writers give the same text; Spark's own can be used where every line is one row."""
+    if continued(pieces, "word") is None:
+        write_lines(pieces.drop("segment"), path)
+    else:
+        write_pieced_lines(pieces, path, separator)
+
+
 def _or_fail(parsed: DataFrame) -> DataFrame:
     complaint = F.format_string("Malformed line (%s) in %s: %s", "problem", "path", "line")
     return parsed.where(F.assert_true(F.col("problem").isNull(), complaint).isNull())

@@ -42,18 +42,19 @@ def new_snapshot(spark: SparkSession, path: str) -> Iterator[str]:
 
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest finished version of ``path``, if there is one."""
-    folders = (f"{path}/{name}" for name in reversed(_attempts(spark, path)))
-    return next((folder for folder in folders if is_committed(spark, folder)), None)
+    return next(_newest_first(spark, path), None)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: in its newest finished snapshot, or in place if it isn't versioned.
 
-    ``versioned/part`` names that part of the newest snapshot of ``versioned``.
+    ``versioned/part`` names that part in the newest snapshot of ``versioned`` that has it, so a snapshot
+    replaces only the parts that it holds.
     """
     parent, _, part = path.rpartition("/")
     if parent and not files.exists(spark, path):
-        path = f"{latest_snapshot(spark, parent) or parent}/{part}"
+        parts = (f"{folder}/{part}" for folder in _newest_first(spark, parent))
+        path = next((found for found in parts if files.exists(spark, found)), path)
     files.require_present(spark, path)
     if not _attempts(spark, path):
         return path
@@ -63,5 +64,10 @@ def resolve(spark: SparkSession, path: str) -> str:
     return folder
 
 
+def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:
+    folders = (f"{path}/{name}" for name in reversed(_attempts(spark, path)))
+    return (folder for folder in folders if is_committed(spark, folder))
+
+
 def _attempts(spark: SparkSession, path: str) -> list[str]:
     return files.names_in(spark, path, f"{_PREFIX}-{'[0-9]' * 10}-*")

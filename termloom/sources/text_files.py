@@ -12,22 +12,46 @@ from termloom.sources import files
 from termloom.workspace import materialize
 
 
-def read_corpus(spark: SparkSession, *paths: str, exclude: str | None = None) -> DataFrame:
-    """The lines of files, and of all files in folders and their subfolders, as ``folder, doc, text``.
+def read_corpus(spark: SparkSession, *paths: str, recursive: bool = False, exclude: Sequence[str] = ()) -> DataFrame:
+    """The lines of files, and of the files in folders, as ``folder, doc, text``.
 
     A document is known by its file's base name, so equal names in different folders are one
     document. Lines may end in LF, CRLF or CR. A byte-order mark that opens a file is dropped. Hidden
-    and empty files give no rows, and a path that doesn't exist raises ``FileNotFoundError``.
-    ``exclude`` names a path, such as a word list, that is no corpus text even if it lies among it.
+    and empty files give no rows, and a path that doesn't exist raises ``FileNotFoundError``. Subfolders
+    are read only if ``recursive``. ``exclude`` names paths, such as word lists, that are no corpus text
+    even if they lie among it.
     """
-    lines = _scan(spark, paths)
-    if exclude is not None:
-        lines = lines.where(~F.concat(_file_path(), F.lit("/")).startswith(f"{files.qualified(spark, exclude)}/"))
-    return lines.select(
-        unescaped(parent_folder("_metadata.file_path")).alias("folder"),
-        unescaped(F.col("_metadata.file_name")).alias("doc"),
-        F.col("value").alias("text"),
-    )
+    return CorpusFiles(spark, paths, recursive, exclude).lines()
+
+
+class CorpusFiles:
+    """One listing of the files that :func:`read_corpus` reads."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str], recursive: bool, exclude: Sequence[str]):
+        self._scan = _scan(spark, paths)
+        self._roots = None if recursive else [files.qualified(spark, path) for path in paths]
+        self._excluded = [files.qualified(spark, path) for path in exclude]
+
+    def lines(self) -> DataFrame:
+        """``folder, doc, text`` for every line."""
+        return self._named(self._scan, F.col("_metadata.file_path"), F.col("value").alias("text"))
+
+    def names(self) -> DataFrame:
+        """``folder, doc`` for every file, empty ones included."""
+        spark = self._scan.sparkSession
+        listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles())
+        addresses = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        address = F.regexp_replace("value", ":///", ":/")
+        return self._named(DataFrame(addresses.toDF(), spark), address).where(~is_hidden(F.col("doc")))
+
+    def _named(self, rows: DataFrame, address: Column, *kept: Column) -> DataFrame:
+        path = unescaped(address)
+        if self._roots is not None:
+            rows = rows.where(path.isin(self._roots) | F.regexp_replace(path, r"/[^/]*+\z", "").isin(self._roots))
+        for excluded in self._excluded:
+            rows = rows.where(~F.concat(path, F.lit("/")).startswith(f"{excluded}/"))
+        doc = unescaped(F.substring_index(address, "/", -1))
+        return rows.select(unescaped(parent_folder(address)).alias("folder"), doc.alias("doc"), *kept)
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:

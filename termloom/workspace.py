@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from termloom.sources.files import literal, locate, qualified
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,10 +56,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(literal(path))
-    _materialized.add(table)
+    _materialized[table] = path
     return table
 
 
+class Generations:
+    """The tables that a loop materializes. Each iteration's are removed once the next one has its own."""
+
+    def __init__(self):
+        self._earlier: list[DataFrame] = []
+        self._current: list[DataFrame] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """A new table that belongs to the present iteration."""
+        self._current.append(materialize(rows.select("*")))
+        return self._current[-1]
+
+    def advance(self) -> None:
+        """End the present iteration, and remove the tables of the one before it."""
+        for table in self._earlier:
+            system, own_folder = locate(table.sparkSession, _materialized.pop(table))
+            system.delete(own_folder, True)
+        self._earlier, self._current = self._current, []
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep the tables materialized in this block in a new folder, and remove that folder afterwards.
@@ -80,3 +100,12 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping partitions and row order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within the block, in their order. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -27,9 +27,16 @@ def hot(spark):
     return table(spark, "doc string, text string", [(f"d{number}", text) for number, text in enumerate(texts)])
 
 
+def lines(pieces) -> list[tuple]:
+    """The lines of an index whose words all fit in their first segment."""
+    found = rows(pieces)
+    assert {segment for _, segment, _ in found} == {0}
+    return [(word, postings) for word, _, postings in found]
+
+
 def test_document_index_lines(spark, pets):
     index = build_inverted_index(pets, word_list(spark, "the"))
-    assert rows(format_index(index)) == [
+    assert lines(format_index(index)) == [
         ("and", "b.txt 1"),
         ("bird", "b.txt 2"),
         ("cat", "a.txt 3"),
@@ -42,8 +49,8 @@ def test_document_index_lines(spark, pets):
 def test_frequency_index_lines(spark, pets):
     index = build_frequency_index(pets, word_list(spark, "the"), skip=word_list(spark, "ran", "saw", "and"))
     numbered = [("bird", "b.txt #1, 1"), ("cat", "a.txt #2, 2"), ("dog", "a.txt #1, b.txt #1, 3")]
-    assert rows(format_frequency_index(index)) == numbered
-    assert rows(format_frequency_index(index.drop("word_id"))) == [(word, line[:-3]) for word, line in numbered]
+    assert lines(format_frequency_index(index)) == numbered
+    assert lines(format_frequency_index(index.drop("word_id"))) == [(word, line[:-3]) for word, line in numbered]
 
 
 def test_case_sensitive_spellings_get_ids_of_their_own(pets):
@@ -55,15 +62,20 @@ def test_long_lists_are_divided_into_segments_that_share_the_id(hot, as_if_large
     ant, *segments, warm, zoo = rows(build_inverted_index(hot))
     assert [ant, warm, zoo] == [(1, "ant", 0, ["d0"]), (3, "warm", 0, ["d0", "d1", "d2"]), (4, "zoo", 0, ["d2"])]
     assert [row[:3] for row in segments] == [(2, "hot", 0), (2, "hot", 1), (2, "hot", 2)]
-    assert sorted(doc for *_, docs in segments for doc in docs) == [f"d{number}" for number in range(8)]
+    assert [docs for *_, docs in segments] == [["d0", "d1", "d2"], ["d3", "d4", "d5"], ["d6", "d7"]]
+
+
+def test_a_long_line_comes_in_pieces_with_the_id_in_the_last(hot, as_if_large):
+    pieces = format_index(build_inverted_index(hot)).where(F.col("word") == "hot")
+    assert sorted_rows(pieces) == [("hot", 0, "d0 d1 d2"), ("hot", 1, "d3 d4 d5"), ("hot", 2, "d6 d7 2")]
 
 
 def test_no_row_grows_with_a_hot_word(spark):
     tokens = spark.range(50_000).select(F.lit("hot").alias("word"), F.col("id").cast("string").alias("doc"))
     with configured(spark, {SEGMENT_POSTINGS.key: 2000}):
         segments = [docs for (docs,) in rows(inverted_index(tokens).select("docs"))]
-    assert sum(map(len, segments)) == 50_000
-    assert all(len(docs) < 2200 and docs == sorted(docs) for docs in segments)
+    assert {len(docs) for docs in segments} == {2000}
+    assert [doc for docs in segments for doc in docs] == sorted(map(str, range(50_000)))
 
 
 def test_listing_shows_each_list_whole(hot, either_plan):
@@ -80,9 +92,9 @@ def test_both_indexes_list_the_same_documents(hot):
 def test_merging_entries_folds_case_and_adds_counts(spark):
     entries = [("Dog", [("B.txt", 1), ("a.txt", 2)]), ("dog", [("b.txt", 3), ("b.txt", 1)])]
     index = table(spark, "word string, postings array<struct<doc: string, tf: long>>", entries)
-    assert rows(format_frequency_index(merge_index_entries(index))) == [("dog", "a.txt #2, b.txt #5")]
-    assert rows(format_index(merge_index_entries(drop_counts(index)))) == [("dog", "a.txt b.txt")]
-    kept_apart = sorted_rows(format_frequency_index(merge_index_entries(index, lowercase=False)))
+    assert lines(format_frequency_index(merge_index_entries(index))) == [("dog", "a.txt #2, b.txt #5")]
+    assert lines(format_index(merge_index_entries(drop_counts(index)))) == [("dog", "a.txt b.txt")]
+    kept_apart = lines(format_frequency_index(merge_index_entries(index, lowercase=False)))
     assert kept_apart == [("Dog", "B.txt #1, a.txt #2"), ("dog", "b.txt #4")]
 
 

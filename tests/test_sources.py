@@ -23,8 +23,8 @@ from termloom.operators.counts import merge_counts
 from termloom.sources.balance import balanced_files, balanced_table
 from termloom.sources.change_log import FAN_IN, ChangeLog
 from termloom.sources.snapshots import new_snapshot
-from termloom.sources.text_files import read_numbered_lines, write_lines
-from termloom.workspace import materialize, shared_folder, temporary_tables
+from termloom.sources.text_files import CorpusFiles, read_numbered_lines, write_lines
+from termloom.workspace import Generations, materialize, shared_folder, temporary_tables
 from tests.support import configured, file_lines, physical_plan, rows, sorted_rows, table, word_list
 
 
@@ -39,7 +39,7 @@ def test_a_corpus_keeps_odd_names_and_all_line_ends(spark, tmp_path):
     for name, content in {**contents, "_k=v": "no", "_hidden": "no", ".swap": "no"}.items():
         (folder / name).write_bytes(content.encode())
     (tmp_path / "single").write_text("z\n")
-    assert sorted_rows(read_corpus(spark, str(folder), f"{tmp_path}/single")) == [
+    expected = [
         (folder.name, "a+b %20#.txt", ""),
         (folder.name, "a+b %20#.txt", "one"),
         (folder.name, "a+b %20#.txt", "\ufefftwo"),
@@ -48,6 +48,11 @@ def test_a_corpus_keeps_odd_names_and_all_line_ends(spark, tmp_path):
         ("k=v", "deep", "w"),
         (tmp_path.name, "single", "z"),
     ]
+    paths = [f"{folder}/", f"{tmp_path}/single"]
+    assert sorted_rows(read_corpus(spark, *paths, recursive=True)) == expected
+    assert sorted_rows(read_corpus(spark, *paths)) == [row for row in expected if row[1] != "deep"]
+    listed = CorpusFiles(spark, paths, recursive=False, exclude=[f"{folder}/cr~"]).names()
+    assert sorted(doc for _, doc in rows(listed)) == ["a+b %20#.txt", "empty", "single"]
 
 
 def test_a_missing_input_fails(spark, tmp_path):
@@ -82,8 +87,21 @@ def test_a_malformed_count_fails_the_reader(spark, tmp_path):
         read_counts(spark, f"{tmp_path}/counts").where(F.col("freq") > 1).count()
 
 
-def test_a_word_list_is_replaced_whole_or_not_at_all(spark, tmp_path):
-    path = f"{tmp_path}/list"
+def test_a_word_list_is_one_plain_file_that_is_replaced_whole(spark, tmp_path, as_if_large):
+    path = tmp_path / "my list [1]"
+    path.write_text("old\n")
+    with pytest.raises(Exception, match="disk full"):
+        write_word_list(spark.sql("SELECT string(raise_error('disk full')) AS word, 1 AS freq"), str(path))
+    assert path.read_text() == "old\n"
+    write_word_list(counts_of(spark, b=5, c=9, a=5), str(path))
+    assert path.read_text() == "c\na\nb\n"
+    write_word_list(counts_of(spark), str(path))
+    assert path.read_text() == ""
+    assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_word_list_in_a_folder_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path = str(tmp_path)
     write_word_list(counts_of(spark, old=1), path)
     write_word_list(counts_of(spark, ninechars=5, twelveletter=9), path)
     with pytest.raises(InterruptedError), new_snapshot(spark, path) as folder:
@@ -119,6 +137,7 @@ def test_indexes_survive_both_formats(spark, pets, tmp_path, with_tf):
         ("dog\t    a.txt  b.txt 4", False, True, (4, "dog", ["a.txt", "b.txt"])),
         ("dog\ta #2.txt #1, b.txt #3, ", True, False, ("dog", [("a #2.txt", 1), ("b.txt", 3)])),
         ("dog\ta.txt #1,  4", True, True, (4, "dog", [("a.txt", 1)])),
+        ("dog\t, x, y.txt #2 ,,a,1,b #3,4", True, True, (4, "dog", [("x, y.txt", 2), ("a,1,b", 3)])),
     ],
 )
 def test_older_spacing_is_read(spark, tmp_path, line, with_tf, with_ids, expected):
@@ -164,6 +183,17 @@ def test_only_the_tables_of_a_temporary_block_are_removed(spark):
         passing.count()
 
 
+def test_a_loop_keeps_only_its_last_tables_and_never_its_input(spark):
+    given, tables = materialize(spark.range(3)), Generations()
+    first = tables.materialize(given)
+    tables.advance()
+    second = tables.materialize(first)
+    tables.advance()
+    assert given.count() == second.count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        first.count()
+
+
 def test_the_shared_folder_follows_the_session_setting(spark, tmp_path):
     def folder_under(named: str) -> str:
         return shared_folder(SparkSession.builder.config("spark.checkpoint.dir", named).getOrCreate())
