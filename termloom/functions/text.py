@@ -37,6 +37,12 @@ def folded_words(text: Column | str) -> Column:
     return words(F.lower(text))
 
 
+def word_patterns(text: Column | str) -> Column:
+    """Like :func:`folded_words`, with a star counting as a letter."""
+    starred_runs = F.regexp_extract_all(F.lower(text), F.lit(rf"[{_W}*]++"), 0)
+    return F.filter(starred_runs, lambda run: run.rlike(r"\A[a-z*]++\z"))
+
+
 def runs(text: Column) -> Column:
     """All maximal runs of word characters, whether or not they are words."""
     return F.regexp_extract_all(text, F.lit(RUN), 0)

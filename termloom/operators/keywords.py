@@ -12,6 +12,8 @@ from termloom.operators.top_matches import SCORE_DECIMALS, best_scores, top_matc
 from termloom.operators.word_lists import only_words
 from termloom.workspace import materialize
 
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def tf_idf(postings: DataFrame) -> DataFrame:
     """The postings of positive ``weight``, which is ``tf`` times the word's ``idf``."""
@@ -31,22 +33,33 @@ def top_keywords(postings: DataFrame, k: int = 10) -> DataFrame:
 def nearest_documents(keywords: DataFrame, k: int = 5) -> DataFrame:
     """Each document's ``k`` most similar other documents, by the cosine of their keyword weights.
 
-    The result is exact, though most pairs that share a keyword are never formed. Documents with
-    equal keywords are searched for once, and only the first few of them can be anyone's answer.
+    The result is exact, though most pairs that share a keyword are never formed.
     """
-    vectors = keywords.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("vector"))
-    vectors = materialize(vectors.withColumn("query", F.unhex(F.sha2(F.to_json("vector"), 256))))
-    eligible = top_per_group(vectors, ["query"], ["doc"], k + 1).select("query", "doc", "place", F.inline("vector"))
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("query", "doc")))
-    unit = materialize(eligible.withColumn("weight", F.col("weight") / length))
-
-    queries = unit.where(F.col("place") == 1).select("query", "word", F.col("weight").alias("query_weight"))
-    matches = materialize(top_matches(queries, unit.select("word", "doc", "weight"), k + 1).drop("place"))
+    vectors, queries, postings = keyword_groups(keywords, k + 1)
+    matches = materialize(top_matches(queries, postings, k + 1).drop("place"))
     offers = attach(vectors.select("query", F.col("doc").alias("source")), matches, "query")
     best = best_scores(offers.where(F.col("source") != F.col("doc")), "source", k)
     return best.select("source", "place", "doc", "score").toDF("doc", "place", "related_doc", "similarity")
 
 
+def keyword_groups(keywords: DataFrame, n_eligible: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each ``doc`` with its group's name, ``query``, and the groups as queries and postings for ``top_matches``.
+
+    A keyword of one document alone counts towards its length but matches nothing. Documents with equal weights on
+    the rest, as those made from one template, score alike against all others. So they are searched for once,
+    and only the first ``n_eligible`` of them by name can be anyone's answer.
+    """
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("doc").orderBy("weight").rowsBetween(*_WHOLE)))
+    unit = materialize(keywords.select("doc", "word", (F.col("weight") / length).alias("weight")))
+    shared = only_words(unit, materialize(unit.groupBy("word").count().where(F.col("count") > 1)))
+    vectors = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("vector"))
+    vectors = materialize(vectors.withColumn("query", F.unhex(F.sha2(F.to_json("vector"), 256))))
+    eligible = top_per_group(vectors, ["query"], ["doc"], n_eligible)
+    eligible = materialize(eligible.select("query", "doc", "place", F.inline("vector")))
+    queries = eligible.where(F.col("place") == 1).select("query", "word", F.col("weight").alias("query_weight"))
+    return vectors.drop("vector"), queries, eligible.select("word", "doc", "weight")
+
+
 def group_families(postings: DataFrame, docs: DataFrame, max_docs: int = 5, min_tf: int = 3) -> DataFrame:
     """Group ``docs`` into families, named after their first member, with their ``family_size``.
 

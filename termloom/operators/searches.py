@@ -23,6 +23,14 @@ def required_words(searches: DataFrame, stopwords: DataFrame | None = None) -> D
     return materialize(search_words(searches, stopwords).withColumn("n_required", n_required))
 
 
+def boolean_terms(searches: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
+    """The :func:`required_words`, and the excluded words with a null ``n_required``."""
+    n_required = F.count("*").over(Window.partitionBy("search_id"))
+    required = search_words(searches, stopwords).withColumn("n_required", n_required)
+    banned = search_words(searches, stopwords, "excluded_terms")
+    return materialize(required.unionByName(banned, allowMissingColumns=True))
+
+
 def sought_words(searches: DataFrame) -> DataFrame:
     """The word list of all that any search asks for, stop words included."""
     return materialize(search_words(searches).select("word").distinct())

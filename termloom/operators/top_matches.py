@@ -28,22 +28,32 @@ def best_scores(scores: DataFrame, query: str, k: int) -> DataFrame:
     return top_per_group(scores, [query], [F.round("score", SCORE_DECIMALS).desc(), "doc"], k)
 
 
-def top_matches(queries: DataFrame, postings: DataFrame, k: int, n_certain: int | None = None) -> DataFrame:
+def champion_lists(postings: DataFrame, length: int) -> DataFrame:
+    """The ``length`` heaviest postings of every word, with their ``place``."""
+    return top_per_group(postings, ["word"], [F.desc("weight"), "doc"], length)
+
+
+def top_matches(
+    queries: DataFrame, postings: DataFrame, k: int, n_certain: int | None = None, champions: DataFrame | None = None
+) -> DataFrame:
     """``query, doc, score, place`` for the ``k`` best documents of each query.
 
     ``queries`` has ``query, word, query_weight`` and ``postings`` has ``word, doc, weight``; weights
     are positive, and a score sums their products. Both are read several times. All scores are exact,
-    and so is the choice of the first ``n_certain`` documents, by default all ``k``.
+    and so is the choice of the first ``n_certain`` documents, by default all ``k``. ``champions`` are
+    stored :func:`champion_lists` of at least ``k`` postings; without them they are computed.
     """
-    nominees = nominate(queries, postings, k, n_certain or k)
+    nominees = nominate(queries, postings, k, n_certain or k, champions)
     products = nominees.join(broadcast_if_small(queries), "query").join(broadcast_if_small(postings), ["word", "doc"])
     return best_scores(products.groupBy("query", "doc").agg(_dot_product()), "query", k)
 
 
-def nominate(queries: DataFrame, postings: DataFrame, k: int, n_certain: int) -> DataFrame:
+def nominate(
+    queries: DataFrame, postings: DataFrame, k: int, n_certain: int, champions: DataFrame | None = None
+) -> DataFrame:
     """The pairs ``query, doc`` worth scoring: ``k`` good ones, and all that may be among the best."""
-    champions = top_per_group(postings, ["word"], [F.desc("weight"), "doc"], _CHAMPIONS_PER_RESULT * k)
-    champions = materialize(champions)
+    if champions is None:
+        champions = materialize(champion_lists(postings, _CHAMPIONS_PER_RESULT * k))
     ceilings = champions.where(F.col("place") == 1).select("word", F.col("weight").alias("ceiling"))
     partial_scores = attach(queries, champions, "word").groupBy("query", "doc").agg(_dot_product())
     favourites = materialize(best_scores(partial_scores, "query", k))

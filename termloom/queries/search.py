@@ -1,16 +1,24 @@
-"""Answers to the saved searches."""
+"""Answers to the saved searches.
+
+Most are answered from a stored ``SearchIndex``. Given the same ``output`` again, they reuse it and read no text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from termloom.functions.dates import next_utc_midnight
 from termloom.operators import positions, retrieval
+from termloom.operators.block_search import match_in_blocks
 from termloom.operators.counts import word_count
-from termloom.operators.index import build_frequency_index, build_postings
+from termloom.operators.history_search import match_as_of
+from termloom.operators.index import build_frequency_index
+from termloom.operators.revisions import posting_intervals
 from termloom.operators.searches import sought_words
 from termloom.operators.spelling import suggest_spellings
 from termloom.operators.tokens import tokenize
-from termloom.operators.word_lists import remove_stopwords
-from termloom.sources.results import write_table
+from termloom.operators.wildcards import match_wildcards
+from termloom.plans.search_index import SearchIndex, write_blocks
+from termloom.queries.common import indexed_postings
+from termloom.sources.results import stored_once, write_table
 from termloom.sources.tables import Tables
 from termloom.workspace import scratch_path
 
@@ -22,35 +30,60 @@ def lookup_words(spark: SparkSession, data_dir: str, output: str | None = None)
     return retrieval.look_up(index, sought_words(tables.searches()), tables.stop_list())
 
 
-def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def boolean_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the documents with all of a search's words and none of its excluded ones."""
-    tables = Tables(spark, data_dir)
-    return retrieval.match_all(build_postings(tables.lines()), tables.searches(), tables.stop_list())
+    tables, index = _opened(spark, data_dir, output)
+    return retrieval.match_all(index.postings(lambda: indexed_postings(tables)), tables.searches(), tables.stop_list())
+
 
+def wildcard_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the documents with a word for each starred or unfinished word of a search, and for no excluded one."""
+    tables, index = _opened(spark, data_dir, output)
+    postings = index.postings(lambda: indexed_postings(tables))
+    return match_wildcards(postings, index.dictionary(postings), tables.read("wildcard_searches"), tables.stop_list())
 
-def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ranked_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Return each search's ten best documents by BM25."""
-    tables = Tables(spark, data_dir)
-    return retrieval.rank_documents(_occurrences(tables), tables.searches())
+    tables, index = _opened(spark, data_dir, output)
+    return retrieval.rank_documents(index.weights(lambda: indexed_postings(tables)), tables.searches())
 
 
-def approx_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ranked_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Return ten good documents per search, at least nine of them among the best, scoring far fewer."""
-    tables = Tables(spark, data_dir)
-    return retrieval.rank_documents_pruned(_occurrences(tables), tables.searches()).drop("place")
+    tables, index = _opened(spark, data_dir, output)
+    weights = index.weights(lambda: indexed_postings(tables))
+    return retrieval.rank_documents_pruned(weights, index.champions(weights), tables.searches()).drop("place")
 
 
-def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def phrase_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find each search's words as an exact phrase, also where it runs over a line end."""
-    tables = Tables(spark, data_dir)
-    return positions.find_phrases(positions.word_positions(tables.read("corpus_lines")), tables.searches())
+    tables, index = _opened(spark, data_dir, output)
+    return positions.find_phrases(index.positions(tables.read("corpus_lines")), tables.searches())
 
 
-def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def proximity_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the documents in which a search's words stand within twenty words, in any order."""
+    tables, index = _opened(spark, data_dir, output)
+    return positions.find_nearby(index.positions(tables.read("corpus_lines")), tables.searches(), tables.stop_list())
+
+
+def search_posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store gap-coded posting blocks, and answer the Boolean searches from the few that can hold a match."""
     tables = Tables(spark, data_dir)
-    occurrences = positions.word_positions(tables.read("corpus_lines"))
-    return positions.find_nearby(occurrences, tables.searches(), tables.stop_list())
+    blocks, doc_numbers = write_blocks(indexed_postings(tables), output or scratch_path(spark))
+    return match_in_blocks(blocks, doc_numbers, tables.searches(), tables.stop_list())
+
+
+def search_as_of(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the posting ``history``, and answer the Boolean searches as of the end of each UTC day with a change."""
+    tables, output = Tables(spark, data_dir), output or scratch_path(spark)
+    revisions, stop_list = tables.read("doc_revisions"), tables.stop_list()
+    history = stored_once(
+        spark, f"{output}/history", lambda: posting_intervals(revisions, stop_list).orderBy("word", "doc")
+    )
+    moments = revisions.select(next_utc_midnight("changed_at").alias("as_of"))
+    return match_as_of(history, moments, tables.searches(), stop_list)
 
 
 def keyword_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +98,5 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_spellings(word_count(tokenize(tables.lines())), sought_words(tables.searches()))
 
 
-def _occurrences(tables: Tables) -> DataFrame:
-    """Indexed occurrences as partial postings. Ranking needs no full postings of unsought words."""
-    tokens = tokenize(tables.lines().select("doc", "text"))
-    return remove_stopwords(tokens, tables.stop_list()).withColumn("tf", F.lit(1))
+def _opened(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Tables, SearchIndex]:
+    return Tables(spark, data_dir), SearchIndex(spark, output or scratch_path(spark))

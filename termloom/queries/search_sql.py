@@ -1,6 +1,16 @@
 """The answers to the saved searches in DuckDB's SQL."""
 
-from termloom.queries.common_sql import CORPUS, POSITIONS, POSTING_LIST, SEARCHES, WORD_ID, unlisted, words_of
+from termloom.queries.common_sql import (
+    CORPUS,
+    POSITIONS,
+    POSTING_LIST,
+    SEARCHES,
+    WORD_CHARACTER,
+    WORD_ID,
+    unlisted,
+    utc_day,
+    words_of,
+)
 
 LOOKUP_WORDS = f"""
 WITH {CORPUS}, {SEARCHES},
@@ -18,6 +28,44 @@ matches AS (
   GROUP BY search_id, doc, n_required HAVING count(*) = n_required)
 SELECT * FROM matches ANTI JOIN (SELECT search_id, doc FROM banned JOIN postings USING (word)) USING (search_id, doc)"""
 
+SEARCH_POSTING_BLOCKS = f"""
+SELECT search_id, doc_no, doc, n_hits FROM ({BOOLEAN_SEARCH})
+JOIN (WITH {CORPUS} SELECT doc, row_number() OVER (ORDER BY doc) AS doc_no FROM postings GROUP BY doc) USING (doc)"""
+
+SEARCH_AS_OF = f"""
+WITH {SEARCHES},
+banned AS (SELECT search_id, unnest({words_of("lower(excluded_terms)")}) AS word FROM saved_searches),
+moments AS (SELECT DISTINCT to_timestamp(epoch({utc_day("changed_at")} + 1)) AS as_of FROM doc_revisions),
+standing AS (
+  SELECT as_of, doc, arg_max(revision_id, (changed_at, revision_id)) AS revision_id
+  FROM moments JOIN doc_revisions ON epoch_us(changed_at) <= epoch_us(as_of) GROUP BY ALL),
+revision_tokens AS (
+  SELECT revision_id, unnest({words_of("lower(body)")}) AS word
+  FROM (SELECT DISTINCT revision_id, body FROM doc_revisions WHERE NOT deleted)),
+postings AS (SELECT revision_id, word, count(*) AS tf FROM revision_tokens WHERE {unlisted("stop_list")} GROUP BY ALL),
+matches AS (
+  SELECT search_id, revision_id, sum(tf)::BIGINT AS n_hits FROM required JOIN postings USING (word)
+  GROUP BY search_id, revision_id, n_required HAVING count(*) = n_required)
+SELECT search_id, as_of, doc, n_hits FROM matches JOIN standing USING (revision_id)
+ANTI JOIN (SELECT search_id, revision_id FROM banned JOIN postings USING (word)) USING (search_id, revision_id)"""
+
+WILDCARD_SEARCH = f"""
+WITH {CORPUS},
+sides AS (
+  SELECT search_id, true AS wanted, terms FROM wildcard_searches
+  UNION ALL SELECT search_id, false, excluded_terms FROM wildcard_searches),
+typed AS (SELECT search_id, wanted, unnest(regexp_extract_all(lower(terms), '[{WORD_CHARACTER}*]+')) AS run FROM sides),
+patterns AS (
+  SELECT DISTINCT search_id, wanted,
+         if(contains(run, '*') OR run IN (SELECT word FROM word_stats), replace(run, '*', '%'), run || '%') AS pattern
+  FROM typed WHERE regexp_full_match(run, '[a-z*]+') AND (contains(run, '*') OR {unlisted("stop_list", "run")})),
+hits AS (SELECT * FROM patterns JOIN word_stats ON word LIKE pattern JOIN postings USING (word)),
+complete AS (
+  SELECT search_id, doc FROM hits GROUP BY search_id, doc HAVING bool_and(wanted)
+     AND count(DISTINCT pattern) = (SELECT count(*) FROM patterns WHERE wanted AND search_id = hits.search_id))
+SELECT search_id, doc, count(*) AS n_words, sum(tf)::BIGINT AS n_hits
+FROM (SELECT DISTINCT search_id, doc, word, tf FROM hits) JOIN complete USING (search_id, doc) GROUP BY ALL"""
+
 BM25_SCORES = f"""
 WITH {CORPUS}, {SEARCHES},
 lengths AS (

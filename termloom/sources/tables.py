@@ -22,6 +22,7 @@ SCHEMAS = {
     "saved_index_lines": "run_id long, line_no long, numbered boolean, line string",
     "saved_frequency_lines": "run_id long, line_no long, numbered boolean, line string",
     "saved_searches": "search_id long, terms string, excluded_terms string",
+    "wildcard_searches": "search_id long, terms string, excluded_terms string",
     "stop_list": "line_no long, entry string",
     "skip_list": "line_no long, entry string",
 }

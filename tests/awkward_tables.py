@@ -69,6 +69,19 @@ _SEARCHES = [
     ("blata q xy baltaxx unheardof", None),
 ]
 
+_WILDCARD_SEARCHES = [
+    *_SEARCHES,
+    ("*", "d*"),
+    ("**", None),
+    ("b*l B*L ba*", "*tas"),
+    ("*a*a* *to", None),
+    ("bal*al", None),
+    ("th* the ko", "a"),
+    ("k?r b_l é* 4* d%m", None),
+    ("z*z*z*z*z*z*z*z*z*z*z*z*y", None),
+    (" ".join(f"{'z' * length}*" for length in range(1, 68)), None),
+]
+
 
 def write_table(folder: Path, name: str, records: list[tuple]) -> None:
     """Write one of the collection's tables from tuples in column order."""
@@ -90,6 +103,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "saved_index_lines": _saved(chance, _index_line),
         "saved_frequency_lines": _saved(chance, _frequency_line),
         "saved_searches": [(2**33 + number, *search) for number, search in enumerate(_SEARCHES)],
+        "wildcard_searches": [(number, *search) for number, search in enumerate(_WILDCARD_SEARCHES)],
         "stop_list": list(enumerate(["the", "the", "a", None, "", "Of", " and", "café", "unheard", "kim"])),
         "skip_list": list(enumerate(["of", "of", None, "", "THE", "[a-z]+", "bal dim", "Kal"])),
     }
@@ -159,7 +173,8 @@ def _count_line(chance: random.Random, word: str, word_id: int | None, damage: f
 
 def _saved_names(chance: random.Random, damage: float) -> list[str]:
     names = ["doc1.txt", "old.txt", "OLD.txt", "Öl.txt", "77"]
-    return chance.choices([*names, "two words.txt", "no #5 .txt"], k=3) if damage else chance.sample(names, 2)
+    odd_names = ["two words.txt", "no #5 .txt", "x, y.txt"]
+    return chance.choices([*names, *odd_names], k=3) if damage else chance.sample(names, 2)
 
 
 def _index_line(chance: random.Random, word: str, word_id: int | None, damage: float) -> str:

@@ -2,7 +2,9 @@
 
 import re
 
-from termloom import build_postings, frequency_index, sort_by_word
+import pytest
+
+from termloom import build_frequency_index, build_postings, frequency_index, sort_by_word
 from termloom.queries import counting, search, words
 from termloom.sources.tables import Tables
 from tests.support import data_folder, physical_plan
@@ -26,6 +28,12 @@ def test_packing_and_sorting_an_index_share_one_shuffle(pets):
     assert shuffles(physical_plan(sort_by_word(frequency_index(build_postings(pets))))) == ["range"]
 
 
+def test_numbering_an_index_adds_no_shuffle_or_join_of_its_postings(pets):
+    plan = physical_plan(build_frequency_index(pets))
+    assert shuffles(plan) == ["range"]
+    assert "Join" not in plan
+
+
 def test_the_top_words_need_no_full_sort(spark):
     assert "TakeOrderedAndProject" in physical_plan(counting.top_stop_words(spark, data_folder("sf0.001")))
 
@@ -43,3 +51,18 @@ def test_a_concordance_tokenizes_the_corpus_once(spark):
 def test_a_lookup_pushes_its_words_into_the_scan_of_the_stored_index(spark):
     plan = physical_plan(search.lookup_words(spark, data_folder("sf0.001")))
     assert "PushedFilters: [In(word" in plan
+
+
+@pytest.fixture(scope="module")
+def search_index(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("index"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["boolean_search", "wildcard_search", "ranked_search", "approx_ranked_search", "phrase_search", "proximity_search"],
+)
+def test_searches_fetch_their_words_from_the_stored_index_and_read_no_text(spark, awkward_dir, search_index, name):
+    answers = getattr(search, name)(spark, awkward_dir, search_index)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(word", physical_plan(answers))
+    assert not any("corpus_lines" in path for path in answers.inputFiles())

@@ -1,12 +1,21 @@
 import random
 from collections import Counter
+from datetime import datetime, timezone
+from fnmatch import fnmatchcase
 
 import pytest
 
 from termloom import build_postings
 from termloom.operators import positions, retrieval
+from termloom.operators.block_search import match_in_blocks, needed_blocks
+from termloom.operators.history_search import match_as_of
+from termloom.operators.index_forms import gap_coded_blocks, number_documents
+from termloom.operators.keywords import keyword_groups, nearest_documents
+from termloom.operators.searches import boolean_terms
 from termloom.operators.spelling import suggest_spellings, trace_spellings
 from termloom.operators.top_matches import nominate, top_matches
+from termloom.operators.wildcards import expand_patterns, match_wildcards
+from termloom.workspace import materialize
 from tests.support import rows, sorted_rows, table, word_list
 
 
@@ -41,6 +50,57 @@ def test_boolean_search_ignores_stop_words_and_honours_exclusions(spark, pets):
     assert sorted_rows(found) == [(0, "a.txt", 1), (0, "b.txt", 1), (1, "a.txt", 1), (2, "a.txt", 2)]
 
 
+def test_only_blocks_in_the_range_of_all_required_words_are_decoded(spark):
+    holders = {"common": range(40), "rare": [9, 10], "late": [30, 31], "banned": [0, 1, 2, 3, 10, 20]}
+    pairs = [(word, f"{doc:02d}", 1) for word, docs in holders.items() for doc in docs]
+    postings = table(spark, "word string, doc string, tf long", pairs)
+    doc_numbers = number_documents(postings)
+    blocks = materialize(gap_coded_blocks(postings, doc_numbers, size=4))
+    asked = searches(spark, ("common rare", "banned"), "rare late common", "common unheard", ("", "late"))
+    assert sorted_rows(needed_blocks(blocks, boolean_terms(asked))) == [("banned", 1), ("common", 2), ("rare", 0)]
+    assert rows(match_in_blocks(blocks, doc_numbers, asked)) == [(0, 10, "09", 2)]
+
+
+def test_the_history_is_searched_at_any_moments(spark):
+    day = [None, *(datetime(2025, 1, number, tzinfo=timezone.utc) for number in range(1, 10))]
+    intervals = [("cat", 1, 2, 4), ("cat", 9, 4, 4), ("cat", 2, 4, 0), ("dog", 1, 5, 7)]
+    history = [(word, "d", tf, day[start], day[end]) for word, tf, start, end in intervals]
+    history = table(spark, "word string, doc string, tf long, valid_from timestamp, valid_to timestamp", history)
+    moments = table(spark, "as_of timestamp", [(day[number],) for number in (0, 1, 2, 3, 4, 4, 6, 7, 9)])
+    found = match_as_of(history, moments, searches(spark, ("cat", "dog"))).toArrow().sort_by("as_of").to_pydict()
+    assert found["as_of"] == [day[number] for number in (2, 3, 4, 7, 9)]
+    assert found["n_hits"] == [1, 1, 2, 2, 2]
+
+
+def test_patterns_expand_like_shell_wildcards(spark):
+    chance, words = random.Random(0), random_counts(3, longest=7)
+    patterns = {"".join(chance.choices("abc**", k=chance.randint(1, 7))) for _ in range(300)}
+    found = expand_patterns(table(spark, "pattern string", zip(patterns)), word_list(spark, *words))
+    assert sorted_rows(found) == sorted((own, word) for own in patterns for word in words if fnmatchcase(word, own))
+
+
+def test_unfinished_words_are_completed_and_one_word_may_fit_several_patterns(spark, pets):
+    stop_words = word_list(spark, "the")
+    postings = materialize(build_postings(pets, stop_words))
+    asked = searches(spark, "*a* ca the", ("do", "b*d"), "the", "dog z*")
+    found = match_wildcards(postings, postings.select("word").distinct(), asked, stop_words)
+    assert sorted_rows(found) == [(0, "a.txt", 3, 4), (1, "a.txt", 1, 1)]
+
+
+def test_documents_of_one_template_are_related_without_forming_their_pairs(spark):
+    names = [f"{number:03d}" for number in range(500)]
+    weights = [(doc, word, weight) for doc in names for word, weight in (("shared", 3.0), (f"own{doc}", 4.0))]
+    keywords = table(spark, "doc string, word string, weight double", weights)
+    _, queries, postings = keyword_groups(keywords, 3)
+    assert nominate(queries, postings, 3, 3).count() == 3
+    expected = [
+        (doc, place, other, pytest.approx(9 / 25))
+        for doc in names
+        for place, other in enumerate([other for other in names[:3] if other != doc][:2], 1)
+    ]
+    assert sorted_rows(nearest_documents(keywords, k=2)) == expected
+
+
 def test_phrases_overlap_and_span_lines_but_not_files(spark):
     corpus = lines(
         spark,
