@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_month
 from termloom.operators.counts import merge_counts, word_count
-from termloom.operators.index import build_postings
+from termloom.operators.index import build_postings, term_frequency
 from termloom.operators.joins import attach
 from termloom.operators.ordering import SortedRows
 from termloom.operators.revisions import latest_revisions, newer_revisions, revision_postings
 from termloom.operators.tokens import tokenize
-from termloom.operators.word_lists import remove_stopwords
+from termloom.operators.word_lists import only_words, remove_stopwords
 from termloom.sources.change_log import ChangeLog, TableSet
 from termloom.workspace import materialize
 
@@ -43,13 +43,81 @@ class RevisableIndex:
         """Index the revisions that are newer than what is stored. No other text is read."""
         fresh = materialize(newer_revisions(revisions, self._log.read_unmerged()["heads"]))
         if not fresh.isEmpty():
-            self._log.append({"heads": fresh, "postings": revision_postings(fresh, self._stopwords)})
+            self.add(fresh)
+
+    def add(self, fresh: DataFrame) -> None:
+        """Index revisions that the caller knows not to be stored yet, without looking at what is."""
+        self._log.append({"heads": fresh, "postings": revision_postings(fresh, self._stopwords)})
+
+    def n_updates(self) -> int:
+        """How many loads and additions have taken effect."""
+        return self._log.n_commits()
 
     def postings(self) -> DataFrame:
         """``word, doc, tf, revision_id`` of the current texts; the id is null for unrevised ones."""
         return self._log.read()["postings"]
 
 
+class RelistableIndex:
+    """A numbered frequency index of a fixed corpus, stored together with a stop list that can be replaced.
+
+    Every list comes with a dictionary that gives the indexed words their ids, and says in which version their
+    postings were stored. A new stop word's postings are deleted by leaving it out of the dictionary, and go for
+    good at the next compaction. So a change writes the vocabulary and the released words' postings, and no more.
+    """
+
+    _SCHEMAS = {
+        "stop_words": "word string, version long",
+        "dictionary": "word_id long, word string, since long, version long",
+        "postings": "word string, doc string, tf long, since long",
+    }
+
+    def __init__(self, corpus: DataFrame, path: str):
+        self._log = ChangeLog(corpus.sparkSession, path, self._SCHEMAS, self._merge)
+        self._corpus = corpus.select("doc", "text")
+
+    def load(self, stopwords: DataFrame) -> None:
+        """Index the corpus under its first list, unless the index has been started already."""
+        if self._log.n_commits() == 0:
+            self._commit(stopwords, build_postings(self._corpus, stopwords))
+
+    def apply(self, stopwords: DataFrame) -> None:
+        """Replace the stop list. The text is read only if words are released, and then only those are indexed."""
+        self.load(stopwords)
+        new, old = materialize(stopwords.select("word").dropna()), self.stop_words()
+        released = materialize(old.subtract(new))
+        if not released.isEmpty():
+            self._commit(new, only_words(term_frequency(tokenize(self._corpus)), released))
+        elif not new.subtract(old).isEmpty():
+            self._commit(new, build_postings(self._corpus.limit(0)))
+
+    def stop_words(self) -> DataFrame:
+        """The current list."""
+        return self._latest(self._log.read_unmerged()["stop_words"]).select("word")
+
+    def postings(self) -> DataFrame:
+        """``word_id, word, doc, tf, restored``; a word is restored if an earlier list left it out."""
+        stored = self._log.read_unmerged()
+        live = attach(stored["postings"], self._latest(stored["dictionary"]), ["word", "since"])
+        return live.select("word_id", "word", "doc", "tf", (F.col("since") > 0).alias("restored"))
+
+    def _commit(self, stopwords: DataFrame, added: DataFrame) -> None:
+        version = F.lit(self._log.n_commits()).cast("long")
+        added = materialize(added.withColumn("since", version))
+        kept = remove_stopwords(self._latest(self._log.read_unmerged()["dictionary"]), stopwords)
+        words = kept.select("word", "since").union(added.select("word", "since").distinct())
+        dictionary = SortedRows(words, ["word"]).numbered("word_id").withColumn("version", version)
+        listed = stopwords.select("word").dropna().distinct().withColumn("version", version)
+        self._log.append({"stop_words": listed, "dictionary": dictionary, "postings": added})
+
+    def _latest(self, versioned: DataFrame) -> DataFrame:
+        return versioned.where(F.col("version") == self._log.n_commits() - 1)
+
+    def _merge(self, tables: TableSet) -> TableSet:
+        latest = {name: self._latest(tables[name]) for name in ("stop_words", "dictionary")}
+        return {**latest, "postings": attach(tables["postings"], latest["dictionary"], ["word", "since"], "left_semi")}
+
+
 class RevisableCounts:
     """Word counts of a corpus that follow its revisions.
 

@@ -41,3 +41,19 @@ SELECT word, stretches.doc, opening.revision_id AS from_revision, tf,
 FROM stretches
 JOIN steps opening ON opening.doc = stretches.doc AND opening.step = first_step
 JOIN steps closing ON closing.doc = stretches.doc AND closing.step = last_step"""
+
+VERIFY_STORED_INDEX = f"""
+WITH {CORPUS}, {REVISED},
+unrevised AS (
+  SELECT DISTINCT folder, doc, byte_offset, text FROM corpus_lines WHERE doc NOT IN (SELECT doc FROM latest)),
+present_tokens AS (
+  SELECT doc, unnest({words_of("lower(text)")}) AS word FROM unrevised UNION ALL SELECT doc, word FROM latest_tokens),
+present AS (SELECT word, doc, count(*) AS tf FROM present_tokens WHERE {unlisted("stop_list")} GROUP BY ALL)
+SELECT word, doc, coalesce(postings.tf, 0) AS stored_tf, coalesce(present.tf, 0) AS corpus_tf,
+       CASE WHEN stored_tf = 0 THEN 'missing' WHEN corpus_tf = 0 THEN 'extra' ELSE 'miscounted' END AS finding
+FROM postings FULL JOIN present USING (word, doc) WHERE stored_tf <> corpus_tf"""
+
+APPLY_STOP_LIST_CHANGE = f"""
+WITH {CORPUS}
+SELECT dense_rank() OVER (ORDER BY word) AS word_id, word, doc, tf, NOT {unlisted("stop_list")} AS restored
+FROM uncommon_postings"""

@@ -3,11 +3,11 @@ from datetime import date, timedelta
 import pytest
 
 from termloom.operators.revisions import posting_intervals, postings_as_of
-from termloom.plans.maintenance import GrowingDictionary, RevisableCounts, RevisableIndex
+from termloom.plans.maintenance import GrowingDictionary, RelistableIndex, RevisableCounts, RevisableIndex
 from termloom.sources import change_log, files
 from termloom.sources.tables import SCHEMAS
 from tests.awkward_tables import START
-from tests.support import sorted_rows, table
+from tests.support import sorted_rows, table, word_list
 
 
 def revisions(spark, *edits: tuple[int, str, str | None]):
@@ -80,3 +80,29 @@ def test_ids_never_change_and_are_given_once(spark, tmp_path):
         GrowingDictionary(spark, str(tmp_path)).extend(load)
     found = sorted_rows(GrowingDictionary(spark, str(tmp_path)).words())
     assert found == [(1, "cow", may), (2, "elk", may), (3, "ant", june), (4, "fox", june)]
+
+
+def test_an_index_follows_its_stop_list_storing_only_released_words(spark, corpus, tmp_path, monkeypatch):
+    index = RelistableIndex(corpus, str(tmp_path))
+    index.load(word_list(spark, "ant"))
+    before = sorted_rows(index.postings())
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop)
+        index.apply(word_list(spark, "bee"))
+    assert (sorted_rows(index.postings()), sorted_rows(index.stop_words())) == (before, [("ant",)])
+
+    index.apply(word_list(spark, "bee", None))
+    assert sorted_rows(index.postings()) == [(1, "ant", "a", 2, True), (2, "cow", "c", 1, False)]
+    added = spark.read.parquet(f"{tmp_path}/changes-{1:010d}-*/postings")
+    assert sorted_rows(added.select("word").distinct()) == [("ant",)]
+    stored = sorted(tmp_path.iterdir())
+    index.apply(word_list(spark, "bee", "bee"))
+    assert sorted(tmp_path.iterdir()) == stored
+
+    index.apply(word_list(spark))
+    index.apply(word_list(spark, "ant", "cow"))
+    assert sorted_rows(index.postings()) == [(1, "bee", "a", 1, True), (1, "bee", "b", 1, True)]
