@@ -13,10 +13,11 @@ from termloom import queries
 from termloom.functions.text import WORD_SHAPES
 from termloom.operators.counts import STOP_WORD_THRESHOLD
 from termloom.plans.end_to_end import run_end_to_end
-from termloom.plans.indexing import run_frequency_index, run_inverted_index
+from termloom.plans.indexing import run_frequency_index, run_inverted_index, run_publish_text
 from termloom.plans.saved_files import MalformedLinesError, run_number_index, run_rank_counts
 from termloom.plans.stop_words import run_stop_words
-from termloom.plans.text_input import TextOptions
+from termloom.plans.text_input import OutputInCorpusError, TextOptions
+from termloom.plans.verification import run_verify_index
 from termloom.session import build_session
 from termloom.sources.results import replace_table
 
@@ -28,12 +29,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     job, master = arguments.pop("job"), arguments.pop("master")
     if "mode" in arguments:
-        arguments["options"] = TextOptions(*map(arguments.pop, ("case_sensitive", "mode", "skip_file")))
+        arguments["options"] = TextOptions(*map(arguments.pop, ("case_sensitive", "mode", "skip_file", "recursive")))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("termloom").setLevel(logging.INFO)
     try:
         job(SparkSession.getActiveSession() or build_session(master), **arguments)
-    except (FileExistsError, FileNotFoundError, MalformedLinesError) as error:
+    except (FileExistsError, FileNotFoundError, MalformedLinesError, OutputInCorpusError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -77,19 +78,26 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("--skip", dest="skip_file", metavar="FILE", help="words to leave out, one per line")
     text.add_argument("--case-sensitive", action="store_true", help="keep spellings that differ in case apart")
     text.add_argument("--tokenizer", dest="mode", choices=WORD_SHAPES, default="ascii", help="what makes a word")
+    text.add_argument("--recursive", action="store_true", help="read the subfolders of the inputs too")
+    totals = _option("--totals", dest="report_totals", action="store_true", help="log and store what was processed")
+    as_text = _option("--text", action="store_true", help="write the indexes as text too")
     threshold = _option("--threshold", type=int, default=STOP_WORD_THRESHOLD, help="the count that stop words exceed")
     lenient = _option("--allow-missing-stop-list", action="store_true", help="index every word if there is no list")
     strict = _option("--strict", action="store_true", help="fail on any malformed line, publishing nothing")
 
-    add("stop-words", run_stop_words, text, threshold)
+    add("stop-words", run_stop_words, text, threshold, totals)
 
-    inverted = add("inverted-index", run_inverted_index, text, lenient)
+    inverted = add("inverted-index", run_inverted_index, text, lenient, totals, as_text)
     inverted.add_argument("--sizes", required=True, metavar="PATH", help="the table of document sizes to replace")
 
-    frequency = add("frequency-index", run_frequency_index, text, lenient)
-    frequency.add_argument("--totals", dest="report_totals", action="store_true", help="log files, lines and words")
+    add("frequency-index", run_frequency_index, text, lenient, totals)
 
-    add("index-all", run_end_to_end, text, threshold)
+    add("index-all", run_end_to_end, text, threshold, totals, as_text)
+
+    add("publish-text", run_publish_text, text, threshold, totals)
+
+    verify = add("verify-index", run_verify_index, text, lenient)
+    verify.add_argument("--index", required=True, metavar="PATH", help="the stored frequency index to check")
 
     rank = add("rank-counts", run_rank_counts, threshold, strict)
     rank.add_argument("runs", metavar="RUNS", help="a folder with a subfolder of count files per run")
@@ -100,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     number.add_argument("output", metavar="OUTPUT", help="the folder for the results")
     number.add_argument("--unnumbered", nargs="+", default=[], metavar="PATH", help="index files without ids")
     number.add_argument("--numbered", nargs="+", default=[], metavar="PATH", help="index files with ids")
+    number.add_argument("--tables", nargs="+", default=[], metavar="PATH", help="indexes stored as Parquet")
     number.add_argument("--frequencies", dest="with_tf", action="store_true", help="the files are frequency indexes")
 
     query = add("query", run_query)

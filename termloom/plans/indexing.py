@@ -6,21 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.counts import STOP_WORD_THRESHOLD, frequent_words
+from termloom.operators.counts import STOP_WORD_THRESHOLD
 from termloom.operators.index import (
-    assign_word_ids,
     build_inverted_index,
     build_postings,
     frequency_index,
     inverted_index,
+    split_off_stop_words,
     word_stats,
 )
 from termloom.operators.index_forms import N_SHARDS, assign_shards, shard_manifest
+from termloom.operators.layouts import UNSAFE_IN_FREQUENCY_INDEX, UNSAFE_IN_INDEX
 from termloom.operators.stats import doc_sizes
 from termloom.operators.word_lists import remove_stopwords
-from termloom.plans.text_input import TextInput, TextOptions, Totals
+from termloom.plans.text_input import TOTALS, TextInput, TextOptions
 from termloom.sources import files
 from termloom.sources.results import (
+    read_table,
     read_word_list,
     write_doc_sizes,
     write_frequency_index,
@@ -28,7 +30,7 @@ from termloom.sources.results import (
     write_table,
     write_word_list,
 )
-from termloom.workspace import materialize, temporary_tables
+from termloom.workspace import cached, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,8 @@ log = logging.getLogger(__name__)
 INDEX = "index"
 INDEX_TEXT = "index_text"
 UNNUMBERED = "unnumbered"
+UNNUMBERED_TEXT = "unnumbered_text"
+UNSAFE_NAMES = "unsafe_names"
 REJECTED_DOCS = "rejected_docs"
 SHARDS = "shards"
 MANIFEST = "manifest"
@@ -49,20 +53,30 @@ def run_inverted_index(
     sizes: str,
     options: TextOptions = TextOptions(),
     allow_missing_stop_list: bool = False,
+    report_totals: bool = False,
+    text: bool = False,
 ) -> None:
     """Index text files by the documents that hold each word.
 
     The new folder ``output`` gets ``unnumbered`` and the numbered ``index``, both in word order. They
-    are Parquet tables, which keep names with spaces intact. The table at ``sizes`` is replaced.
+    are Parquet tables, which keep names with spaces intact. With ``text`` it also gets them as
+    ``unnumbered_text`` and ``index_text``, and the ``unsafe_names`` that readers of those would split.
+    The table at ``sizes`` is replaced.
     """
     files.require_absent(spark, output)
-    source = TextInput(spark, inputs, options)
+    files.require_no_file(spark, sizes)
+    source = TextInput(spark, inputs, options, stop_list, [output, sizes])
     stopwords = read_word_list(spark, stop_list, allow_missing_stop_list)
     with temporary_tables(spark):
-        index = assign_word_ids(inverted_index(source.postings(stopwords)))
-    write_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", presorted=True)
-    write_index(index, f"{output}/{INDEX}", presorted=True)
-    write_doc_sizes(doc_sizes(source.corpus), sizes)
+        postings = materialize(source.postings(stopwords))
+        with cached(inverted_index(postings, stored=True, numbered=True)) as index:
+            write_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", presorted=True)
+            write_index(index, f"{output}/{INDEX}", presorted=True)
+            if text:
+                _write_index_texts(index, postings, output)
+        write_doc_sizes(doc_sizes(source.corpus), sizes)
+        if report_totals:
+            _report_totals(source, "inverted_index", postings, output)
 
 
 def run_frequency_index(
@@ -73,36 +87,80 @@ def run_frequency_index(
     options: TextOptions = TextOptions(),
     allow_missing_stop_list: bool = False,
     report_totals: bool = False,
-) -> Totals | None:
+) -> None:
     """Index text files by how often each document holds each word.
 
     The new folder ``output`` gets the text forms ``unnumbered`` and ``index_text`` and the Parquet
-    table ``index``, all in word order. With ``report_totals`` the totals are logged and returned.
+    table ``index``, all in word order. The table ``unsafe_names`` lists any documents whose names only
+    that table can give back.
     """
     files.require_absent(spark, output)
-    source = TextInput(spark, inputs, options)
+    source = TextInput(spark, inputs, options, stop_list, [output])
     stopwords = read_word_list(spark, stop_list, allow_missing_stop_list)
     with temporary_tables(spark):
-        index = assign_word_ids(frequency_index(source.postings(stopwords)))
-    write_frequency_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", "text", presorted=True)
-    write_frequency_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
-    write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
-    if not report_totals:
-        return None
-    totals = source.totals(index)
-    log.info("Indexed %s", totals)
-    return totals
+        postings = materialize(source.postings(stopwords))
+        with cached(frequency_index(postings, stored=True, numbered=True)) as index:
+            write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
+            write_frequency_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", "text", presorted=True)
+            write_frequency_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
+        list_unsafe_names(postings, UNSAFE_IN_FREQUENCY_INDEX, f"{output}/{UNSAFE_NAMES}")
+        if report_totals:
+            _report_totals(source, "frequency_index", postings, output)
+
+
+def run_publish_text(
+    spark: SparkSession,
+    inputs: Sequence[str],
+    output: str,
+    stop_list: str,
+    options: TextOptions = TextOptions(),
+    threshold: int = STOP_WORD_THRESHOLD,
+    report_totals: bool = False,
+) -> None:
+    """Publish the stop words and the document index of text files as plain text, for other tools to read.
+
+    The file ``stop_list`` is replaced, and the index is built with the list read from it. The new folder
+    ``output`` gets ``unnumbered_text`` and ``index_text``, and the table ``unsafe_names`` of the documents
+    whose names readers of that layout would split.
+    """
+    files.require_absent(spark, output)
+    source = TextInput(spark, inputs, options, stop_list, [output])
+    with temporary_tables(spark):
+        postings = materialize(source.postings())
+        write_word_list(split_off_stop_words(postings, threshold)[0], stop_list)
+        postings = remove_stopwords(postings, materialize(read_word_list(spark, stop_list)))
+        with cached(inverted_index(postings, stored=True, numbered=True)) as index:
+            _write_index_texts(index, postings, output)
+            if report_totals:
+                source.report_totals("publish_text", word_stats(postings), index, f"{output}/{TOTALS}")
+
+
+def list_unsafe_names(postings: DataFrame, pattern: str, path: str) -> None:
+    """Store the document names that match ``pattern``, and warn if there are any."""
+    n_unsafe = write_table(postings.select("doc").distinct().where(F.col("doc").rlike(pattern)), path).count()
+    if n_unsafe:
+        log.warning("%d document names can't be read back from the text layout; they are listed in %s", n_unsafe, path)
+
+
+def _write_index_texts(index: DataFrame, postings: DataFrame, output: str) -> None:
+    for name, rows in ((UNNUMBERED_TEXT, index.drop("word_id")), (INDEX_TEXT, index)):
+        write_index(rows, f"{output}/{name}", "text", presorted=True, allow_spaces=True)
+    list_unsafe_names(postings, UNSAFE_IN_INDEX, f"{output}/{UNSAFE_NAMES}")
+
+
+def _report_totals(source: TextInput, job: str, postings: DataFrame, output: str) -> None:
+    written = read_table(postings.sparkSession, f"{output}/{INDEX}")
+    source.report_totals(job, word_stats(postings), written, f"{output}/{TOTALS}")
 
 
 def index_corpus(corpus: DataFrame, output: str, stop_list: str, threshold: int = STOP_WORD_THRESHOLD) -> None:
     """Find the stop words of a corpus table and write its frequency ``index``, tokenizing only once."""
     files.require_absent(corpus.sparkSession, output)
     with temporary_tables(corpus.sparkSession):
-        postings = materialize(build_postings(corpus))
-        stop_words = materialize(frequent_words(word_stats(postings), threshold))
+        stop_words, postings = split_off_stop_words(build_postings(corpus), threshold)
         write_word_list(stop_words, stop_list)
-        index = assign_word_ids(frequency_index(remove_stopwords(postings, stop_words), stored=True))
-    write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
+        index = frequency_index(postings, stored=True, numbered=True)
+        write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
 
 
 def export_text_index(corpus: DataFrame, stopwords: DataFrame | None, output: str) -> None:
@@ -112,11 +170,10 @@ def export_text_index(corpus: DataFrame, stopwords: DataFrame | None, output: st
     table ``rejected_docs``.
     """
     files.require_absent(corpus.sparkSession, output)
-    unfit = F.col("doc").rlike(r"\s")
-    with temporary_tables(corpus.sparkSession):
-        index = build_inverted_index(corpus.where(~unfit), stopwords)
+    unfit = F.col("doc").rlike(UNSAFE_IN_INDEX)
+    with temporary_tables(corpus.sparkSession), cached(build_inverted_index(corpus.where(~unfit), stopwords)) as index:
+        write_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
     write_table(corpus.where(unfit).select("doc").distinct(), f"{output}/{REJECTED_DOCS}")
-    write_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
 
 
 def write_shards(postings: DataFrame, output: str, n_shards: int = N_SHARDS) -> DataFrame:

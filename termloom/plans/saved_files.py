@@ -6,7 +6,7 @@ came from and what is wrong. With ``strict`` it raises instead, before anything
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from termloom.functions.paths import parent_folder
 from termloom.operators import layouts, saved_runs
 from termloom.operators.counts import STOP_WORD_THRESHOLD
-from termloom.operators.index import assign_word_ids, build_postings, frequency_index, merge_index_entries
+from termloom.operators.index import build_postings, frequency_index, merge_index_entries
 from termloom.operators.word_lists import remove_stopwords
 from termloom.plans.indexing import INDEX, INDEX_TEXT
 from termloom.plans.stop_words import COUNTS, STOP_WORDS
 from termloom.sources import files
-from termloom.sources.results import write_counts, write_frequency_index, write_index, write_table
+from termloom.sources.results import read_table, write_counts, write_frequency_index, write_index, write_table
 from termloom.sources.snapshots import new_snapshot
 from termloom.sources.text_files import read_numbered_lines, write_lines
-from termloom.workspace import materialize, pin, temporary_tables
+from termloom.workspace import cached, materialize, pin, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -57,18 +57,25 @@ def run_rank_counts(
     """Finish stop-word runs from their saved counts.
 
     Each subfolder of ``runs``, called ``NAME`` or ``run_id=NAME``, holds one run's files. Writes
-    ``stop_words/run_id=NAME`` in the new folder ``output``, and replaces all word lists under
-    ``stop_lists`` at once. An index job reads one of them as ``STOP_LISTS/run_id=NAME``; a run without
-    stop words has none. Returns the ranked stop words of all runs.
+    ``stop_words/run_id=NAME`` in the new folder ``output``, and replaces these runs' word lists under
+    ``stop_lists`` at once; those of other runs stay. An index job reads one as ``STOP_LISTS/run_id=NAME``.
+    A run without stop words gets an empty list. Returns the ranked stop words of all runs.
     """
     run_id = F.regexp_replace(parent_folder("path"), r"\Arun_id=", "")
     with temporary_tables(spark):
         lines = read_numbered_lines(spark, runs).withColumn("run_id", run_id)
         ranked = pin(saved_runs.rank_run_counts(screen(layouts.parse_counts(lines), output, strict), threshold))
     ordered = ranked.sortWithinPartitions("run_id", "place")
-    write_lines(ordered.select("run_id", "word", "freq"), f"{output}/{STOP_WORDS}", folder_by=["run_id"])
+    run_names = [name for name in files.names_in(spark, runs, "[^_.]*") if files.is_folder(spark, f"{runs}/{name}")]
+
+    def write_by_run(path: str, *fields: str) -> None:
+        write_lines(ordered.select("run_id", *fields), path, folder_by=["run_id"])
+        for name in run_names:
+            files.make_folder(spark, f"{path}/run_id={files.partition_name(spark, name.removeprefix('run_id='))}")
+
+    write_by_run(f"{output}/{STOP_WORDS}", "word", "freq")
     with new_snapshot(spark, stop_lists) as folder:
-        write_lines(ordered.select("run_id", "word"), folder, folder_by=["run_id"])
+        write_by_run(folder, "word")
     return ranked
 
 
@@ -79,17 +86,27 @@ def run_number_index(
     output: str,
     with_tf: bool,
     strict: bool = False,
+    tables: Sequence[str] = (),
 ) -> None:
-    """Merge saved document indexes, or frequency indexes ``with_tf``, into one numbered ``index_text``.
+    """Merge saved document indexes, or frequency indexes ``with_tf``, into one numbered index.
 
-    Words and names are lower-cased, partial counts are added up, and old ids are discarded.
+    They are given as text with or without ids, or as Parquet ``tables``, which can hold any name. Words and
+    names are lower-cased, partial counts are added up, and old ids are discarded. The new folder ``output``
+    gets the table ``index`` and its ``index_text``.
     """
-    parse = layouts.parse_frequency_index if with_tf else layouts.parse_index
-    write = write_frequency_index if with_tf else write_index
+    if not (unnumbered or numbered or tables):
+        raise ValueError("At least one input path is needed")
+    files.require_absent(spark, output)
+    parse = partial(layouts.parse_frequency_index, commas_in_names=True) if with_tf else layouts.parse_index
+    write = write_frequency_index if with_tf else partial(write_index, allow_spaces=True)
+    parts = [read_table(spark, path) for path in tables]
     with temporary_tables(spark):
-        parsed = screen(parse(_index_lines(spark, unnumbered, numbered)), output, strict)
-        index = assign_word_ids(merge_index_entries(layouts.valid_lines(parsed)))
-    write(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
+        if unnumbered or numbered:
+            parts.append(layouts.valid_lines(screen(parse(_index_lines(spark, unnumbered, numbered)), output, strict)))
+        entries = reduce(DataFrame.union, (part.select("word", "postings" if with_tf else "docs") for part in parts))
+        with cached(merge_index_entries(entries, numbered=True)) as index:
+            write(index, f"{output}/{INDEX}", presorted=True)
+            write(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
 
 
 def merge_count_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -109,8 +126,8 @@ def merge_with_corpus(
     with temporary_tables(corpus.sparkSession):
         parsed = screen(layouts.parse_frequency_index(lines), output, strict)
         postings = saved_runs.overlay_postings(parsed, build_postings(corpus), corpus)
-        index = assign_word_ids(frequency_index(remove_stopwords(postings, stopwords)))
-    write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
+        index = frequency_index(remove_stopwords(postings, stopwords), numbered=True)
+        write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
 
 
 def _index_lines(spark: SparkSession, unnumbered: Sequence[str], numbered: Sequence[str]) -> DataFrame:
@@ -119,6 +136,4 @@ def _index_lines(spark: SparkSession, unnumbered: Sequence[str], numbered: Seque
         for has_ids, paths in ((False, unnumbered), (True, numbered))
         if paths
     ]
-    if not parts:
-        raise ValueError("At least one input path is needed")
     return reduce(DataFrame.unionByName, parts)

@@ -1,5 +1,6 @@
 """The input side that all jobs over text files share."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,36 +12,49 @@ from termloom.operators.counts import word_count
 from termloom.operators.index import build_postings
 from termloom.operators.tokens import tokenize
 from termloom.operators.word_lists import skip_words
+from termloom.sources import files
 from termloom.sources.balance import balanced_files
-from termloom.sources.results import read_word_list
-from termloom.sources.text_files import read_corpus
+from termloom.sources.results import read_word_list, write_table
+from termloom.sources.text_files import CorpusFiles
+
+log = logging.getLogger(__name__)
+
+# The subfolder of a job's output that holds its totals.
+TOTALS = "totals"
+
+
+class OutputInCorpusError(ValueError):
+    """A job was asked to write where a later run would read its output as corpus text."""
 
 
 @dataclass(frozen=True)
 class TextOptions:
-    """How text becomes words: whether case matters, the tokenizer, and a file of words to skip."""
+    """How files become words: whether case matters, the tokenizer, words to skip, and whether subfolders count."""
 
     case_sensitive: bool = False
     mode: str = "ascii"
     skip_file: str | None = None
-
-
-@dataclass(frozen=True)
-class Totals:
-    """What a job read and kept. Files without lines don't count."""
-
-    n_files: int
-    n_lines: int
-    n_tokens: int
-    n_words: int
+    recursive: bool = False
 
 
 class TextInput:
-    """Files and folders of text, opened with options. A missing path fails here, before any output."""
+    """Files and folders of text, opened with options. A bad path fails here, before any output.
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], options: TextOptions):
-        self._files = read_corpus(spark, *paths, exclude=options.skip_file)
-        self.corpus = balanced_files(self._files)
+    The job's ``stop_list`` and skip file are never corpus text. Its ``outputs`` are folders, so they may lie in an
+    input folder unless subfolders are read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], options: TextOptions, stop_list: str, outputs: Sequence[str]
+    ):
+        if options.recursive:
+            roots = tuple(f"{files.qualified(spark, path)}/" for path in paths)
+            for output in outputs:
+                if f"{files.qualified(spark, output)}/".startswith(roots):
+                    raise OutputInCorpusError(f"Subfolders are read, so no output may lie in an input: {output}")
+        word_lists = [path for path in (stop_list, options.skip_file) if path is not None]
+        self._files = CorpusFiles(spark, paths, options.recursive, word_lists)
+        self.corpus = balanced_files(self._files.lines())
         self._options = options
         self._skip = None if options.skip_file is None else read_word_list(spark, options.skip_file)
 
@@ -53,8 +67,24 @@ class TextInput:
         """The postings of every word that is neither skipped nor a stop word."""
         return build_postings(self.corpus, stopwords, self._skip, self._options.case_sensitive, self._options.mode)
 
-    def totals(self, index: DataFrame) -> Totals:
-        """Totals of this input and of a frequency index built from it. Reads the files once more."""
-        n_files, n_lines = self._files.agg(F.count_distinct("_metadata.file_path"), F.count("*")).first()
-        counts = index.select("word", F.explode("postings.tf").alias("tf"))
-        return Totals(n_files, n_lines, *counts.agg(total("tf"), F.count_distinct("word")).first())
+    def report_totals(self, job: str, kept: DataFrame, written: DataFrame, path: str) -> None:
+        """Log, and store at ``path``, what a job read, the counts that it ``kept``, and what it has ``written``.
+
+        A file is known by its folder's name and its own, and counts even if it is empty. The totals are counted
+        from the files and the finished output, so tasks that ran twice can't inflate them.
+        """
+        listing = next((name for name in ("docs", "postings") if name in written.columns), None)
+        n_tokens, n_words = kept.agg(total("freq"), F.count("*")).first()
+        read = {
+            "n_files": self._files.names().distinct().count(),
+            "n_lines": self._files.lines().count(),
+            "n_tokens": n_tokens,
+            "n_words": n_words,
+        }
+        totals = written.agg(
+            F.lit(job).alias("job"),
+            *(F.lit(value).cast("long").alias(name) for name, value in read.items()),
+            F.count_distinct("word").alias("n_written"),
+            (total(F.size(listing)) if listing else F.lit(None)).cast("long").alias("n_postings"),
+        )
+        log.info("Totals: %s", write_table(totals, path).first().asDict())

@@ -2,17 +2,21 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from termloom import read_table, read_word_list
+from termloom import read_corpus, read_table, read_word_list
 from termloom.cli import main
+from termloom.operators.layouts import parse_frequency_index
+from termloom.operators.saved_runs import audit_frequency_index
 from termloom.plans.end_to_end import run_end_to_end
 from termloom.plans.indexing import export_text_index, run_frequency_index, write_shards
 from termloom.plans.stop_words import run_stop_words
-from termloom.plans.text_input import TextOptions, Totals
+from termloom.plans.text_input import TextOptions
+from termloom.settings import SEGMENT_POSTINGS
 from termloom.sources import results
 from termloom.sources.snapshots import resolve
-from tests.support import file_lines, rows, sorted_rows, table
+from tests.support import configured, file_lines, rows, sorted_rows, table
 
 pytestmark = pytest.mark.usefixtures("spark", "workdir")
 
@@ -49,7 +53,15 @@ def test_stop_word_job(spark, workdir):
     assert top == [("the", 5), ("cat", 2), ("dog", 2)]
     assert file_lines(workdir / "out/counts") == ["and\t1", "bird\t1", "cat\t2", "dog\t2", "ran\t1", "saw\t1", "the\t5"]
     assert file_lines(workdir / "out/stop_words") == ["the\t5", "cat\t2", "dog\t2"]
-    assert file_lines(resolve(spark, f"{workdir}/list")) == ["the", "cat", "dog"]
+    assert (workdir / "list").read_text() == "the\ncat\ndog\n"
+
+
+def test_a_hand_kept_list_is_replaced_and_outputs_among_the_inputs_are_never_read(workdir):
+    write_files(workdir, {"one/list": "stale\n"})
+    for output in ("one/first", "one/second"):
+        assert run(workdir, f"stop-words @one @{output} --stop-list @one/list --threshold 1") == 0
+        assert file_lines(workdir / output / "counts") == ["and\t1", "bird\t1", "cat\t2", "dog\t1", "saw\t1", "the\t4"]
+        assert (workdir / "one/list").read_text() == "the\ncat\n"
 
 
 def test_a_skip_file_among_the_inputs_is_not_counted(spark, workdir):
@@ -65,7 +77,10 @@ def test_a_skip_file_among_the_inputs_is_not_counted(spark, workdir):
         "stop-words @one @nowhere @out --stop-list @list",
         "stop-words @one @out --stop-list @list --skip @nowhere",
         "stop-words @one @two --stop-list @list",
-        "stop-words @one @out --stop-list @stop.txt",
+        "stop-words @one @one/out --stop-list @list --recursive",
+        "index-all @one @one/out --stop-list @list --recursive",
+        "publish-text @one @two --stop-list @stop.txt",
+        "inverted-index @one @out --stop-list @stop.txt --sizes @stop.txt",
         "inverted-index @one @out --stop-list @nowhere --sizes @sizes",
         "inverted-index @one @two --stop-list @stop.txt --sizes @sizes",
         "frequency-index @one @out --stop-list @nowhere",
@@ -82,7 +97,9 @@ def test_bad_paths_and_strict_failures_change_nothing(workdir, command):
 
 
 def test_inverted_index_job(spark, workdir):
-    assert run(workdir, "inverted-index @one @two @out --stop-list @stop.txt --sizes @sizes") == 0
+    assert run(workdir, "inverted-index @one @two @out --stop-list @stop.txt --sizes @sizes --text --totals") == 0
+    assert file_lines(workdir / "out/index_text") == ["bird\tb b.txt 1", "cat\ta.txt 2", "dog\ta.txt b b.txt 3"]
+    assert rows(read_table(spark, f"{workdir}/out/totals")) == [("inverted_index", 4, 3, 5, 3, 3, 4)]
     expected = [(1, "bird", 0, ["b b.txt"]), (2, "cat", 0, ["a.txt"]), (3, "dog", 0, ["a.txt", "b b.txt"])]
     assert rows(read_table(spark, f"{workdir}/out/index")) == expected
     assert rows(read_table(spark, f"{workdir}/out/unnumbered")) == [row[1:] for row in expected]
@@ -99,10 +116,61 @@ def test_frequency_index_job(workdir, either_plan):
 def test_indexing_without_a_stop_list_reports_totals(spark, workdir):
     options = TextOptions(case_sensitive=True, skip_file=f"{workdir}/stop.txt")
     inputs = [f"{workdir}/one", f"{workdir}/two"]
-    totals = run_frequency_index(
+    run_frequency_index(
         spark, inputs, f"{workdir}/out", f"{workdir}/none", options, allow_missing_stop_list=True, report_totals=True
     )
-    assert totals == Totals(n_files=3, n_lines=3, n_tokens=7, n_words=5)
+    assert rows(read_table(spark, f"{workdir}/out/totals")) == [("frequency_index", 4, 3, 7, 5, 5, 5)]
+
+
+def test_published_text(spark, workdir):
+    assert run(workdir, "publish-text @one @out --stop-list @stop.txt --threshold 1") == 0
+    assert (workdir / "stop.txt").read_text() == "the\ncat\n"
+    lines = ["and\tb b.txt 1", "bird\tb b.txt 2", "dog\tb b.txt 3", "saw\ta.txt 4"]
+    assert file_lines(workdir / "out/index_text") == lines
+    assert file_lines(workdir / "out/unnumbered_text") == [line[:-2] for line in lines]
+    assert rows(read_table(spark, f"{workdir}/out/unsafe_names")) == [("b b.txt",)]
+
+
+def test_the_written_text_is_the_same_whatever_the_segment_size(spark, workdir):
+    write_files(workdir, {f"many/d{number}": "hot " * (number + 1) + "abc"[number % 3] for number in range(11)})
+
+    def written(root: str) -> dict[str, bytes]:
+        assert run(workdir, f"frequency-index @many @{root}/counts --stop-list @stop.txt") == 0
+        assert run(workdir, f"number-index @{root}/recounted --numbered @{root}/counts/index_text --frequencies") == 0
+        export_text_index(read_corpus(spark, f"{workdir}/many"), None, f"{workdir}/{root}/docs")
+        assert run(workdir, f"number-index @{root}/renumbered --numbered @{root}/docs/index_text") == 0
+        folders = [workdir / root / "counts/unnumbered", *(workdir / root).glob("*/index_text")]
+        return {own.parts[-2:]: b"".join(map(Path.read_bytes, sorted(own.glob("part-*")))) for own in folders}
+
+    with configured(spark, {SEGMENT_POSTINGS.key: 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        in_segments = written("cut%20#")
+    assert len(in_segments) == 5
+    assert in_segments == written("whole")
+    assert max(len(row.postings) for row in read_table(spark, f"{workdir}/cut%20#/counts/index").collect()) == 3
+    lines = [(1, *line, True) for line in enumerate(file_lines(workdir / "cut%20#/counts/index_text"), 1)]
+    saved = table(spark, "run_id long, line_no long, line string, numbered boolean", lines)
+    assert audit_frequency_index(parse_frequency_index(saved)).first().sound
+
+
+def test_names_that_text_cannot_hold_are_listed_and_survive_in_the_table(spark, workdir):
+    write_files(workdir, {"odd/x, y.txt": "cat", "odd/vol 2, draft": "cat cat"})
+    assert run(workdir, "frequency-index @odd @out --stop-list @stop.txt") == 0
+    assert rows(read_table(spark, f"{workdir}/out/unsafe_names")) == [("vol 2, draft",)]
+    assert run(workdir, "number-index @again --tables @out/index --frequencies") == 0
+    assert rows(read_table(spark, f"{workdir}/again/index")) == [(1, "cat", 0, [("vol 2, draft", 2), ("x, y.txt", 1)])]
+
+
+def test_an_index_is_verified_against_the_files_as_they_are_now(spark, workdir):
+    assert run(workdir, "frequency-index @one @out --stop-list @stop.txt") == 0
+    write_files(workdir, {"one/a.txt": "cat elk fox", "one/b b.txt": "dog"})
+    assert run(workdir, "verify-index @one @check --stop-list @stop.txt --index @out/index") == 0
+    assert sorted_rows(read_table(spark, f"{workdir}/check/findings")) == [
+        ("bird", "b b.txt", 1, 0, "extra"),
+        ("cat", "a.txt", 2, 1, "miscounted"),
+        ("elk", "a.txt", 0, 1, "missing"),
+        ("fox", "a.txt", 0, 1, "missing"),
+    ]
+    assert read_table(spark, f"{workdir}/check/summary").first().asDict() == {"missing": 2, "extra": 1, "miscounted": 1}
 
 
 def test_a_restart_redoes_only_the_unfinished_stages(spark, workdir, monkeypatch):
@@ -121,7 +189,8 @@ def test_a_restart_redoes_only_the_unfinished_stages(spark, workdir, monkeypatch
     assert run_end_to_end(*arguments, threshold=2) == []
     assert rows(read_word_list(spark, f"{workdir}/list")) == [("the",)]
     for name in ("document_index", "frequency_index"):
-        ids = rows(read_table(spark, f"{workdir}/out/{name}").select("word_id", "word"))
+        parts = sorted(Path(resolve(spark, f"{workdir}/out/{name}")).glob("part-*"))
+        ids = [(row["word_id"], row["word"]) for part in parts for row in pq.read_table(part).to_pylist()]
         assert ids == list(enumerate(["and", "bird", "cat", "dog", "ran", "saw"], 1))
 
 
@@ -137,6 +206,13 @@ def test_each_run_gets_its_own_ranked_list(spark, workdir, either_plan):
     assert rows(quarantine) == [(f"file:{workdir}/runs/may/p1", 2, "broken", "tabs")]
 
 
+def test_ranking_some_runs_replaces_their_lists_and_leaves_the_others(spark, workdir):
+    write_files(workdir, {"early/a/p": "ant\t9\n", "early/b/p": "bee\t9\n", "late/b/p": "bee\t1\n", "late/c/p": ""})
+    for batch in ("early", "late"):
+        assert run(workdir, f"rank-counts @{batch} @out-{batch} --stop-lists @lists --threshold 5") == 0
+    assert [rows(read_word_list(spark, f"{workdir}/lists/run_id={name}")) for name in "abc"] == [[("ant",)], [], []]
+
+
 def test_saved_document_indexes_are_merged_and_numbered(spark, workdir):
     write_files(workdir, {"plain": "Dog\t  B.txt  7\n\ncat\t a.txt\n", "with_ids": "dog\tb.txt a.txt 9\nelk\ta.txt\n"})
     assert run(workdir, "number-index @out --unnumbered @plain --numbered @with_ids") == 0
@@ -146,11 +222,12 @@ def test_saved_document_indexes_are_merged_and_numbered(spark, workdir):
 
 
 def test_saved_frequency_indexes_are_merged_and_numbered(spark, workdir):
-    write_files(workdir, {"saved": "Dog\tA b #1, a b #2,  5\ndog\ta b #4, 1\nelk\ta, 2\nfox\ta #1, x\n"})
+    saved = "Dog\tA b #1, a b #2,  5\ndog\ta b #4, 1\nelk\ta #, 2\nfox\ta #1, x\ngnu\tx, y #2, 3\nhen\ta, 2\n"
+    write_files(workdir, {"saved": saved})
     assert run(workdir, "number-index @out --numbered @saved --frequencies") == 0
-    assert file_lines(workdir / "out/index_text") == ["dog\ta b #7, 1"]
+    assert file_lines(workdir / "out/index_text") == ["dog\ta b #7, 1", "gnu\tx, y #2, 2"]
     quarantine = read_table(spark, f"{workdir}/out/quarantine").select("line_no", "problem")
-    assert sorted_rows(quarantine) == [(3, "bad_posting"), (4, "bad_id")]
+    assert sorted_rows(quarantine) == [(3, "bad_posting"), (4, "bad_id"), (6, "no_postings")]
 
 
 def test_the_text_export_lists_the_names_it_rejects(spark, workdir):
