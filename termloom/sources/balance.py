@@ -29,5 +29,10 @@ def balanced_files(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    is_small = lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * split_bytes
+    is_small = scan_bytes(lines) < cores * split_bytes
     return lines.repartition(cores) if is_small and lines.rdd.getNumPartitions() > 2 * cores else lines
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of a scan of files, which Spark knows from their listing."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -5,32 +5,37 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.settings import BATCH_BYTES
 from termloom.sources import files
-from termloom.sources.results import replace_table
-from termloom.sources.snapshots import latest_snapshot, resolve
+from termloom.sources.balance import scan_bytes
+from termloom.sources.results import stored_once
+from termloom.sources.snapshots import resolve
 from termloom.sources.tables import SCHEMAS, Tables
 
 
-def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that are or will be put in a folder, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that are or will be put in a folder, as a stream with the schema of ``table``.
+
+    A batch is bounded by ``spark.termloom.batchBytes``, unless ``files_per_batch`` is given.
+    """
+    limit = "maxFilesPerTrigger" if files_per_batch else "maxBytesPerTrigger"
+    reader = spark.readStream.schema(SCHEMAS[table]).option(limit, files_per_batch or BATCH_BYTES.get(spark))
     return reader.parquet(files.literal(path))
 
 
 def replay_table(tables: Tables, table: str, staging: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
+    """A stored table as a stream, to backfill a streaming job, in batches of ``spark.termloom.batchBytes``.
 
-    A batch is made of whole files. A table with too few of them is first split under ``staging``,
-    where a restart finds the same files again; any other is streamed in place.
+    A table that would fit in one still comes in about ``n_batches``. A batch is made of whole files, so if it has
+    too few of them it is first split under ``staging``, where a restart finds the same files again.
     """
-    rows, path = tables.read(table), tables.path(table)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        if latest_snapshot(tables.spark, staging) is None:
-            replace_table(_split_by_arrival(rows, n_batches * tables.spark.sparkContext.defaultParallelism), staging)
-        path = resolve(tables.spark, staging)
-        n_files = len(files.names_in(tables.spark, path, "*.parquet"))
-    return watch_folder(tables.spark, path, table, max(1, math.ceil(n_files / n_batches)))
+    spark, rows, path = tables.spark, tables.read(table), tables.path(table)
+    if scan_bytes(rows) > BATCH_BYTES.get(spark):
+        return watch_folder(spark, path, table)
+    if len(rows.inputFiles()) < n_batches:
+        split = _split_by_arrival(rows, n_batches * spark.sparkContext.defaultParallelism)
+        rows, path = stored_once(spark, staging, lambda: split), resolve(spark, staging)
+    return watch_folder(spark, path, table, max(1, math.ceil(len(rows.inputFiles()) / n_batches)))
 
 
 def _split_by_arrival(rows: DataFrame, n_parts: int) -> DataFrame:

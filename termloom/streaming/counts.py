@@ -32,7 +32,7 @@ class WordCountStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, skip: DataFrame | None = None):
         super().__init__(spark, folder)
         self._skip = skip
-        self._log = ChangeLog(spark, f"{folder}/log", {"counts": "word string, freq long"}, self._merge)
+        self._log = ChangeLog(spark, f"{folder}/log", {"counts": "word string, freq long"}, _latest_counts)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return word_count(tokenize(source))
@@ -43,45 +43,41 @@ class WordCountStream(StreamJob):
     def result(self) -> DataFrame:
         return self._log.read()["counts"]
 
-    @staticmethod
-    def _merge(tables: TableSet) -> TableSet:
-        """Totals only grow, so the greatest is the latest, and storing one twice does no harm."""
-        return {"counts": tables["counts"].groupBy("word").agg(F.max("freq").alias("freq"))}
-
 
 class StopWordStream(StreamJob):
     """``place, word, freq, crossed_on``: the stop words, and the UTC day each passed the threshold.
 
-    The word list at ``stop_list`` is replaced after every batch.
+    The stream's state holds a running count per word, and per word and day. A batch touches only its own words'
+    counts, and the word list at ``stop_list`` is then replaced from the stored stop words alone.
     """
 
+    _SCHEMAS = {"daily": "day date, word string, freq long", "stop_words": "word string, freq long"}
+
     def __init__(self, spark: SparkSession, folder: str, stop_list: str, threshold: int = STOP_WORD_THRESHOLD):
         super().__init__(spark, folder)
         self._stop_list = stop_list
         self._threshold = threshold
-        self._log = ChangeLog(spark, f"{folder}/log", {"daily": "day date, word string, freq long"}, self._merge)
+        self._log = ChangeLog(spark, f"{folder}/log", self._SCHEMAS, _latest_counts)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        tokens = tokenize(source.select(utc_date("arrived_at").alias("day"), "text"))
+        day_and_all_days = F.explode(F.array("day", F.lit(None)))
+        return word_count(tokens.withColumn("day", day_and_all_days), "day")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= self._log.n_commits():
-            dated = batch.select(utc_date("arrived_at").alias("day"), "text")
-            self._log.append({"daily": word_count(tokenize(dated), "day")})
-        write_word_list(self._stop_words(self._log.read_unmerged()["daily"]), self._stop_list)
+        changed, is_total = materialize(batch), F.col("day").isNull()
+        stop_words = frequent_words(changed.where(is_total), self._threshold)
+        self._log.append({"daily": changed.where(~is_total), "stop_words": stop_words})
+        write_word_list(self._log.read()["stop_words"], self._stop_list)
 
     def result(self) -> DataFrame:
-        daily = self._log.read_unmerged()["daily"]
-        days = merge_counts(only_words(daily, materialize(self._stop_words(daily))))
+        stored = self._log.read()
+        days = only_words(stored["daily"], materialize(stored["stop_words"]))
         so_far = F.sum("freq").over(Window.partitionBy("word").orderBy("day"))
         passed = days.withColumn("passed_on", F.when(so_far > self._threshold, F.col("day")))
         crossings = passed.groupBy("word").agg(F.sum("freq").alias("freq"), F.min("passed_on").alias("crossed_on"))
         return rank_by_frequency(crossings)
 
-    def _stop_words(self, daily: DataFrame) -> DataFrame:
-        return frequent_words(merge_counts(daily.drop("day")), self._threshold)
-
-    @staticmethod
-    def _merge(tables: TableSet) -> TableSet:
-        return {"daily": merge_counts(tables["daily"])}
-
 
 class DailyTopWordStream(StreamJob):
     """``written_on, place, word, freq``: the most used words of each UTC day.
@@ -163,3 +159,9 @@ class NewWordStream(StreamJob):
         """The earliest sighting wins, so storing one twice does no harm."""
         firsts = tables["register"].groupBy("word").agg(F.min(F.struct("first_written_at", "doc")).alias("first"))
         return {"register": firsts.select("word", "first.*")}
+
+
+def _latest_counts(tables: TableSet) -> TableSet:
+    """Running counts only grow, so the greatest is the latest, and storing one twice does no harm."""
+    latest = F.max("freq").alias("freq")
+    return {name: counts.groupBy(*counts.drop("freq").columns).agg(latest) for name, counts in tables.items()}

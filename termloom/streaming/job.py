@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termloom.workspace import temporary_tables
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -16,7 +17,8 @@ class StreamJob(ABC):
     """A stream whose results and checkpoint live together in ``folder``.
 
     To resume after a stop, start the same job on the same source and folder. Spark then delivers the
-    interrupted batch again, so :meth:`store` must be safe to repeat.
+    interrupted batch again, so :meth:`store` must be safe to repeat. State is divided into
+    ``spark.sql.shuffle.partitions`` stores when the job first starts, and stays so.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,7 +41,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``; with ``None``, stop once the waiting input is used up."""
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_defaults(self.spark):
+        with _state_on_disk(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -53,17 +55,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Within the block, keep state off the heap and in a store per core, unless the session says otherwise."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep state off the heap, unless the session says otherwise."""
+    is_left_open = spark.conf.get(_STATE_STORE, None) is None
+    if is_left_open:
+        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        if is_left_open:
+            spark.conf.unset(_STATE_STORE)

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from termloom import read_word_list
 from termloom.queries import streams_sql
+from termloom.settings import BATCH_BYTES
 from termloom.sources import change_log
 from termloom.sources.streams import replay_table, watch_folder
 from termloom.sources.tables import Tables
 from termloom.streaming.counts import DailyTopWordStream, NewWordStream, StopWordStream, WordCountStream
 from termloom.streaming.indexes import LineIndexStream, RevisionIndexStream, SearchAlertStream
 from termloom.streaming.job import StreamJob
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, configured, rows
 
 
 @pytest.fixture
@@ -90,13 +91,14 @@ def test_search_alerts(spark, tables, tmp_path, survive):
     survive(job, streams_sql.STREAM_SEARCH_ALERTS)
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_table_is_replayed_in_several_batches(spark, tables, tmp_path, n_files):
+@pytest.mark.parametrize("n_files, batch_bytes, n_batches", [(1, 2**30, 3), (6, 2**30, 3), (6, 1000, 6)])
+def test_a_table_is_replayed_in_several_bounded_batches(spark, tables, tmp_path, n_files, batch_bytes, n_batches):
     deal_out(tables.path("corpus_lines"), tmp_path / "corpus_lines.parquet", n_files)
-    source = replay_table(Tables(spark, str(tmp_path)), "corpus_lines", f"{tmp_path}/staging", n_batches=3)
+    with configured(spark, {BATCH_BYTES.key: batch_bytes}):
+        source = replay_table(Tables(spark, str(tmp_path)), "corpus_lines", f"{tmp_path}/staging", n_batches=3)
     sizes = []
     writer = source.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{tmp_path}/checkpoint").start().awaitTermination()
-    assert len(sizes) == 3
+    assert len(sizes) == n_batches
     assert sum(sizes) == tables.read("corpus_lines").count()
     assert (tmp_path / "staging").exists() == (n_files == 1)
