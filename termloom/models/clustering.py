@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
 from termloom.models.algebra import SparseMatrix, elements, unit_rows, weighted_sum
+from termloom.models.convergence import NotConvergedError
 from termloom.operators.joins import attach
 from termloom.operators.keywords import tf_idf
 from termloom.operators.ordering import top_rows
-from termloom.workspace import materialize
+from termloom.workspace import Generations, materialize
 
 # Hartigan's moves may swing back and forth when all are made at once. Plain moves always settle.
 _HARTIGAN_ITERATIONS = 12
@@ -29,19 +30,24 @@ def fit_clusters(postings: DataFrame, k: int = 6, tolerance: float = 0.02, max_i
     """Sort the documents into ``k`` clusters, each with its exact distance to its cluster's mean.
 
     It stops once an iteration explains less than ``tolerance`` more of the variance, and at most that
-    share of the documents are nearer to another mean. Documents whose vector is zero are left out.
+    share of the documents are nearer to another mean. If that takes over ``max_iterations`` it raises
+    ``NotConvergedError``. Documents whose vector is zero are left out.
     """
     weights = tf_idf(postings).withColumnRenamed("weight", "value")
     with SparseMatrix(unit_rows(weights, "doc"), "doc", "word") as matrix:
-        assignment, explained = _around_seeds(matrix.entries, k), -math.inf
+        assignment, explained, tables = _around_seeds(matrix.entries, k), -math.inf, Generations()
         for iteration in range(max_iterations):
             sizes = list(assignment.agg(*(F.count_if(F.col("cluster_no") == number) for number in range(k))).first())
-            centres = materialize(matrix.transposed_times(_memberships(assignment, sizes), k))
+            centres = tables.materialize(matrix.transposed_times(_memberships(assignment, sizes), k))
             explained_before = explained
             docs, explained = _measure(assignment.join(matrix.times(centres, k), "doc"), centres, sizes)
+            docs = tables.materialize(docs)
+            tables.advance()
             if explained - explained_before <= tolerance * abs(explained) and _is_settled(docs, sizes, tolerance):
                 break
             assignment = _reassigned(docs, sizes, hartigan=iteration < _HARTIGAN_ITERATIONS)
+        else:
+            raise NotConvergedError("clustering", max_iterations)
     members = docs.select("doc", F.col("cluster_no").cast("long"), F.sqrt(_own_square()).alias("distance"))
     flat_centres = centres.select("word", F.posexplode("vector").alias("cluster_no", "weight"))
     return Clustering(members, flat_centres.where(F.col("weight") > 0))
@@ -65,7 +71,7 @@ def _measure(dots: DataFrame, centres: DataFrame, sizes: list[int]) -> tuple[Dat
     *lengths, corpus_length = centres.agg(*(total(part * part) for part in [*parts, corpus_sum])).first()
     explained = sum(size * length for size, length in zip(sizes, lengths)) - corpus_length / max(sum(sizes), 1)
     squares = F.array(*(F.greatest(1 - 2 * dot + length, F.lit(0.0)) for dot, length in zip(parts, lengths)))
-    return materialize(dots.select("doc", "cluster_no", squares.alias("squares"))), explained
+    return dots.select("doc", "cluster_no", squares.alias("squares")), explained
 
 
 def _is_settled(docs: DataFrame, sizes: list[int], tolerance: float) -> bool:

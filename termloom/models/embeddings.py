@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
-from termloom.models.algebra import SparseMatrix, elements, scaled
+from termloom.models.algebra import SparseMatrix, elements, scaled, weighted_sum
 from termloom.models.svd import truncated_svd
 from termloom.operators.joins import attach, broadcast_if_small
 from termloom.operators.ordering import SortedRows, top_per_group
+from termloom.operators.word_lists import drop_words
 from termloom.workspace import materialize
 
 # Every word's total is padded by this many times the mean, so that rare words can't claim a dimension.
 SMOOTHING = 2
 
+WIDTH = 16
+
 _SIGNATURE_BITS = 62
 
 
-def fit_word_vectors(meetings: DataFrame, width: int = 16, tolerance: float = 0.25) -> DataFrame:
+def fit_word_vectors(meetings: DataFrame, width: int = WIDTH, tolerance: float = 0.25) -> DataFrame:
     """``word, vector`` of length 1, from how often each ``word`` met each ``neighbour``.
 
     The vectors factorise the dampened counts, scaled by the totals of word and neighbour, as in
@@ -27,10 +30,23 @@ def fit_word_vectors(meetings: DataFrame, width: int = 16, tolerance: float = 0.
     """
     with SparseMatrix(_affinities(meetings), "word", "neighbour") as matrix:
         found = truncated_svd(matrix, width, tolerance)
-    weighted = found.vectors.withColumn("vector", scaled("vector", np.sqrt(found.values)))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, element: so_far + element * element))
-    measured = weighted.withColumn("length", length).where(F.col("length") > 0)
-    return measured.select("word", F.transform("vector", lambda element: element / F.col("length")).alias("vector"))
+    return _unit_vectors(found.vectors.withColumn("vector", scaled("vector", np.sqrt(found.values))))
+
+
+def embed_vocabulary(postings: DataFrame, meetings: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``word, vector`` for every word of the postings. ``meetings`` may hold other words too, as contexts.
+
+    A word that never met another gets the mean direction of the other words in its documents. If there are none
+    of those either, nothing is known about it, and its vector is null.
+    """
+    postings, learnt = materialize(postings), materialize(fit_word_vectors(meetings, width))
+    width = learnt.agg(F.max(F.size("vector"))).first()[0] or 1
+    lonely = materialize(drop_words(postings, learnt))
+    their_docs = attach(postings, lonely.select("doc").distinct(), "doc", "left_semi")
+    doc_vectors = attach(their_docs, learnt, "word").groupBy("doc").agg(weighted_sum("vector", "tf", width))
+    doc_vectors = materialize(_unit_vectors(doc_vectors))
+    borrowed = attach(lonely, doc_vectors, "doc").groupBy("word").agg(weighted_sum("vector", "tf", width))
+    return postings.select("word").distinct().join(learnt.unionByName(_unit_vectors(borrowed)), "word", "left")
 
 
 def nearest_words(
@@ -77,6 +93,13 @@ def nearest_words(
     return best.select("word", "place", "neighbour", "similarity")
 
 
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """The rows whose ``vector`` isn't zero, with it scaled to length 1."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, element: so_far + element * element))
+    measured = rows.withColumn("length", length).where(F.col("length") > 0)
+    return measured.withColumn("vector", F.transform("vector", lambda part: part / F.col("length"))).drop("length")
+
+
 def _affinities(meetings: DataFrame) -> DataFrame:
     dampened = materialize(meetings).withColumn("value", F.log1p("freq"))
     totals = materialize(dampened.groupBy("word").agg(F.sum("value").alias("total")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.models.algebra import SparseMatrix, gram, multiplied, weighted_sum
-from termloom.workspace import materialize
+from termloom.workspace import Generations, materialize
 
 _SPARE_COLUMNS = 6
 # Directions whose squared length is below this share of the longest are taken for rounding noise.
@@ -32,14 +32,15 @@ def truncated_svd(matrix: SparseMatrix, k: int, tolerance: float, seed: int = 0)
     basis, width = _starting_block(matrix, k + _SPARE_COLUMNS, seed)
     if width == 0:
         return Decomposition(np.zeros(0), basis.limit(0))
-    projected = np.zeros((0, 0))
+    projected, tables = np.zeros((0, 0)), Generations()
     while True:
         older = len(projected)
         size = older + width
         newest = basis.withColumn("vector", F.slice("vector", older + 1, width))
         image = matrix.times(matrix.transposed_times(newest, width), width).toDF(matrix.row, "image")
         side_by_side = basis.join(image, matrix.row).withColumn("vector", F.concat("vector", "image"))
-        both = materialize(side_by_side.drop("image"))
+        both = tables.materialize(side_by_side.drop("image"))
+        tables.advance()
 
         products = gram(both, size + width)
         overlap, image_products = products[:size, size:], products[size:, size:]
@@ -53,7 +54,8 @@ def truncated_svd(matrix: SparseMatrix, k: int, tolerance: float, seed: int = 0)
             vectors = multiplied("vector", np.pad(mixes, ((0, width), (0, 0))))
             return Decomposition(np.sqrt(np.abs(squares)), materialize(both.withColumn("vector", vectors)))
         extension = np.block([[np.eye(size), -overlap @ whitening], [np.zeros((width, size)), whitening]])
-        basis, width = materialize(both.withColumn("vector", multiplied("vector", extension))), whitening.shape[1]
+        basis = tables.materialize(both.withColumn("vector", multiplied("vector", extension)))
+        width = whitening.shape[1]
 
 
 def _starting_block(matrix: SparseMatrix, width: int, seed: int) -> tuple[DataFrame, int]:

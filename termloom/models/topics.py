@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termloom.functions.numbers import total
 from termloom.models.algebra import SparseMatrix, elements, scaled
 from termloom.models.clustering import fit_clusters
+from termloom.models.convergence import NotConvergedError
 from termloom.operators.joins import attach, fits_broadcast
-from termloom.workspace import materialize
+from termloom.workspace import Generations, materialize
 
 # A document starts with this share in the topic of its cluster, and the rest spread evenly.
 _HEAD_START = 0.9
@@ -26,20 +27,21 @@ class Topics:
     mixes: DataFrame
 
 
-def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_iterations: int = 50) -> Topics:
+def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_iterations: int = 400) -> Topics:
     """Learn ``k`` topics, until the mean log-probability of an occurrence rises by less than ``min_gain``.
 
     Expectation-maximisation leaves a random start very slowly, so it starts from a rough clustering.
+    If it is still rising after ``max_iterations``, it raises ``NotConvergedError``.
     """
     postings = materialize(postings)
     topic_sizes = [total(count) for count in elements("vector", k)]
     mixes = materialize(_initial_mixes(postings, k))
-    mixes_fit = fits_broadcast(mixes)
+    mixes_fit, tables = fits_broadcast(mixes), Generations()
     with SparseMatrix(postings.withColumnRenamed("tf", "value"), "doc", "word") as counts:
 
         def expected_counts(words: DataFrame, mixes: DataFrame, key: str) -> DataFrame:
             entries = attach(counts.by_column.attach(words), mixes.toDF("doc", "mix"), "doc", fits=mixes_fit)
-            return materialize(_shared_among_topics(entries, key, k))
+            return tables.materialize(_shared_among_topics(entries, key, k))
 
         by_word = materialize(counts.transposed_times(mixes, k))
         words = _as_distributions(by_word, by_word.agg(*topic_sizes).first())
@@ -48,12 +50,13 @@ def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_ite
             shares = F.transform("vector", lambda count: count / F.col("n_tokens"))
             mixes = expected_counts(words, mixes, "doc").select("doc", shares.alias("vector"))
             by_word = expected_counts(words, mixes, "word")
+            tables.advance()
             log_probability, *sizes = by_word.agg(total("log_probability"), *topic_sizes).first()
             words = _as_distributions(by_word, sizes)
             before, fit = fit, log_probability / max(sum(sizes), 1)
             if fit - before < min_gain:
-                break
-    return Topics(_flat(words, "word"), _flat(mixes, "doc"))
+                return Topics(_flat(words, "word"), _flat(mixes, "doc"))
+    raise NotConvergedError("topic model", max_iterations)
 
 
 def _initial_mixes(postings: DataFrame, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import SkewedRows, attach
-from termloom.workspace import materialize
+from termloom.workspace import Generations, materialize
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -24,12 +24,14 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
             is_root.alias("arrived"),
         )
     )
+    tables = Generations()
     while not (climbing := pointers.where(~F.col("arrived"))).isEmpty():
         onward = pointers.toDF("root", "next_root", "next_depth", "next_arrived")
         jumped = attach(climbing, onward, "root").select(
             "node", "next_root", F.col("depth") + F.col("next_depth"), "next_arrived"
         )
-        pointers = materialize(pointers.where("arrived").union(jumped))
+        pointers = tables.materialize(pointers.where("arrived").union(jumped))
+        tables.advance()
     return pointers.drop("arrived")
 
 
@@ -70,13 +72,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     outgoing = SkewedRows(links, "node", reuse=True)
     rate = damping / (1 + math.sqrt(1 - damping**2))
     target = tolerance / (1 + tolerance)
-    boost, expected_error = 1.0, 0.0
+    boost, expected_error, tables = 1.0, 0.0, Generations()
     try:
         for step in count():
             shares = state.select("node", (F.col("score") / F.col("strength")).alias("share"))
             inflow = outgoing.attach(shares).groupBy(F.col("other").alias("node"))
             inflow = inflow.agg((1 - damping + damping * F.sum(F.col("share") * F.col("weight"))).alias("image"))
-            state = materialize(state.join(inflow, "node"))
+            state = tables.materialize(state.join(inflow, "node"))
+            tables.advance()
             # The error is measured again only once it should have become small enough.
             expected_error *= rate
             if expected_error <= target and (expected_error := _error_bound(state, damping)) <= target:

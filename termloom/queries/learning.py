@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.models.clustering import fit_clusters
-from termloom.models.embeddings import fit_word_vectors, nearest_words
+from termloom.models.embeddings import embed_vocabulary, nearest_words
 from termloom.models.latent_semantics import fit_semantic_space
 from termloom.models.subjects import SubjectModel, accuracy
 from termloom.models.topics import fit_topics
@@ -60,7 +60,11 @@ def latent_semantic_index(spark: SparkSession, data_dir: str, output: str | None
 
 
 def word_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a vector for each indexed word, and list its five nearest words for widening searches."""
+    """Store a vector for each indexed word, and list its five nearest words for widening searches.
+
+    Stop words serve as contexts but get no vector. A word without any context has one row, with no neighbour.
+    """
     tables = Tables(spark, data_dir)
-    vectors = fit_word_vectors(meetings(tables.lines(), tables.stop_list()))
-    return nearest_words(write_table(vectors, output or scratch_path(spark)))
+    vectors = embed_vocabulary(indexed_postings(tables), meetings(tables.lines()))
+    vectors = write_table(vectors, output or scratch_path(spark))
+    return vectors.select("word").join(nearest_words(vectors.dropna()), "word", "left")

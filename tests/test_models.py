@@ -9,15 +9,17 @@ import pytest
 
 from termloom.models.algebra import SparseMatrix
 from termloom.models.clustering import fit_clusters
-from termloom.models.embeddings import fit_word_vectors, nearest_words
+from termloom.models.convergence import NotConvergedError
+from termloom.models.embeddings import embed_vocabulary, fit_word_vectors, nearest_words
 from termloom.models.latent_semantics import fit_semantic_space, place_documents
 from termloom.models.subjects import SubjectModel, accuracy
+from termloom.models.topics import fit_topics
 from termloom.operators.associations import meetings
 from termloom.operators.index import build_postings
 from termloom.queries import learning
 from termloom.queries.common_sql import CORPUS
 from termloom.sources.results import read_table
-from tests.support import data_folder, fetch, rows, sorted_rows, table
+from tests.support import data_folder, fetch, rows, sorted_rows, table, word_list
 
 THEMES = "pqr"
 
@@ -69,10 +71,13 @@ def test_matrix_products_equal_numpy(spark, either_plan):
         assert sorted_rows(transposed) == list(enumerate((dense.T @ left).tolist()))
 
 
-def test_clusters_are_tight_and_their_distances_true(spark, sample):
+def test_clusters_are_tight_and_their_distances_true(spark, sample, tmp_path):
     dense = Dense.of(sample)
     vectors = dense.unit_vectors()
-    docs, clusters, distances = map(np.array, zip(*sorted_rows(learning.cluster_documents(spark, sample))))
+    members = learning.cluster_documents(spark, sample, f"{tmp_path}/centres")
+    docs, clusters, distances = map(np.array, zip(*sorted_rows(members)))
+    centres = read_table(spark, f"{tmp_path}/centres").toPandas().groupby("cluster_no")["weight"].sum()
+    assert centres.tolist() == pytest.approx([vectors[clusters == c].mean(axis=0).sum() for c in range(6)])
     assert docs.tolist() == dense.docs
     assert set(clusters) == set(range(6))
     to_means = np.stack([np.linalg.norm(vectors - vectors[clusters == c].mean(axis=0), axis=1) for c in range(6)])
@@ -88,11 +93,12 @@ def test_every_cluster_is_used_even_if_most_documents_are_copies(spark):
     assert [distance for *_, distance in members] == pytest.approx([0] * 13, abs=1e-6)
 
 
-def test_semantic_components_are_singular_vectors(spark, sample):
+def test_semantic_components_are_singular_vectors(spark, sample, tmp_path):
     dense = Dense.of(sample)
     vectors = dense.unit_vectors()
     products = vectors @ vectors.T
-    found = learning.latent_semantic_index(spark, sample).toPandas()
+    found = learning.latent_semantic_index(spark, sample, f"{tmp_path}/weights").toPandas()
+    assert sorted_rows(read_table(spark, f"{tmp_path}/weights").select("word").distinct()) == list(zip(dense.words))
     coordinates = found.pivot(index="doc", columns="component", values="coordinate").loc[dense.docs].to_numpy()
     values = found.groupby("component")["singular_value"].first().to_numpy()
     np.testing.assert_allclose(values, np.sqrt(np.linalg.eigvalsh(products)[::-1][:10]), rtol=0.05)
@@ -110,9 +116,10 @@ def test_semantic_space_stops_at_the_rank_and_places_documents_again(spark):
     assert [row[2] for row in placed] == pytest.approx([row[2] for row in fitted], abs=1e-9)
 
 
-def test_topics_explain_the_text_better_than_word_frequencies(spark, sample):
+def test_topics_explain_the_text_better_than_word_frequencies(spark, sample, tmp_path):
     dense = Dense.of(sample)
-    listed = learning.topic_model(spark, sample).toPandas()
+    listed = learning.topic_model(spark, sample, str(tmp_path)).toPandas()
+    assert sum(read_table(spark, f"{tmp_path}/{name}").count() for name in ("topics", "mixes")) == len(listed)
     found = listed.pivot(index=["kind", "item"], columns="topic", values="weight")
     topics, mixes = found.loc["word"].loc[dense.words].to_numpy(), found.loc["doc"].loc[dense.docs].to_numpy()
     assert found.shape == (len(dense.words) + len(dense.docs), 6)
@@ -173,8 +180,24 @@ def test_nearest_words_are_mostly_the_true_ones(spark):
     assert np.mean([cosines[word, other] >= fifth_best[word] for word, other, _ in found]) >= 0.9
 
 
-def test_every_word_with_a_stored_vector_gets_five_neighbours(spark, awkward_dir, tmp_path):
+def test_every_indexed_word_gets_a_stored_vector_and_five_neighbours(spark, awkward_dir, tmp_path):
     found = rows(learning.word_embeddings(spark, awkward_dir, f"{tmp_path}/vectors"))
     stored = [word for word, _ in rows(read_table(spark, f"{tmp_path}/vectors"))]
+    assert sorted(zip(stored)) == sorted(fetch(awkward_dir, f"WITH {CORPUS} SELECT word FROM word_stats"))
     assert sorted(row[:2] for row in found) == [(word, place) for word in sorted(stored) for place in range(1, 6)]
     assert all(word != neighbour for word, _, neighbour, _ in found)
+
+
+def test_words_without_neighbours_fall_back_on_stop_words_and_on_their_documents(spark):
+    texts = [("a", "cat dog bird"), ("a", "heading"), ("b", "the elk"), ("b", "the cat"), ("c", "hermit")]
+    corpus = table(spark, "doc string, text string", texts)
+    vectors = dict(rows(embed_vocabulary(build_postings(corpus, word_list(spark, "the")), meetings(corpus))))
+    assert vectors.pop("hermit") is None
+    lengths = {word: np.linalg.norm(vector) for word, vector in vectors.items()}
+    assert lengths == pytest.approx(dict.fromkeys(["bird", "cat", "dog", "elk", "heading"], 1))
+
+
+@pytest.mark.parametrize("fit", [fit_clusters, fit_topics])
+def test_a_model_that_runs_out_of_iterations_is_not_published(pets, fit):
+    with pytest.raises(NotConvergedError):
+        fit(build_postings(pets), k=2, max_iterations=1)
