@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.numbers import BITS_PER_LONG, one_bit, quotient, total
 from termloom.functions.text import folded_words
 from termloom.operators.counts import STOP_WORD_THRESHOLD, frequent_words, word_count
+from termloom.operators.joins import attach
 from termloom.operators.tokens import tokenize, words_in_order
 from termloom.operators.word_lists import only_words
 from termloom.workspace import materialize
@@ -78,13 +79,18 @@ def estimate_stop_words(
 ) -> DataFrame:
     """The words whose estimated ``freq`` is above ``threshold``, tokenizing only a sample of the rows.
 
-    The sample is drawn by hashing ``row_key``, which must differ even between copies of a row. It also
+    The sample is drawn by hashing ``row_key``, so it doesn't depend on how the rows are stored. Rows with equal
+    keys are copies: they are drawn together, and the more of them there are, the likelier. The sample also
     shows how sure each estimate is. Words that come in bursts, and so might be off by more than
     ``max_error``, are counted exactly in a second pass; usually there are none.
     """
-    chance = F.least(F.greatest(F.octet_length("text") / _CERTAIN_BYTES, F.lit(_SAMPLING_RATE)), F.lit(1.0))
-    sample = corpus.where(F.xxhash64(*row_key) / 2.0**64 + 0.5 <= chance)
-    estimates = _weighted_counts(sample.select("text", (1 / chance).alias("weight")))
+    drawn = corpus.select(F.xxhash64(*row_key).alias("draw"), "text")
+    repeated = materialize(drawn.groupBy("draw").agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
+    drawn = attach(drawn, repeated, "draw", "left").fillna({"copies": 1})
+    size = F.octet_length("text") * F.col("copies")
+    chance = F.least(F.greatest(size / _CERTAIN_BYTES, F.lit(_SAMPLING_RATE)), F.lit(1.0))
+    sample = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= chance)
+    estimates = _weighted_counts(sample.select("text", "copies", (1 / chance).alias("weight")))
     candidates = materialize(estimates.where(F.col("freq") + 2 * F.col("doubt") > threshold))
     is_sure = F.col("doubt") <= max_error * F.greatest("freq", F.lit(threshold))
     counts = candidates.where(is_sure).drop("doubt")
@@ -104,13 +110,13 @@ def estimate_length_quantiles(stats: DataFrame, permilles: Sequence[int] = PERMI
 def _weighted_counts(sample: DataFrame) -> DataFrame:
     """Each word's estimated ``freq``, and the ``doubt`` about it, from rows that stand for ``weight`` rows.
 
-    A row adds to the variance by the square of its count of the word. That square is summed as
+    A row and its ``copies`` add to the variance by the square of their count of the word. That is summed as
     1 + 3 + 5 + ... over the repeats, which saves grouping by row. Weights are summed in whole
     thousandths, so that the order of summing can't change an estimate.
     """
-    tokens = words_in_order(sample.select("weight", F.sort_array(folded_words("text")).alias("words")))
+    tokens = words_in_order(sample.select("weight", "copies", F.sort_array(folded_words("text")).alias("words")))
     weight = F.col("weight")
     repeats = F.col("index") + 1 - F.array_position("words", F.col("word"))
-    variance = total(F.when(weight > 1, weight * (weight - 1) * (2 * repeats + 1)))
+    variance = total(F.when(weight > 1, weight * (weight - 1) * (2 * repeats + 1) * F.col("copies")))
     freq = quotient(F.sum((weight * 1000).cast("long")), 1000)
     return tokens.groupBy("word").agg(freq.alias("freq"), (_SAFETY * F.sqrt(variance)).alias("doubt"))

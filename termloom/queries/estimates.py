@@ -22,7 +22,7 @@ def approx_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stop words from a repeatable sample of the lines."""
     lines = Tables(spark, data_dir).lines()
-    return estimates.estimate_stop_words(lines, row_key=["doc", "byte_offset", "_metadata.row_index"])
+    return estimates.estimate_stop_words(lines, row_key=["folder", "doc", "byte_offset"])
 
 
 def approx_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

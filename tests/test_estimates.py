@@ -11,7 +11,7 @@ from termloom.operators.estimates import estimate_document_frequencies, estimate
 from termloom.queries import estimates, search
 from termloom.queries.common_sql import CORPUS, SEARCHES
 from termloom.queries.search_sql import BM25_SCORES
-from tests.support import configured, fetch, rows, sorted_rows, table
+from tests.support import configured, data_folder, fetch, rows, sorted_rows, table
 
 
 def exact(folder: str, select: str) -> list[tuple]:
@@ -39,6 +39,19 @@ def test_estimated_stop_words_are_close_and_repeatable(spark, collection):
         assert dict(rows(estimates.approx_stop_words(spark, collection))) == found
 
 
+def test_estimated_stop_words_do_not_depend_on_how_the_rows_are_stored(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    lines = spark.read.parquet(f"{folder}/corpus_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    as_given, reordered = (sorted_rows(estimates.approx_stop_words(spark, own)) for own in (folder, str(tmp_path)))
+    assert as_given == reordered != []
+
+
+def test_words_that_occur_only_in_copies_of_one_row_are_counted_exactly(spark):
+    copies = table(spark, "id long, text string", list(enumerate("abcdefgh")) * 4001)
+    assert dict(rows(estimate_stop_words(copies, ["id"]))) == dict.fromkeys("abcdefgh", 4001)
+
+
 def test_sampling_is_not_fooled_by_long_lines_copies_or_bursts(spark):
     texts = ["long " * 4001, "shy " * 4000, *["copied"] * 9000, *["b " * 40] * 101, *["c " * 40] * 100, None]
     found = dict(rows(estimate_stop_words(table(spark, "id long, text string", enumerate(texts)), ["id"])))
