@@ -20,6 +20,7 @@ _FLOOR = 1 << _FLOOR_BITS
 
 _ORDER0_MASS = 1 << 19
 _MAX_WEIGHT = 1 << 25
+_REFINEMENTS = 8
 _ORDER2_SLOTS = 1 << 18
 _ORDER2_MULTIPLIER = 40503
 
@@ -95,10 +96,13 @@ class ContextMixer:
         self._mass = int(self._starts[-1])
         self._id_at = None
         neither, only1, only2, both = self._outcomes.reshape(_SITUATIONS, 4).T
-        self._weights_by_situation = [
-            np.minimum(self._mass * right // (neither + 1), _MAX_WEIGHT).astype(np.int32)
-            for right in (only1, only2 + both)
-        ]
+        hits, n_seen = np.array([only1, only2 + both]), neither + only1 + only2 + both
+        # Some ids that order 0 accounts for equal a guess by chance, and those earn the guess no weight.
+        chance, of_order0 = (self._widths.astype(np.int64) ** 2).sum() // self._mass, n_seen
+        for _ in range(_REFINEMENTS):
+            earned = np.maximum(hits - of_order0 * chance // self._mass, 0)
+            of_order0 = n_seen - earned.sum(axis=0)
+        self._weights_by_situation = np.minimum(self._mass * earned // (of_order0 + 1), _MAX_WEIGHT).astype(np.int32)
 
 
 def _lane_shape(n_tokens: int) -> tuple[int, int]:
