@@ -12,28 +12,20 @@ first few of each: their prefixes. The join runs in five steps.
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import byte_count, pack, unpack, whole_text
+from termloom.llm.own_shingles import count_own_shingles
 from termloom.llm.shingles import shingle_sets
-from termloom.llm.tasks import run_starts, slab_bounds, slabs
+from termloom.llm.tasks import slabs
 from termloom.operators.graphs import connected_components
-from termloom.operators.joins import attach, broadcast_if_small, shuffle_partitions
+from termloom.operators.joins import attach, broadcast_if_small
 from termloom.workspace import materialize
 
-# Shingles are counted in buckets, each of which gets those of about this much text.
-_BUCKET_TEXT_BYTES = 16 * 1024 * 1024
-_BATCH_TEXT_BYTES = 4 * 1024 * 1024
-
-# The owner of a shingle that several documents have.
-_SHARED = np.iinfo(np.int64).min
-
 
 class JaccardJoin:
     """The documents whose sets of ``n_words``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -51,7 +43,7 @@ class JaccardJoin:
         self._above, self._below = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
         docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
 
-        self._counted = materialize(self._count_own_shingles(docs))
+        self._counted = materialize(count_own_shingles(docs, n_words))
         may_link = (F.col("n_own") < self._prefix_length()) | (F.col("n_rows") > 1)
         suspects = self._counted.where((F.col("size") > 0) & may_link).select("doc_id")
         self._copies, self._sets = self._distinct_sets(docs.join(broadcast_if_small(suspects), "doc_id", "left_semi"))
@@ -93,20 +85,6 @@ class JaccardJoin:
     def _is_enough(self, common: Column) -> Column:
         return self._below * common >= self._above * (F.col("left_size") + F.col("right_size") - common)
 
-    def _count_own_shingles(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_rows, size, n_own``. Shingles travel as 32 bits and a bucket; a collision only lowers ``n_own``."""
-        text_bytes = docs.agg(F.sum(byte_count())).first()[0] or 0
-        n_buckets = max(shuffle_partitions(docs.sparkSession), text_bytes // _BUCKET_TEXT_BYTES)
-        n_words = self._n_words
-        parcels = docs.withColumn("text", whole_text()).mapInArrow(
-            lambda batches: _parcels(batches, n_words, n_buckets),
-            "bucket int, keys array<int>, owners array<long>, doc_ids array<long>, sizes array<long>",
-        )
-        tallies = parcels.repartitionById(n_buckets, "bucket").mapInArrow(_tally, "doc_id long, size long, n_own long")
-        return tallies.groupBy("doc_id").agg(
-            F.count("size").alias("n_rows"), F.max("size").alias("size"), F.sum("n_own").alias("n_own")
-        )
-
     def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``doc_id, set_id`` for the documents, and ``set_id, size, shingles`` once for each of their sets."""
         n_words = self._n_words
@@ -229,49 +207,3 @@ def _sided(rows: DataFrame, side: str, keep: str | None = None) -> DataFrame:
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
     ordered = pairs.select(F.least(*pairs.columns).alias("left"), F.greatest(*pairs.columns).alias("right"))
     return ordered.where(F.col("left") != F.col("right"))
-
-
-def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, each with its one owner or else ``_SHARED``."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    is_alone = np.diff(firsts, append=len(keys)) == 1
-    return keys[order[firsts]], np.where(is_alone, owners[order[firsts]], _SHARED)
-
-
-def _parcels(batches: Iterator[pa.RecordBatch], n_words: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row per batch and bucket, with the bucket's shingles and the set sizes of its share of the documents.
-
-    A shingle is sent once per batch, so even the commonest one can't overload its bucket.
-    """
-    edges = np.arange(n_buckets + 1)
-
-    def by_bucket(values: np.ndarray, buckets: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.searchsorted(buckets, edges).astype(np.int32), values)
-
-    for docs in (batch[bounds] for batch in batches for bounds in slab_bounds(batch["text"], _BATCH_TEXT_BYTES)):
-        sets, doc_ids = shingle_sets(docs["text"], n_words), docs["doc_id"].to_numpy()
-        keys, owners = _sole_owners(sets.hashes % (n_buckets << 32), doc_ids[sets.owners])
-        order = np.argsort(doc_buckets := doc_ids % n_buckets)
-        parcels = {
-            "bucket": edges[:-1].astype(np.int32),
-            "keys": by_bucket(keys.astype(np.int32), keys >> 32),
-            "owners": by_bucket(owners, keys >> 32),
-            "doc_ids": by_bucket(doc_ids[order], doc_buckets[order]),
-            "sizes": by_bucket(sets.sizes[order], doc_buckets[order]),
-        }
-        yield pa.record_batch(parcels).filter(np.bincount(np.append(keys >> 32, doc_buckets), minlength=n_buckets) > 0)
-
-
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From one bucket: the sizes that it was sent, and how many of its shingles each document has alone."""
-    if not (parcels := list(batches)):
-        return
-    keys, owners, doc_ids, sizes = (
-        np.concatenate([batch[name].flatten().to_numpy() for batch in parcels])
-        for name in ("keys", "owners", "doc_ids", "sizes")
-    )
-    yield pa.record_batch({"doc_id": doc_ids, "size": sizes, "n_own": np.zeros_like(sizes)})
-    _, owners = _sole_owners(keys, owners)
-    doc_ids, n_own = np.unique(owners[owners != _SHARED], return_counts=True)
-    yield pa.record_batch({"doc_id": doc_ids, "size": pa.nulls(len(doc_ids), pa.int64()), "n_own": n_own})
