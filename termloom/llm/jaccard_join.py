@@ -6,10 +6,11 @@ first few of each: their prefixes. The join runs in five steps.
 1. Count each document's own shingles, which no other has. Where they fill the prefix, the document is done.
 2. Collapse the remaining documents with equal sets into one.
 3. Order the sets by document frequency, and collapse those with equal size and prefix into groups.
-4. Pair the groups that share a prefix shingle, unless their sizes and its positions rule a link out.
+4. Pair the groups that share a prefix shingle, unless their sizes, its positions or their bitmaps rule a link out.
 5. Expand the pairs of groups to their members, and verify those on the whole sets.
 
-Shingles are compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes. A set's bitmap has a bit flipped for each shingle, so two bitmaps differ
+in no more bits than their sets in shingles (Sandes, Teodoro and Melo, 2020). No filter loses a link.
 """
 
 from fractions import Fraction
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import one_bit, quotient
 from termloom.llm.columns import byte_count, pack, unpack, whole_text
 from termloom.llm.own_shingles import count_own_shingles
 from termloom.llm.shingles import shingle_sets
@@ -26,6 +28,9 @@ from termloom.operators.graphs import connected_components
 from termloom.operators.joins import attach, broadcast_if_small
 from termloom.workspace import materialize
 
+# A bitmap takes four longs. Several sets are described by the bits that all of them have, and that any has.
+_ALL_BITS, _ANY_BITS = ([f"{kind}{number}" for number in range(4)] for kind in ("all", "any"))
+
 
 class JaccardJoin:
     """The documents whose sets of ``n_words``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -80,11 +85,21 @@ class JaccardJoin:
 
     def _prefix_length(self) -> Column:
         """One more than the number of its shingles that a set can lack in a partner."""
-        return F.call_function("div", F.col("size") * (self._below - self._above), F.lit(self._below)) + 1
+        return quotient(F.col("size") * (self._below - self._above), self._below) + 1
 
     def _is_enough(self, common: Column) -> Column:
         return self._below * common >= self._above * (F.col("left_size") + F.col("right_size") - common)
 
+    def _bitmaps_allow(self) -> Column:
+        """Whether the sides could link, given the bits in which every set of one differs from all of the other."""
+
+        def only_in(side: str, other: str) -> Column:
+            pairs = ((F.col(f"{side}_{every}"), f"{other}_{some}") for every, some in zip(_ALL_BITS, _ANY_BITS))
+            return sum(F.bit_count(every.bitwiseAND(F.bitwise_not(some))) for every, some in pairs)
+
+        unmatched = only_in("left", "right") + only_in("right", "left")
+        return self._is_enough(quotient(F.col("left_n_shared") + F.col("right_n_shared") - unmatched, 2))
+
     def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``doc_id, set_id`` for the documents, and ``set_id, size, shingles`` once for each of their sets."""
         n_words = self._n_words
@@ -112,35 +127,44 @@ class JaccardJoin:
         return copies, sets.select("set_id", "size", "shingles")
 
     def _prefix_groups(self) -> tuple[DataFrame, DataFrame]:
-        """The members ``group, set_id``, and the groups' prefixes as ``group, size, shingle, room``.
+        """The members ``group, set_id``, and the groups' prefixes as ``group, size, n_shared, shingle, previous, room``.
 
-        ``room`` is how many shingles a set has from this one on. Shingles of one set only stand first and match
-        nothing, so they shorten the prefix without being listed, and sets that differ just in them share a group.
-        A group is named by its least member.
+        Both come with bitmaps. ``room`` is how many shingles a set has from this one on. Shingles of one set only
+        stand first and match nothing, so they shorten the prefix without being listed, and sets that differ just
+        in them share a group. A group is named by its least member.
         """
         postings = self._sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
         frequencies = postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
         # Stored first, so that adaptive execution is free to split the postings of a very common shingle.
-        shared = postings.join(materialize(frequencies), "shingle").groupBy("set_id", "size")
-        shared = shared.agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"].alias("shared"))
-        length = self._prefix_length() - (F.col("size") - F.size("shared"))
-        prefixes = shared.where(length > 0).select(
-            "set_id", "size", F.size("shared").alias("n_shared"), F.slice("shared", 1, length.cast("int")).alias("prefix")
+        shared = postings.join(materialize(frequencies), "shingle")
+        which_long = F.pmod(F.shiftright("shingle", 32), len(_ALL_BITS))
+        shared = shared.groupBy("set_id", "size").agg(
+            F.count("*").alias("n_shared"),
+            F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"].alias("prefix"),
+            *(
+                F.bit_xor(F.when(which_long == number, one_bit(F.col("shingle"))).otherwise(0)).alias(name)
+                for number, name in enumerate(_ALL_BITS)
+            ),
         )
-        prefixes = materialize(prefixes)
-        groups = materialize(prefixes.groupBy("size", "n_shared", "prefix").agg(F.min("set_id").alias("group")))
-        members = materialize(attach(prefixes, groups, ["size", "n_shared", "prefix"]).select("group", "set_id"))
+        length = (self._prefix_length() - (F.col("size") - F.col("n_shared"))).cast("int")
+        prefixes = materialize(shared.where(length > 0).withColumn("prefix", F.slice("prefix", 1, length)))
+        prefixes = prefixes.withColumns({some: F.col(every) for every, some in zip(_ALL_BITS, _ANY_BITS)})
+
+        key = ["size", "n_shared", "prefix"]
+        groups = materialize(prefixes.groupBy(*key).agg(F.min("set_id").alias("group"), *_joint_bitmaps()))
+        members = materialize(attach(prefixes, groups.select(*key, "group"), key).drop(*key))
         entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        return members, entries.select("group", "size", "shingle", (F.col("n_shared") - F.col("place")).alias("room"))
+        place = F.col("place")
+        entries = entries.withColumns({"previous": F.get("prefix", place - 1), "room": F.col("n_shared") - place})
+        return members, entries.drop("prefix", "place")
 
     def _leader_pairs(self) -> DataFrame:
         """Each member with its group's first, and each group with the one that has a prefix shingle earliest."""
         entries = self._entries
-        earliest = F.min(F.struct(F.col("size") - F.col("room"), "group", "size", "room")).alias("leader")
+        earliest = F.min_by(F.struct("*"), F.struct(F.col("size") - F.col("room"), "group")).alias("leader")
         leaders = entries.groupBy("shingle").agg(earliest, F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
-        leaders = materialize(leaders.select("shingle", "leader.group", "leader.size", "leader.room"))
-        across = self._meetings(entries, leaders).select("left_group", "right_group")
-        return _ordered_pairs(across.union(self._members)).distinct()
+        across = self._meetings(entries, materialize(leaders.select("leader.*"))).select("left_group", "right_group")
+        return _ordered_pairs(across.union(self._members.select("group", "set_id"))).distinct()
 
     def _candidates(self, components: DataFrame) -> DataFrame:
         """All pairs of sets that pass the filters and lie in different ``components`` (``set_id, component``).
@@ -150,7 +174,8 @@ class JaccardJoin:
         """
         members = self._members.join(components, "set_id", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "set_id")))
-        cells = materialize(self._entries.join(members.select("group", "component").distinct(), "group"))
+        cells = members.groupBy("group", "component").agg(*_joint_bitmaps())
+        cells = materialize(self._entries.drop(*_ALL_BITS, *_ANY_BITS).join(cells, "group"))
         shares = cells.groupBy("shingle", "component").count().groupBy("shingle")
         contested = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
         contested = contested.where(F.col("n") > 1).select("shingle", F.col("largest.component").alias("largest"))
@@ -159,15 +184,19 @@ class JaccardJoin:
 
         met = self._meetings(cells, cells.where(~F.col("waits")))
         met = met.where(F.col("left_waits") | (F.col("left_component") < F.col("right_component")))
-        pairs = met.select("left_group", "left_component", "right_group", "right_component").distinct()
+        pairs = met.drop("left_waits", "right_waits").distinct()
         for side in ("left", "right"):
+            pairs = pairs.drop(*(f"{side}_{name}" for name in _ALL_BITS + _ANY_BITS))
             pairs = pairs.join(_sided(members, side), [f"{side}_group", f"{side}_component"])
-        return _ordered_pairs(pairs.select("left_set_id", "right_set_id"))
+            pairs = pairs.where(self._bitmaps_allow())
+        return _ordered_pairs(pairs.select("left_set_id", "right_set_id")).distinct()
 
     def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Entries with the same shingle, if enough could follow it in both sets were it their first in common."""
+        """Entries with the same shingle, if it may be their first in common and enough can follow it in both sets."""
         met = attach(_sided(left, "left", keep="shingle"), _sided(right, "right", keep="shingle"), "shingle")
-        return met.where(self._is_enough(F.least("left_room", "right_room").cast("long")))
+        may_be_first = F.coalesce(F.col("left_previous") != F.col("right_previous"), F.lit(True))
+        met = met.where(may_be_first & self._is_enough(F.least("left_room", "right_room")) & self._bitmaps_allow())
+        return met.drop("shingle", "left_previous", "right_previous", "left_room", "right_room")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """``left, right, jaccard`` for those pairs of sets that link."""
@@ -200,6 +229,10 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("left", "right").toDF("node", "other")).toDF("set_id", "component")
 
 
+def _joint_bitmaps() -> list[Column]:
+    return [F.bit_and(name).alias(name) for name in _ALL_BITS] + [F.bit_or(name).alias(name) for name in _ANY_BITS]
+
+
 def _sided(rows: DataFrame, side: str, keep: str | None = None) -> DataFrame:
     return rows.toDF(*(name if name == keep else f"{side}_{name}" for name in rows.columns))
 
