@@ -105,6 +105,14 @@ def parse(html: str) -> list[Node]:
     return tree.finish()
 
 
+def hints_in(name: str) -> int:
+    """The hints that the words of a name give, also where they are run together in camel case."""
+    hints = 0
+    for word in _NAME_WORD.findall(name):
+        hints |= _HINT_OF_WORD.get(word.lower(), 0)
+    return hints
+
+
 def _clean(text: str) -> str:
     if "&" in text:
         # Eight digits are beyond Unicode already, and Python refuses to read very long numbers.
@@ -118,8 +126,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
-                hints |= _HINT_OF_WORD.get(word.lower(), 0)
+            hints |= hints_in(value)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             is_hidden = True
     return hints, is_hidden

@@ -1,10 +1,11 @@
 """What the content model sees of each node: its tag and hints, the text below it, and its place in the page."""
 
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
-from termloom.llm.dom import Hint, Node
+from termloom.llm.dom import Hint, Node, hints_in
 from termloom.llm.tasks import offsets_of, owners
 from termloom.llm.tree_crf import Forest
 
@@ -15,6 +16,7 @@ _FAMILIES = {
     "article": "article",
     "main": "main",
     "furniture": "aside dialog footer menu nav",
+    "section": "section",
     "header": "header",
     "form": "form",
     "headline": "h1",
@@ -23,10 +25,14 @@ _FAMILIES = {
     "quotation": "blockquote figcaption figure pre",
     "list": "dl ol ul",
     "item": "dd dt li",
-    "table": "caption table tbody td tfoot th thead tr",
+    "table": "caption table tbody tfoot thead tr",
+    "cell": "td th",
 }
 _FAMILY_OF_TAG = {tag: number for number, tags in enumerate(_FAMILIES.values()) for tag in tags.split()}
 
+# A block of text up to this length may be the caption of what follows, such as "3 comments".
+_CAPTION_CHARS = 25
+
 
 class PageForest(Forest):
     """The nodes of many parsed pages in one set of arrays, in document order."""
@@ -37,9 +43,9 @@ class PageForest(Forest):
         self.page = owners(sizes)
         self._index = np.arange(len(self.nodes))
         self._root = offsets_of(sizes)[self.page]
-        self._end = self._column("end") + self._root
-        self.depth = self._column("depth")
-        super().__init__(np.maximum(self._column("parent"), 0) + self._root, self.depth, self._column("tag") == "#text")
+        self._end = self.column("end") + self._root
+        self.is_text = self.column("tag") == "#text"
+        super().__init__(np.maximum(self.column("parent"), 0) + self._root, self.column("depth"), self.is_text)
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum of ``values`` over each node and its descendants."""
@@ -55,82 +61,117 @@ class PageForest(Forest):
         sums = self.below(values)
         return sums / np.maximum(sums[self._root], 1)
 
-    def features(self) -> np.ndarray:
-        """A row per node. A block of text differs from an element, so the measures of text are kept apart by kind."""
-        family = np.array([_FAMILY_OF_TAG.get(node.tag, len(_FAMILIES)) for node in self.nodes])
-        is_a = {name: family == number for number, name in enumerate([*_FAMILIES, "container"])}
-        hints = self._column("hints")
-        says_article, says_furniture, says_comments = (hints & hint > 0 for hint in Hint)
-        chars, link_chars = np.array([len(node.text) for node in self.nodes]), self._column("link_chars")
-        all_chars = self.below(chars)
-        link_density = self.below(link_chars) / np.maximum(all_chars, 1)
-        has_controls = self.below(self._column("n_controls")) > 0
-
-        is_titled = self.below(is_a["headline"] & (link_density < 0.5)) > 0
-        is_suspect = is_a["furniture"] | is_a["header"] | is_a["form"] | says_furniture | says_comments
-        # A name such as "with-sidebar", or a form around everything, doesn't make the whole page furniture.
-        is_frame = is_suspect & is_titled & (self.share_below(chars - link_chars) > 0.5) & ~is_a["header"]
-        is_suspect &= ~is_frame
-        in_suspect = self.within(is_suspect)
-        prose = np.where(in_suspect | (link_density > 0.5), 0, chars - link_chars)
-        prose_share = self.share_below(prose)
-
-        in_article = self.within(is_a["article"] & ~in_suspect)
-        may_be_title = (link_density < 0.5) & (~in_suspect | in_article)
-        title = self._best((4 * is_a["headline"] + is_a["heading"]) * may_be_title * (1 + in_article))
-        holds_title = self.below(title) > 0
-        after_title = self._follows(title)
-        has_title = holds_title[self._root]
-
-        # The body is the element whose own paragraphs have the most prose, above all right after the title.
-        holder = self.parent
-        holder = np.where((is_a["paragraph"] | is_a["quotation"])[holder], self.parent[holder], holder)
-        body = self._best(np.bincount(holder, prose * (1 + 3 * after_title), len(prose)))
-        holds_body = self.below(body) > 0
-        beside_title = self._best((holds_title & (self.below(prose * ~self.within(title)) > 0)) * (self.depth + 1))
-        is_declared = (is_a["article"] | is_a["main"] | says_article) & ~in_suspect
-        is_outside = ~self.within(is_declared) & (self.below(is_declared) == 0)
-
-        measures = [
-            np.log1p(all_chars) / 4,
-            all_chars == 0,
-            link_density,
-            link_density > 0.5,
-            prose_share,
-            prose_share > 0.5,
-            self.within(body),
-            self.within(beside_title & ~is_a["root"]),
-            has_title & ~after_title & ~holds_title,
-            self._follows(body) & ~self.within(body),
-            is_outside & (self.below(is_declared) > 0)[self._root],
-        ]
-        columns = [
-            *is_a.values(),
-            *(measure * kind for measure in measures for kind in (is_a["text"], ~is_a["text"])),
-            *(flag & ~is_frame for flag in (says_article, says_furniture, says_comments)),
-            is_suspect & ~holds_title,
-            is_frame,
-            in_article,
-            holds_title,
-            holds_body,
-            holds_title & holds_body,
-            body,
-            beside_title,
-            has_controls & ~holds_body,
-            (self.below(is_suspect & ~in_article) > 0) & ~is_suspect,
-            (self.below(is_a["article"] & ~in_suspect) > 0) & ~is_a["article"],
-        ]
-        return np.column_stack(columns).astype(np.float64)
-
-    def _column(self, name: str) -> np.ndarray:
+    def column(self, name: str) -> np.ndarray:
         return np.array(list(map(attrgetter(name), self.nodes)))
 
-    def _best(self, scores: np.ndarray) -> np.ndarray:
+    def best(self, scores: np.ndarray) -> np.ndarray:
         """Flags the first node of each page with that page's highest score, if it is positive."""
         firsts = np.lexsort((-scores, self.page))[self._root]
         return (firsts == self._index) & (scores > 0)
 
-    def _follows(self, flags: np.ndarray) -> np.ndarray:
+    def follows(self, flags: np.ndarray) -> np.ndarray:
         """Whether each node is, or comes after, a flagged node of its page."""
         running = offsets_of(flags)
         return running[1:] > running[self._root]
+
+
+class _Marks(NamedTuple):
+    """What the markup says of each node, and the characters of its own text that may be the article's."""
+
+    is_a: dict[str, np.ndarray]
+    says: dict[Hint, np.ndarray]
+    link_density: np.ndarray
+    is_declared: np.ndarray
+    is_suspect: np.ndarray
+    is_cleared: np.ndarray
+    prose: np.ndarray
+
+
+def node_features(forest: PageForest) -> np.ndarray:
+    """A row per node. Measures mean different things for blocks of text and elements, so each kind has its own."""
+    chars = np.array([len(node.text) for node in forest.nodes])
+    marks = _read_marks(forest, chars)
+    title, body, titled_part = _landmarks(forest, marks)
+    holds_title, holds_body, holds_declared = (forest.below(flags) > 0 for flags in (title, body, marks.is_declared))
+    is_aside = marks.is_suspect & ~holds_title
+    prose_share, all_chars = forest.share_below(marks.prose), forest.below(chars)
+    # An element with just its parent's text is no new evidence, and nearly always shares its parent's state.
+    is_inner = ~forest.is_text & ~marks.is_a["root"] & (all_chars == all_chars[forest.parent])
+    kinds = forest.is_text, is_inner, ~forest.is_text & ~is_inner
+    measures = [
+        np.log1p(all_chars) / 4,
+        all_chars == 0,
+        marks.link_density,
+        marks.link_density > 0.5,
+        prose_share,
+        prose_share > 0.5,
+        forest.within(is_aside),
+        forest.within(_is_captioned(forest) & ~holds_title),
+        forest.within(body),
+        forest.within(titled_part & ~marks.is_a["root"]),
+        forest.within(marks.is_a["article"] & marks.is_declared),
+        forest.within(holds_title) & ~forest.follows(title) & ~holds_title,
+        forest.follows(body) & ~forest.within(body),
+        forest.within(holds_declared) & ~holds_declared & ~forest.within(marks.is_declared),
+    ]
+    columns = [
+        *marks.is_a.values(),
+        *(measure * kind for measure in measures for kind in kinds),
+        *(says & ~marks.is_cleared for says in marks.says.values()),
+        is_inner,
+        is_aside,
+        marks.is_cleared,
+        holds_title,
+        holds_body,
+        holds_title & holds_body,
+        body,
+        titled_part,
+        holds_body & ~forest.within(titled_part) & ~body,
+        (forest.below(forest.column("n_controls")) > 0) & ~holds_body,
+        (forest.below(is_aside) > 0) & ~is_aside,
+        holds_declared & ~marks.is_declared,
+        (forest.below(forest.is_text) > 1) & marks.is_a["container"] & ~holds_body,
+    ]
+    return np.column_stack(columns).astype(np.float64)
+
+
+def _read_marks(forest: PageForest, chars: np.ndarray) -> _Marks:
+    family = np.array([_FAMILY_OF_TAG.get(node.tag, len(_FAMILIES)) for node in forest.nodes])
+    is_a = {name: family == number for number, name in enumerate([*_FAMILIES, "container"])}
+    hints, link_chars = forest.column("hints"), forest.column("link_chars")
+    says = {hint: hints & hint > 0 for hint in Hint}
+    link_density = forest.below(link_chars) / np.maximum(forest.below(chars), 1)
+
+    is_suspect = is_a["furniture"] | is_a["header"] | is_a["form"] | says[Hint.FURNITURE] | says[Hint.COMMENTS]
+    is_declared = (is_a["article"] | is_a["main"] | says[Hint.ARTICLE]) & ~is_suspect
+    # A name such as "with-sidebar", or a form around everything, doesn't make the whole page furniture.
+    is_titled = forest.below(is_a["headline"] & (link_density < 0.5)) > 0
+    may_wrap = is_a["form"] | (says[Hint.FURNITURE] & (forest.below(is_declared) > 0))
+    is_cleared = is_suspect & ~is_a["header"] & (is_titled | may_wrap) & (forest.share_below(chars - link_chars) > 0.5)
+    is_suspect &= ~is_cleared
+    in_suspect = forest.within(is_suspect)
+    prose = np.where(in_suspect | (link_density > 0.5), 0, chars - link_chars)
+    return _Marks(is_a, says, link_density, is_declared & ~in_suspect, is_suspect, is_cleared, prose)
+
+
+def _landmarks(forest: PageForest, marks: _Marks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each page's likeliest title, the element with the most prose in its own paragraphs, and the title's part."""
+    in_declared = forest.within(marks.is_declared)
+    is_barred = marks.is_suspect & ~(marks.is_a["header"] & in_declared)
+    may_be_title = (marks.link_density < 0.5) & ~forest.within(is_barred)
+    title = forest.best((4 * marks.is_a["headline"] + marks.is_a["heading"]) * may_be_title * (1 + in_declared))
+
+    is_paragraph = marks.is_a["paragraph"] | ((forest.below(forest.is_text) == 1) & ~marks.is_declared)
+    holder = np.arange(len(is_paragraph))
+    for level in forest.levels:
+        holder[level] = np.where(is_paragraph[level], holder[forest.parent[level]], level)
+    body = forest.best(np.bincount(holder, marks.prose * (1 + 3 * forest.follows(title)), len(holder)))
+    has_both = (forest.below(title) > 0) & (forest.below(marks.prose * ~forest.within(title)) > 0)
+    return title, body, forest.best(has_both * (forest.column("depth") + 1))
+
+
+def _is_captioned(forest: PageForest) -> np.ndarray:
+    """Flags the elements of several blocks of which the first names furniture or comments."""
+    is_caption = [len(node.text) <= _CAPTION_CHARS and hints_in(node.text) > Hint.ARTICLE for node in forest.nodes]
+    captions = np.append(np.compress(forest.is_text, is_caption), False)
+    return captions[offsets_of(forest.is_text)[:-1]] & (forest.below(forest.is_text) > 1)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from termloom.llm.columns import byte_count, whole_text
 from termloom.llm.dom import parse
-from termloom.llm.dom_features import PageForest
+from termloom.llm.dom_features import PageForest, node_features
 from termloom.llm.page_layouts import compose_page
 from termloom.llm.tasks import slabs
 from termloom.llm.tree_crf import TreeModel, fit_tree_model
 
-MAX_TRAINING_PAGES = 800
+MAX_TRAINING_PAGES = 1200
 MAX_TRAINING_PAGE_BYTES = 128 * 1024
 
 STATES = FURNITURE, FRAME, ARTICLE = range(3)
@@ -46,7 +46,8 @@ def bootstrap_labels(
         return pa.array(map(compose_page, words, seeds.to_pylist()), kind)
 
     sample = _training_sample(pages.select("html"), n_pages, page_bytes).coalesce(1).sortWithinPartitions("html")
-    seeded = pages.sparkSession.range(n_pages).join(sample.withColumn("id", F.monotonically_increasing_id()), "id", "left")
+    sample = sample.withColumn("id", F.monotonically_increasing_id())
+    seeded = pages.sparkSession.range(n_pages).join(sample, "id", "left")
     return seeded.select(composed(whole_text("html"), "id").alias("page")).select("page.*")
 
 
@@ -69,17 +70,17 @@ def fit_pages(examples: Sequence[tuple[str, list[str] | None]]) -> TreeModel:
     forest = PageForest([parse(html) for html, _ in examples])
     wanted = [set(blocks or ()) - {""} for _, blocks in examples]
     share = forest.share_below(np.array([node.text in wanted[page] for node, page in zip(forest.nodes, forest.page)]))
-    holds_all = (share == 1) & (forest.edge_kind == 0)
+    holds_all = (share == 1) & ~forest.is_text
     states = np.select([share == 0, forest.below(holds_all) > 1], [FURNITURE, FRAME], ARTICLE)
-    return fit_tree_model(forest, forest.features(), states, len(STATES))
+    return fit_tree_model(forest, node_features(forest), states, len(STATES))
 
 
 def main_texts(model: TreeModel, htmls: Iterable[str]) -> list[str]:
     """For each page, the blocks that more likely than not belong to the article, joined by spaces."""
     forest = PageForest([parse(html) for html in htmls])
-    marginals, _, _ = model.infer(forest, forest.features())
+    marginals, _, _ = model.infer(forest, node_features(forest))
     blocks = [[] for _ in forest.roots]
-    for index in np.flatnonzero((marginals[:, ARTICLE] > 0.5) & (forest.edge_kind == 1)):
+    for index in np.flatnonzero((marginals[:, ARTICLE] > 0.5) & forest.is_text):
         blocks[forest.page[index]].append(forest.nodes[index].text)
     return [" ".join(own) for own in blocks]
 

@@ -20,6 +20,10 @@ _PARTS = {
     "comment": (None, ["comment", "reply", "comment-body", "item"]),
 }
 
+# What sites write above some parts, and the parts that even careful authors leave without a name.
+_CAPTIONS = {"advert": "Advertisement", "comments": "Comments", "share": "Share this", "sidebar": "Related stories"}
+_SELF_EVIDENT = ("article", "comment", "main", "menu")
+
 
 def compose_page(words: Sequence[str], seed: int) -> tuple[str, list[str]]:
     """A page written with runs of ``words``, and the blocks of its article."""
@@ -28,35 +32,37 @@ def compose_page(words: Sequence[str], seed: int) -> tuple[str, list[str]]:
 
 
 class _Composer:
-    """Writes a page in one of three manners: with semantic elements, with telling names, or with neither."""
+    """Writes a page with semantic elements, with telling names, with neither, or with a mix of the first two."""
 
     def __init__(self, words: Sequence[str], chance: random.Random):
         self._words, self._chance = words, chance
-        self._manner = chance.choices(["semantic", "named", "bare"], [3, 2, 2])[0]
+        self._manner = chance.choices(["semantic", "named", "bare", "mixed"], [3, 2, 3, 2])[0]
         self._n_blocks = 0
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        article = self._article() if self._maybe(0.96) else ""
+        is_enclosed = self._maybe(0.93)
+        in_table = self._manner == "bare" and self._maybe(0.25)
+        article = self._article(is_enclosed and not in_table) if self._maybe(0.96) else ""
         column = article + self._some(0.3, self._share, self._advert, self._comments, self._form)
         if self._maybe(0.3):
             column = f"<div>{column}</div>"
-        columns = [self._some(0.25, self._sidebar), column, self._some(0.4, self._sidebar)]
-        middle = "".join(columns)
-        if self._manner == "bare" and self._maybe(0.25):
-            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
-        elif self._maybe(0.5):
-            middle = self._part("main", middle)
-        top = self._some(0.55, self._notice, self._header, self._menu, self._advert)
-        page = top + middle + self._some(0.2, self._advert, self._notice) + self._some(0.85, self._footer)
+        strays = [lambda: f"<p>{self._other(4, 30)}</p>", lambda: f"<div>{self._prose()}</div>"] * is_enclosed
+        top = self._some(0.55, self._notice, self._header, self._menu, self._advert) + self._some(0.1, *strays)
+        bottom = self._some(0.15, self._advert, self._notice, *strays) + self._some(0.85, self._footer)
+        left, right = (self._some(share, self._prose if in_table else self._sidebar) for share in (0.25, 0.4))
+        if in_table:
+            return f"<table><tr><td>{top}<tr><td>{left}<td>{column}<td>{right}<tr><td>{self._prose(20)}</table>"
+        middle = left + column + right
+        page = top + (self._part("main", middle) if self._maybe(0.5) else middle) + bottom
         return self._chance.choices(["{}", "<div>{}</div>", "<form>{}</form>"], [12, 6, 1])[0].format(page)
 
-    def _article(self) -> str:
+    def _article(self, is_enclosed: bool) -> str:
         level = self._chance.choices([1, 2], [6, 1])[0]
         title = f"<h{level}>{self._main(1, 12)}</h{level}>" if self._maybe(0.9) else ""
         if self._manner == "semantic" and self._maybe(0.2):
             title = f"<header>{title}</header>"
-        paragraph = self._chance.choices(["<p>{}</p>", "<div>{}</div>"], [8, 1])[0]
+        paragraph = self._chance.choices(["<p>{}</p>", "<div>{}</div>", "<div><div><p>{}</div></div>"], [16, 2, 1])[0]
         blocks = [paragraph.format(self._main(1, 120))]
         blocks += [self._block(paragraph) for _ in range(self._chance.choice([0, 1, 2, 4, 8, 16]))]
         if self._maybe(0.15):
@@ -66,7 +72,7 @@ class _Composer:
             body = f"<div>{body}</div>"
         if self._manner != "bare":
             body += self._some(0.12, self._share, self._footer, self._comments, self._form)
-        if self._maybe(0.06):
+        if not is_enclosed:
             return title + body
         return title + self._part("article", body) if self._maybe(0.1) else self._part("article", title + body)
 
@@ -131,9 +137,14 @@ class _Composer:
 
     def _part(self, part: str, inner: str) -> str:
         element, names = _PARTS[part]
-        if element and (self._manner == "semantic" or part == "form"):
+        manner = self._chance.choice(["semantic", "named"]) if self._manner == "mixed" else self._manner
+        if part in _CAPTIONS and self._maybe(0.3):
+            inner = self._chance.choice(["<h3>{}</h3>", "<div>{}</div>"]).format(_CAPTIONS[part]) + inner
+        if element and (manner == "semantic" or part == "form"):
             return f"<{element}>{inner}</{element}>"
-        return f'<div class="{"" if self._manner == "bare" else self._chance.choice(names)}">{inner}</div>'
+        is_nameless = manner == "bare" or (self._manner == "mixed" and self._maybe(0.3 * (part in _SELF_EVIDENT)))
+        element = "section" if self._maybe(0.15) else "div"
+        return f'<{element} class="{"" if is_nameless else self._chance.choice(names)}">{inner}</{element}>'
 
     def _main(self, fewest: int, most: int) -> str:
         words = self._run(fewest, most)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from termloom.llm.dom import parse
-from termloom.llm.main_text import extract_main_text, fit_pages, main_texts, train_content_model
+from termloom.llm.main_text import MAX_TRAINING_PAGES, extract_main_text, fit_pages, main_texts, train_content_model
 from termloom.llm.page_layouts import compose_page
 from termloom.llm.tree_crf import Forest, TreeModel
 from tests.llm.support import assert_clashes_kept, prose, with_clashes
@@ -43,7 +43,7 @@ def composed(seeds: range) -> list[tuple[str, list[str]]]:
 
 @pytest.fixture(scope="module")
 def model() -> TreeModel:
-    return fit_pages(composed(range(800)))
+    return fit_pages(composed(range(MAX_TRAINING_PAGES)))
 
 
 @pytest.mark.parametrize(
@@ -74,7 +74,7 @@ def test_message_passing_equals_a_sum_over_all_labellings():
 
 
 def test_words_of_held_out_pages(model):
-    htmls, blocks = zip(*composed(range(1000, 1300)))
+    htmls, blocks = zip(*composed(range(5000, 5300)))
     right = found = wanted = 0
     for html, text, own in zip(htmls, main_texts(model, htmls), blocks):
         right += sum(len(block.split()) for block in own if block in text)
