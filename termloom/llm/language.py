@@ -85,7 +85,7 @@ def train_text_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Tex
             seen = np.flatnonzero(own)
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": own[seen]})
 
-    docs = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    docs = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     if docs.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
     cells = docs.mapInArrow(count_trigrams, "lang string, bucket long, n long")
@@ -118,9 +118,9 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_strength: float
     for level in _ADDRESS_LEVELS:
         tallies = evidence.where(F.col(level) != "").groupBy(level).agg(votes, F.sum("has_vote").alias("n_votes"))
         fused = attach(fused, materialize(tallies), level, "left")
-        n_others = F.col("n_votes") - F.col("has_vote")
+        weight = F.col("n_votes") - F.col("has_vote") + prior_strength
         others = F.zip_with("votes", "vote", lambda everyone, own: F.greatest(everyone - own, F.lit(0.0)))
-        smoothed = F.zip_with(others, "prior", lambda n, above: (n + prior_strength * above) / (n_others + prior_strength))
+        smoothed = F.zip_with(others, "prior", lambda n, above: (n + prior_strength * above) / weight)
         fused = fused.withColumn("prior", F.coalesce(smoothed, "prior")).drop("votes", "n_votes")
 
     declarations = evidence.where(F.col("declared_lang").isNotNull()).groupBy("declared_lang").agg(votes)

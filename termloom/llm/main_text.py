@@ -16,8 +16,10 @@ from termloom.llm.columns import byte_count, whole_text
 from termloom.llm.dom import parse
 from termloom.llm.dom_features import PageForest, node_features
 from termloom.llm.page_layouts import compose_page
+from termloom.llm.sampling import hash_sample
 from termloom.llm.tasks import slabs
 from termloom.llm.tree_crf import TreeModel, fit_tree_model
+from termloom.workspace import materialize
 
 MAX_TRAINING_PAGES = 1200
 MAX_TRAINING_PAGE_BYTES = 128 * 1024
@@ -26,8 +28,8 @@ STATES = FURNITURE, FRAME, ARTICLE = range(3)
 
 
 def _training_sample(pages: DataFrame, n_pages: int, page_bytes: int) -> DataFrame:
-    pages = pages.withColumn("html", whole_text("html")).where(byte_count("html").between(1, page_bytes))
-    return pages.orderBy(F.xxhash64("html")).limit(n_pages)
+    pages = pages.where(byte_count("html").between(1, page_bytes))
+    return hash_sample(pages, F.xxhash64(*pages.columns), n_pages).withColumn("html", whole_text("html"))
 
 
 def bootstrap_labels(
@@ -48,7 +50,7 @@ def bootstrap_labels(
     sample = _training_sample(pages.select("html"), n_pages, page_bytes).coalesce(1).sortWithinPartitions("html")
     sample = sample.withColumn("id", F.monotonically_increasing_id())
     seeded = pages.sparkSession.range(n_pages).join(sample, "id", "left")
-    return seeded.select(composed(whole_text("html"), "id").alias("page")).select("page.*")
+    return materialize(seeded.select(composed(whole_text("html"), "id").alias("page")).select("page.*"))
 
 
 def train_content_model(
@@ -56,8 +58,8 @@ def train_content_model(
 ) -> TreeModel:
     """Learn from ``html, main_blocks``, where the latter lists the texts of the blocks that make the article.
 
-    The model is fitted to at most ``max_pages`` pages of at most ``page_bytes`` each, drawn by a hash. Null blocks
-    mean a page without an article. Raises ``ValueError`` if there is no page to learn from.
+    The model is fitted to at most ``max_pages`` distinct pages of at most ``page_bytes`` each, drawn by a hash.
+    Null blocks mean a page without an article. Raises ``ValueError`` if there is no page to learn from.
     """
     examples = _training_sample(labelled.select("html", "main_blocks"), max_pages, page_bytes).collect()
     if not examples:

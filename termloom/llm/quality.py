@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.boosting import BoostedTrees, BoostingOptions, fit_trees
 from termloom.llm.columns import whole_text
+from termloom.llm.sampling import hash_sample
 from termloom.llm.tasks import slabs
 from termloom.llm.text_statistics import text_statistics
 from termloom.workspace import materialize
@@ -37,8 +38,8 @@ def train_quality_model(
 
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     known = known.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = materialize(known.orderBy(F.xxhash64(F.lit(options.seed), "doc_id"), "doc_id").limit(max_training_rows))
+    known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    drawn = materialize(hash_sample(known, F.xxhash64(F.lit(options.seed), "doc_id"), max_training_rows))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = examples.select("doc_id", "quality", statistics(whole_text()).alias("features"))
     examples = examples.groupBy("doc_id", "quality").agg(F.max("features").alias("features"))

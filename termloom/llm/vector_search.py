@@ -76,7 +76,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(squared_length < _MAX_SQUARED_LENGTH).groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], width: int, k: int, exclude_self: bool) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], width: int, k: int, exclude_self: bool
+) -> Iterator[pa.RecordBatch]:
     """Build the tree from a shard's candidates, which come first, and stream its queries through in blocks."""
     ids, vectors, first_queries = [], [], []
     for batch in batches:

@@ -106,7 +106,8 @@ def test_odd_pages(spark, model):
 
 def test_the_model_follows_its_labels(spark):
     page, schema = f"<article>{BODY}</article><footer>{ASIDE}</footer>", "html string, main_blocks array<string>"
-    contrary = train_content_model(table(spark, schema, [(page, [ASIDE])] * 20 + [(None, None), ("<p>", None)]))
+    labelled = [(f"{page}<!-- {number} -->", [ASIDE]) for number in range(20)]
+    contrary = train_content_model(table(spark, schema, [*labelled, (None, None), ("<p>", None)]))
     assert main_texts(contrary, [page]) == [ASIDE]
     with pytest.raises(ValueError, match="no labelled pages"):
         train_content_model(table(spark, schema, []))
