@@ -35,9 +35,11 @@ def assign_shards(
         docs,
         key=F.col("doc_id") if order_by is None else order_by,
         size=F.greatest(record_bytes() if size is None else size, F.lit(0)).cast("long"),
+        serial=F.monotonically_increasing_id(),
         one=F.lit(1).cast("long"),
     )
-    placed, totals = prefix_sums(sized, ["key", "size"], {"offset": "size", "place": "one"})
+    # The serial lets the rows of one very common key span partitions.
+    placed, totals = prefix_sums(sized, ["key", "size", "serial"], {"offset": "size", "place": "one"})
 
     # In decimals, as bytes times shards can exceed 64 bits.
     twice_middle = (2 * F.col("offset") + F.col("size")).cast("decimal(20, 0)")

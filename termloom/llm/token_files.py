@@ -85,7 +85,7 @@ def write_token_files(
 ) -> None:
     """Encode the whole ``text`` of ``docs``, end each with ``end_id``, and write them to the new folder ``path``.
 
-    Documents lie in ascending order of ``doc_id``, null first, and of text where ids tie. A block takes up to
+    Documents lie in ascending order of ``doc_id``, null first; ties go by a hash of the text. A block takes up to
     ``block_bytes`` of text, or one longer document. A null or empty text gives just the end id, repeated rows
     are written again, no rows give a folder without blocks, and other columns are ignored.
     """
@@ -109,8 +109,11 @@ def write_token_files(
                 }
             )
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-    ordered = ordered.sortWithinPartitions("doc_id", "text").withColumn("text", whole_text())
+    # The serial lets the copies of one row span partitions.
+    order = ["doc_id", F.xxhash64("text"), "serial"]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("serial"))
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.select("doc_id", whole_text().alias("text"))
     blocks = ordered.mapInArrow(to_blocks, _BLOCKS).withColumn("part_no", F.spark_partition_id())
     blocks.write.options(**_CONTAINER_OPTIONS).parquet(path)
 

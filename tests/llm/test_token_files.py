@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.llm import range_coder
 from termloom.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
@@ -70,6 +71,7 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, as_if_large, name):
     docs = with_clashes(table(spark, "doc_id long, text string", records[::-1]), "start", "block")
     write_token_files(docs, f"{tmp_path}/ids", 70_000, tokenizer_file, block_bytes=20)
 
+    records = rows(docs.select("doc_id", "text").orderBy("doc_id", F.xxhash64("text")))
     ids = [[*library_ids(text, tokenizer_file), 70_000] for _, text in records]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(records, starts, ids)]
