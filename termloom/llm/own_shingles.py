@@ -1,7 +1,8 @@
 """How many shingles each document has that no other document has, counted over the whole corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,16 +30,29 @@ def count_own_shingles(docs: DataFrame, n_words: int) -> DataFrame:
     is known by its bucket and 32 bits; a collision only lowers ``n_own``, which loses no link.
     """
     text_bytes = docs.agg(F.sum(byte_count())).first()[0] or 0
-    n_buckets = max(shuffle_partitions(docs.sparkSession), text_bytes // _BUCKET_TEXT_BYTES)
+    n_partitions = shuffle_partitions(docs.sparkSession)
+    n_buckets = n_partitions * max(round(text_bytes / (n_partitions * _BUCKET_TEXT_BYTES)), 1)
     sizes = "bucket int, doc_ids array<long>, sizes array<long>, owners array<long>"
     shingles = docs.withColumn("text", whole_text()).mapInArrow(
         partial(_send_shingles, n_words=n_words, n_buckets=n_buckets), f"{sizes}, keys array<int>"
     )
-    tallies = shingles.repartitionById(n_buckets, "bucket").mapInArrow(
-        partial(_send_tallies, n_buckets=n_buckets), f"{sizes}, n_own array<long>"
-    )
-    schema = "doc_id long, n_rows long, size long, n_own long"
-    return tallies.repartitionById(n_buckets, "bucket").mapInArrow(_add_tallies, schema)
+    tallies = _per_bucket(shingles, partial(_send_tallies, n_buckets=n_buckets), f"{sizes}, n_own array<long>")
+    return _per_bucket(tallies, _add_tallies, "doc_id long, n_rows long, size long, n_own long")
+
+
+def _per_bucket(parcels: DataFrame, work: Callable[[list[pa.RecordBatch]], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``work`` to the parcels of one bucket at a time. Every partition gets the same number of buckets."""
+
+    def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise([*np.flatnonzero(run_starts(batch["bucket"].to_numpy())), len(batch)])
+        )
+        return (work(list(own)) for _, own in groupby(runs, key=lambda run: run["bucket"][0]))
+
+    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(work_through, schema)
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,24 +87,22 @@ def _send_shingles(batches: Iterator[pa.RecordBatch], n_words: int, n_buckets: i
         yield _parcels(n_buckets, sizes, (keys >> 32, {"owners": owners, "keys": keys.astype(np.int32)}))
 
 
-def _send_tallies(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_tallies(parcels: list[pa.RecordBatch], n_buckets: int) -> pa.RecordBatch:
     """How many of one bucket's shingles each document has alone. The sizes are passed on."""
-    if parcels := list(batches):
-        doc_ids, sizes = _contents(parcels, "doc_ids", "sizes")
-        _, owners = _sole_owners(*_contents(parcels, "keys", "owners"))
-        owners, n_own = np.unique(owners[owners != _SHARED], return_counts=True)
-        tallies = _doc_buckets(owners, n_buckets), {"owners": owners, "n_own": n_own}
-        yield _parcels(n_buckets, (_doc_buckets(doc_ids, n_buckets), {"doc_ids": doc_ids, "sizes": sizes}), tallies)
+    doc_ids, sizes = _contents(parcels, "doc_ids", "sizes")
+    _, owners = _sole_owners(*_contents(parcels, "keys", "owners"))
+    owners, n_own = np.unique(owners[owners != _SHARED], return_counts=True)
+    tallies = _doc_buckets(owners, n_buckets), {"owners": owners, "n_own": n_own}
+    return _parcels(n_buckets, (_doc_buckets(doc_ids, n_buckets), {"doc_ids": doc_ids, "sizes": sizes}), tallies)
 
 
-def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_tallies(parcels: list[pa.RecordBatch]) -> pa.RecordBatch:
     """A row for each document of one bucket."""
-    if parcels := list(batches):
-        doc_ids, sizes, owners, n_own = _contents(parcels, "doc_ids", "sizes", "owners", "n_own")
-        distinct, n_rows = np.unique(doc_ids, return_counts=True)
-        largest = sizes[np.lexsort((sizes, doc_ids))[np.cumsum(n_rows) - 1]]
-        sums = np.bincount(np.searchsorted(distinct, owners), n_own, len(distinct)).astype(np.int64)
-        yield pa.record_batch({"doc_id": distinct, "n_rows": n_rows, "size": largest, "n_own": sums})
+    doc_ids, sizes, owners, n_own = _contents(parcels, "doc_ids", "sizes", "owners", "n_own")
+    distinct, n_rows = np.unique(doc_ids, return_counts=True)
+    largest = sizes[np.lexsort((sizes, doc_ids))[np.cumsum(n_rows) - 1]]
+    sums = np.bincount(np.searchsorted(distinct, owners), n_own, len(distinct)).astype(np.int64)
+    return pa.record_batch({"doc_id": distinct, "n_rows": n_rows, "size": largest, "n_own": sums})
 
 
 def _doc_buckets(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from termloom.llm import own_shingles
 from termloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, documents, with_clashes
-from tests.support import rows, sorted_rows, table
+from tests.support import configured, rows, sorted_rows, table
 
 
 def shingles(text: str | None, n_words: int) -> frozenset:
@@ -56,6 +58,15 @@ def test_links_and_classes_equal_a_comparison_of_all_pairs(spark, request, n_wor
     assert sorted_rows(join.classes()) == [(number, 1, len(own), components[number]) for number, own in enumerate(sets)]
 
 
+def test_own_shingles_are_counted_exactly_with_many_buckets_in_a_partition(spark, monkeypatch):
+    monkeypatch.setattr(own_shingles, "_BUCKET_TEXT_BYTES", 5000)
+    sets = [shingles(text, 3) for text in drifting_texts(0)]
+    holders = Counter(shingle for own in sets for shingle in own)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        found = sorted_rows(own_shingles.count_own_shingles(documents(spark, drifting_texts(0)), 3))
+    assert found == [(number, 1, len(own), sum(holders[one] == 1 for one in own)) for number, own in enumerate(sets)]
+
+
 def test_a_large_family_costs_few_pairs_per_member(spark, monkeypatch):
     words, n_verified = [f"w{number}" for number in range(150)], []
     edited = [" ".join([*words[: at % 150], f"own{at}", *words[at % 150 + 1 :]]) for at in range(900)]
