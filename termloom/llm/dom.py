@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate, pairwise
 
 
 class Hint(enum.IntFlag):
@@ -102,7 +103,21 @@ def parse(html: str) -> list[Node]:
             else:
                 never_closed.add(tag)
     tree.add_text(html[at:])
-    return tree.finish()
+    return _without_repeated_wrappers(tree.finish())
+
+
+def _without_repeated_wrappers(nodes: list[Node]) -> list[Node]:
+    """Merge an element that is the only child of one just like it into that one. Nesting as such says nothing."""
+    is_kept = [True] + [
+        (inner.tag, inner.hints, inner.end, inner.n_controls) != (outer.tag, outer.hints, outer.end, 0)
+        for outer, inner in pairwise(nodes)
+    ]
+    kept, n_kept = [node for node, stays in zip(nodes, is_kept) if stays], list(accumulate(is_kept))
+    kept[0].end = len(kept)
+    for node in kept[1:]:
+        node.parent, node.end = n_kept[node.parent] - 1, n_kept[node.end - 1]
+        node.depth = kept[node.parent].depth + 1
+    return kept
 
 
 def hints_in(name: str) -> int:

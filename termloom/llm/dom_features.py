@@ -119,6 +119,7 @@ def node_features(forest: PageForest) -> np.ndarray:
         *(measure * kind for measure in measures for kind in kinds),
         *(says & ~marks.is_cleared for says in marks.says.values()),
         is_inner,
+        marks.is_a["paragraph"] & (marks.link_density > 0.5),
         is_aside,
         marks.is_cleared,
         holds_title,

@@ -41,9 +41,13 @@ class _Composer:
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        is_enclosed = self._maybe(0.93)
+        if self._maybe(0.08):
+            return self._plain_page()
+        # Where nothing is named, the only prose of a page can't be told from an article, so there always is one.
+        has_article = self._manner == "bare" or self._maybe(0.95)
+        is_enclosed = has_article and self._maybe(0.93)
         in_table = self._manner == "bare" and self._maybe(0.25)
-        article = self._article(is_enclosed and not in_table) if self._maybe(0.96) else ""
+        article = self._article(is_enclosed and not in_table) if has_article else ""
         column = article + self._some(0.3, self._share, self._advert, self._comments, self._form)
         if self._maybe(0.3):
             column = f"<div>{column}</div>"
@@ -57,6 +61,15 @@ class _Composer:
         page = top + (self._part("main", middle) if self._maybe(0.5) else middle) + bottom
         return self._chance.choices(["{}", "<div>{}</div>", "<form>{}</form>"], [12, 6, 1])[0].format(page)
 
+    def _plain_page(self) -> str:
+        """A block or two with hardly any markup."""
+        block = self._chance.choice(["{}<p>", "<p>{}</p>", "<div>{}</div>", "<h1>{}</h1>", "<pre>{}</pre>"])
+        most_words = self._chance.choice([3, 100])
+        text = "".join(block.format(self._main(1, most_words)) for _ in range(self._chance.choice([1, 1, 2, 3])))
+        if self._manner == "bare" or self._maybe(0.4):
+            return text
+        return self._some(0.5, self._menu, self._advert) + self._part("article", text) + self._some(0.5, self._footer)
+
     def _article(self, is_enclosed: bool) -> str:
         level = self._chance.choices([1, 2], [6, 1])[0]
         title = f"<h{level}>{self._main(1, 12)}</h{level}>" if self._maybe(0.9) else ""
@@ -87,6 +100,7 @@ class _Composer:
             lambda: f"<ul>{cells('li')}</ul>": 1,
             lambda: f"<table><tr>{cells('td')}<tr>{cells('td')}</table>": 1,
             lambda: f"<blockquote><p>{self._main(3, 60)}</p></blockquote>": 1,
+            lambda: f"<p><a href=/>{self._main(1, 10)}</a></p>": 0.5,
             lambda: f"<pre>{self._main(3, 60)}</pre>": 1,
             lambda: f"{self._main(3, 90)}<p>{self._main(3, 60)}</p>": 1,
             self._chance.choice(intruders): 2,

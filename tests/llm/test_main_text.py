@@ -93,9 +93,13 @@ def test_odd_pages(spark, model):
         "": "",
         f"<nav>{MENU}</nav><footer>{ASIDE}</footer>": "",
         FIRST: FIRST,
+        "<p>Short.": "Short.",
+        f"<nav>{MENU}</nav><article>Short.</article><footer>{ASIDE}</footer>": "Short.",
+        f"<article>{BODY}<p><a href=/>A source</a></article>": f"{FIRST} Yes. {SECOND} A source",
         BODY: f"{FIRST} Yes. {SECOND}",
         f"<article>{BODY * 2000}": " ".join([FIRST, "Yes.", SECOND] * 2000),
-        f"{'<div>' * 3000}<article>{BODY}": f"{FIRST} Yes. {SECOND}",
+        f"{'<div>' * 3000}{FIRST}": FIRST,
+        f"{'<div><section>' * 1500}<article>{BODY}": f"{FIRST} Yes. {SECOND}",
     }
     pages = table(spark, "html string", zip([*expected, BODY]))
     extracted = extract_main_text(with_clashes(pages, "text"), model)

@@ -37,7 +37,8 @@ def test_trees_learn_an_interaction_and_the_flat_traversal_follows_them():
     def walk(point: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= model.features.shape[1]:
             return model.leaves[tree, node - model.features.shape[1]]
-        return walk(point, tree, 2 * node + (2 if point[model.features[tree, node]] > model.thresholds[tree, node] else 1))
+        goes_right = point[model.features[tree, node]] > model.thresholds[tree, node]
+        return walk(point, tree, 2 * node + (2 if goes_right else 1))
 
     margins = np.array([model.base + sum(walk(point, tree) for tree in range(30)) for point in points[:50]])
     assert model.probability(points[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))
