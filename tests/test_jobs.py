@@ -194,6 +194,15 @@ def test_a_restart_redoes_only_the_unfinished_stages(spark, workdir, monkeypatch
         assert ids == list(enumerate(["and", "bird", "cat", "dog", "ran", "saw"], 1))
 
 
+def test_the_whole_job_replaces_a_plain_list_and_writes_text_and_totals(spark, workdir):
+    assert run(workdir, "index-all @one @one/out --stop-list @stop.txt --threshold 1 --text --totals") == 0
+    assert (workdir / "stop.txt").read_text() == "the\ncat\n"
+    text = Path(resolve(spark, f"{workdir}/one/out/text"))
+    assert file_lines(text / "document_index")[-1] == "saw\ta.txt 4"
+    assert file_lines(text / "frequency_index")[-1] == "saw\ta.txt #1, 4"
+    assert rows(read_table(spark, f"{workdir}/one/out/totals")) == [("index_all", 3, 2, 4, 4, 4, 4)]
+
+
 def test_each_run_gets_its_own_ranked_list(spark, workdir, either_plan):
     saved = {"runs/may/p0": "b\t6\na\t6\nc\t5\n", "runs/may/p1": "c\t5\nbroken\nb\t7\n", "runs/june/p0": "z\t9\n"}
     write_files(workdir, saved)

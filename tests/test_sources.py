@@ -100,6 +100,13 @@ def test_a_word_list_is_one_plain_file_that_is_replaced_whole(spark, tmp_path, a
     assert list(tmp_path.iterdir()) == [path]
 
 
+def test_a_word_list_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lists.link./mounted", tmp_path.as_uri())
+    for word in ("old", "new"):
+        write_word_list(counts_of(spark, **{word: 1}), "viewfs://lists/mounted/list")
+    assert rows(read_word_list(spark, "viewfs://lists/mounted/list")) == [("new",)]
+
+
 def test_a_word_list_in_a_folder_is_replaced_whole_or_not_at_all(spark, tmp_path):
     path = str(tmp_path)
     write_word_list(counts_of(spark, old=1), path)
