@@ -124,10 +124,10 @@ class JaccardJoin:
         firsts = materialize(firsts)
         copies = attach(largest.drop("row_id"), firsts.drop("row_id"), "digest").drop("digest")
         sets = rows.join(broadcast_if_small(firsts.drop("digest")), "row_id")
-        return copies, sets.select("set_id", "size", "shingles")
+        return copies, materialize(sets.select("set_id", "size", "shingles"))
 
     def _prefix_groups(self) -> tuple[DataFrame, DataFrame]:
-        """The members ``group, set_id``, and the groups' prefixes as ``group, size, n_shared, shingle, previous, room``.
+        """The members ``group, set_id``, and the prefixes as ``group, size, n_shared, shingle, previous, room``.
 
         Both come with bitmaps. ``room`` is how many shingles a set has from this one on. Shingles of one set only
         stand first and match nothing, so they shorten the prefix without being listed, and sets that differ just
@@ -163,7 +163,9 @@ class JaccardJoin:
         entries = self._entries
         earliest = F.min_by(F.struct("*"), F.struct(F.col("size") - F.col("room"), "group")).alias("leader")
         leaders = entries.groupBy("shingle").agg(earliest, F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
-        across = self._meetings(entries, materialize(leaders.select("leader.*"))).select("left_group", "right_group")
+        leaders = materialize(leaders.select("leader.*"))
+        met = _sided(entries, "left", keep="shingle").join(_sided(leaders, "right", keep="shingle"), "shingle")
+        across = self._plausible(met).select("left_group", "right_group")
         return _ordered_pairs(across.union(self._members.select("group", "set_id"))).distinct()
 
     def _candidates(self, components: DataFrame) -> DataFrame:
@@ -182,7 +184,8 @@ class JaccardJoin:
         cells = attach(cells, materialize(contested), "shingle")
         cells = cells.withColumn("waits", F.col("component") == F.col("largest")).drop("largest")
 
-        met = self._meetings(cells, cells.where(~F.col("waits")))
+        seekers = _sided(cells.where(~F.col("waits")), "right", keep="shingle")
+        met = self._plausible(attach(_sided(cells, "left", keep="shingle"), seekers, "shingle"))
         met = met.where(F.col("left_waits") | (F.col("left_component") < F.col("right_component")))
         pairs = met.drop("left_waits", "right_waits").distinct()
         for side in ("left", "right"):
@@ -191,9 +194,8 @@ class JaccardJoin:
             pairs = pairs.where(self._bitmaps_allow())
         return _ordered_pairs(pairs.select("left_set_id", "right_set_id")).distinct()
 
-    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Entries with the same shingle, if it may be their first in common and enough can follow it in both sets."""
-        met = attach(_sided(left, "left", keep="shingle"), _sided(right, "right", keep="shingle"), "shingle")
+    def _plausible(self, met: DataFrame) -> DataFrame:
+        """The entries that met under a shingle, if it may be their first in common and enough can follow it."""
         may_be_first = F.coalesce(F.col("left_previous") != F.col("right_previous"), F.lit(True))
         met = met.where(may_be_first & self._is_enough(F.least("left_room", "right_room")) & self._bitmaps_allow())
         return met.drop("shingle", "left_previous", "right_previous", "left_room", "right_room")
