@@ -64,13 +64,14 @@ def write_word_list(counts: DataFrame, path: str) -> None:
     The list is one plain file, also when it is empty. It is written beside ``path`` and then renamed, so readers
     see the old list or the new one. If ``path`` is a folder, the list becomes its newest snapshot instead.
     """
-    spark, words = counts.sparkSession, counts.orderBy(*rank_order()).select("word")
+    spark = counts.sparkSession
+    words = counts.select("word", "freq").repartition(1).sortWithinPartitions(*rank_order()).select("word")
     if files.is_folder(spark, path):
         with new_snapshot(spark, path) as folder:
             write_lines(words, folder)
         return
     with files.folder_beside(spark, path) as folder:
-        write_lines(words.coalesce(1), folder)
+        write_lines(words, folder)
         (part,) = files.names_in(spark, folder, "part-*")
         files.replace_file(spark, f"{folder}/{part}", path)
 
