@@ -7,9 +7,12 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has its application to itself, and generated code compiles faster without a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Iterative jobs run the same few dozen plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

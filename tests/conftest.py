@@ -12,7 +12,9 @@ from tests.support import configured, data_folder, table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that a result that depends on the session's zone shows.
