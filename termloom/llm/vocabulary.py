@@ -3,7 +3,7 @@
 import json
 import os
 import string
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -95,23 +95,24 @@ class PieceEncoder(TextEncoder):
         return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = pa.array([], pa.large_string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
         """The places of distinct pieces in the memory, after encoding those that are new to it."""
         if len(self._known) > _MAX_KNOWN_PIECES:
             self._forget()
-        words = pieces.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._known) + np.arange(len(new))
-        self._known.update(zip(words[new], numbers[new].tolist()))
-
-        calls = (words[new[at : at + _PIECES_PER_CALL]].tolist() for at in range(0, len(new), _PIECES_PER_CALL))
+        places = pc.index_in(self._known, value_set=pieces)
+        numbers = np.full(len(pieces), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = pieces.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+
+        calls = (new[at : at + _PIECES_PER_CALL].to_pylist() for at in range(0, len(new), _PIECES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._library_ids, calls)), np.uint32)
         # Tokens cover their piece byte for byte, which tells where each piece's ids end.
-        piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy()[new])
+        piece_ends = np.cumsum(pc.binary_length(new).to_numpy())
         id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, side="right")
         self._offsets = np.concatenate([self._offsets, len(self._ids) + id_ends])
         self._ids = np.concatenate([self._ids, ids])
