@@ -33,6 +33,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The percent-encoded form in which a scan's ``_metadata.file_path`` spells ``path``."""
+    system, location = locate(spark, path)
+    return locate(spark, system.makeQualified(location).toUri().toString())[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

@@ -29,12 +29,13 @@ class CorpusFiles:
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], recursive: bool, exclude: Sequence[str]):
         self._scan = _scan(spark, paths)
-        self._roots = None if recursive else [files.qualified(spark, path) for path in paths]
-        self._excluded = [files.qualified(spark, path) for path in exclude]
+        self._roots = None if recursive else [files.address(spark, path) for path in paths]
+        self._excluded = [files.address(spark, path) for path in exclude]
 
     def lines(self) -> DataFrame:
         """``folder, doc, text`` for every line."""
-        return self._named(self._scan, F.col("_metadata.file_path"), F.col("value").alias("text"))
+        address, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        return self._named(self._scan, address, name, F.col("value").alias("text"))
 
     def names(self) -> DataFrame:
         """``folder, doc`` for every file, empty ones included."""
@@ -42,16 +43,17 @@ class CorpusFiles:
         listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles())
         addresses = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
         address = F.regexp_replace("value", ":///", ":/")
-        return self._named(DataFrame(addresses.toDF(), spark), address).where(~is_hidden(F.col("doc")))
+        name = F.substring_index(address, "/", -1)
+        return self._named(DataFrame(addresses.toDF(), spark).where(~is_hidden(name)), address, name)
 
-    def _named(self, rows: DataFrame, address: Column, *kept: Column) -> DataFrame:
-        path = unescaped(address)
+    def _named(self, rows: DataFrame, address: Column, name: Column, *kept: Column) -> DataFrame:
+        """The filters prune files, but also run for every line, so they compare addresses without decoding them."""
         if self._roots is not None:
-            rows = rows.where(path.isin(self._roots) | F.regexp_replace(path, r"/[^/]*+\z", "").isin(self._roots))
+            folder = F.left(address, F.length(address) - F.length(name) - 1)
+            rows = rows.where(folder.isin(self._roots) | address.isin(self._roots))
         for excluded in self._excluded:
-            rows = rows.where(~F.concat(path, F.lit("/")).startswith(f"{excluded}/"))
-        doc = unescaped(F.substring_index(address, "/", -1))
-        return rows.select(unescaped(parent_folder(address)).alias("folder"), doc.alias("doc"), *kept)
+            rows = rows.where((address != excluded) & ~address.startswith(f"{excluded}/"))
+        return rows.select(unescaped(parent_folder(address)).alias("folder"), unescaped(name).alias("doc"), *kept)
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:

@@ -33,7 +33,7 @@ def counts_of(spark, **freqs: int):
 
 
 def test_a_corpus_keeps_odd_names_and_all_line_ends(spark, tmp_path):
-    folder = tmp_path / "in [1], a=b%41"
+    folder = tmp_path / "in [1], ä=b%41"
     (folder / "k=v").mkdir(parents=True)
     contents = {"a+b %20#.txt": "\ufeffone\r\n\r\n\ufefftwo", "cr~": "x\ry\r", "empty": "", "k=v/deep": "w"}
     for name, content in {**contents, "_k=v": "no", "_hidden": "no", ".swap": "no"}.items():
