@@ -6,21 +6,22 @@ characters. The automaton holds every window of consecutive words of every quest
 
 import math
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from termloom.llm.automaton import ROOT, UNKNOWN, Automaton
 from termloom.llm.columns import byte_count, pack, unpack, whole_text
-from termloom.llm.tasks import PerWorker
+from termloom.llm.tasks import PerWorker, non_empty_parts, offsets_of, owners, slab_bounds, spans, utf8_bytes
 from termloom.workspace import materialize
 
-# An automaton needs about 500 bytes of memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 1024 * 1024
+# An automaton needs about 35 bytes of memory for each byte of benchmark text, and 50 while it is built.
+AUTOMATON_TEXT_BYTES = 16 * 1024 * 1024
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _NORMALISED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
@@ -29,49 +30,59 @@ _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "st
 _FINDINGS = pa.struct([("n_words", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
 
 
-def _spelt_out(words: Iterable[bytes]) -> str:
-    """Words with a space on either side of each, so that only whole words match, and a character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _normalised_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all the texts end to end, and how many each text has."""
+    data, offsets = utf8_bytes(texts)
+    blanked = pa.py_buffer(data.tobytes().translate(_NORMALISED))
+    normalised = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), blanked)
+    words, text_numbers = non_empty_parts(pc.ascii_split_whitespace(normalised))
+    return words, np.bincount(text_numbers, minlength=len(texts))
 
 
 class BenchmarkAutomaton:
     """The windows of ``window_words`` words of some ``(item_id, text)``. A shorter text is one window."""
 
     def __init__(self, items: list[tuple[str, str]], window_words: int):
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._items_of_window: list[set[str]] = []
-        lengths = []
-        for item_id, text in items:
-            words = text.encode().translate(_NORMALISED).split()
-            for first in range(max(len(words) - window_words + 1, bool(words))):
-                window = _spelt_out(words[first : first + window_words])
-                if window not in self._automaton:
-                    self._automaton.add_word(window, len(lengths))
-                    self._items_of_window.append(set())
-                    lengths.append(min(window_words, len(words)))
-                self._items_of_window[self._automaton.get(window)].add(item_id)
-        self._automaton.make_automaton()
-        self._window_lengths = np.array(lengths)
-
-    def scan(self, text: bytes, earlier: dict | None = None) -> dict:
-        """The ``n_words``, ``item_ids`` and ``spans`` of a UTF-8 text, together with ``earlier`` findings in it."""
-        blanked = text.translate(_NORMALISED)
-        words = blanked.split()
-        normalised = _spelt_out(words)
-        matches = list(self._automaton.iter(normalised)) if self._items_of_window else []
-        findings = earlier or {"n_words": len(words), "item_ids": [], "spans": []}
-        if not matches:
-            return findings
-
-        last_spaces, windows = np.array(matches).T
-        spaces = np.flatnonzero(np.frombuffer(normalised.encode("latin-1"), np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, last_spaces)
-        opened = np.bincount(ends - self._window_lengths[windows], minlength=len(spaces))
-        is_hit = np.cumsum(opened - np.bincount(ends, minlength=len(spaces))) > 0
+        self._item_ids = np.array([item_id for item_id, _ in items], object)
+        words, n_words = _normalised_words(pa.array([text for _, text in items], pa.large_string()))
+        words = words.dictionary_encode()
+        self._vocabulary = words.dictionary
+        n_windows = np.maximum(n_words - window_words + 1, n_words > 0)
+        starts, item_numbers = spans(offsets_of(n_words)[:-1], n_windows), owners(n_windows)
+        lengths = np.minimum(n_words, window_words)[item_numbers]
+        self._automaton = Automaton(words.indices.to_numpy() + 1, starts, lengths)
+        order = np.argsort(self._automaton.accepting)
+        self._window_states, self._window_items = self._automaton.accepting[order], item_numbers[order]
+
+    def scan(self, texts: pa.Array, earlier: pa.Array) -> Iterator[dict]:
+        """The ``n_words``, ``item_ids`` and ``spans`` of each text, together with any ``earlier`` findings in it."""
+        words, n_words = _normalised_words(texts)
+        numbers = pc.add(pc.index_in(words, self._vocabulary), 1).fill_null(UNKNOWN).to_numpy()
+        # An unknown word after each text keeps a window from running into the next.
+        matches = self._automaton.longest_matches(np.insert(numbers, np.cumsum(n_words), UNKNOWN))
+        offsets = offsets_of(n_words + 1)
+        has_match = np.logical_or.reduceat(matches != ROOT, offsets[:-1])
+        for at, (count, findings) in enumerate(zip(n_words.tolist(), earlier.to_pylist())):
+            findings = findings or {"n_words": count, "item_ids": [], "spans": []}
+            if has_match[at]:
+                findings = self._with_matches(findings, texts[at].as_py(), matches[offsets[at] : offsets[at + 1]])
+            yield findings
+
+    def _with_matches(self, findings: dict, text: str, matches: np.ndarray) -> dict:
+        """Add the ``matches`` that end at each word of ``text``. A word is hit if one reaches back to it."""
+        places = np.arange(len(matches))
+        first_words = places + 1 - self._automaton.depths(matches)
+        is_hit = np.minimum.accumulate(first_words[::-1])[::-1] <= places
         for span in findings["spans"]:
             is_hit[span["first_word"] : span["end_word"]] = True
-        items = set(findings["item_ids"]).union(*(self._items_of_window[window] for window in np.unique(windows)))
-        return {"n_words": len(words), "item_ids": sorted(items), "spans": _spans_in_original(blanked, is_hit)}
+
+        states = self._automaton.with_suffixes(matches)
+        firsts, ends = np.searchsorted(self._window_states, np.stack([states, states + 1]))
+        item_ids = self._item_ids[np.unique(self._window_items[spans(firsts, ends - firsts)])]
+        return findings | {
+            "item_ids": sorted({*findings["item_ids"], *item_ids}),
+            "spans": _spans_in_original(text.encode().translate(_NORMALISED), is_hit),
+        }
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -149,7 +160,7 @@ def _scanned(
 def _scan_with(automaton: PerWorker[BenchmarkAutomaton]) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        texts = texts.to_numpy(zero_copy_only=False)
-        return pa.array(map(automaton.get().scan, texts, earlier.to_pylist()), _FINDINGS)
+        scans = (automaton.get().scan(texts[bounds], earlier[bounds]) for bounds in slab_bounds(texts))
+        return pa.array([findings for slab in scans for findings in slab], _FINDINGS)
 
-    return scan(whole_text("row.text").cast("binary"), "found")
+    return scan(whole_text("row.text"), "found")

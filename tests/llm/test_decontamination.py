@@ -2,13 +2,34 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from termloom.llm.automaton import Automaton
 from termloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, documents, with_clashes
 from tests.support import physical_plan, rows, sorted_rows, table
 
 
+@pytest.mark.parametrize("n_words, longest", [(1, 3), (2, 12), (6, 4), (3, 250)])
+def test_the_automaton_finds_what_trying_every_pattern_everywhere_finds(n_words, longest):
+    chance = np.random.default_rng(longest)
+    words = chance.integers(1, n_words + 1, 600)
+    starts, lengths = chance.integers(0, 300, 40), chance.integers(1, longest + 1, 40)
+    text = np.concatenate([chance.integers(0, n_words + 1, 500), words])
+    sought = [words[start : start + length] for start, length in zip(starts, lengths)]
+    ending = [
+        [number for number, pattern in enumerate(sought) if np.array_equal(text[: last + 1][-len(pattern) :], pattern)]
+        for last in range(len(text))
+    ]
+
+    automaton = Automaton(words, starts, lengths)
+    matches = automaton.longest_matches(text)
+    assert automaton.depths(matches).tolist() == [lengths[patterns].max(initial=0) for patterns in ending]
+    for match, patterns in zip(matches[:, None], ending):
+        assert set(automaton.with_suffixes(match)) == set(automaton.accepting[patterns])
+
+
 @pytest.mark.parametrize("automaton_bytes", [10**6, 150])
 def test_hits_equal_a_search_for_every_window(spark, automaton_bytes):
     chance = random.Random(0)
@@ -44,6 +65,21 @@ def test_spans_point_into_the_original_text(spark):
     assert (found.n_hit, found.item_ids) == (8, [""])
 
 
+def test_a_window_does_not_run_from_one_document_into_the_next(spark):
+    docs = documents(spark, ["one two", "", "three", "one two", "three one two three"]).coalesce(1)
+    benchmark = table(spark, "item_id long, text string", [(1, "one two three")])
+    assert rows(find_contamination(docs, benchmark).select("n_hit")) == [(0,)] * 4 + [(3,)]
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark):
+    chance = random.Random(0)
+    items = [" ".join(f"w{chance.randrange(50_000)}" for _ in range(40)) for _ in range(8000)]
+    docs = documents(spark, [f"Quoted: {items[-1]}", " ".join(items[7].split()[:9])])
+    found = find_contamination(docs, table(spark, "item_id long, text string", enumerate(items)))
+    assert sorted_rows(found.select("doc_id", "n_hit", "item_ids")) == [(0, 40, ["7999"]), (1, 0, [])]
+    assert found.inputFiles() == []
+
+
 def test_odd_rows_go_only_if_they_quote_an_item(spark):
     docs = documents(spark, [*ODD_TEXTS, f"{ODD_TEXTS[-1]} the very end"])
     docs = with_clashes(docs.union(docs), "spans")
