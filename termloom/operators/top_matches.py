@@ -11,7 +11,7 @@ This is the MaxScore idea (Turtle and Flood, 1995) as a handful of joins:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import attach, broadcast_if_small
+from termloom.operators.joins import attach, broadcast_if_small, fits_broadcast
 from termloom.operators.ordering import top_per_group
 from termloom.workspace import materialize
 
@@ -33,17 +33,13 @@ def champion_lists(postings: DataFrame, length: int) -> DataFrame:
     return top_per_group(postings, ["word"], [F.desc("weight"), "doc"], length)
 
 
-def top_matches(
-    queries: DataFrame, postings: DataFrame, k: int, n_certain: int | None = None, champions: DataFrame | None = None
-) -> DataFrame:
+def top_matches(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     """``query, doc, score, place`` for the ``k`` best documents of each query.
 
     ``queries`` has ``query, word, query_weight`` and ``postings`` has ``word, doc, weight``; weights
-    are positive, and a score sums their products. Both are read several times. All scores are exact,
-    and so is the choice of the first ``n_certain`` documents, by default all ``k``. ``champions`` are
-    stored :func:`champion_lists` of at least ``k`` postings; without them they are computed.
+    are positive, and a score sums their products. Both are read several times. Scores and choice are exact.
     """
-    nominees = nominate(queries, postings, k, n_certain or k, champions)
+    nominees = nominate(queries, postings, k, k)
     products = nominees.join(broadcast_if_small(queries), "query").join(broadcast_if_small(postings), ["word", "doc"])
     return best_scores(products.groupBy("query", "doc").agg(_dot_product()), "query", k)
 
@@ -51,26 +47,32 @@ def top_matches(
 def nominate(
     queries: DataFrame, postings: DataFrame, k: int, n_certain: int, champions: DataFrame | None = None
 ) -> DataFrame:
-    """The pairs ``query, doc`` worth scoring: ``k`` good ones, and all that may be among the best."""
+    """The pairs ``query, doc`` worth scoring: ``k`` good ones, and all that may be among the best ``n_certain``.
+
+    ``champions`` are stored :func:`champion_lists` of at least ``k`` postings; without them they are computed.
+    """
     if champions is None:
         champions = materialize(champion_lists(postings, _CHAMPIONS_PER_RESULT * k))
     ceilings = champions.where(F.col("place") == 1).select("word", F.col("weight").alias("ceiling"))
-    partial_scores = attach(queries, champions, "word").groupBy("query", "doc").agg(_dot_product())
+    fits = fits_broadcast(champions)
+    partial_scores = attach(queries, champions, "word", fits=fits).groupBy("query", "doc").agg(_dot_product())
     favourites = materialize(best_scores(partial_scores, "query", k))
     bars = favourites.where(F.col("place") == n_certain).select("query", (F.col("score") - _TIE_MARGIN).alias("bar"))
 
+    # The ceilings are part of the champions, so they need measuring only if those were too large.
+    fits = fits or fits_broadcast(ceilings)
+    terms, bounded = (attach(rows, ceilings, "word", fits=fits) for rows in (queries, postings))
     # Weights are joined by band, so postings far below a floor are never even compared with it.
-    probes = _weight_floors(queries, ceilings, bars).select(
+    probes = _weight_floors(terms.join(bars, "query", "left")).select(
         "query", "word", "floor", F.explode(F.sequence(_band("floor"), F.lit(_BANDS))).alias("band")
     )
-    banded = attach(postings, ceilings, "word").select("word", "doc", "weight", _band("weight").alias("band"))
+    banded = bounded.select("word", "doc", "weight", _band("weight").alias("band"))
     contenders = attach(banded, materialize(probes), ["word", "band"]).where(F.col("weight") >= F.col("floor"))
     return contenders.select("query", "doc").unionByName(favourites.select("query", "doc")).distinct()
 
 
-def _weight_floors(queries: DataFrame, ceilings: DataFrame, bars: DataFrame) -> DataFrame:
+def _weight_floors(terms: DataFrame) -> DataFrame:
     """The weight at which a posting exceeds its word's allowance, for the words where one can."""
-    terms = attach(queries, ceilings, "word").join(broadcast_if_small(bars), "query", "left")
     most = F.col("query_weight") * F.col("ceiling")
     bar = F.greatest("bar", F.lit(0.0))
     query = Window.partitionBy("query")

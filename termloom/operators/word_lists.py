@@ -5,6 +5,8 @@ after aggregating where possible. If it is small, Spark moves the filter down to
 if it is large, the shuffle then carries counts instead of occurrences.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,13 @@ def only_words(rows: DataFrame, words: DataFrame) -> DataFrame:
 
 def fetch_words(stored: DataFrame, words: DataFrame) -> DataFrame:
     """:func:`only_words` for a table stored in word order. A short list lets its scan skip most files."""
+    return word_fetcher(words)(stored)
+
+
+def word_fetcher(words: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`fetch_words` for several tables, with one look at the list."""
     listed = _as_literals(words)
-    return only_words(stored, words) if listed is None else stored.where(F.col("word").isin(listed))
+    return lambda stored: only_words(stored, words) if listed is None else stored.where(F.col("word").isin(listed))
 
 
 def skip_words(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
@@ -64,4 +71,4 @@ def _as_literals(words: DataFrame) -> list[str] | None:
     if not fits_broadcast(words):
         return None
     listed = [row.word for row in words.dropna(subset="word").take(_MAX_LITERALS + 1)]
-    return listed if len(listed) <= _MAX_LITERALS else None
+    return sorted(set(listed)) if len(listed) <= _MAX_LITERALS else None
