@@ -29,6 +29,7 @@ TABLES = {
     "saved_searches": [(1, "RED hen, the", "hen")],
     "stop_list": [(1, "the")],
     "saved_count_lines": [(1, *line) for line in enumerate(["ant\t3", "cat\t2", "elk\t1", "the\t4001", "cut"], 1)],
+    "saved_index_lines": [(1, 1, True, "ant\t b  a 1"), (1, 2, True, "cat\ta b 2"), (1, 3, True, "dog")],
     "saved_frequency_lines": [
         (1, number, True, line)
         for number, line in enumerate(["cat\ta #1, a #1, 1", "ant\ta #1, 2", "ant\tb #1, 5", "dog\ta #4, 6", "cut\ta"])
@@ -67,6 +68,35 @@ EXPECTED = {
     ],
     "vocabulary_growth": [(date(2025, 1, 20), 2, 10, 2, 2), (date(2025, 1, 27), 1, 17, 3, 4)],
     "remap_word_ids": [("fox", 1, None), ("hen", 2, 1), ("red", 3, 2), ("yak", None, 3)],
+    "case_variants": [("red", 2, 6, "red", 5)],
+    "document_vocabulary": [("_c", 0, 0, 0, 0), ("a", 10, 2, 0, 1), ("b", 7, 2, 1, 1)],
+    "stop_list_audit": [("the", 1, 6, "rare")],
+    "stop_word_threshold_sweep": [(250 * 4**step, 0, 4, 23, 6, 2) for step in range(7)],
+    "folder_stop_words": [("one", "fox", 1, 1.0, 5), ("one", "red", 1, 1.0, 5), ("one", "the", 1, 1.0, 1)],
+    "prefix_completion": [
+        (word[:end], 1, word, n_docs) for word, n_docs in [("fox", 1), ("hen", 1), ("red", 2)] for end in (1, 2, 3)
+    ],
+    # Red and fox are nine times one place apart, and seven times three.
+    "word_cooccurrence": [
+        ("fox", 1, "red", 16, 1.0),
+        ("hen", 1, "red", 1, 1.0),
+        ("red", 1, "fox", 16, 16 / 17),
+        ("red", 2, "hen", 1, 1 / 17),
+    ],
+    "dropped_tokens_report": [("one", "kept", 11, 3, "fox"), ("two", "kept", 12, 3, "hen")],
+    "fragment_counts": [("fox", 5, True), ("hen", 6, True), ("red", 6, True), ("the", 6, True)],
+    "word_dictionary": [(1, "fox", 5, 1, log(2)), (2, "hen", 6, 1, log(2)), (3, "red", 6, 2, 0.0)],
+    "forward_index": [("_c", 0, 0, ""), ("a", 2, 10, "1:5 3:5"), ("b", 2, 7, "2:6 3:1")],
+    "posting_blocks": [("fox", 0, 1, 1, 1, 5, "0:5"), ("hen", 0, 1, 2, 2, 6, "0:6"), ("red", 0, 2, 1, 2, 5, "0:5 1:1")],
+    "positional_index": [
+        *(("fox", "one", "a", word_no, 0) for word_no in (3, 5, 7, 9, 11)),
+        ("hen", "two", "b", 2, 0),
+        *(("hen", "two", "b", word_no, 8) for word_no in (3, 5, 7, 9, 11)),
+        *(("red", "one", "a", word_no, 0) for word_no in (2, 4, 6, 8, 10)),
+        ("red", "two", "b", 1, 0),
+    ],
+    "compare_saved_indexes": [(1, "cat", "b", "plain"), (1, "dog", "a", "frequency")],
+    "merge_saved_counts": [("ant", 3, 1, False), ("cat", 2, 1, False), ("elk", 1, 1, False), ("the", 4001, 1, True)],
 }
 
 
