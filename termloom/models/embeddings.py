@@ -1,15 +1,18 @@
 """Word vectors from contexts, and each word's nearest words."""
 
+from math import ceil, sqrt
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
-from termloom.models.algebra import SparseMatrix, elements, scaled, weighted_sum
+from termloom.models.algebra import SparseMatrix, scaled, weighted_sum
+from termloom.models.cosine_search import Shard
 from termloom.models.svd import truncated_svd
-from termloom.operators.joins import attach, broadcast_if_small
-from termloom.operators.ordering import SortedRows, top_per_group
+from termloom.operators.joins import attach
+from termloom.operators.ordering import top_per_group
 from termloom.operators.word_lists import drop_words
 from termloom.workspace import materialize
 
@@ -18,8 +21,6 @@ SMOOTHING = 2
 
 WIDTH = 16
 
-_SIGNATURE_BITS = 62
-
 
 def fit_word_vectors(meetings: DataFrame, width: int = WIDTH, tolerance: float = 0.25) -> DataFrame:
     """``word, vector`` of length 1, from how often each ``word`` met each ``neighbour``.
@@ -49,50 +50,46 @@ def embed_vocabulary(postings: DataFrame, meetings: DataFrame, width: int = WIDT
     return postings.select("word").distinct().join(learnt.unionByName(_unit_vectors(borrowed)), "word", "left")
 
 
-def nearest_words(
-    vectors: DataFrame, k: int = 5, n_orders: int = 12, block_size: int = 1024, seed: int = 0
-) -> DataFrame:
-    """``word, place, neighbour, similarity``: about the ``k`` nearest unit vectors, by exact cosine.
+def nearest_words(vectors: DataFrame, k: int = 5, block_size: int = 1024, shard_size: int = 2**17) -> DataFrame:
+    """``word, place, neighbour, similarity``: exactly the ``k`` nearest unit vectors, by cosine.
 
-    The words are sorted ``n_orders`` times by the sides of random hyperplanes that they lie on, which
-    brings similar words together (Charikar, 2002). Each word is then compared within its block of every
-    order. Blocks are of equal size however the vectors crowd, so the work is linear and even.
+    The words are dealt by hash into shards of up to about ``shard_size``, which are even however the vectors
+    crowd, and each shard is cut into blocks of similar words. A word's own block gives a floor for its ``k``-th
+    best cosine. Then every two shards meet in a task, which skips only the blocks that can't reach a word's floor.
+    Neither size changes the result. Cosines that are equal to nine decimals go by the neighbours' spelling.
     """
-    first = vectors.first()
-    width = len(first.vector) if first else 1
-    centre = np.array(vectors.agg(*map(F.avg, elements("vector", width))).first(), dtype=float)
-    planes = np.random.default_rng(seed).normal(size=(width, n_orders * _SIGNATURE_BITS))
-    place_values = 2 ** np.arange(_SIGNATURE_BITS, dtype=np.int64)
-
-    @F.pandas_udf("array<long>")
-    def signatures(batch: pd.Series) -> pd.Series:
-        sides = (np.stack(batch) - centre) @ planes > 0
-        return pd.Series(list(sides.reshape(len(batch), n_orders, -1) @ place_values))
-
-    def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("word")
-        words, rows = block["word"].to_numpy(), np.stack(block["vector"])
-        cosines = rows @ rows.T
-        everyone = np.arange(len(words))
-        picks, chosen = [], everyone
-        for _ in range(k):
-            cosines[everyone, chosen] = -np.inf
-            chosen = cosines.argmax(axis=1)
-            similarity = cosines[everyone, chosen]
-            picks.append(pd.DataFrame({"word": words, "neighbour": words[chosen], "similarity": similarity}))
-        found = pd.concat(picks)
-        return found[np.isfinite(found["similarity"])]
-
-    signed = materialize(vectors.select("word", F.posexplode(signatures("vector")).alias("order", "signature")))
-    placed = SortedRows(signed, ["signature", "word"], within=["order"]).numbered("place")
-    blocks = placed.select("word", "order", quotient(F.col("place") - 1, block_size).alias("block"))
-    offers = blocks.join(broadcast_if_small(vectors), "word").groupBy("order", "block")
-    offers = offers.applyInPandas(nearest_in_block, "word string, neighbour string, similarity double")
-    distinct = offers.groupBy("word", "neighbour").agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-    best = top_per_group(distinct, ["word"], [F.round("similarity", 9).desc(), "neighbour"], k)
+    n_words, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    # About two pairs of shards for each core, unless a shard would then hold less than a block.
+    n_shards = max(1, ceil(n_words / shard_size), min(ceil(2 * sqrt(cores)), n_words // block_size))
+
+    def with_floors(rows: pd.DataFrame) -> pd.DataFrame:
+        return Shard(rows, block_size).with_floors(k)
+
+    def offers_in_pair(rows: pd.DataFrame) -> pd.DataFrame:
+        shards = {number: Shard(own, block_size) for number, own in rows.groupby("shard")}
+        visits = rows[["shard", "other"]].drop_duplicates().to_numpy()
+        offers = [shards[other].offers_to(shards[own], k) for own, other in visits if other in shards]
+        return pd.concat(offers) if offers else pd.DataFrame()
+
+    sharded = vectors.select("word", "vector", F.pmod(F.xxhash64("word"), F.lit(n_shards)).alias("shard"))
+    floored = _task_per_group(sharded, "shard", n_shards).applyInPandas(
+        with_floors, "word string, vector array<double>, shard int, floor double"
+    )
+    copies = floored.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    low, high = F.least("shard", "other"), F.greatest("shard", "other")
+    paired = copies.withColumn("pair", quotient(high * (high + 1), 2) + low)
+    offers = _task_per_group(paired, "pair", n_shards * (n_shards + 1) // 2).applyInPandas(
+        offers_in_pair, "word string, neighbour string, similarity double, grade long"
+    )
+    best = top_per_group(offers, ["word"], [F.desc("grade"), "neighbour"], k)
     return best.select("word", "place", "neighbour", "similarity")
 
 
+def _task_per_group(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Group by a ``key`` that counts from 0. Hashing it would give some tasks several groups, and others none."""
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(n_groups, key).groupBy(key)
+
+
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     """The rows whose ``vector`` isn't zero, with it scaled to length 1."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, element: so_far + element * element))

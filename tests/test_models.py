@@ -180,6 +180,36 @@ def test_nearest_words_are_mostly_the_true_ones(spark):
     assert np.mean([cosines[word, other] >= fifth_best[word] for word, other, _ in found]) >= 0.9
 
 
+def assert_nearest_words_equal_brute_force(spark, points: np.ndarray, **sizes: int) -> None:
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    words = [f"w{number:05d}" for number in range(len(points))]
+    cosines = points @ points.T - 3 * np.eye(len(points))
+    nearest = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, : min(5, len(points) - 1)]
+    expected = [(n, place, other) for n, others in enumerate(nearest) for place, other in enumerate(others, 1)]
+    found = sorted_rows(nearest_words(table(spark, "word string, vector array<double>", zip(words, points)), **sizes))
+    assert [row[:3] for row in found] == [(words[n], place, words[other]) for n, place, other in expected]
+    assert [row[3] for row in found] == pytest.approx([cosines[n, other] for n, _, other in expected])
+
+
+@pytest.mark.parametrize("width", [3, 16])
+def test_nearest_words_are_exact_far_beyond_one_block(spark, width):
+    assert_nearest_words_equal_brute_force(spark, np.random.default_rng(0).normal(size=(2000, width)), block_size=32)
+
+
+def test_equally_near_words_go_by_spelling_across_shards(spark):
+    chance = np.random.default_rng(1)
+    points = chance.normal(size=(600, 4))
+    points[::3] = points[0]
+    points[1::6] = points[1] + 1e-7 * chance.normal(size=(100, 4))
+    assert_nearest_words_equal_brute_force(spark, points, block_size=8, shard_size=100)
+
+
+@pytest.mark.parametrize("n_words, shard_size", [(0, 4), (1, 4), (2, 4), (4, 4), (4, 1)])
+def test_in_a_tiny_vocabulary_all_other_words_are_nearest(spark, n_words, shard_size):
+    compass = np.array([[1.0, 0], [-1, 0], [0, 1], [0, -1]])
+    assert_nearest_words_equal_brute_force(spark, compass[:n_words], shard_size=shard_size)
+
+
 def test_every_indexed_word_gets_a_stored_vector_and_five_neighbours(spark, awkward_dir, tmp_path):
     found = rows(learning.word_embeddings(spark, awkward_dir, f"{tmp_path}/vectors"))
     stored = [word for word, _ in rows(read_table(spark, f"{tmp_path}/vectors"))]
