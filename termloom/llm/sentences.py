@@ -65,7 +65,8 @@ def held_terms(texts: pa.Array, among: pa.Array | None = None) -> Iterator[tuple
         found = np.flatnonzero(numbers >= 0)
         found = found[np.argsort(word_of_form[found], kind="stable")]
 
-        n_found, occurrences = np.bincount(word_of_form[found], minlength=len(words.dictionary)), words.indices.to_numpy()
+        occurrences = words.indices.to_numpy()
+        n_found = np.bincount(word_of_form[found], minlength=len(words.dictionary))
         numbers = numbers[found][spans(offsets_of(n_found)[occurrences], n_found[occurrences])]
         pairs = np.sort(np.repeat(rows, n_found[occurrences]) << 32 | numbers)
         pairs = pairs[run_starts(pairs)]
