@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from termloom.llm.tasks import offsets_of, spans, utf8_bytes
+from termloom.llm.tasks import offsets_of, slabs, spans, utf8_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -21,7 +22,12 @@ _PIECES_PER_CALL = 256
 # The first UTF-8 bytes of all white-space characters.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-_NO_CUT, _CUT_BETWEEN, _CUT_BEFORE = range(3)
+NO_CUT, CUT_BETWEEN, CUT_BEFORE = range(3)
+
+
+def tokenizer_path(name: str) -> str:
+    """The path of a file in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -29,7 +35,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
     Only the submitting machine needs the file. Its text is broadcast.
     """
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
+    return Path(path or tokenizer_path(DEFAULT_FILE)).read_text(encoding="utf-8")
 
 
 def is_plain_byte_bpe(spec: dict) -> bool:
@@ -63,36 +69,54 @@ class TextEncoder:
 
 
 class PieceEncoder(TextEncoder):
-    """Gives the same ids for plain byte-level BPE, but shows the library each distinct word only once.
-
-    Texts are cut where the tokenizer would cut them in any context, and the ids of the pieces are remembered.
-    """
+    """Gives the same ids for plain byte-level BPE, but shows the library each distinct word only once."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._cuts_by_pair = _certain_cuts(list(added.values())).ravel()
-        self._token_bytes = np.zeros(self.n_ids, np.int64)
+        token_bytes = np.zeros(self.n_ids, np.int64)
         for token, number in self._tokenizer.get_vocab().items():
-            self._token_bytes[number] = len(added.get(number, token))
+            token_bytes[number] = len(added.get(number, token))
+        self._memory = PieceMemory(_certain_cuts(list(added.values())), token_bytes, self._library_ids)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._memory.encode(texts)
+
+    def _library_ids(self, pieces: list[str]) -> list[int]:
+        return self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+
+class PieceMemory:
+    """Cuts texts where a tokenizer would cut them in any context, and remembers the ids of the pieces.
+
+    ``cuts`` has the kind of cut for each pair of bytes, ``token_bytes`` the length of each id, and
+    ``encode_pieces`` gives the ids of some pieces end to end.
+    """
+
+    def __init__(self, cuts: np.ndarray, token_bytes: np.ndarray, encode_pieces: Callable[[list[str]], list[int]]):
+        self._cuts_by_pair, self._token_bytes, self._encode_pieces = cuts.ravel(), token_bytes, encode_pieces
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets that divide them."""
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         kinds = self._cuts_by_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[1:-1] = kinds == _CUT_BETWEEN
-        is_cut[:-2] |= kinds == _CUT_BEFORE
+        is_cut[1:-1] = kinds == CUT_BETWEEN
+        is_cut[:-2] |= kinds == CUT_BEFORE
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        pieces = pieces.dictionary_encode()
+        ids, lengths = zip(*map(self._ids_of, list(slabs(pieces)) or [pieces]))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))[np.searchsorted(cuts, offsets)]
 
+    def _ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces end to end, and how many each has."""
+        pieces = pieces.dictionary_encode()
         numbers, occurrences = self._numbers_of(pieces.dictionary), pieces.indices.to_numpy().astype(np.intp)
         starts = self._offsets[numbers]
         lengths = (self._offsets[numbers + 1] - starts).take(occurrences)
-        ids = self._ids.take(spans(starts.take(occurrences), lengths))
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        return self._ids.take(spans(starts.take(occurrences), lengths)), lengths
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
@@ -110,7 +134,7 @@ class PieceEncoder(TextEncoder):
         self._known = pa.concat_arrays([self._known, new])
 
         calls = (new[at : at + _PIECES_PER_CALL].to_pylist() for at in range(0, len(new), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._library_ids, calls)), np.uint32)
+        ids = np.fromiter(chain.from_iterable(map(self._encode_pieces, calls)), np.uint32)
         # Tokens cover their piece byte for byte, which tells where each piece's ids end.
         piece_ends = np.cumsum(pc.binary_length(new).to_numpy())
         id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, side="right")
@@ -118,20 +142,17 @@ class PieceEncoder(TextEncoder):
         self._ids = np.concatenate([self._ids, ids])
         return numbers
 
-    def _library_ids(self, pieces: list[str]) -> list[int]:
-        return self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
-
 
 def _certain_cuts(added_tokens: list[bytes]) -> np.ndarray:
     """For each pair of bytes, where a text can be cut so that its two sides are encoded independently."""
-    cuts = np.full((256, 256), _NO_CUT, np.uint8)
+    cuts = np.full((256, 256), NO_CUT, np.uint8)
     letters, marks, blanks = (list(own.encode()) for own in (string.ascii_letters, string.punctuation, "\t\n\r"))
-    cuts[np.ix_(letters, marks + blanks)] = cuts[np.ix_(marks, blanks)] = _CUT_BETWEEN
-    cuts[ord(" ")] = _CUT_BEFORE
-    cuts[ord(" "), list(_SPACE_LEADS)] = _NO_CUT
+    cuts[np.ix_(letters, marks + blanks)] = cuts[np.ix_(marks, blanks)] = CUT_BETWEEN
+    cuts[ord(" ")] = CUT_BEFORE
+    cuts[ord(" "), list(_SPACE_LEADS)] = NO_CUT
     for token in added_tokens:
         for pair in pairwise(b" " + token):
-            cuts[pair] = _NO_CUT
+            cuts[pair] = NO_CUT
     return cuts
 
 

@@ -1,14 +1,18 @@
 """Small inputs for the training-data tests. All their text is made up."""
 
 import random
+import re
+from collections import Counter
 from collections.abc import Iterable
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from termloom.llm.vocabulary import read_tokenizer
+from termloom.llm.vocabulary import read_tokenizer, tokenizer_path
 from tests.support import table
 
 ODD_TEXTS = [
@@ -63,3 +67,44 @@ def tricky_texts(n_texts: int) -> list[str]:
     ]
     chance = random.Random(0)
     return ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(n_texts)]
+
+
+def both_tokenizations(texts: list[str | None]) -> Iterable[list[list[tuple[int, bytes]]]]:
+    """The ids and bytes of each text's tokens, straight from the two libraries; none unless both spell it."""
+    byte_level = Tokenizer.from_str(read_tokenizer())
+    byte_level.encode_special_tokens = True
+    pieces = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    spare = count(256)
+    byte_of = {chr(own if chr(own).isprintable() and own != 32 else next(spare)): own for own in range(256)}
+
+    def piece_bytes(piece: str) -> bytes:
+        return bytes.fromhex(piece[3:5]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+
+    for text in texts:
+        encoded = byte_level.encode(f" {text}", add_special_tokens=False)
+        a = [(number, bytes(map(byte_of.get, token))) for number, token in zip(encoded.ids, encoded.tokens)]
+        b = [(number, piece_bytes(pieces.id_to_piece(number))) for number in pieces.encode(text or "")]
+        is_sound = all(b"".join(spelling for _, spelling in side) == f" {text}".encode() for side in (a, b))
+        yield [a, b] if is_sound else [[], []]
+
+
+def aligned_by_bytes(texts: list[str | None]) -> list[tuple]:
+    """``n_a, n_b, n_groups, n_links, groups, links, n_best, count_sum``, from the two tokens over every byte."""
+    described, counts, most = [], Counter(), Counter()
+    for a, b in both_tokenizations(texts):
+        links = sorted(set(zip(*([place for place, (_, own) in enumerate(side) for _ in own] for side in (a, b)))))
+        groups = []
+        for before, (left, right) in zip([(-1, -1), *links], links):
+            if left != before[0] and right != before[1]:
+                groups.append(({}, {}))
+            groups[-1][0][left], groups[-1][1][right] = str(a[left][0]), str(b[right][0])
+        written = ";".join("|".join(",".join(side.values()) for side in group) for group in groups)
+        pairs = [(a[left][0], b[right][0]) for left, right in links]
+        described.append(((len(a), len(b), len(groups), len(links), written, links), pairs))
+        counts.update(pairs)
+    for (_, b_id), n_links in counts.items():
+        most[b_id] = max(most[b_id], n_links)
+    return [
+        (*row, sum(counts[pair] == most[pair[1]] for pair in pairs), sum(counts[pair] for pair in pairs))
+        for row, pairs in described
+    ]
