@@ -5,13 +5,16 @@
 | ``main_text`` | Extracts the article from web pages |
 | ``language`` | Tells the language of web pages |
 | ``quality`` | Scores documents with a classifier learnt from labels |
+| ``toxicity`` | Scores documents and finds their offending sentences, learning from document labels |
 | ``jaccard_join`` | Finds and removes near duplicates |
 | ``decontamination`` | Finds and removes documents that quote a benchmark |
 | ``token_counts`` | Counts the tokens of a byte-level BPE vocabulary |
+| ``cross_tokenizer`` | Aligns the tokens of two tokenizers |
 | ``mixing`` | Samples and repeats documents until the sources have target weights |
 | ``sharding`` | Cuts a corpus into contiguous shards of equal size |
 | ``token_files`` | Writes and reads compressed token ids |
 | ``vector_search`` | Finds the largest inner products exactly |
+| ``whitening`` | Decorrelates embeddings and scales them to unit variance |
 
 Spark partitions, shuffles and joins the rows; inside a task the operators work on Arrow batches with NumPy.
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.boosting import BoostedTrees
 from termloom.llm.columns import byte_count, word_count
+from termloom.llm.cross_tokenizer import TokenizerPair
 from termloom.llm.decontamination import find_contamination
 from termloom.llm.jaccard_join import JaccardJoin
 from termloom.llm.language import identify_languages, train_text_model
@@ -14,7 +15,10 @@ from termloom.llm.quality import score_quality, train_quality_model
 from termloom.llm.sharding import assign_shards, record_bytes
 from termloom.llm.token_counts import count_tokens
 from termloom.llm.token_files import read_token_files, write_token_files
+from termloom.llm.toxicity import score_toxicity, train_toxicity_model
 from termloom.llm.vector_search import quantize, top_k_search
+from termloom.llm.vectors import is_finite, whole_steps
+from termloom.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 from termloom.sources.files import literal
 from termloom.workspace import materialize, scratch_path
 
@@ -24,6 +28,10 @@ QUALITY_THRESHOLD = 0.3
 N_FOLDS = 5
 N_SHARDS = 40
 CONTEXT_TOKENS = 512
+STEPS_PER_UNIT = 64
+ZERO_POINT = 1_000_000
+N_COMPONENTS = 32
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,9 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
-def is_held_out() -> Column:
+def is_held_out(n_folds: int = N_FOLDS, fold: int = 0) -> Column:
     """Whether a document's label is kept for testing."""
-    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> BoostedTrees:
@@ -124,3 +132,44 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_table(spark, data_dir, "documents"))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", byte_count().alias("n_bytes"), "n_tokens", over_limit)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, in steps of 1/64 above a zero point of a million, on each of 32 whitened components."""
+    steps = F.transform(whole_steps("embedding", STEPS_PER_UNIT), lambda step: step + ZERO_POINT)
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = materialize(embeddings.select("vec_id", steps.alias("vector")))
+    whitening = fit_whitening(vectors, N_COMPONENTS)
+    whitened = whiten(vectors, whitening).withColumn("deviation", scaled_deviation(vectors))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.n_rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained)[F.col("index")].alias("explained"),
+        F.lit(identity_error(vectors, whitening)).alias("identity_error"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    pair = TokenizerPair(spark)
+    tokens = materialize(pair.encode(read_table(spark, data_dir, "documents")))
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = pair.score(tokens, materialize(pair.count_links(tokens)), *sizes, digest, details=["groups"])
+    return scored.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that never saw the held-out quarter's labels, and its offending sentences."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), is_held_out(4, fold=2)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model, TOXICITY_THRESHOLD).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+        F.size("offending").cast("long").alias("n_offending"),
+    )

@@ -1,5 +1,6 @@
 """The queries on whole sample tables, against SQL or plain Python, and on empty tables."""
 
+import hashlib
 import html
 import re
 import zlib
@@ -12,7 +13,7 @@ import pytest
 import corpus_pipeline
 from termloom.llm import queries, queries_sql
 from termloom.workspace import materialize
-from tests.llm.support import CLASHING, ODD_TEXTS, library_ids, with_clashes
+from tests.llm.support import CLASHING, ODD_TEXTS, aligned_by_bytes, library_ids, with_clashes
 from tests.support import assert_matches_sql, data_folder, rows, sorted_rows, table
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
@@ -95,6 +96,57 @@ def test_quality_on_the_held_out_labels(spark, folder):
     assert np.mean((scores.predicted == scores.quality)[scores.held_out]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "query, n_folds, fold", [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)], ids=["quality", "toxic"]
+)
+def test_held_out_labels_change_no_score(spark, folder, tmp_path, query, n_folds, fold):
+    def is_held_out(doc_ids: pd.Series) -> list[bool]:
+        return [zlib.crc32(str(doc_id).encode()) % n_folds == fold for doc_id in doc_ids]
+
+    labels = frame(folder, "labels")
+    labels[is_held_out(labels.index)] ^= 1
+    labels.reset_index().to_parquet(tmp_path / "labels.parquet")
+    frame(folder, "documents").assign(lang="xx", source="any").reset_index().to_parquet(tmp_path / "documents.parquet")
+    scores = sorted_rows(query(spark, folder))
+    assert scores == sorted_rows(query(spark, str(tmp_path)))
+    assert [row[1] for row in scores] == is_held_out(frame(folder, "documents").index)
+    assert all(predicted == (score >= 0.3) for _, _, score, predicted, *_ in scores)
+
+
+def test_toxicity_on_the_held_out_labels(spark):
+    larger = data_folder("sf0.1")
+    scores = queries.toxicity_scores(spark, larger).toPandas().join(frame(larger, "labels"), "doc_id", "inner")
+    caught = scores[scores.held_out].groupby("toxic").predicted.mean()
+    assert caught[0] <= 0.02
+    assert caught[1] >= 0.85
+
+
+def test_whitened_embeddings_equal_the_eigenvectors_of_the_exact_covariance(spark, folder):
+    steps = np.floor(64 * np.stack(frame(folder, "embeddings").embedding).astype(float)).astype(np.int64) + 10**6
+    n_rows = len(steps)
+    scaled = n_rows * steps - steps.sum(axis=0)
+    variances, axes = (part[..., ::-1] for part in np.linalg.eigh(scaled.T @ scaled / n_rows**3))
+    expected = (scaled / n_rows @ axes / np.sqrt(variances))[:, :32]
+
+    found = queries.whitened_embeddings(spark, folder).toPandas().pivot(index="vec_id", columns="component")
+    assert found.whitened.columns.tolist() == list(range(1, 33))
+    whitened = found.whitened.to_numpy()
+    np.testing.assert_allclose(whitened * np.sign((whitened * expected).sum(axis=0)), expected, atol=1e-9)
+    np.testing.assert_allclose(found.explained.drop_duplicates(), [variances[:32] / variances.sum()], rtol=1e-12)
+    assert (found.deviation.to_numpy() == (scaled**2).sum(axis=1, keepdims=True)).all()
+    assert (found.n.to_numpy() == n_rows).all()
+    assert 0 < found.identity_error.to_numpy().max() < 1e-12
+
+
+def test_token_alignments_equal_brute_force(spark, folder):
+    texts = frame(folder, "documents").text
+    expected = [
+        (doc_id, *sizes, n_best, count_sum, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for doc_id, (*sizes, groups, _, n_best, count_sum) in zip(texts.index, aligned_by_bytes(texts.tolist()))
+    ]
+    assert sorted_rows(queries.token_alignments(spark, folder)) == expected
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -105,6 +157,9 @@ def test_quality_on_the_held_out_labels(spark, folder):
         queries.byte_balanced_shards,
         queries.page_languages,
         queries.nearest_embeddings,
+        queries.whitened_embeddings,
+        queries.token_alignments,
+        queries.toxicity_scores,
         corpus_pipeline.run,
     ],
 )
