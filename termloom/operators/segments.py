@@ -47,11 +47,16 @@ def _with_segments(items: DataFrame, hot_keys: DataFrame, key: str, member: str,
     return others.unionByName(hot.select(*others.columns))
 
 
+def is_segmented(packed: DataFrame) -> bool:
+    """Whether any list takes several rows."""
+    return "segment" in packed.columns and not packed.where(F.col("segment") > 0).isEmpty()
+
+
 def continued(packed: DataFrame, key: str) -> DataFrame | None:
     """The keys that have several segments, each with its ``last_segment``; None if there are none."""
-    if "segment" not in packed.columns or (later := packed.where(F.col("segment") > 0)).isEmpty():
+    if not is_segmented(packed):
         return None
-    return materialize(later.groupBy(key).agg(F.max("segment").alias("last_segment")))
+    return materialize(packed.where(F.col("segment") > 0).groupBy(key).agg(F.max("segment").alias("last_segment")))
 
 
 def join_pieces(pieces: DataFrame, key: str, text: str, separator: str, sums: Sequence[str] = ()) -> DataFrame:

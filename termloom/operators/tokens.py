@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from termloom.functions import text
 
+# What stands for a line among its words. It is no word, and no line of a word list can equal it.
+LINE_MARK = "\n"
+
 
 def union_corpora(*corpora: DataFrame) -> DataFrame:
     """Several corpora with the same columns as one. Nothing is de-duplicated."""
@@ -63,6 +66,16 @@ def tokenize(corpus: DataFrame, case_sensitive: bool = False, mode: str = "ascii
     return keep_words(split_fragments(folded), mode)
 
 
+def tokenize_marking_lines(lines: DataFrame, case_sensitive: bool = False, mode: str = "ascii") -> DataFrame:
+    """:func:`tokenize` for single non-null lines, with a ``LINE_MARK`` for each.
+
+    Whatever counts the words then counts the lines too, in the same pass and just as exactly when tasks run twice.
+    """
+    line = F.col("text") if case_sensitive else F.lower("text")
+    words = text.words(line) if mode == "ascii" else F.filter(text.fragments(line), lambda own: text.is_word(own, mode))
+    return lines.withColumn("word", F.explode(F.array_append(words, LINE_MARK))).drop("text")
+
+
 def words_in_order(sequences: DataFrame) -> DataFrame:
     """One row per element of the array ``words``: the ``word``, its ``index`` from 0, and the array.
 

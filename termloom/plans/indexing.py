@@ -1,4 +1,4 @@
-"""The jobs that build an index and write it out."""
+"""The jobs that build an index and write it out. Each publishes its output folder whole or not at all."""
 
 import logging
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.counts import STOP_WORD_THRESHOLD
+from termloom.operators.counts import STOP_WORD_THRESHOLD, frequent_words
 from termloom.operators.index import (
     build_inverted_index,
     build_postings,
@@ -19,8 +19,10 @@ from termloom.operators.index_forms import N_SHARDS, assign_shards, shard_manife
 from termloom.operators.layouts import UNSAFE_IN_FREQUENCY_INDEX, UNSAFE_IN_INDEX
 from termloom.operators.stats import doc_sizes
 from termloom.operators.word_lists import remove_stopwords
-from termloom.plans.text_input import TOTALS, TextInput, TextOptions
+from termloom.plans.text_input import TOTALS, Tally, TextInput, TextOptions
 from termloom.sources import files
+from termloom.sources.long_lines import require_reachable
+from termloom.sources.publishing import Draft, publishing
 from termloom.sources.results import (
     read_table,
     read_word_list,
@@ -63,20 +65,21 @@ def run_inverted_index(
     ``unnumbered_text`` and ``index_text``, and the ``unsafe_names`` that readers of those would split.
     The table at ``sizes`` is replaced.
     """
-    files.require_absent(spark, output)
     files.require_no_file(spark, sizes)
     source = TextInput(spark, inputs, options, stop_list, [output, sizes])
     stopwords = read_word_list(spark, stop_list, allow_missing_stop_list)
-    with temporary_tables(spark):
-        postings = materialize(source.postings(stopwords))
-        with cached(inverted_index(postings, stored=True, numbered=True)) as index:
-            write_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", presorted=True)
-            write_index(index, f"{output}/{INDEX}", presorted=True)
+    if text:
+        require_reachable(spark, output)
+    with temporary_tables(spark), publishing(spark, output) as draft:
+        tally = source.tally_postings(stopwords)
+        with cached(inverted_index(tally.words, stored=True, numbered=True)) as index:
+            write_index(index.drop("word_id"), draft / UNNUMBERED, presorted=True)
+            write_index(index, draft / INDEX, presorted=True)
             if text:
-                _write_index_texts(index, postings, output)
-        write_doc_sizes(doc_sizes(source.corpus), sizes)
+                _write_index_texts(index, tally.words, draft)
         if report_totals:
-            _report_totals(source, "inverted_index", postings, output)
+            _report_totals(source, "inverted_index", tally, draft)
+        write_doc_sizes(doc_sizes(source.corpus), draft.place_of(sizes))
 
 
 def run_frequency_index(
@@ -94,18 +97,16 @@ def run_frequency_index(
     table ``index``, all in word order. The table ``unsafe_names`` lists any documents whose names only
     that table can give back.
     """
-    files.require_absent(spark, output)
     source = TextInput(spark, inputs, options, stop_list, [output])
     stopwords = read_word_list(spark, stop_list, allow_missing_stop_list)
-    with temporary_tables(spark):
-        postings = materialize(source.postings(stopwords))
-        with cached(frequency_index(postings, stored=True, numbered=True)) as index:
-            write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
-            write_frequency_index(index.drop("word_id"), f"{output}/{UNNUMBERED}", "text", presorted=True)
-            write_frequency_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
-        list_unsafe_names(postings, UNSAFE_IN_FREQUENCY_INDEX, f"{output}/{UNSAFE_NAMES}")
+    require_reachable(spark, output)
+    with temporary_tables(spark), publishing(spark, output) as draft:
+        tally = source.tally_postings(stopwords)
+        with cached(frequency_index(tally.words, stored=True, numbered=True)) as index:
+            write_numbered_frequencies(index, tally.words, draft)
+            write_frequency_index(index.drop("word_id"), draft / UNNUMBERED, "text", presorted=True)
         if report_totals:
-            _report_totals(source, "frequency_index", postings, output)
+            _report_totals(source, "frequency_index", tally, draft)
 
 
 def run_publish_text(
@@ -123,16 +124,23 @@ def run_publish_text(
     ``output`` gets ``unnumbered_text`` and ``index_text``, and the table ``unsafe_names`` of the documents
     whose names readers of that layout would split.
     """
-    files.require_absent(spark, output)
     source = TextInput(spark, inputs, options, stop_list, [output])
-    with temporary_tables(spark):
-        postings = materialize(source.postings())
-        write_word_list(split_off_stop_words(postings, threshold)[0], stop_list)
+    require_reachable(spark, output)
+    with temporary_tables(spark), publishing(spark, output) as draft:
+        (postings, lines), stop_list = source.tally_postings(), draft.place_of(stop_list)
+        write_word_list(frequent_words(word_stats(postings), threshold), stop_list)
         postings = remove_stopwords(postings, materialize(read_word_list(spark, stop_list)))
         with cached(inverted_index(postings, stored=True, numbered=True)) as index:
-            _write_index_texts(index, postings, output)
+            _write_index_texts(index, postings, draft)
             if report_totals:
-                source.report_totals("publish_text", word_stats(postings), index, f"{output}/{TOTALS}")
+                source.report_totals("publish_text", lines, word_stats(postings), index, draft / TOTALS)
+
+
+def write_numbered_frequencies(index: DataFrame, postings: DataFrame, draft: Draft) -> None:
+    """Write the sorted frequency index of ``postings`` as ``index`` and ``index_text``, with its ``unsafe_names``."""
+    write_frequency_index(index, draft / INDEX, presorted=True)
+    write_frequency_index(index, draft / INDEX_TEXT, "text", presorted=True)
+    list_unsafe_names(postings, UNSAFE_IN_FREQUENCY_INDEX, draft / UNSAFE_NAMES)
 
 
 def list_unsafe_names(postings: DataFrame, pattern: str, path: str) -> None:
@@ -142,25 +150,23 @@ def list_unsafe_names(postings: DataFrame, pattern: str, path: str) -> None:
         log.warning("%d document names can't be read back from the text layout; they are listed in %s", n_unsafe, path)
 
 
-def _write_index_texts(index: DataFrame, postings: DataFrame, output: str) -> None:
+def _write_index_texts(index: DataFrame, postings: DataFrame, draft: Draft) -> None:
     for name, rows in ((UNNUMBERED_TEXT, index.drop("word_id")), (INDEX_TEXT, index)):
-        write_index(rows, f"{output}/{name}", "text", presorted=True, allow_spaces=True)
-    list_unsafe_names(postings, UNSAFE_IN_INDEX, f"{output}/{UNSAFE_NAMES}")
+        write_index(rows, draft / name, "text", presorted=True, allow_spaces=True)
+    list_unsafe_names(postings, UNSAFE_IN_INDEX, draft / UNSAFE_NAMES)
 
 
-def _report_totals(source: TextInput, job: str, postings: DataFrame, output: str) -> None:
-    written = read_table(postings.sparkSession, f"{output}/{INDEX}")
-    source.report_totals(job, word_stats(postings), written, f"{output}/{TOTALS}")
+def _report_totals(source: TextInput, job: str, tally: Tally, draft: Draft) -> None:
+    written = read_table(draft.spark, draft / INDEX)
+    source.report_totals(job, tally.lines, word_stats(tally.words), written, draft / TOTALS)
 
 
 def index_corpus(corpus: DataFrame, output: str, stop_list: str, threshold: int = STOP_WORD_THRESHOLD) -> None:
     """Find the stop words of a corpus table and write its frequency ``index``, tokenizing only once."""
-    files.require_absent(corpus.sparkSession, output)
-    with temporary_tables(corpus.sparkSession):
+    with temporary_tables(corpus.sparkSession), publishing(corpus.sparkSession, output) as draft:
         stop_words, postings = split_off_stop_words(build_postings(corpus), threshold)
-        write_word_list(stop_words, stop_list)
-        index = frequency_index(postings, stored=True, numbered=True)
-        write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
+        write_frequency_index(frequency_index(postings, stored=True, numbered=True), draft / INDEX, presorted=True)
+        write_word_list(stop_words, draft.place_of(stop_list))
 
 
 def export_text_index(corpus: DataFrame, stopwords: DataFrame | None, output: str) -> None:
@@ -169,11 +175,12 @@ def export_text_index(corpus: DataFrame, stopwords: DataFrame | None, output: st
     That layout can't hold names with white space. Such documents are left out and listed in the
     table ``rejected_docs``.
     """
-    files.require_absent(corpus.sparkSession, output)
-    unfit = F.col("doc").rlike(UNSAFE_IN_INDEX)
-    with temporary_tables(corpus.sparkSession), cached(build_inverted_index(corpus.where(~unfit), stopwords)) as index:
-        write_index(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
-    write_table(corpus.where(unfit).select("doc").distinct(), f"{output}/{REJECTED_DOCS}")
+    spark, unfit = corpus.sparkSession, F.col("doc").rlike(UNSAFE_IN_INDEX)
+    require_reachable(spark, output)
+    with temporary_tables(spark), publishing(spark, output) as draft:
+        with cached(build_inverted_index(corpus.where(~unfit), stopwords)) as index:
+            write_index(index, draft / INDEX_TEXT, "text", presorted=True)
+        write_table(corpus.where(unfit).select("doc").distinct(), draft / REJECTED_DOCS)
 
 
 def write_shards(postings: DataFrame, output: str, n_shards: int = N_SHARDS) -> DataFrame:
@@ -183,9 +190,9 @@ def write_shards(postings: DataFrame, output: str, n_shards: int = N_SHARDS) ->
     what was really written, and is returned.
     """
     spark = postings.sparkSession
-    files.require_absent(spark, output)
-    with temporary_tables(spark):
+    with temporary_tables(spark), publishing(spark, output) as draft:
         sharded = assign_shards(postings, n_shards)
-        sharded.orderBy("shard", "word", "doc").write.partitionBy("shard").parquet(f"{output}/{SHARDS}")
-    written = spark.read.schema(sharded.schema).parquet(files.literal(f"{output}/{SHARDS}"))
-    return write_table(shard_manifest(written), f"{output}/{MANIFEST}")
+        sharded.orderBy("shard", "word", "doc").write.partitionBy("shard").parquet(draft / SHARDS)
+        written = spark.read.schema(sharded.schema).parquet(files.literal(draft / SHARDS))
+        write_table(shard_manifest(written), draft / MANIFEST)
+    return read_table(spark, f"{output}/{MANIFEST}")

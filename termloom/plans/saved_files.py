@@ -19,6 +19,8 @@ from termloom.operators.word_lists import remove_stopwords
 from termloom.plans.indexing import INDEX, INDEX_TEXT
 from termloom.plans.stop_words import COUNTS, STOP_WORDS
 from termloom.sources import files
+from termloom.sources.long_lines import require_reachable
+from termloom.sources.publishing import publishing
 from termloom.sources.results import read_table, write_counts, write_frequency_index, write_index, write_table
 from termloom.sources.snapshots import new_snapshot
 from termloom.sources.text_files import read_numbered_lines, write_lines
@@ -62,20 +64,20 @@ def run_rank_counts(
     A run without stop words gets an empty list. Returns the ranked stop words of all runs.
     """
     run_id = F.regexp_replace(parent_folder("path"), r"\Arun_id=", "")
-    with temporary_tables(spark):
-        lines = read_numbered_lines(spark, runs).withColumn("run_id", run_id)
-        ranked = pin(saved_runs.rank_run_counts(screen(layouts.parse_counts(lines), output, strict), threshold))
-    ordered = ranked.sortWithinPartitions("run_id", "place")
     run_names = [name for name in files.names_in(spark, runs, "[^_.]*") if files.is_folder(spark, f"{runs}/{name}")]
 
-    def write_by_run(path: str, *fields: str) -> None:
+    def write_by_run(ranked: DataFrame, path: str, *fields: str) -> None:
+        ordered = ranked.sortWithinPartitions("run_id", "place")
         write_lines(ordered.select("run_id", *fields), path, folder_by=["run_id"])
         for name in run_names:
             files.make_folder(spark, f"{path}/run_id={files.partition_name(spark, name.removeprefix('run_id='))}")
 
-    write_by_run(f"{output}/{STOP_WORDS}", "word", "freq")
-    with new_snapshot(spark, stop_lists) as folder:
-        write_by_run(folder, "word")
+    with temporary_tables(spark), publishing(spark, output) as draft:
+        lines = read_numbered_lines(spark, runs).withColumn("run_id", run_id)
+        ranked = pin(saved_runs.rank_run_counts(screen(layouts.parse_counts(lines), draft.folder, strict), threshold))
+        write_by_run(ranked, draft / STOP_WORDS, "word", "freq")
+        with new_snapshot(spark, draft.place_of(stop_lists)) as folder:
+            write_by_run(ranked, folder, "word")
     return ranked
 
 
@@ -96,23 +98,25 @@ def run_number_index(
     """
     if not (unnumbered or numbered or tables):
         raise ValueError("At least one input path is needed")
-    files.require_absent(spark, output)
+    require_reachable(spark, output)
     parse = partial(layouts.parse_frequency_index, commas_in_names=True) if with_tf else layouts.parse_index
     write = write_frequency_index if with_tf else partial(write_index, allow_spaces=True)
     parts = [read_table(spark, path) for path in tables]
-    with temporary_tables(spark):
+    with temporary_tables(spark), publishing(spark, output) as draft:
         if unnumbered or numbered:
-            parts.append(layouts.valid_lines(screen(parse(_index_lines(spark, unnumbered, numbered)), output, strict)))
+            parsed = screen(parse(_index_lines(spark, unnumbered, numbered)), draft.folder, strict)
+            parts.append(layouts.valid_lines(parsed))
         entries = reduce(DataFrame.union, (part.select("word", "postings" if with_tf else "docs") for part in parts))
         with cached(merge_index_entries(entries, numbered=True)) as index:
-            write(index, f"{output}/{INDEX}", presorted=True)
-            write(index, f"{output}/{INDEX_TEXT}", "text", presorted=True)
+            write(index, draft / INDEX, presorted=True)
+            write(index, draft / INDEX_TEXT, "text", presorted=True)
 
 
 def merge_count_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Add up the count lines (``run_id, line``) of many runs into ``counts``, and return the totals."""
-    totals = materialize(saved_runs.merge_run_counts(screen(layouts.parse_counts(lines), output, strict)))
-    write_counts(totals, f"{output}/{COUNTS}")
+    with publishing(lines.sparkSession, output) as draft:
+        totals = materialize(saved_runs.merge_run_counts(screen(layouts.parse_counts(lines), draft.folder, strict)))
+        write_counts(totals, draft / COUNTS)
     return totals
 
 
@@ -123,11 +127,11 @@ def merge_with_corpus(
 
     A document of the corpus replaces whatever was saved under its name.
     """
-    with temporary_tables(corpus.sparkSession):
-        parsed = screen(layouts.parse_frequency_index(lines), output, strict)
+    with temporary_tables(corpus.sparkSession), publishing(corpus.sparkSession, output) as draft:
+        parsed = screen(layouts.parse_frequency_index(lines), draft.folder, strict)
         postings = saved_runs.overlay_postings(parsed, build_postings(corpus), corpus)
         index = frequency_index(remove_stopwords(postings, stopwords), numbered=True)
-        write_frequency_index(index, f"{output}/{INDEX}", presorted=True)
+        write_frequency_index(index, draft / INDEX, presorted=True)
 
 
 def _index_lines(spark: SparkSession, unnumbered: Sequence[str], numbered: Sequence[str]) -> DataFrame:

@@ -3,19 +3,21 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
 from termloom.operators.counts import word_count
-from termloom.operators.index import build_postings
-from termloom.operators.tokens import tokenize
-from termloom.operators.word_lists import skip_words
+from termloom.operators.index import term_frequency
+from termloom.operators.tokens import LINE_MARK, tokenize, tokenize_marking_lines
+from termloom.operators.word_lists import remove_stopwords, skip_words
 from termloom.sources import files
 from termloom.sources.balance import balanced_files
 from termloom.sources.results import read_word_list, write_table
 from termloom.sources.text_files import CorpusFiles
+from termloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,13 @@ class TextOptions:
     recursive: bool = False
 
 
+class Tally(NamedTuple):
+    """What one pass over the text stored: its counts or postings of ``words``, and ``n_lines`` by the same keys."""
+
+    words: DataFrame
+    lines: DataFrame
+
+
 class TextInput:
     """Files and folders of text, opened with options. A bad path fails here, before any output.
 
@@ -53,31 +62,35 @@ class TextInput:
                 if f"{files.qualified(spark, output)}/".startswith(roots):
                     raise OutputInCorpusError(f"Subfolders are read, so no output may lie in an input: {output}")
         word_lists = [path for path in (stop_list, options.skip_file) if path is not None]
-        self._files = CorpusFiles(spark, paths, options.recursive, word_lists)
-        self.corpus = balanced_files(self._files.lines())
+        self.files = CorpusFiles(spark, paths, options.recursive, word_lists)
+        self.corpus = balanced_files(self.files.lines())
         self._options = options
         self._skip = None if options.skip_file is None else read_word_list(spark, options.skip_file)
 
-    def counts(self) -> DataFrame:
-        """The count of every word that isn't skipped."""
-        tokens = tokenize(self.corpus, self._options.case_sensitive, self._options.mode)
-        return skip_words(word_count(tokens), self._skip)
-
     def postings(self, stopwords: DataFrame | None = None) -> DataFrame:
         """The postings of every word that is neither skipped nor a stop word."""
-        return build_postings(self.corpus, stopwords, self._skip, self._options.case_sensitive, self._options.mode)
+        tokens = tokenize(self.corpus, self._options.case_sensitive, self._options.mode)
+        return remove_stopwords(skip_words(term_frequency(tokens), self._skip), stopwords)
+
+    def tally_counts(self) -> Tally:
+        """The count of every word that isn't skipped, and that of the lines."""
+        return self._tally(word_count(self._marked_tokens()), "freq")
+
+    def tally_postings(self, stopwords: DataFrame | None = None) -> Tally:
+        """The :meth:`postings`, and the lines of each ``doc``."""
+        return self._tally(remove_stopwords(term_frequency(self._marked_tokens()), stopwords), "tf")
 
-    def report_totals(self, job: str, kept: DataFrame, written: DataFrame, path: str) -> None:
-        """Log, and store at ``path``, what a job read, the counts that it ``kept``, and what it has ``written``.
+    def report_totals(self, job: str, lines: DataFrame, kept: DataFrame, written: DataFrame, path: str) -> None:
+        """Log, and store at ``path``, a job's tallied ``lines``, the counts it ``kept``, and what it has ``written``.
 
-        A file is known by its folder's name and its own, and counts even if it is empty. The totals are counted
-        from the files and the finished output, so tasks that ran twice can't inflate them.
+        A file is known by its full path, and counts even if it is empty. The totals come from the listing and from
+        stored tables, so they take no pass over the text, and tasks that ran twice can't inflate them.
         """
         listing = next((name for name in ("docs", "postings") if name in written.columns), None)
         n_tokens, n_words = kept.agg(total("freq"), F.count("*")).first()
         read = {
-            "n_files": self._files.names().distinct().count(),
-            "n_lines": self._files.lines().count(),
+            "n_files": self.files.listing().count(),
+            "n_lines": lines.agg(total("n_lines")).first()[0],
             "n_tokens": n_tokens,
             "n_words": n_words,
         }
@@ -88,3 +101,10 @@ class TextInput:
             (total(F.size(listing)) if listing else F.lit(None)).cast("long").alias("n_postings"),
         )
         log.info("Totals: %s", write_table(totals, path).first().asDict())
+
+    def _marked_tokens(self) -> DataFrame:
+        return tokenize_marking_lines(self.corpus, self._options.case_sensitive, self._options.mode)
+
+    def _tally(self, counted: DataFrame, count: str) -> Tally:
+        stored, is_line = materialize(skip_words(counted, self._skip)), F.col("word") == LINE_MARK
+        return Tally(stored.where(~is_line), stored.where(is_line).drop("word").withColumnRenamed(count, "n_lines"))

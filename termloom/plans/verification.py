@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.index import flat_postings
 from termloom.plans.text_input import TextInput, TextOptions
-from termloom.sources import files
+from termloom.sources.publishing import publishing
 from termloom.sources.results import read_table, read_word_list, write_table
 
 log = logging.getLogger(__name__)
@@ -41,11 +41,11 @@ def verify_index(index: str, postings: DataFrame, output: str) -> DataFrame:
     only read.
     """
     spark = postings.sparkSession
-    files.require_absent(spark, output)
-    findings = write_table(compare_postings(flat_postings(read_table(spark, index)), postings), f"{output}/{FINDINGS}")
-    summary = findings.agg(*(F.count_if(F.col("finding") == kind).alias(kind) for kind in KINDS))
-    log.info("Postings of %s: %s", index, write_table(summary, f"{output}/{SUMMARY}").first().asDict())
-    return findings
+    with publishing(spark, output) as draft:
+        findings = write_table(compare_postings(flat_postings(read_table(spark, index)), postings), draft / FINDINGS)
+        summary = findings.agg(*(F.count_if(F.col("finding") == kind).alias(kind) for kind in KINDS))
+        log.info("Postings of %s: %s", index, write_table(summary, draft / SUMMARY).first().asDict())
+    return read_table(spark, f"{output}/{FINDINGS}")
 
 
 def run_verify_index(

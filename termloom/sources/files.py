@@ -10,6 +10,8 @@ from pathlib import Path
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_UNFINISHED = "/.unfinished-"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
@@ -33,10 +35,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def address(spark: SparkSession, path: str) -> str:
-    """The percent-encoded form in which a scan's ``_metadata.file_path`` spells ``path``."""
+def unmounted(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount table."""
     system, location = locate(spark, path)
-    return locate(spark, system.makeQualified(location).toUri().toString())[1].toString()
+    return system.resolvePath(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -87,10 +89,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, failing if ``target`` exists."""
+    require_absent(spark, target)
+    system, old = locate(spark, source)
+    if not system.rename(old, locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def is_unfinished(path: str) -> bool:
+    """Whether ``path`` lies in a :func:`folder_beside`."""
+    return _UNFINISHED in path
+
+
 @contextmanager
 def folder_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """The path of a new hidden folder next to ``path``. That folder is removed when the block ends."""
-    folder = f"{qualified(spark, path).rpartition('/')[0]}/.unfinished-{uuid.uuid4().hex}"
+    folder = f"{qualified(spark, path).rpartition('/')[0]}{_UNFINISHED}{uuid.uuid4().hex}"
     try:
         yield folder
     finally:

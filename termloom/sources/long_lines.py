@@ -1,47 +1,101 @@
-"""Writing text lines that are too long to be held in one row."""
+"""The sink of the text indexes, whose lines may be too long to be held in one row.
+
+Spark's text writer ends a line after every row, so tasks stream the pieces of their lines through Arrow's file
+systems instead. They do so for an index of any size: a destination that works for a trial works for the full corpus.
+
+Each attempt of a task writes a file of its own. Once the job has succeeded, the attempts that Spark accepted are
+renamed to part files and the folder is published. Those of lost or speculative tasks never are.
+"""
 
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.layouts import FIELD_SEPARATOR
+from termloom.operators.segments import is_segmented
 from termloom.sources import files
+from termloom.sources.publishing import publishing
+
+_RENAMING_THREADS = 16
+
+
+class UnreachableDestinationError(OSError):
+    """Tasks have no way to stream text to a destination."""
 
 
-def write_pieced_lines(pieces: DataFrame, path: str, separator: str) -> None:
-    """Write ``word, segment, postings`` to a new folder as one line per word, in word order.
+def require_reachable(spark: SparkSession, path: str) -> None:
+    """Raise :class:`UnreachableDestinationError` unless lines can be written at ``path``. Call it before indexing."""
+    with files.folder_beside(spark, path) as folder:
+        _open_to_tasks(spark, folder)
 
-    A word's pieces are streamed into its line one after another, with ``separator`` between them. Spark's text
-    writer ends a line after every row, so the tasks write through Arrow's file systems instead. A part file
-    gets its name only when it is complete, which makes a retry harmless.
+
+def write_pieced_lines(pieces: DataFrame, path: str, separator: str, presorted: bool = False) -> None:
+    """Publish ``word, postings`` as the new folder ``path``, whose part files hold one line per word in word order.
+
+    If there is a ``segment``, a word's pieces follow each other in its line, with ``separator`` between them.
+    ``presorted`` pieces that are whole lines need no shuffle.
     """
     spark = pieces.sparkSession
-    files.require_absent(spark, path)
-    files.make_folder(spark, path)
-    address = quote(re.sub(r"\As3[an]:", "s3:", files.qualified(spark, path)), safe=":/@")
+    with publishing(spark, path) as draft, files.folder_beside(spark, draft.folder) as attempts:
+        address = _open_to_tasks(spark, attempts)
+        accepted = _write_attempts(_line_parts(pieces, separator, presorted), address).collect()
+
+        def commit(attempt: Row) -> None:
+            files.rename(spark, f"{attempts}/{attempt.name}", draft / f"part-{attempt.partition:08d}.txt")
+
+        files.make_folder(spark, draft.folder)
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(commit, accepted))
 
-    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (text.as_buffer() for batch in batches for text in batch["text"])
+
+def _line_parts(pieces: DataFrame, separator: str, presorted: bool) -> DataFrame:
+    """The ``text`` in order, with every line in one partition. A line feed goes before each line."""
+    is_in_place = presorted and not is_segmented(pieces)
+    if "segment" not in pieces.columns:
+        pieces = pieces.withColumn("segment", F.lit(0))
+    if not is_in_place:
+        pieces = pieces.repartitionByRange("word").sortWithinPartitions("word", "segment")
+    opening = F.when(F.col("segment") == 0, F.concat(F.lit("\n"), "word", F.lit(FIELD_SEPARATOR))).otherwise(separator)
+    return pieces.select(F.concat(opening, "postings").alias("text"))
+
+
+def _write_attempts(parts: DataFrame, address: str) -> DataFrame:
+    """Write each non-empty partition to a new file at ``address``, and give its number and the file's ``name``."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (pa.ListArray.from_arrays([0, len(batch)], batch["text"]) for batch in batches)
+        texts = (pc.binary_join(run, pa.scalar("", run.type.value_type))[0].as_buffer() for run in runs)
         if (first := next(texts, None)) is None:
             return
-        system, folder = fs.FileSystem.from_uri(address)
-        name, unfinished = f"part-{TaskContext.get().partitionId():08d}.txt", f"{folder}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(unfinished, compression=None, buffer_size=1024 * 1024) as stream:
+        (system, folder), name = fs.FileSystem.from_uri(address), uuid.uuid4().hex
+        with system.open_output_stream(f"{folder}/{name}") as stream:
             stream.write(first[len(b"\n") :])
             for text in texts:
                 stream.write(text)
             stream.write(b"\n")
-        system.move(unfinished, f"{folder}/{name}")
-        yield pa.record_batch({"name": [name]})
+        yield pa.record_batch({"partition": [TaskContext.get().partitionId()], "name": [name]})
 
-    opening = F.when(F.col("segment") == 0, F.concat(F.lit("\n"), "word", F.lit(FIELD_SEPARATOR))).otherwise(separator)
-    ordered = pieces.repartitionByRange("word").sortWithinPartitions("word", "segment")
-    ordered.select(F.concat(opening, "postings").alias("text")).mapInArrow(write_part, "name string").collect()
-    files.touch(spark, f"{path}/_SUCCESS")
+    return parts.mapInArrow(write, "partition long, name string")
+
+
+def _open_to_tasks(spark: SparkSession, folder: str) -> str:
+    """Create ``folder``, and return its address for Arrow once Hadoop has seen a file that Arrow wrote there."""
+    files.make_folder(spark, folder)
+    address = quote(re.sub(r"\As3[an]:", "s3:", files.unmounted(spark, folder)), safe=":/@")
+    try:
+        system, location = fs.FileSystem.from_uri(address)
+        system.open_output_stream(f"{location}/probe").close()
+        files.require_present(spark, f"{folder}/probe")
+    except (OSError, pa.ArrowException) as error:
+        where = folder.rpartition("/")[0]
+        raise UnreachableDestinationError(f"Arrow can't write text under {where}; Parquet needs no Arrow") from error
+    return address

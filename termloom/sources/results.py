@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from termloom.operators import layouts
 from termloom.operators.counts import rank_order, sort_by_word
-from termloom.operators.segments import continued
 from termloom.sources import files
 from termloom.sources.long_lines import write_pieced_lines
+from termloom.sources.publishing import publishing
 from termloom.sources.snapshots import latest_snapshot, new_snapshot, resolve
 from termloom.sources.text_files import read_lines, write_lines
 
@@ -41,15 +41,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(files.literal(resolve(spark, path)))
 
 
-def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, which is built and stored first unless an earlier call has finished that."""
-    return read_table(spark, path) if latest_snapshot(spark, path) else replace_table(build(), path)
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], inputs: str = "") -> DataFrame:
+    """The table at ``path``. It is built and stored first, unless an earlier call did so for the same ``inputs``.
+
+    ``inputs`` is a fingerprint of what the table is made of, such as ``Tables.fingerprint`` gives.
+    """
+    stamp, current = f"_INPUTS{inputs}", latest_snapshot(spark, path)
+    if current and files.exists(spark, f"{current}/{stamp}"):
+        return read_table(spark, current)
+    with new_snapshot(spark, path) as folder:
+        table = write_table(build(), folder)
+        files.touch(spark, f"{folder}/{stamp}")
+    return table
 
 
 def write_counts(counts: DataFrame, path: str, ranked: bool = False) -> None:
-    """Write ``word<TAB>count`` lines to a new folder, in word order or in rank order."""
+    """Publish ``word<TAB>count`` lines as a new folder, in word order or in rank order."""
     ordered = counts.orderBy(*rank_order()) if ranked else sort_by_word(counts)
-    write_lines(ordered.select("word", "freq"), path)
+    with publishing(counts.sparkSession, path) as draft:
+        write_lines(ordered.select("word", "freq"), draft.folder)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -94,32 +104,30 @@ def read_word_list(spark: SparkSession, path: str, missing_ok: bool = False) ->
 def write_index(
     index: DataFrame, path: str, fmt: str = "parquet", presorted: bool = False, allow_spaces: bool = False
 ) -> None:
-    """Write a document index to a new folder in word order. ``presorted`` saves sorting it again.
+    """Publish a document index in word order as a new folder, whole or not at all. ``presorted`` saves a sort.
 
     As text, a word takes one line however long it gets. That layout separates names by spaces, so a name with
     white space in it fails the job, unless ``allow_spaces``.
     """
-    ordered = _in_word_order(index, fmt, presorted)
-    if fmt == "parquet":
-        write_table(ordered, path)
+    if not _is_text(fmt):
+        _write_index_table(index, path, presorted)
         return
     unfit = F.array_join("docs", "").rlike(r"[\t\r\n]" if allow_spaces else layouts.UNSAFE_IN_INDEX)
     complaint = F.concat(F.lit("The text layout can't hold a name with white space, under the word "), "word")
-    checked = ordered.withColumn("docs", F.when(unfit, F.raise_error(complaint)).otherwise(F.col("docs")))
-    _write_index_text(layouts.format_index(checked), path, layouts.DOC_SEPARATOR)
+    checked = index.withColumn("docs", F.when(unfit, F.raise_error(complaint)).otherwise(F.col("docs")))
+    write_pieced_lines(layouts.format_index(checked), path, layouts.DOC_SEPARATOR, presorted)
 
 
 def write_frequency_index(index: DataFrame, path: str, fmt: str = "parquet", presorted: bool = False) -> None:
-    """Write a frequency index to a new folder in word order. ``presorted`` saves sorting it again.
+    """Publish a frequency index in word order as a new folder, whole or not at all. ``presorted`` saves a sort.
 
     As text, a word takes one line however long it gets. Names are written as they are, so only the Parquet form
     can be read back if some match ``layouts.UNSAFE_IN_FREQUENCY_INDEX``, such as ``vol 2, draft``.
     """
-    ordered = _in_word_order(index, fmt, presorted)
-    if fmt == "parquet":
-        write_table(ordered, path)
+    if _is_text(fmt):
+        write_pieced_lines(layouts.format_frequency_index(index), path, layouts.POSTING_SEPARATOR, presorted)
     else:
-        _write_index_text(layouts.format_frequency_index(ordered), path, layouts.POSTING_SEPARATOR)
+        _write_index_table(index, path, presorted)
 
 
 def read_index(spark: SparkSession, path: str, with_tf: bool, with_ids: bool) -> DataFrame:
@@ -138,18 +146,15 @@ def write_doc_sizes(sizes: DataFrame, path: str) -> DataFrame:
     return replace_table(sizes.select("doc", "n_fragments"), path)
 
 
-def _in_word_order(index: DataFrame, fmt: str, presorted: bool) -> DataFrame:
+def _is_text(fmt: str) -> bool:
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {FORMATS}, not {fmt!r}")
-    return index if presorted else sort_by_word(index)
+    return fmt == "text"
 
 
-def _write_index_text(pieces: DataFrame, path: str, separator: str) -> None:
-    """Both writers give the same text; Spark's own can be used where every line is one row."""
-    if continued(pieces, "word") is None:
-        write_lines(pieces.drop("segment"), path)
-    else:
-        write_pieced_lines(pieces, path, separator)
+def _write_index_table(index: DataFrame, path: str, presorted: bool) -> None:
+    with publishing(index.sparkSession, path) as draft:
+        (index if presorted else sort_by_word(index)).write.parquet(draft.folder)
 
 
 def _or_fail(parsed: DataFrame) -> DataFrame:

@@ -1,63 +1,65 @@
 """Plain text files: the corpus itself, and the lines of saved results."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.paths import is_hidden, parent_folder, unescaped
+from termloom.functions.paths import parent_folder, unescaped
 from termloom.operators.joins import broadcast_if_small
 from termloom.operators.layouts import FIELD_SEPARATOR
 from termloom.sources import files
 from termloom.workspace import materialize
 
+# The names of files that aren't hidden.
+_VISIBLE = "[!_.]*"
+
 
 def read_corpus(spark: SparkSession, *paths: str, recursive: bool = False, exclude: Sequence[str] = ()) -> DataFrame:
     """The lines of files, and of the files in folders, as ``folder, doc, text``.
 
-    A document is known by its file's base name, so equal names in different folders are one
-    document. Lines may end in LF, CRLF or CR. A byte-order mark that opens a file is dropped. Hidden
-    and empty files give no rows, and a path that doesn't exist raises ``FileNotFoundError``. Subfolders
-    are read only if ``recursive``. ``exclude`` names paths, such as word lists, that are no corpus text
-    even if they lie among it.
+    A document is known by its file's base name, so equal names in different folders are one document. A file
+    counts as often as the paths name it or its folder. Lines may end in LF, CRLF or CR. A byte-order mark that
+    opens a file is dropped. Hidden and empty files give no rows, and a path that doesn't exist raises
+    ``FileNotFoundError``. Subfolders are read only if ``recursive``. ``exclude`` names paths, such as word lists,
+    that are no corpus text even if they lie among it.
     """
     return CorpusFiles(spark, paths, recursive, exclude).lines()
 
 
 class CorpusFiles:
-    """One listing of the files that :func:`read_corpus` reads."""
+    """The files that :func:`read_corpus` reads. They are chosen from their listing, so no filter runs per line."""
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], recursive: bool, exclude: Sequence[str]):
-        self._scan = _scan(spark, paths)
-        self._roots = None if recursive else [files.address(spark, path) for path in paths]
-        self._excluded = [files.address(spark, path) for path in exclude]
+    def __init__(self, spark: SparkSession, paths: Sequence[str], recursive: bool = False, exclude: Sequence[str] = ()):
+        _require_inputs(spark, paths)
+        excluded = [files.qualified(spark, path) for path in exclude]
+        self._scans = [
+            (_scan_without_strays(spark, roots, recursive, excluded), n_reads)
+            for roots, n_reads in _disjoint_groups([files.qualified(spark, path) for path in paths])
+        ]
 
     def lines(self) -> DataFrame:
-        """``folder, doc, text`` for every line."""
-        address, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        return self._named(self._scan, address, name, F.col("value").alias("text"))
-
-    def names(self) -> DataFrame:
-        """``folder, doc`` for every file, empty ones included."""
-        spark = self._scan.sparkSession
-        listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles())
-        addresses = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        address = F.regexp_replace("value", ":///", ":/")
-        name = F.substring_index(address, "/", -1)
-        return self._named(DataFrame(addresses.toDF(), spark).where(~is_hidden(name)), address, name)
-
-    def _named(self, rows: DataFrame, address: Column, name: Column, *kept: Column) -> DataFrame:
-        """The filters prune files, but also run for every line, so they compare addresses without decoding them."""
-        if self._roots is not None:
-            folder = F.left(address, F.length(address) - F.length(name) - 1)
-            rows = rows.where(folder.isin(self._roots) | address.isin(self._roots))
-        for excluded in self._excluded:
-            rows = rows.where((address != excluded) & ~address.startswith(f"{excluded}/"))
-        return rows.select(unescaped(parent_folder(address)).alias("folder"), unescaped(name).alias("doc"), *kept)
+        """``folder, doc, text`` for every read of every line."""
+        folder, doc = unescaped(parent_folder("_metadata.file_path")), unescaped(F.col("_metadata.file_name"))
+
+        def lines_of(scan: DataFrame, n_reads: int) -> DataFrame:
+            once = scan.select(folder.alias("folder"), doc.alias("doc"), F.col("value").alias("text"))
+            return once if n_reads == 1 else once.select(F.inline(F.array_repeat(F.struct("*"), n_reads)))
+
+        return reduce(DataFrame.union, (lines_of(*own) for own in self._scans))
+
+    def listing(self) -> DataFrame:
+        """``path, doc, n_reads`` for every file by its full path, empty ones included."""
+        reads = reduce(DataFrame.union, (_listed(scan).withColumn("n_reads", F.lit(n)) for scan, n in self._scans))
+        doc = F.substring_index("path", "/", -1).alias("doc")
+        return reads.groupBy("path", doc).agg(F.sum("n_reads").alias("n_reads"))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Every ``line`` of the given files and folders, with the ``path`` of its file."""
+    _require_inputs(spark, paths)
     return _scan(spark, paths).select(_file_path(), F.col("value").alias("line"))
 
 
@@ -67,6 +69,7 @@ def read_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
     A large file is still read by many tasks: each numbers its own split, and the line counts of the
     splits before it are added afterwards.
     """
+    _require_inputs(spark, paths)
     lines = materialize(
         _scan(spark, paths).select(
             _file_path(),
@@ -93,14 +96,45 @@ def write_lines(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> No
     rows.select(*folder_by, line.alias("value")).write.partitionBy(*folder_by).text(path)
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
     if not paths:
         raise ValueError("At least one input path is needed")
     for path in paths:
         files.require_present(spark, path)
+
+
+def _disjoint_groups(paths: Sequence[str]) -> list[tuple[list[str], int]]:
+    """Groups of paths that are named equally often and don't hold one another, as a scan reads a file only once."""
+    named, groups = Counter(paths), defaultdict(list)
+    for path, n_reads in sorted(named.items()):
+        n_enclosing = sum(path[:end] in named for end, character in enumerate(path) if character == "/")
+        groups[n_enclosing, n_reads].append(path)
+    return [(group, n_reads) for (_, n_reads), group in groups.items()]
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # Without recursion, one subfolder called like key=value would make Spark skip the files beside it.
-    lines = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
-    return lines.where(~is_hidden(F.col("_metadata.file_name")))
+    return spark.read.text(list(map(files.literal, paths)), recursiveFileLookup=True, pathGlobFilter=_VISIBLE)
+
+
+def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool, excluded: list[str]) -> DataFrame:
+    """A scan of the roots, or of their wanted files one by one if they also hold others."""
+    scan, path = _scan(spark, roots), F.col("path")
+    is_wanted = F.lit(True) if recursive else path.isin(roots) | F.regexp_replace(path, r"/[^/]*\z", "").isin(roots)
+    for other in excluded:
+        is_wanted &= (path != other) & ~path.startswith(f"{other}/")
+    listed = _listed(scan)
+    if listed.where(~is_wanted).isEmpty():
+        return scan
+    return _scan(spark, [row.path for row in listed.where(is_wanted).collect()])
+
+
+def _listed(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file of a scan, from the listing that Spark already holds."""
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    addresses = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(addresses.toDF(), spark).select(unescaped(F.regexp_replace("value", ":///", ":/")).alias("path"))
 
 
 def _file_path() -> Column:

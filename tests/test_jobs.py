@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from termloom import read_corpus, read_table, read_word_list
-from termloom.cli import main
 from termloom.operators.layouts import parse_frequency_index
 from termloom.operators.saved_runs import audit_frequency_index
 from termloom.plans.end_to_end import run_end_to_end
@@ -16,7 +15,7 @@ from termloom.plans.text_input import TextOptions
 from termloom.settings import SEGMENT_POSTINGS
 from termloom.sources import results
 from termloom.sources.snapshots import resolve
-from tests.support import configured, file_lines, rows, sorted_rows, table
+from tests.support import configured, file_lines, rows, run, sorted_rows, table, write_files
 
 pytestmark = pytest.mark.usefixtures("spark", "workdir")
 
@@ -36,17 +35,6 @@ def workdir(tmp_path) -> Path:
     return tmp_path
 
 
-def write_files(root: Path, contents: dict[str, str]) -> None:
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(content)
-
-
-def run(root: Path, command: str) -> int:
-    """Run a command line in which ``@name`` stands for a path under ``root``."""
-    return main([word.replace("@", f"{root}/") for word in command.split()])
-
-
 def test_stop_word_job(spark, workdir):
     inputs = [f"{workdir}/one", f"{workdir}/two/a.txt"]
     top = run_stop_words(spark, inputs, f"{workdir}/out", f"{workdir}/list", threshold=1)

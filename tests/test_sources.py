@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -51,8 +52,19 @@ def test_a_corpus_keeps_odd_names_and_all_line_ends(spark, tmp_path):
     paths = [f"{folder}/", f"{tmp_path}/single"]
     assert sorted_rows(read_corpus(spark, *paths, recursive=True)) == expected
     assert sorted_rows(read_corpus(spark, *paths)) == [row for row in expected if row[1] != "deep"]
-    listed = CorpusFiles(spark, paths, recursive=False, exclude=[f"{folder}/cr~"]).names()
-    assert sorted(doc for _, doc in rows(listed)) == ["a+b %20#.txt", "empty", "single"]
+    listed = CorpusFiles(spark, paths, recursive=False, exclude=[f"{folder}/cr~"]).listing()
+    wanted = [folder / "a+b %20#.txt", folder / "empty", tmp_path / "single"]
+    assert sorted_rows(listed) == [(f"file:{path}", path.name, 1) for path in wanted]
+
+
+def test_files_are_chosen_from_the_listing_and_not_line_by_line(spark, tmp_path):
+    (tmp_path / "deep").mkdir()
+    for name in ("kept", "list", "deep/other"):
+        (tmp_path / name).write_text(name)
+    corpus = read_corpus(spark, str(tmp_path), exclude=[f"{tmp_path}/list"])
+    assert rows(corpus.select("text")) == [("kept",)]
+    assert not re.search(r"\bFilter\b", physical_plan(corpus))
+    assert rows(read_corpus(spark, str(tmp_path), exclude=[f"{tmp_path}/list", f"{tmp_path}/kept"])) == []
 
 
 def test_a_missing_input_fails(spark, tmp_path):
