@@ -101,10 +101,9 @@ saved_postings AS (
          regexp_extract(entry, '[0-9]+$')::BIGINT AS tf
   FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry FROM frequency_lines))"""
 
+SAVED = _SAVED % "string_split(split_part(line, chr(9), 2), ',')"
 
-def saved_runs(frequency_items: str) -> str:
-    """The valid saved lines, given the expression that cuts a frequency-index ``line`` into its items."""
-    return _SAVED % frequency_items
-
-
-SAVED = saved_runs("string_split(split_part(line, chr(9), 2), ',')")
+# The same, where an item ends only at a comma that follows a part of nothing but digits and count marks.
+SAVED_WITH_COMMAS = _SAVED % r"""list_transform(
+  regexp_extract_all(split_part(line, chr(9), 2), '[ ,]*((?:.*? )??[0-9#]+ *,|.*)', 1),
+  lambda item: regexp_replace(item, '((^| )[0-9#]+) *,$', '\1'))"""

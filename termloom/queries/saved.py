@@ -28,9 +28,9 @@ def read_saved_index(spark: SparkSession, data_dir: str, output: str | None = No
 def read_saved_frequency_index(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store the valid lines of the saved frequency indexes as the table ``postings``."""
+    """Store the valid lines of the saved frequency indexes as the table ``postings``. Names may hold commas."""
     output = output or scratch_path(spark)
-    parsed = saved_files.screen(_frequency_indexes(spark, data_dir), output, strict)
+    parsed = saved_files.screen(_frequency_indexes(spark, data_dir, commas_in_names=True), output, strict)
     return write_table(saved_runs.line_postings(parsed), f"{output}/postings")
 
 
@@ -75,5 +75,6 @@ def _document_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.parse_index(Tables(spark, data_dir).read("saved_index_lines", spread=True))
 
 
-def _frequency_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layouts.parse_frequency_index(Tables(spark, data_dir).read("saved_frequency_lines", spread=True))
+def _frequency_indexes(spark: SparkSession, data_dir: str, commas_in_names: bool = False) -> DataFrame:
+    lines = Tables(spark, data_dir).read("saved_frequency_lines", spread=True)
+    return layouts.parse_frequency_index(lines, commas_in_names=commas_in_names)

@@ -1,6 +1,6 @@
 """The work on saved counts and indexes in DuckDB's SQL."""
 
-from termloom.queries.common_sql import CORPUS, POSTING_LIST, SAVED, WORD_ID, unlisted
+from termloom.queries.common_sql import CORPUS, POSTING_LIST, SAVED, SAVED_WITH_COMMAS, WORD_ID, unlisted
 
 READ_SAVED_COUNTS = f"""
 WITH {SAVED}
@@ -14,7 +14,8 @@ FROM saved_count_lines LEFT JOIN saved_counts USING (run_id, line_no)"""
 READ_SAVED_INDEX = f"WITH {SAVED} SELECT run_id, line_no, word, doc, word_id FROM saved_docs"
 
 READ_SAVED_FREQUENCY_INDEX = f"""
-WITH {SAVED} SELECT run_id, line_no, word, doc, sum(tf)::BIGINT AS tf, word_id FROM saved_postings GROUP BY ALL"""
+WITH {SAVED_WITH_COMMAS}
+SELECT run_id, line_no, word, doc, sum(tf)::BIGINT AS tf, word_id FROM saved_postings GROUP BY ALL"""
 
 MERGE_SAVED_COUNTS = f"""
 WITH {SAVED}
