@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.index_forms import block_postings
+from termloom.operators.index_forms import SLICE_DOCS, block_postings
 from termloom.operators.joins import attach, broadcast_if_small
 from termloom.operators.ordering import PositionedRows
 from termloom.operators.retrieval import match_terms
@@ -11,8 +11,7 @@ from termloom.operators.searches import boolean_terms
 from termloom.operators.word_lists import fetch_words
 from termloom.workspace import materialize
 
-# A search's block boundaries are swept in runs of this many document numbers, each run by itself.
-_SLICE_DOCS = 2**20
+BLOCK = ("word", "block_no")
 
 
 def match_in_blocks(
@@ -21,37 +20,43 @@ def match_in_blocks(
     """``search_id, doc_no, doc, n_hits``: the documents with all of a search's words and no excluded one."""
     terms = boolean_terms(searches, stopwords)
     sought = fetch_words(blocks, terms)
-    needed = materialize(needed_blocks(sought, terms))
-    postings = block_postings(sought.join(broadcast_if_small(needed), ["word", "block_no"], "left_semi"))
-    matches = match_terms(postings, terms, "doc_no")
+    matches = match_terms(decode_chosen(sought, materialize(needed_blocks(sought, terms))), terms, "doc_no")
     return attach(matches, doc_numbers, "doc_no").select("search_id", "doc_no", "doc", "n_hits")
 
 
+def decode_chosen(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The postings of those blocks that the stored table ``chosen`` names."""
+    return block_postings(blocks.join(broadcast_if_small(chosen.select(*BLOCK)), list(BLOCK), "left_semi"))
+
+
 def needed_blocks(blocks: DataFrame, terms: DataFrame) -> DataFrame:
-    """``word, block_no`` of the blocks that overlap a stretch in which every word of some search has a block.
+    """``word, block_no`` of the blocks that overlap a stretch in which every word of some search has a block."""
+    ranges = attach(blocks.select(*BLOCK, "first_doc_no", "last_doc_no"), terms, "word")
+    ranges = ranges.withColumn("worth", F.col("n_required").isNotNull().cast("long"))
+    bars = terms.groupBy("search_id").agg(F.max("n_required").alias("bar"))
+    return blocks_reaching(ranges, bars).select(*BLOCK).distinct()
+
 
-    Only the blocks' ranges are read. One sweep along the document numbers counts the required words with a block
-    open, and a second counts the stretches where that is all of them. A block is needed if the second count rises
-    within it. So no block is ever compared with another.
+def blocks_reaching(ranges: DataFrame, bars: DataFrame) -> DataFrame:
+    """``search_id, word, block_no`` wherever a search's blocks over one document are together ``worth`` its ``bar``.
+
+    Only the blocks' ranges are read. One sweep along the document numbers adds up the worth of the open blocks, and
+    a second counts the stretches where that is enough. A block is needed if the count rises within it. So no block
+    is ever compared with another.
     """
-    ranges = attach(blocks.select("word", "block_no", "first_doc_no", "last_doc_no"), terms, "word")
     ends = F.stack(F.lit(2), "first_doc_no", F.lit(1), F.col("last_doc_no") + 1, F.lit(-1)).alias("doc_no", "step")
-    ends = materialize(ranges.select("search_id", "word", "block_no", "n_required", ends))
-
-    marks = ends.groupBy("search_id", "doc_no").agg(
-        F.sum(F.when(F.col("n_required").isNull(), 0).otherwise(F.col("step"))).alias("opened")
-    )
-    n_required = terms.groupBy("search_id").agg(F.max("n_required").alias("n_required"))
-    marks = materialize(attach(marks, n_required, "search_id"))
-    swept = _along_documents(marks).with_totals({"n_open": F.col("opened")})
-    is_viable = F.col("n_open").eqNullSafe(F.col("n_required")).cast("long").alias("is_viable")
+    ends = materialize(ranges.select("search_id", *BLOCK, "worth", ends))
+
+    marks = ends.groupBy("search_id", "doc_no").agg(F.sum(F.col("worth") * F.col("step")).alias("opened"))
+    swept = _along_documents(materialize(attach(marks, bars, "search_id"))).with_totals({"open": F.col("opened")})
+    is_viable = F.when(F.col("open") >= F.col("bar"), 1).otherwise(0).alias("is_viable")
     swept = materialize(swept.select("search_id", "doc_no", is_viable))
     counted = _along_documents(swept).with_totals({"n_viable": F.col("is_viable")})
 
     rise = F.sum(-F.col("step") * (F.col("n_viable") - F.col("is_viable"))).alias("rise")
-    by_block = ends.join(counted, ["search_id", "doc_no"]).groupBy("word", "block_no").agg(rise)
+    by_block = ends.join(counted, ["search_id", "doc_no"]).groupBy("search_id", *BLOCK).agg(rise)
     return by_block.where(F.col("rise") > 0).drop("rise")
 
 
 def _along_documents(marks: DataFrame) -> PositionedRows:
-    return PositionedRows(marks, ["search_id"], F.col("doc_no"), _SLICE_DOCS)
+    return PositionedRows(marks, ["search_id"], F.col("doc_no"), SLICE_DOCS)

@@ -23,9 +23,9 @@ _CHAMPIONS_PER_RESULT = 3
 _BANDS = 32
 
 
-def best_scores(scores: DataFrame, query: str, k: int) -> DataFrame:
-    """Each query's first ``k`` rows by ``score``, compared at nine decimals, and then by ``doc``."""
-    return top_per_group(scores, [query], [F.round("score", SCORE_DECIMALS).desc(), "doc"], k)
+def best_scores(scores: DataFrame, query: str, k: int, doc: str = "doc") -> DataFrame:
+    """Each query's first ``k`` rows by ``score``, compared at nine decimals, and then by the column ``doc``."""
+    return top_per_group(scores, [query], [F.round("score", SCORE_DECIMALS).desc(), doc], k)
 
 
 def champion_lists(postings: DataFrame, length: int) -> DataFrame:

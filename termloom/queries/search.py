@@ -1,12 +1,14 @@
 """Answers to the saved searches.
 
-Most are answered from a stored ``SearchIndex``. Given the same ``output`` again, they reuse it and read no text.
+Most are answered from a stored ``SearchIndex``. Given the same ``output`` again, they reuse it and read no text,
+unless the files of the corpus or the stop list have changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.dates import next_utc_midnight
 from termloom.operators import positions, retrieval
+from termloom.operators.block_ranking import BlockRanking
 from termloom.operators.block_search import match_in_blocks
 from termloom.operators.counts import word_count
 from termloom.operators.history_search import match_as_of
@@ -75,12 +77,19 @@ def search_posting_blocks(spark: SparkSession, data_dir: str, output: str | None
     return match_in_blocks(blocks, doc_numbers, tables.searches(), tables.stop_list())
 
 
+def ranked_search_posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Return each search's ten best documents by BM25 from stored gap-coded blocks, skipping the weak blocks."""
+    tables, index = _opened(spark, data_dir, output)
+    return BlockRanking(*index.blocks(lambda: indexed_postings(tables)), tables.searches()).best()
+
+
 def search_as_of(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the posting ``history``, and answer the Boolean searches as of the end of each UTC day with a change."""
     tables, output = Tables(spark, data_dir), output or scratch_path(spark)
     revisions, stop_list = tables.read("doc_revisions"), tables.stop_list()
+    inputs = tables.fingerprint("doc_revisions", "stop_list")
     history = stored_once(
-        spark, f"{output}/history", lambda: posting_intervals(revisions, stop_list).orderBy("word", "doc")
+        spark, f"{output}/history", lambda: posting_intervals(revisions, stop_list).orderBy("word", "doc"), inputs
     )
     moments = revisions.select(next_utc_midnight("changed_at").alias("as_of"))
     return match_as_of(history, moments, tables.searches(), stop_list)
@@ -99,4 +108,5 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Tables, SearchIndex]:
-    return Tables(spark, data_dir), SearchIndex(spark, output or scratch_path(spark))
+    tables = Tables(spark, data_dir)
+    return tables, SearchIndex(spark, output or scratch_path(spark), tables.fingerprint("corpus_lines", "stop_list"))

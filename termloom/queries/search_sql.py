@@ -78,6 +78,10 @@ RANKED_SEARCH = f"""
 SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, doc) AS place, doc, score
 FROM ({BM25_SCORES}) QUALIFY place <= 10"""
 
+RANKED_SEARCH_POSTING_BLOCKS = f"""
+SELECT search_id, place, doc_no, doc, score FROM ({RANKED_SEARCH})
+JOIN (WITH {CORPUS} SELECT doc, row_number() OVER (ORDER BY doc) AS doc_no FROM postings GROUP BY doc) USING (doc)"""
+
 PHRASE_SEARCH = f"""
 WITH {POSITIONS},
 phrases AS (SELECT search_id, {words_of("lower(terms)")} AS words FROM saved_searches WHERE len(words) > 1),

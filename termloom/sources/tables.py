@@ -43,6 +43,12 @@ class Tables:
         table = self.spark.read.schema(SCHEMAS[name]).parquet(files.literal(self.path(name)))
         return balanced_table(table) if spread else table
 
+    def fingerprint(self, *names: str) -> str:
+        """A digest of the names, sizes and times of the tables' files. It reads none of their content."""
+        paths = [files.literal(self.path(name)) for name in names]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or ""
+
     def lines(self) -> DataFrame:
         """The corpus of lines."""
         return self.read("corpus_lines", spread=True)

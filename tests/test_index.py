@@ -101,7 +101,7 @@ def test_merging_entries_folds_case_and_adds_counts(spark):
 def test_blocks_decode_to_the_postings(hot, either_plan):
     postings = build_postings(hot)
     doc_numbers = number_documents(postings)
-    names = {doc_no: doc for doc, doc_no in rows(doc_numbers)}
+    names = {doc_no: doc for doc, _, doc_no in rows(doc_numbers)}
     decoded = []
     blocks = gap_coded_blocks(postings, doc_numbers, size=2)
     for block in blocks.collect():
