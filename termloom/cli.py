@@ -14,6 +14,8 @@ from termloom.functions.text import WORD_SHAPES
 from termloom.operators.counts import STOP_WORD_THRESHOLD
 from termloom.plans.end_to_end import run_end_to_end
 from termloom.plans.indexing import run_frequency_index, run_inverted_index, run_publish_text
+from termloom.plans.input_list import run_index_inputs
+from termloom.plans.reordering import run_reorder_documents
 from termloom.plans.saved_files import MalformedLinesError, run_number_index, run_rank_counts
 from termloom.plans.stop_words import run_stop_words
 from termloom.plans.text_input import OutputInCorpusError, TextOptions
@@ -34,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("termloom").setLevel(logging.INFO)
     try:
         job(SparkSession.getActiveSession() or build_session(master), **arguments)
-    except (FileExistsError, FileNotFoundError, MalformedLinesError, OutputInCorpusError) as error:
+    except (OSError, MalformedLinesError, OutputInCorpusError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -92,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("frequency-index", run_frequency_index, text, lenient, totals)
 
+    add("index-inputs", run_index_inputs, text, lenient)
+
     add("index-all", run_end_to_end, text, threshold, totals, as_text)
 
     add("publish-text", run_publish_text, text, threshold, totals)
@@ -111,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     number.add_argument("--tables", nargs="+", default=[], metavar="PATH", help="indexes stored as Parquet")
     number.add_argument("--frequencies", dest="with_tf", action="store_true", help="the files are frequency indexes")
 
+    reorder = add("reorder-documents", run_reorder_documents)
+    reorder.add_argument("index", metavar="INDEX", help="the folder of a gap-coded index")
+    reorder.add_argument("output", metavar="OUTPUT", help="the folder for the results")
+
     query = add("query", run_query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", metavar="DATA_DIR", help="the folder of Parquet tables")
