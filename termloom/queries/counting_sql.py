@@ -1,6 +1,6 @@
 """Word counts and stop words in DuckDB's SQL."""
 
-from termloom.queries.common_sql import CORPUS, FRAGMENTS, PLACE, unlisted, words_of
+from termloom.queries.common_sql import CORPUS, FRAGMENTS, PLACE, POSITIONS, unlisted, words_of
 
 WORD_COUNTS = f"WITH {CORPUS} SELECT word, freq FROM counts"
 
@@ -54,3 +54,26 @@ steps(round_no, remaining_tokens) AS (
   GROUP BY round_no, remaining_tokens HAVING sum(freq) < remaining_tokens)
 SELECT word, freq, min(round_no) AS round_no, max(remaining_tokens) AS remaining_tokens
 FROM counts JOIN steps ON 500 * freq > remaining_tokens GROUP BY word, freq"""
+
+_COPIES = f"""{POSITIONS},
+windows AS (
+  SELECT *, list(word) OVER (PARTITION BY folder, doc ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+  FROM positions),
+flagged AS (
+  SELECT folder, doc, word_no, word, len(run) = 20 AND rank() OVER (PARTITION BY run ORDER BY doc, folder) > 1 AS opens
+  FROM windows),
+copies AS (
+  SELECT *, bool_or(opens) OVER (PARTITION BY folder, doc ORDER BY word_no ROWS 19 PRECEDING) AS is_copy
+  FROM flagged)"""
+
+STOP_WORD_INFLATION = f"""
+WITH {_COPIES}
+SELECT word, count(*) AS freq, count(*) FILTER (is_copy) AS n_copied, freq - n_copied AS own_freq,
+       freq > 4000 AND own_freq <= 4000 AS false_stop_word
+FROM copies GROUP BY word HAVING n_copied > 0"""
+
+COPIED_PASSAGES = f"""
+WITH {_COPIES},
+islands AS (
+  SELECT *, word_no - row_number() OVER (PARTITION BY folder, doc ORDER BY word_no) AS island FROM copies WHERE is_copy)
+SELECT folder, doc, min(word_no) AS first_word_no, count(*) AS n_words FROM islands GROUP BY folder, doc, island"""
