@@ -6,6 +6,35 @@ UPSERT_FREQUENCY_INDEX = f"""
 WITH {CORPUS}, {REVISED}
 SELECT word, doc, count(*) AS tf FROM revised_tokens WHERE {unlisted("stop_list")} GROUP BY ALL"""
 
+REFRESH_SEARCH_INDEX = rf"""
+WITH {REVISED},
+bodies AS (SELECT doc, regexp_extract_all(body, '[^\r\n]*(?:\r\n|\r|\n|$)') AS parts FROM latest WHERE NOT deleted),
+lines AS (
+  SELECT DISTINCT folder, doc, byte_offset, text FROM corpus_lines WHERE doc NOT IN (SELECT doc FROM latest)
+  UNION ALL
+  SELECT '', doc, (sum(strlen(text)) OVER (PARTITION BY doc ORDER BY line_no) - strlen(text))::BIGINT, text
+  FROM (SELECT doc, unnest(parts) AS text, generate_subscripts(parts, 1) AS line_no FROM bodies)),
+places AS (
+  SELECT folder, doc, byte_offset, unnest(words) AS word, generate_subscripts(words, 1) AS place
+  FROM (SELECT *, {words_of("lower(text)")} AS words FROM lines)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY folder, doc ORDER BY byte_offset, place) AS word_no FROM places),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY word, doc) AS tf, count(DISTINCT doc) OVER (PARTITION BY word) AS n_docs,
+         count(*) OVER (PARTITION BY doc) AS length, count(DISTINCT doc) OVER () AS n, count(*) OVER () AS n_tokens
+  FROM numbered WHERE {unlisted("stop_list")})
+SELECT word, folder, doc, word_no, byte_offset, tf,
+       ln(1 + (n - n_docs + 0.5) / (n_docs + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / (n_tokens / n)))
+         AS weight
+FROM counted"""
+
+REVISION_CHURN = f"""
+WITH {CORPUS}
+SELECT word, count(*) - count(before.tf) AS n_gained, count(*) - count(after.tf) AS n_lost,
+       count(before.tf + after.tf) AS n_recounted,
+       sum(coalesce(after.tf, 0) - coalesce(before.tf, 0))::BIGINT AS freq_change
+FROM postings AS before FULL JOIN ({UPSERT_FREQUENCY_INDEX}) AS after USING (word, doc)
+WHERE before.tf IS DISTINCT FROM after.tf GROUP BY word"""
+
 REFRESH_STOP_WORDS = f"""
 WITH {CORPUS}, {REVISED},
 revised_counts AS (SELECT word, count(*) AS freq FROM revised_tokens GROUP BY word)
