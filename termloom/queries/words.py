@@ -1,17 +1,20 @@
 """The vocabulary, and how its words relate to each other, to folders and to time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators import associations, vocabulary
+from termloom.operators.compact_dictionary import front_coded_blocks, ids_of_words, words_of_ids
 from termloom.operators.counts import word_count
-from termloom.operators.index import word_stats
+from termloom.operators.index import number_words, word_stats
+from termloom.operators.searches import sought_words
 from termloom.operators.spelling import trace_spellings
 from termloom.operators.tokens import tokenize
 from termloom.queries.common import indexed_postings
 from termloom.sources.results import write_table
 from termloom.sources.tables import Tables
 from termloom.sources.text_files import write_lines
-from termloom.workspace import scratch_path
+from termloom.workspace import materialize, scratch_path
 
 
 def word_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -20,6 +23,21 @@ def word_dictionary(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_table(vocabulary.build_dictionary(indexed_postings(tables)), output or scratch_path(spark))
 
 
+def compact_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the indexed words in front-coded blocks, which need neither their ids nor their shared prefixes."""
+    blocks = front_coded_blocks(number_words(indexed_postings(Tables(spark, data_dir))))
+    return write_table(blocks.orderBy("block_no"), output or scratch_path(spark))
+
+
+def browse_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Look each search word up in the compact dictionary, and list it with the two words on either side."""
+    blocks = compact_dictionary(spark, data_dir, output)
+    found = ids_of_words(blocks, sought_words(Tables(spark, data_dir).searches()))
+    around = F.explode(F.sequence(F.col("word_id") - 2, F.col("word_id") + 2)).alias("word_id")
+    nearby = materialize(found.select(F.col("word").alias("sought"), around))
+    return nearby.join(words_of_ids(blocks, nearby).dropna(), "word_id").select("sought", "word_id", "word")
+
+
 def case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what case folding merges: the words written in several spellings."""
     return vocabulary.spelling_variants(word_count(tokenize(Tables(spark, data_dir).lines(), case_sensitive=True)))

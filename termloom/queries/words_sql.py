@@ -1,6 +1,6 @@
 """The vocabulary reports in DuckDB's SQL."""
 
-from termloom.queries.common_sql import CORPUS, PLACE, WORD_ID, unlisted, utc_day, words_of
+from termloom.queries.common_sql import CORPUS, PLACE, SEARCHES, WORD_ID, unlisted, utc_day, words_of
 
 _LINE_PLACES = f"""
 line_words AS (SELECT row_number() OVER () AS line, {words_of("lower(text)")} AS words FROM corpus_lines),
@@ -114,3 +114,21 @@ lifted AS (
 SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY round(lift, 9) DESC, word) AS place,
        word, freq, previous_freq, lift
 FROM lifted QUALIFY place <= 10"""
+
+COMPACT_DICTIONARY = f"""
+WITH {CORPUS},
+numbered AS (SELECT word, {WORD_ID} AS word_id, lag(word, 1, '') OVER (ORDER BY word) AS previous FROM word_stats),
+coded AS (
+  SELECT *, (word_id - 1) // 32 AS block_no,
+         if(word_id % 32 = 1, 0, len(list_filter(range(1, length(word)), lambda n: word[:n] = previous[:n]))) AS shared
+  FROM numbered)
+SELECT block_no, min(word_id) AS first_id, min(word) AS first_word, count(*) AS n_words,
+       string_agg(shared || ':' || word[shared + 1:], chr(9) ORDER BY word_id) AS entries
+FROM coded GROUP BY block_no"""
+
+BROWSE_DICTIONARY = f"""
+WITH {CORPUS}, {SEARCHES},
+numbered AS (SELECT word, {WORD_ID} AS word_id FROM word_stats),
+nearby AS (
+  SELECT word AS sought, word_id + unnest(range(-2, 3)) AS word_id FROM numbered SEMI JOIN search_words USING (word))
+SELECT sought, word_id, word FROM nearby JOIN numbered USING (word_id)"""
