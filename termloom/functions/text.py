@@ -20,6 +20,10 @@ FRAGMENT = rf"(?:{INDENT})?({RUN}|[^{_W}]++\z|[^{_W}]*[^{_W}\s])\s*+"
 COUNTED_FRAGMENT = rf"{RUN}|\s(?=[{_W}])|[^{_W}\s](?:[^{_W}]*[^{_W}\s])?"
 LINE = r"(?:\A|(?!\z))([^\r\n]*+)(?:\r\n?|\n)?"
 
+# The letters and marks of the scripts that put no spaces between words, with the Japanese long-vowel mark.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+UNSPACED_RUN = rf"[[^\x00-\u0DFF]&&[{_UNSPACED}]&&[\p{{L}}\p{{M}}]]++"
+
 # The fragments that each tokenizer mode accepts as words. A-z also spans [ \ ] ^ _ and `.
 WORD_SHAPES = {"ascii": r"\A[A-Za-z]++\z", "legacy": r"\A[A-z]++\z"}
 
@@ -48,6 +52,11 @@ def runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RUN), 0)
 
 
+def unspaced_runs(text: Column) -> Column:
+    """The maximal runs of letters in scripts without spaces. Each may hold many words."""
+    return F.regexp_extract_all(text, F.lit(UNSPACED_RUN), 0)
+
+
 def fragments(line: Column) -> Column:
     """The non-empty pieces of a line cut at word boundaries, less the white space at each cut."""
     return F.regexp_extract_all(line, F.lit(FRAGMENT), 1)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from termloom.models.clustering import fit_clusters
 from termloom.models.embeddings import embed_vocabulary, nearest_words
 from termloom.models.latent_semantics import fit_semantic_space
+from termloom.models.segmentation import fit_segmenter, tokenize_unspaced
 from termloom.models.subjects import SubjectModel, accuracy
 from termloom.models.topics import fit_topics
 from termloom.operators.associations import meetings
+from termloom.operators.index import term_frequency
 from termloom.queries.common import indexed_postings
 from termloom.sources.results import write_table
 from termloom.sources.tables import Tables
@@ -68,3 +70,9 @@ def word_embeddings(spark: SparkSession, data_dir: str, output: str | None = Non
     vectors = embed_vocabulary(indexed_postings(tables), meetings(tables.lines()))
     vectors = write_table(vectors, output or scratch_path(spark))
     return vectors.select("word").join(nearest_words(vectors.dropna()), "word", "left")
+
+
+def index_unspaced_scripts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn the words of the scripts without spaces, which the tokenizer drops, and store their postings."""
+    lines = Tables(spark, data_dir).lines().select("doc", "text")
+    return write_table(term_frequency(tokenize_unspaced(lines, fit_segmenter(lines))), output or scratch_path(spark))
