@@ -1,16 +1,12 @@
 """Streams that keep an index, or the matches of standing searches, current."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from termloom.functions.dates import utc_date
 from termloom.operators.index import build_postings, merge_postings
 from termloom.operators.joins import broadcast_if_small
-from termloom.operators.revisions import VERSION
+from termloom.operators.revisions import latest_revisions
 from termloom.operators.searches import required_words
 from termloom.operators.tokens import tokenize
 from termloom.plans.maintenance import RevisableIndex
@@ -56,38 +52,20 @@ class LineIndexStream(StreamJob):
 class RevisionIndexStream(StreamJob):
     """``word, doc, tf, revision_id`` from a stream of edits and deletions in any order.
 
-    The stream's state holds the newest version seen of each document, so a batch passes on only newer revisions
-    and reads nothing that is stored. A much-edited document is spread over several keys by its revision ids; the
-    few superseded revisions that get through that way are dropped when the index is read or compacted.
+    The stream's state holds only the ids seen, so that a revision delivered again counts once. A batch indexes its
+    newest revision of each document and reads nothing that is stored. One that came too late is superseded already,
+    and is dropped when the index is read or compacted.
     """
 
-    _KEYS_PER_DOCUMENT = 16
-
     def __init__(self, spark: SparkSession, folder: str, stopwords: DataFrame | None = None):
         super().__init__(spark, folder)
         self._index = RevisableIndex(spark, f"{folder}/log", stopwords)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        def pass_newer(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            newest = None
-            for part in parts:
-                *version, place = max(zip(*(part[name].tolist() for name in VERSION), range(len(part))))
-                if not state.exists or tuple(version) > state.get:
-                    state.update(tuple(version))
-                    newest = part[place : place + 1]
-            if newest is not None:
-                yield newest
-
-        key = F.pmod(F.xxhash64("revision_id"), self._KEYS_PER_DOCUMENT).alias("key")
-        changed_at = F.unix_micros("changed_at").alias("changed_at")
-        rows = source.select("doc", key, changed_at, "revision_id", "deleted", "body")
-        newer = rows.groupBy("doc", "key").applyInPandasWithState(
-            pass_newer, rows.schema, "changed_at long, revision_id long", "update", GroupStateTimeout.NoTimeout
-        )
-        return newer.drop("key").withColumn("changed_at", F.timestamp_micros("changed_at"))
+        return source.dropDuplicates(["revision_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(batch)
+        fresh = materialize(latest_revisions(batch))
         if batch_id >= self._index.n_updates():
             self._index.add(fresh)
 

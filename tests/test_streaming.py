@@ -84,6 +84,8 @@ def test_line_index(spark, tables, tmp_path, survive):
 def test_revision_index(spark, tables, tmp_path, survive):
     job = RevisionIndexStream(spark, f"{tmp_path}/job", tables.stop_list())
     survive(job, streams_sql.STREAM_REVISION_INDEX, "doc_revisions")
+    plan = job.prepare(watch_folder(spark, f"{tmp_path}/inbox", "doc_revisions"))._jdf.queryExecution().analyzed()
+    assert plan.toString().startswith("~Deduplicate")
 
 
 def test_search_alerts(spark, tables, tmp_path, survive):
