@@ -66,6 +66,12 @@ class Shard:
         return best
 
 
+def reachable_balls(vectors: np.ndarray, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Whether each ball, a column, may hold a unit vector whose cosine with each vector, a row, reaches its floor."""
+    distances = np.sqrt(np.maximum(1 - 2 * vectors @ centres.T + (centres**2).sum(axis=1), 0))
+    return 1 - np.maximum(distances - radii, 0) ** 2 / 2 >= floors[:, None] - _SLACK
+
+
 def _blocks(vectors: np.ndarray, members: np.ndarray, block_size: int) -> Iterator[np.ndarray]:
     """Halve ``members`` across the direction in which they spread most, until each part fits a block."""
     if len(members) <= block_size:

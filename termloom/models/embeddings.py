@@ -1,15 +1,18 @@
 """Word vectors from contexts, and each word's nearest words."""
 
-from math import ceil, sqrt
+from collections.abc import Iterator
+from itertools import chain
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
 from termloom.models.algebra import SparseMatrix, scaled, weighted_sum
-from termloom.models.cosine_search import Shard
+from termloom.models.cosine_search import Shard, reachable_balls
+from termloom.models.regions import SAMPLE_PER_REGION, Regions, region_count
 from termloom.models.svd import truncated_svd
 from termloom.operators.joins import attach
 from termloom.operators.ordering import top_per_group
@@ -53,41 +56,79 @@ def embed_vocabulary(postings: DataFrame, meetings: DataFrame, width: int = WIDT
 def nearest_words(vectors: DataFrame, k: int = 5, block_size: int = 1024, shard_size: int = 2**17) -> DataFrame:
     """``word, place, neighbour, similarity``: exactly the ``k`` nearest unit vectors, by cosine.
 
-    The words are dealt by hash into shards of up to about ``shard_size``, which are even however the vectors
-    crowd, and each shard is cut into blocks of similar words. A word's own block gives a floor for its ``k``-th
-    best cosine. Then every two shards meet in a task, which skips only the blocks that can't reach a word's floor.
-    Neither size changes the result. Cosines that are equal to nine decimals go by the neighbours' spelling.
+    The words are cut into regions of space, in shards of up to about ``shard_size`` that are even however the
+    vectors crowd, and each shard into blocks of similar words. A word's own block gives a floor for its ``k``-th
+    best cosine. It then visits only the regions, and there only the blocks, that can reach its floor. Neither size
+    changes the result. Cosines that are equal to nine decimals go by the neighbours' spelling.
     """
-    n_words, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
-    # About two pairs of shards for each core, unless a shard would then hold less than a block.
-    n_shards = max(1, ceil(n_words / shard_size), min(ceil(2 * sqrt(cores)), n_words // block_size))
+    spark = vectors.sparkSession
+    n_words, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_words:
+        return spark.createDataFrame([], "word string, place long, neighbour string, similarity double")
+    wanted = max(ceil(n_words / shard_size), min(spark.sparkContext.defaultParallelism, n_words // block_size))
+    regions = _fit_regions(vectors, n_words, region_count(wanted, width))
+    per_region = ceil(wanted / len(regions.centres))
+    n_shards = per_region * len(regions.centres)
 
     def with_floors(rows: pd.DataFrame) -> pd.DataFrame:
         return Shard(rows, block_size).with_floors(k)
 
-    def offers_in_pair(rows: pd.DataFrame) -> pd.DataFrame:
-        shards = {number: Shard(own, block_size) for number, own in rows.groupby("shard")}
-        visits = rows[["shard", "other"]].drop_duplicates().to_numpy()
-        offers = [shards[other].offers_to(shards[own], k) for own, other in visits if other in shards]
-        return pd.concat(offers) if offers else pd.DataFrame()
-
-    sharded = vectors.select("word", "vector", F.pmod(F.xxhash64("word"), F.lit(n_shards)).alias("shard"))
-    floored = _task_per_group(sharded, "shard", n_shards).applyInPandas(
-        with_floors, "word string, vector array<double>, shard int, floor double"
-    )
-    copies = floored.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    low, high = F.least("shard", "other"), F.greatest("shard", "other")
-    paired = copies.withColumn("pair", quotient(high * (high + 1), 2) + low)
-    offers = _task_per_group(paired, "pair", n_shards * (n_shards + 1) // 2).applyInPandas(
-        offers_in_pair, "word string, neighbour string, similarity double, grade long"
-    )
+    def host_visitors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A shard's own words come first, and its visitors then stream past them."""
+        arrived = []
+        for batch in batches:
+            arrived.append(batch)
+            if batch["is_visitor"].any():
+                break
+        if arrived and len(own := pd.concat(arrived).query("not is_visitor")):
+            shard = Shard(own, block_size)
+            for visitors in filter(len, chain([arrived[-1].query("is_visitor")], batches)):
+                yield shard.offers_to(Shard(visitors, block_size), k)
+
+    located = _located(vectors, regions, per_region)
+    by_shard = located.repartitionById(n_shards, "shard").groupBy("shard")
+    residents = materialize(by_shard.applyInPandas(with_floors, located.schema))
+    meeting = _visits(residents, regions, per_region).withColumn("is_visitor", F.lit(True))
+    meeting = meeting.unionByName(residents.drop("region", "radius").withColumn("is_visitor", F.lit(False)))
+    meeting = meeting.repartitionById(n_shards, "shard").sortWithinPartitions("is_visitor")
+    offers = meeting.mapInPandas(host_visitors, "word string, neighbour string, similarity double, grade long")
     best = top_per_group(offers, ["word"], [F.desc("grade"), "neighbour"], k)
     return best.select("word", "place", "neighbour", "similarity")
 
 
-def _task_per_group(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
-    """Group by a ``key`` that counts from 0. Hashing it would give some tasks several groups, and others none."""
-    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(n_groups, key).groupBy(key)
+def _fit_regions(vectors: DataFrame, n_words: int, n_regions: int) -> Regions:
+    n_sampled, draw = n_regions * SAMPLE_PER_REGION, F.xxhash64(F.lit("sample"), "word")
+    thinned = vectors.where(draw / 2.0**64 + 0.5 <= 2 * n_sampled / n_words)
+    points, draws = thinned.orderBy(draw).limit(n_sampled).select("vector", F.xxhash64("word")).toArrow()
+    return Regions.fit(np.stack(points.to_numpy()), draws.to_numpy(), n_regions)
+
+
+def _located(vectors: DataFrame, regions: Regions, per_region: int) -> DataFrame:
+    """The words with their ``region``, their distance from its centre as ``radius``, and their ``shard``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(vars(regions))
+
+    @F.pandas_udf("region int, radius double")
+    def place(points: pd.Series, draws: pd.Series) -> pd.DataFrame:
+        region, radius = Regions(**shared.value).locate(np.stack(points), draws.to_numpy())
+        return pd.DataFrame({"region": region, "radius": radius})
+
+    placed = vectors.withColumn("at", place("vector", F.xxhash64("word"))).select("word", "vector", "at.*")
+    shard = F.col("region") * per_region + F.pmod(F.xxhash64("word"), per_region)
+    return placed.withColumn("shard", shard.cast("int")).withColumn("floor", F.lit(None).cast("double"))
+
+
+def _visits(residents: DataFrame, regions: Regions, per_region: int) -> DataFrame:
+    """Each word with every ``shard`` of the regions that can reach its floor."""
+    filled, radii = (column.to_numpy() for column in residents.groupBy("region").agg(F.max("radius")).toArrow())
+    balls = residents.sparkSession.sparkContext.broadcast((regions.centres[filled], radii))
+
+    @F.pandas_udf("array<int>")
+    def hopeful_regions(points: pd.Series, floors: pd.Series) -> pd.Series:
+        return pd.Series([filled[own] for own in reachable_balls(np.stack(points), floors.to_numpy(), *balls.value)])
+
+    routed = residents.withColumn("region", F.explode(hopeful_regions("vector", "floor")))
+    shards = F.sequence(F.col("region") * per_region, (F.col("region") + 1) * per_region - 1)
+    return routed.select("word", "vector", "floor", F.explode(shards).alias("shard"))
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:

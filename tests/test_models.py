@@ -7,6 +7,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
+from termloom.models import embeddings
 from termloom.models.algebra import SparseMatrix
 from termloom.models.clustering import fit_clusters
 from termloom.models.convergence import NotConvergedError
@@ -196,6 +197,19 @@ def test_nearest_words_are_exact_far_beyond_one_block(spark, width):
     assert_nearest_words_equal_brute_force(spark, np.random.default_rng(0).normal(size=(2000, width)), block_size=32)
 
 
+def test_clustered_words_visit_few_shards(spark, monkeypatch):
+    angles, visits, n_visits = np.arange(1600) // 100 * np.pi / 8, embeddings._visits, []
+
+    def counted_visits(*arguments):
+        n_visits.append(visits(*arguments).count())
+        return visits(*arguments)
+
+    monkeypatch.setattr(embeddings, "_visits", counted_visits)
+    points = np.random.default_rng(2).normal(np.column_stack([np.cos(angles), np.sin(angles)] * 4), 0.01)
+    assert_nearest_words_equal_brute_force(spark, points, block_size=32, shard_size=100)
+    assert n_visits[0] < 0.25 * 16 * len(points)
+
+
 def test_equally_near_words_go_by_spelling_across_shards(spark):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(600, 4))
