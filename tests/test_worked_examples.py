@@ -96,6 +96,23 @@ EXPECTED = {
         ("red", "two", "b", 1, 0),
     ],
     "compare_saved_indexes": [(1, "cat", "b", "plain"), (1, "dog", "a", "frequency")],
+    "read_saved_index": [(1, line, word, doc, line) for line, word in [(1, "ant"), (2, "cat")] for doc in "ab"],
+    "read_saved_frequency_index": [
+        (1, 0, "cat", "a", 2, 1),
+        (1, 1, "ant", "a", 1, 2),
+        (1, 2, "ant", "b", 1, 5),
+        (1, 3, "dog", "a", 4, 6),
+    ],
+    # Every saved posting is of a document that the corpus replaces.
+    "merge_saved_and_new_index": [(1, "fox", "a #5"), (2, "hen", "b #6"), (3, "red", "a #5, b #1")],
+    "lookup_words": [
+        ("hen", "found", 2, 1, "b #6"),
+        ("red", "found", 3, 2, "a #5, b #1"),
+        ("the", "stop", None, None, None),
+    ],
+    "ranked_search_posting_blocks": [(1, 1, 2, "b", bm25(1, 2, 7) + bm25(6, 1, 7)), (1, 2, 1, "a", bm25(5, 2, 10))],
+    "reorder_documents_job": [("a", 2, 1, 1, 0, 0), ("b", 2, 2, 2, 1, 1)],
+    "revision_churn": [("fox", 0, 1, 0, -5), ("red", 0, 1, 0, -5), ("yak", 1, 0, 0, 1)],
     "merge_saved_counts": [("ant", 3, 1, False), ("cat", 2, 1, False), ("elk", 1, 1, False), ("the", 4001, 1, True)],
 }
 
