@@ -5,17 +5,40 @@ queries is searched together, so that bounds and leaves are matrix products.
 """
 
 import heapq
-from typing import NamedTuple
+import io
+from dataclasses import dataclass
 
 import numpy as np
 
 from termloom.llm.tasks import run_starts
+from termloom.llm.vectors import EXACT_IN_DOUBLES
+from termloom.models.regions import long_axis
 
 NO_SCORE = np.iinfo(np.int64).min
+# A score that doesn't fit 64 bits is held as this, or its negative, and so still ranks right against all that do.
+OUT_OF_RANGE = np.iinfo(np.int64).max
 
 # Bounds are computed in floating point, and widened by far more than its rounding errors.
 _SLACK = 1e-9
-_EXACT_IN_DOUBLES = 2.0**52
+
+
+def upper_bounds(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """What no vector in each ball, a column, exceeds against each point, a row."""
+    widened = radii + _SLACK * (radii + np.linalg.norm(centres, axis=1))
+    bounds = points @ centres.T + np.outer(np.linalg.norm(points, axis=1), widened)
+    return np.where(np.isfinite(bounds), np.floor(np.maximum(bounds, NO_SCORE / 2)), np.inf)
+
+
+def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of rows of whole numbers. Those of rows too long for doubles are taken in Python integers."""
+    left_points, right_points = left.astype(np.float64), right.astype(np.float64)
+    lengths = np.linalg.norm(left_points, axis=1) * np.linalg.norm(right_points, axis=1).max()
+    is_wide, as_integers = ~(lengths < EXACT_IN_DOUBLES), np.frompyfunc(int, 1, 1)
+    left_points[is_wide] = 0
+    scores = (left_points @ right_points.T).astype(np.int64)
+    if is_wide.any():
+        scores[is_wide] = np.clip(as_integers(left[is_wide]) @ as_integers(right).T, -OUT_OF_RANGE, OUT_OF_RANGE)
+    return scores
 
 
 class Leaders:
@@ -48,81 +71,87 @@ class Leaders:
         return np.nonzero(is_new)[0], self.scores[is_new], self.ids[is_new]
 
 
-class Ball(NamedTuple):
-    """A node: its vectors' rows, the ball around them, their least id, and its two halves unless it is a leaf."""
-
-    rows: np.ndarray
-    centre: np.ndarray
-    radius: float
-    least_id: int
-    halves: tuple[int, ...]
-
-
+@dataclass(frozen=True)
 class BallTree:
-    """The tree of one shard's ``ids`` and integer ``vectors``, whose squared lengths are below 2**62."""
+    """The tree of one shard. Node ``i`` has the children ``2i+1, 2i+2``, and all leaves are equally deep.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 128):
-        self._ids, self._vectors, self._points = ids, vectors, vectors.astype(np.float64)
-        self._longest = np.linalg.norm(self._points, axis=1).max()
-        self._balls: list[Ball] = []
-        self._root = self._build(np.argsort(ids), leaf_size)
-        self.n_scored = 0
+    ``leaf_starts`` divides the ``ids`` and ``vectors`` by leaf. Each node has a ball around its vectors, and their
+    least id.
+    """
 
-    def search(self, vectors: np.ndarray, leaders: Leaders, own_ids: np.ndarray | None = None) -> None:
+    ids: np.ndarray
+    vectors: np.ndarray
+    leaf_starts: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    least_ids: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 128) -> "BallTree":
+        """Halve the vectors again and again, along the line between two that lie far apart."""
+        points, level, balls = vectors.astype(np.float64), [np.argsort(ids)], []
+        while True:
+            for rows in level:
+                centre = points[rows].mean(axis=0)
+                balls.append((centre, np.linalg.norm(points[rows] - centre, axis=1).max(), ids[rows].min()))
+            if len(level[0]) <= max(leaf_size, 2):
+                break
+            along = (rows[np.argsort(points[rows] @ long_axis(points[rows]), kind="stable")] for rows in level)
+            level = [half for rows in along for half in np.array_split(rows, 2)]
+        order, largest = np.concatenate(level), np.abs(points).max()
+        narrowest = np.min_scalar_type(-int(largest) - 1) if largest < EXACT_IN_DOUBLES else vectors.dtype
+        starts = np.cumsum([0, *map(len, level)])
+        return cls(ids[order], vectors[order].astype(narrowest), starts, *map(np.array, zip(*balls)))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "BallTree":
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        np.savez(stored := io.BytesIO(), **vars(self))
+        return stored.getvalue()
+
+    def search(self, vectors: np.ndarray, leaders: Leaders, own_ids: np.ndarray | None = None) -> int:
         """Enter into ``leaders`` every vector that beats a query's kth score, but for that query's ``own_ids``.
 
         Each query first descends to its most promising leaf, which gives it a good kth score early. Then the
         nodes are opened by falling upper bound, each only for the queries whose kth score it could still beat.
+        Returns the number of pairs scored.
         """
-        points = vectors.astype(np.float64)
-        lengths, everyone = np.linalg.norm(points, axis=1), np.arange(len(points))
-        in_doubles = lengths.max() * self._longest < _EXACT_IN_DOUBLES
-        left, right = (points, self._points) if in_doubles else (vectors, self._vectors)
-
-        def bounds(node: int, queries: np.ndarray) -> np.ndarray:
-            return points[queries] @ self._balls[node].centre + lengths[queries] * self._balls[node].radius
-
-        def score_leaf(node: int, queries: np.ndarray) -> None:
-            rows = self._balls[node].rows
-            scores, ids = (left[queries] @ right[rows].T).astype(np.int64), self._ids[rows]
-            self.n_scored += scores.size
+        points, everyone, n_inner = vectors.astype(np.float64), np.arange(len(vectors)), len(self.radii) // 2
+
+        def bounds(nodes: list[int], queries: np.ndarray) -> np.ndarray:
+            return upper_bounds(points[queries], self.centres[nodes], self.radii[nodes]).T
+
+        def score_leaf(node: int, queries: np.ndarray) -> int:
+            rows = slice(*self.leaf_starts[node - n_inner : node - n_inner + 2])
+            scores, ids = exact_scores(vectors[queries], self.vectors[rows]), self.ids[rows]
             enters = leaders.would_enter(queries, scores, ids)
             at, columns = np.nonzero(enters if own_ids is None else enters & (ids != own_ids[queries, None]))
             leaders.enter(queries[at], scores[at, columns], ids[columns])
+            return scores.size
 
-        first_leaf, descending = np.zeros(len(points), np.intp), [(self._root, everyone)]
+        n_scored, first_leaf, descending = 0, np.zeros(len(points), np.intp), [(0, everyone)]
         while descending:
             node, queries = descending.pop()
-            if halves := self._balls[node].halves:
-                goes_left = bounds(halves[0], queries) >= bounds(halves[1], queries)
+            if node < n_inner:
+                halves = [2 * node + 1, 2 * node + 2]
+                goes_left = np.greater_equal(*bounds(halves, queries))
                 descending += [own for own in zip(halves, (queries[goes_left], queries[~goes_left])) if len(own[1])]
             else:
                 first_leaf[queries] = node
-                score_leaf(node, queries)
+                n_scored += score_leaf(node, queries)
 
-        waiting = [(0.0, self._root, everyone, bounds(self._root, everyone))]
+        waiting = [(0.0, 0, everyone, bounds([0], everyone)[0])]
         while waiting:
             _, node, queries, limits = heapq.heappop(waiting)
-            ball = self._balls[node]
-            queries = queries[leaders.would_enter(queries, np.floor(limits)[:, None], ball.least_id)[:, 0]]
+            queries = queries[leaders.would_enter(queries, limits[:, None], self.least_ids[node])[:, 0]]
             if not len(queries := queries[first_leaf[queries] != node]):
                 continue
-            if not ball.halves:
-                score_leaf(node, queries)
-            for half in ball.halves:
-                limits = bounds(half, queries)
+            if node >= n_inner:
+                n_scored += score_leaf(node, queries)
+                continue
+            halves = [2 * node + 1, 2 * node + 2]
+            for half, limits in zip(halves, bounds(halves, queries)):
                 heapq.heappush(waiting, (-limits.max(), half, queries, limits))
-
-    def _build(self, rows: np.ndarray, leaf_size: int) -> int:
-        """Add the ball of ``rows``, halved along the line between two of its points that lie far apart."""
-        points = self._points[rows]
-        centre, halves = points.mean(axis=0), ()
-        distances = np.linalg.norm(points - centre, axis=1)
-        if len(rows) > leaf_size:
-            pole = points[distances.argmax()]
-            axis = points[np.linalg.norm(points - pole, axis=1).argmax()] - pole
-            along = rows[np.argsort(points @ axis, kind="stable")]
-            halves = tuple(self._build(half, leaf_size) for half in np.array_split(along, 2))
-        radius = distances.max() + _SLACK * (distances.max() + np.linalg.norm(centre))
-        self._balls.append(Ball(rows, centre, radius, self._ids[rows].min(), halves))
-        return len(self._balls) - 1
+        return n_scored

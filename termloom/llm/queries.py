@@ -16,7 +16,7 @@ from termloom.llm.sharding import assign_shards, record_bytes
 from termloom.llm.token_counts import count_tokens
 from termloom.llm.token_files import read_token_files, write_token_files
 from termloom.llm.toxicity import score_toxicity, train_toxicity_model
-from termloom.llm.vector_search import quantize, top_k_search
+from termloom.llm.vector_search import top_k_search
 from termloom.llm.vectors import is_finite, whole_steps
 from termloom.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 from termloom.sources.files import literal
@@ -122,8 +122,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner products, in steps of 1/64."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
-    vectors = materialize(vectors)
+    steps = whole_steps("embedding", STEPS_PER_UNIT).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", steps)
     return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, exclude_self=True)
 
 

@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with a ball tree per shard and kth scores shared among the shards.
 
-The candidates are dealt into shards of bounded size. The queries visit them in waves of growing width: one
-shard first, then seven more, and so on. After each wave every query's kth score is known, and it goes with
-the query into the next, where it prunes the trees and keeps worse matches from being sent at all.
+The candidates are cut into regions of space, and those into shards of bounded size, whose trees are built once and
+stored. A query visits its most promising shards in waves of growing width: one first, then seven more, and so on.
+After each wave its kth score is known. That keeps it away from every region whose ball can't reach the score, and
+prunes the trees of the others.
 """
 
 from collections.abc import Iterator
@@ -11,98 +12,144 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from termloom.llm.ball_tree import NO_SCORE, BallTree, Leaders
+from termloom.llm.ball_tree import NO_SCORE, OUT_OF_RANGE, BallTree, Leaders, upper_bounds
+from termloom.llm.sampling import hash_sample
+from termloom.llm.tasks import offsets_of
+from termloom.llm.vectors import is_finite, matrix_of
+from termloom.models.regions import SAMPLE_PER_REGION, Regions, region_count
 from termloom.operators.ordering import top_per_group
 from termloom.workspace import materialize
 
-# A shard holds about this many components.
-SHARD_VALUES = 4 * 1024 * 1024
+# A shard holds up to about this many components.
+SHARD_VALUES = 2 * 1024 * 1024
 
 _WAVE_GROWTH = 8
-_MAX_SQUARED_LENGTH = 2.0**62
+_TREES = "shard int, region int, radius double, tree binary"
 _MATCHES = "query_id long, vec_id long, score long"
 
 
-def quantize(embedding: Column | str, scale: float) -> Column:
-    """``floor(scale * x)`` for every component, or null if one is null, not finite or beyond 64 bits."""
-    scaled = F.transform(embedding, lambda value: value.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda value: F.abs(value) < 2.0**63), F.transform(scaled, lambda own: F.floor(own)))
-
-
 def top_k_search(
     queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = False, shard_values: int = SHARD_VALUES
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products, or all if there are fewer.
 
-    Both tables have ``vec_id`` and an integer ``vector``, as from :func:`quantize`. Ranks count from 1, and ties go
-    to the smaller ``vec_id``. With ``exclude_self`` a query doesn't match the candidate with its own id. Neither
-    side is broadcast or collected.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, as integers or as the doubles of ``whole_steps``.
+    Ranks count from 1, and ties go to the smaller ``vec_id``. With ``exclude_self`` a query doesn't match the
+    candidate with its own id. Neither side is broadcast or collected.
 
-    Rows take no part if their id or vector is null, the vector holds a null, or its length reaches 2**31, where
-    scores could overflow. Shorter vectors are filled up with zeros. Of rows that repeat an id, the greatest
-    vector counts. No rows on either side give no rows, and other columns are ignored.
+    Scores are exact for vectors of any length; reading the result fails only if it holds a score beyond 64 bits.
+    Rows take no part if their id or vector is null, or a component is null or not finite. Shorter vectors are
+    filled up with zeros. Of rows that repeat an id, the greatest vector counts. No rows on either side give no
+    rows, and other columns are ignored.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    spark = candidates.sparkSession
-    queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
-    n_candidates, width = candidates.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    n_shards = max(spark.sparkContext.defaultParallelism, -(-n_candidates * width // shard_values))
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
-    residents = candidates.withColumns({"shard": home, "is_query": F.lit(False)})
-    search = partial(_search_shard, width=width, k=k, exclude_self=exclude_self)
-
-    best, n_visited = spark.createDataFrame([], f"{_MATCHES}, place long").limit(0), 0
-    while n_visited < n_shards:
-        reach = min(max(_WAVE_GROWTH * n_visited, 1), n_shards)
-        floors = best.where(F.col("place") == k).drop("place").toDF("vec_id", "floor_id", "floor_score")
-        steps = F.explode(F.sequence(F.lit(n_visited), F.lit(reach - 1)))
-        visitors = queries.join(floors, "vec_id", "left").withColumn("step", steps)
-        visitors = visitors.withColumns({"shard": (home + F.col("step")) % n_shards, "is_query": F.lit(True)})
-        meeting = residents.unionByName(visitors.drop("step"), allowMissingColumns=True)
-        found = meeting.repartitionById(n_shards, "shard").sortWithinPartitions("is_query").mapInArrow(search, _MATCHES)
-        best = materialize(top_per_group(best.drop("place").union(found), ["query_id"], [F.desc("score"), "vec_id"], k))
-        n_visited = reach
-    return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
+    return VectorIndex(candidates, shard_values).search(queries, k, exclude_self)
+
+
+class VectorIndex:
+    """The stored trees of some candidates, for any number of searches. See :func:`top_k_search`."""
+
+    def __init__(self, candidates: DataFrame, shard_values: int = SHARD_VALUES):
+        self._spark, candidates = candidates.sparkSession, materialize(_usable(candidates))
+        n_candidates, self._width = candidates.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        self.n_shards = 0
+        if n_candidates:
+            wanted = max(self._spark.sparkContext.defaultParallelism, -(-n_candidates * self._width // shard_values))
+            regions = self._fit_regions(candidates, region_count(wanted, self._width))
+            self._per_region = -(-wanted // len(regions.centres))
+            self.n_shards = self._per_region * len(regions.centres)
+            self._trees = materialize(self._build_trees(candidates, regions))
+            filled, radii = (own.to_numpy() for own in self._trees.groupBy("region").agg(F.max("radius")).toArrow())
+            self._balls = self._spark.sparkContext.broadcast((filled, regions.centres[filled], radii))
+
+    def search(self, queries: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
+        """``query_id, rank, vec_id, score``."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries = materialize(_usable(queries))
+        search = partial(_search_shard, width=self._width, k=k, exclude_self=exclude_self)
+        best, n_visited = self._spark.createDataFrame([], f"{_MATCHES}, place long").limit(0), 0
+        while n_visited < self.n_shards:
+            reach = min(max(_WAVE_GROWTH * n_visited, 1), self.n_shards)
+            floors = best.where(F.col("place") == k).drop("place").toDF("vec_id", "floor_id", "floor_score")
+            visits = self.visits(queries.join(floors, "vec_id", "left"), n_visited, reach)
+            meeting = self._trees.select("shard", "tree").unionByName(visits, allowMissingColumns=True)
+            meeting = meeting.repartitionById(self.n_shards, "shard").sortWithinPartitions(F.col("tree").isNull())
+            found = best.drop("place").union(meeting.mapInArrow(search, _MATCHES))
+            best, n_visited = materialize(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)), reach
+        complaint = F.format_string("The score of %d and %d doesn't fit 64 bits", "query_id", "vec_id")
+        score = F.when(F.abs("score") < OUT_OF_RANGE, F.col("score")).otherwise(F.raise_error(complaint))
+        return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", score.alias("score"))
+
+    def visits(self, queries: DataFrame, first: int, end: int) -> DataFrame:
+        """Each query with every ``shard`` from ``first`` to before ``end`` in its own order, if it may gain there."""
+        balls, width, per_region = self._balls, self._width, self._per_region
+
+        @F.arrow_udf("array<struct<turn: long, region: int>>")
+        def hopeful_regions(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            (regions, centres, radii), points = balls.value, matrix_of(vectors, width).astype(np.float64)
+            turns = np.arange(len(regions))[first // per_region : (end - 1) // per_region + 1]
+            chosen = np.argsort(-np.einsum("qw,rw->qr", points, centres), axis=1, kind="stable")[:, turns]
+            bounds = np.take_along_axis(upper_bounds(points, centres, radii), chosen, axis=1)
+            may_gain = bounds >= floors.fill_null(NO_SCORE).to_numpy()[:, None]
+            fields = turns[may_gain.nonzero()[1]], regions[chosen[may_gain]]
+            found = pa.StructArray.from_arrays(fields, ["turn", "region"])
+            return pa.ListArray.from_arrays(offsets_of(may_gain.sum(axis=1)), found)
+
+        start = F.col("turn") * per_region
+        steps = F.sequence(F.greatest(start, F.lit(first)), F.least(start + per_region, F.lit(end)) - 1)
+        shard = F.col("region") * per_region + (F.col("step") + F.pmod(F.xxhash64("vec_id"), per_region)) % per_region
+        routed = queries.select("*", F.inline(hopeful_regions("vector", "floor_score")))
+        return routed.withColumn("step", F.explode(steps)).select(*queries.columns, shard.cast("int").alias("shard"))
+
+    def _fit_regions(self, candidates: DataFrame, n_regions: int) -> Regions:
+        sample = hash_sample(candidates, F.xxhash64(F.lit("sample"), "vec_id"), n_regions * SAMPLE_PER_REGION)
+        vectors, draws = sample.select("vector", F.xxhash64("vec_id")).toArrow()
+        points = matrix_of(vectors.combine_chunks(), self._width).astype(np.float64)
+        return Regions.fit(points, draws.to_numpy(), n_regions)
+
+    def _build_trees(self, candidates: DataFrame, regions: Regions) -> DataFrame:
+        """``shard, region, tree``, and the ``radius`` around the region's centre that holds the shard."""
+        shared, width, per_region = self._spark.sparkContext.broadcast(vars(regions)), self._width, self._per_region
+
+        @F.arrow_udf("region int, radius double")
+        def located(vectors: pa.Array, draws: pa.Array) -> pa.Array:
+            fields = Regions(**shared.value).locate(matrix_of(vectors, width).astype(np.float64), draws.to_numpy())
+            return pa.StructArray.from_arrays(fields, ["region", "radius"])
+
+        placed = candidates.withColumn("at", located("vector", F.xxhash64("vec_id"))).select("vec_id", "vector", "at.*")
+        shard = F.col("region") * per_region + F.pmod(F.xxhash64("vec_id"), per_region)
+        sharded = placed.withColumn("shard", shard.cast("int")).repartitionById(self.n_shards, "shard")
+        return sharded.mapInArrow(partial(_build_shard, width=width), _TREES)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value.cast("double") * value)
-    return rows.where(squared_length < _MAX_SQUARED_LENGTH).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    element = "long" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{element}>")).dropna()
+    return rows.where(is_finite("vector")).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
+def _build_shard(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        rows = pa.concat_batches(batches)
+        tree = BallTree.build(rows["vec_id"].to_numpy(), matrix_of(rows["vector"], width))
+        summary = {"shard": rows["shard"][:1], "region": rows["region"][:1], "radius": [np.max(rows["radius"])]}
+        yield pa.record_batch({**summary, "tree": [tree.to_bytes()]})
 
 
 def _search_shard(
     batches: Iterator[pa.RecordBatch], width: int, k: int, exclude_self: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Build the tree from a shard's candidates, which come first, and stream its queries through in blocks."""
-    ids, vectors, first_queries = [], [], []
-    for batch in batches:
-        n_residents = batch["is_query"].false_count
-        ids.append(batch["vec_id"][:n_residents].to_numpy())
-        vectors.append(_matrix(batch["vector"][:n_residents], width))
-        if n_residents < len(batch):
-            first_queries = [batch[n_residents:]]
-            break
-    if not first_queries or not len(ids[0]):
+    """Load a shard's tree, which comes first, and stream its queries through in blocks."""
+    if (first := next(batches, None)) is None or not first["tree"][0].is_valid:
         return
-
-    tree = BallTree(np.concatenate(ids), np.concatenate(vectors))
-    for block in chain(first_queries, batches):
+    tree = BallTree.from_bytes(first["tree"][0].as_py())
+    for block in filter(len, chain([first[1:]], batches)):
         query_ids = block["vec_id"].to_numpy()
         leaders = Leaders(*(block[name].fill_null(NO_SCORE).to_numpy() for name in ("floor_score", "floor_id")), k)
-        tree.search(_matrix(block["vector"], width), leaders, query_ids if exclude_self else None)
+        tree.search(matrix_of(block["vector"], width), leaders, query_ids if exclude_self else None)
         at, scores, vec_ids = leaders.found()
         yield pa.record_batch({"query_id": query_ids[at], "vec_id": vec_ids, "score": scores})
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of ``width``. What a query has beyond that would meet only zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from termloom.llm.ball_tree import NO_SCORE, BallTree, Leaders
-from termloom.llm.vector_search import quantize, top_k_search
+from termloom.llm.vector_search import VectorIndex, top_k_search
+from termloom.llm.vectors import is_finite, whole_steps
 from tests.llm.support import with_clashes
 from tests.support import rows, sorted_rows, table
 
@@ -13,11 +14,21 @@ def vectors(spark, records):
     return table(spark, "vec_id long, vector array<long>", records)
 
 
-def searched(points: np.ndarray, queries: np.ndarray, floor: int = NO_SCORE) -> tuple[BallTree, Leaders]:
-    tree = BallTree(np.arange(len(points)), points, leaf_size=16)
+def searched(points: np.ndarray, queries: np.ndarray, floor: int = NO_SCORE) -> tuple[int, Leaders]:
+    tree = BallTree.from_bytes(BallTree.build(np.arange(len(points)), points, leaf_size=16).to_bytes())
     leaders = Leaders(np.full(len(queries), floor), np.zeros(len(queries), int), 5)
-    tree.search(queries, leaders)
-    return tree, leaders
+    return tree.search(queries, leaders), leaders
+
+
+def best_others(points: np.ndarray, k: int) -> list[tuple]:
+    """The matches of every twentieth point, by brute force."""
+    return [
+        (query, rank, other, points[query] @ points[other])
+        for query in range(0, len(points), 20)
+        for rank, other in enumerate(
+            [other for other in np.argsort(-points @ points[query], kind="stable") if other != query][:k], 1
+        )
+    ]
 
 
 @pytest.mark.parametrize(
@@ -31,44 +42,66 @@ def searched(points: np.ndarray, queries: np.ndarray, floor: int = NO_SCORE) ->
     ids=["ties", "clusters", "copies", "beyond doubles"],
 )
 def test_the_tree_is_exact_and_prunes_what_it_can(points, most_scored):
-    tree, leaders = searched(points, points[::10])
+    n_scored, leaders = searched(points, points[::10])
     scores = points[::10] @ points.T
     assert np.array_equal(leaders.ids, np.argsort(-scores, axis=1, kind="stable")[:, :5])
     assert np.array_equal(leaders.scores, np.take_along_axis(scores, leaders.ids, axis=1))
-    assert tree.n_scored <= most_scored * scores.size
+    assert n_scored <= most_scored * scores.size
 
 
 def test_a_shared_kth_score_closes_all_but_the_first_leaf():
     points = RANDOM.integers(-9, 9, (1024, 16))
-    tree, leaders = searched(points, points[:10], floor=10**4)
-    assert tree.n_scored == 10 * 16
+    n_scored, leaders = searched(points, points[:10], floor=10**4)
+    assert n_scored == 10 * 16
     assert not len(leaders.found()[0])
 
 
 def test_waves_over_many_shards_equal_brute_force(spark, as_if_large):
     points = RANDOM.integers(-4, 5, (300, 5))
     points[::3] = points[0]
-    expected = [
-        (query, rank, other, points[query] @ points[other])
-        for query in range(0, 300, 20)
-        for rank, other in enumerate(
-            [other for other in np.argsort(-points @ points[query], kind="stable") if other != query][:7], 1
-        )
-    ]
     candidates = with_clashes(vectors(spark, enumerate(points.tolist())), "score", "shard")
     found = top_k_search(candidates.where("vec_id % 20 = 0"), candidates, 7, exclude_self=True, shard_values=130)
-    assert sorted_rows(found) == expected
+    assert sorted_rows(found) == best_others(points, 7)
+
+
+def test_whole_shards_are_skipped_also_where_regions_have_several(spark, monkeypatch):
+    monkeypatch.setattr("termloom.models.regions._SAMPLE_VALUES", 16 * 64 * 4)
+    angles = np.arange(1600) // 100 * np.pi / 8
+    points = RANDOM.normal(1000 * np.column_stack([np.cos(angles), np.sin(angles)] * 2), 4).astype(int)
+    candidates, visits, n_visits = vectors(spark, enumerate(points.tolist())), VectorIndex.visits, []
+
+    def counted_visits(*arguments):
+        n_visits.append(visits(*arguments).count())
+        return visits(*arguments)
+
+    monkeypatch.setattr(VectorIndex, "visits", counted_visits)
+    index = VectorIndex(candidates, shard_values=140)
+    found = index.search(candidates.where("vec_id % 20 = 0"), 5, exclude_self=True)
+    assert sorted_rows(found) == best_others(points, 5)
+    assert index.n_shards == 48
+    assert sum(n_visits) < 0.5 * 80 * index.n_shards
 
 
 def test_odd_vectors(spark):
     usable = [(1, [2, 1]), (1, [2, 1]), (1, [0, 9]), (2, [3]), (3, [])]
     candidates = vectors(spark, [*usable, (None, [1, 1]), (4, None), (5, [1, None]), (6, [2**31, 0])])
     found = top_k_search(vectors(spark, [(1, [1, 1, 5]), (9, None)]), candidates, 10)
-    assert sorted_rows(found) == [(1, 1, 1, 3), (1, 2, 2, 3), (1, 3, 3, 0)]
+    assert sorted_rows(found) == [(1, 1, 6, 2**31), (1, 2, 1, 3), (1, 3, 2, 3), (1, 4, 3, 0)]
     assert rows(top_k_search(candidates, candidates.limit(0), 3)) == []
 
 
-def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
-    embeddings = [[0.51, -0.001], [], None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
-    found = table(spark, "embedding array<float>", zip(embeddings)).select(quantize("embedding", 64))
-    assert rows(found) == [([32, -1],), ([],), *[(None,)] * 5]
+def test_vectors_of_any_length_take_part_and_only_a_returned_overflow_fails(spark):
+    embeddings = [[1.0, 0, 0], [4e7, 0, 0], [0.5, 0, 0], [2.0, 1e30, 0], [-1e30, 0, 0], [2.0**50, 0, 1 / 64]]
+    given = table(spark, "vec_id long, embedding array<float>", enumerate(embeddings))
+    given = given.select("vec_id", whole_steps("embedding", 64).alias("vector"))
+    index, query = VectorIndex(given), vectors(spark, [(0, [64, 0, 1])])
+    expected = [(0, 1, 5, 2**62 + 1), (0, 2, 1, 163_840_000_000), (0, 3, 3, 8192), (0, 4, 2, 2048)]
+    assert sorted_rows(index.search(query, 4, exclude_self=True)) == expected
+    with pytest.raises(Exception, match="The score of 0 and 4 doesn't fit"):
+        index.search(query, 5, exclude_self=True).collect()
+
+
+def test_steps_are_floored_and_only_what_is_not_finite_is_rejected(spark):
+    embeddings = [[0.51, -0.001], [], [2.0**100], None, [1.0, None], [float("nan")], [float("-inf")]]
+    steps = table(spark, "embedding array<float>", zip(embeddings)).select(whole_steps("embedding", 64).alias("steps"))
+    assert rows(steps.where(is_finite("steps"))) == [([32, -1],), ([],), ([2**106],)]
