@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 
 class Hint(enum.IntFlag):
@@ -14,8 +15,12 @@ class Hint(enum.IntFlag):
     ARTICLE = 1
     FURNITURE = 2
     COMMENTS = 4
+    # A word for furniture or comments that may just be part of a topic, as in id="social-impact".
+    DOUBTFUL = 8
 
 
+AGAINST_ARTICLE = int(Hint.FURNITURE | Hint.COMMENTS)
+
 # Words that page authors commonly use in class names, ids and roles.
 _HINT_WORDS = {
     Hint.ARTICLE: "article body content entry headline main post story text",
@@ -25,8 +30,18 @@ _HINT_WORDS = {
         footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
         popup promo promotion recommended related search share sharing side sidebar signup social sponsor
         sponsored subscribe tags teaser toolbar topbar widget widgets
+        anuncio anzeige compartir partager publicidad publicite teilen werbung
+    """,
+    Hint.COMMENTS: """
+        comment comments discussion disqus feedback replies reply respond responses
+        comentario comentarios commentaire commentaires commenti kommentar kommentare komentarze reacties
+    """,
+    # Words that say where or what a part is, and so name no topic.
+    Hint(0): """
+        a all area articles bar block bottom box button buttons col column container form global header inner item
+        items leave left link links list media more outer page panel posts reader right row section site slot stories
+        this thread title top user wrap wrapper your
     """,
-    Hint.COMMENTS: "comment comments discussion disqus feedback replies reply respond responses",
 }
 _HINT_OF_WORD = {word: int(hint) for hint, words in _HINT_WORDS.items() for word in words.split()}
 
@@ -41,6 +56,7 @@ _UNREAD = _RAW_TEXT | frozenset("audio button canvas iframe noframes noscript ob
 _CONTROLS = frozenset("button input select textarea".split())
 _FRAME = frozenset("body head html".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _ENDS = {
@@ -128,6 +144,14 @@ def hints_in(name: str) -> int:
     return hints
 
 
+def hints_in_phrase(phrase: str) -> int:
+    """Like :func:`hints_in` for an id or a caption, which may name a topic and so are doubtful with any other word."""
+    hints = hints_in(phrase)
+    if hints > Hint.ARTICLE and any(word.lower() not in _HINT_OF_WORD for word in _NAME_WORD.findall(phrase)):
+        return int(Hint.DOUBTFUL)
+    return hints
+
+
 def _clean(text: str) -> str:
     if "&" in text:
         # Eight digits are beyond Unicode already, and Python refuses to read very long numbers.
@@ -140,28 +164,46 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     hints, is_hidden = 0, False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop"):
             hints |= hints_in(value)
+        elif name == "id":
+            hints |= hints_in_phrase(value)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             is_hidden = True
     return hints, is_hidden
 
 
+class _Inline(NamedTuple):
+    """An open inline element: how many blocks enclose it, and what it and the inline elements around it say."""
+
+    tag: str
+    depth: int
+    hints: int
+    is_hidden: bool
+
+
 class _TreeBuilder:
-    """Follows the tags, supplying the end tags that HTML lets authors leave out and ignoring stray ones."""
+    """Follows the tags, supplying the end tags that HTML lets authors leave out and ignoring stray ones.
+
+    An inline element never divides a block. Its hints count only if it holds a whole block outside any paragraph.
+    """
 
     def __init__(self):
         self._nodes = [Node("#root", -1, 0, 1)]
         self._path = [0]
+        self._inlines = [_Inline("#root", 0, 0, False)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._shared_hints = ~0
         self._in_link = False
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(text)
-        if self._in_link:
-            self._link_chars += len(text.strip())
+        if not self._inlines[-1].is_hidden:
+            self._pieces.append(text)
+            if n_chars := len(text.strip()):
+                self._link_chars += n_chars * self._in_link
+                self._shared_hints &= self._inlines[-1].hints
 
     def open(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a"
@@ -171,21 +213,24 @@ class _TreeBuilder:
         if tag in _VOID or tag in _UNREAD or tag in _FRAME:
             return
         hints, is_hidden = _read_attributes(attributes)
-        if tag not in _INLINE:
+        if tag in _INLINE:
+            outer = self._inlines[-1]
+            hints, is_hidden = outer.hints | hints & AGAINST_ARTICLE, outer.is_hidden or is_hidden
+            self._inlines.append(_Inline(tag, len(self._path), hints, is_hidden))
+        else:
             while self._nodes[self._path[-1]].tag in _ENDS.get(tag, ("p",)):
                 self._leave()
-        elif not is_hidden and hints <= Hint.ARTICLE:
-            return
-        self._end_text()
-        is_hidden |= self._nodes[self._path[-1]].is_hidden
-        self._nodes.append(Node(tag, self._path[-1], len(self._path), 0, hints, is_hidden))
-        self._path.append(len(self._nodes) - 1)
+            self._end_text()
+            is_hidden |= self._nodes[self._path[-1]].is_hidden
+            self._nodes.append(Node(tag, self._path[-1], len(self._path), 0, hints, is_hidden))
+            self._path.append(len(self._nodes) - 1)
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a" and tag in _INLINE
         if self._open_tags[tag]:
-            while self._leave() != tag:
+            leave = self._leave_inline if tag in _INLINE else self._leave
+            while leave() != tag:
                 pass
         elif tag == "p":
             self._end_text()
@@ -200,13 +245,21 @@ class _TreeBuilder:
         node = self._nodes[self._path.pop()]
         node.end = len(self._nodes)
         self._open_tags[node.tag] -= 1
+        while self._inlines[-1].depth > len(self._path):
+            self._leave_inline()
         return node.tag
 
+    def _leave_inline(self) -> str:
+        tag = self._inlines.pop().tag
+        self._open_tags[tag] -= 1
+        return tag
+
     def _end_text(self) -> None:
         if not self._pieces:
             return
         text, parent = _clean("".join(self._pieces)), self._path[-1]
         if text and not self._nodes[parent].is_hidden:
             end, link_chars = len(self._nodes) + 1, min(self._link_chars, len(text))
-            self._nodes.append(Node("#text", parent, len(self._path), end, text=text, link_chars=link_chars))
-        self._pieces, self._link_chars = [], 0
+            hints = 0 if self._nodes[parent].tag in _PROSE else self._shared_hints
+            self._nodes.append(Node("#text", parent, len(self._path), end, hints, text=text, link_chars=link_chars))
+        self._pieces, self._link_chars, self._shared_hints = [], 0, ~0

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from termloom.llm.dom import Hint, Node, hints_in
+from termloom.llm.dom import AGAINST_ARTICLE, Hint, Node, hints_in_phrase
 from termloom.llm.tasks import offsets_of, owners
 from termloom.llm.tree_crf import Forest
 
@@ -118,6 +118,8 @@ def node_features(forest: PageForest) -> np.ndarray:
         *marks.is_a.values(),
         *(measure * kind for measure in measures for kind in kinds),
         *(says & ~marks.is_cleared for says in marks.says.values()),
+        marks.says[Hint.DOUBTFUL] & (marks.is_a["section"] | marks.is_a["heading"]),
+        marks.is_suspect & forest.is_text,
         is_inner,
         marks.is_a["paragraph"] & (marks.link_density > 0.5),
         is_aside,
@@ -173,6 +175,7 @@ def _landmarks(forest: PageForest, marks: _Marks) -> tuple[np.ndarray, np.ndarra
 
 def _is_captioned(forest: PageForest) -> np.ndarray:
     """Flags the elements of several blocks of which the first names furniture or comments."""
-    is_caption = [len(node.text) <= _CAPTION_CHARS and hints_in(node.text) > Hint.ARTICLE for node in forest.nodes]
+    short_texts = (node.text if len(node.text) <= _CAPTION_CHARS else "" for node in forest.nodes)
+    is_caption = [hints_in_phrase(text) & AGAINST_ARTICLE > 0 for text in short_texts]
     captions = np.append(np.compress(forest.is_text, is_caption), False)
     return captions[offsets_of(forest.is_text)[:-1]] & (forest.below(forest.is_text) > 1)

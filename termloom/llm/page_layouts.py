@@ -24,6 +24,10 @@ _PARTS = {
 _CAPTIONS = {"advert": "Advertisement", "comments": "Comments", "share": "Share this", "sidebar": "Related stories"}
 _SELF_EVIDENT = ("article", "comment", "main", "menu")
 
+# Ids that sound like furniture: anchors made from an article's own headings, and names that vendors give their boxes.
+_TOPIC_IDS = ("search-for-water", "share-of-income", "side-effects", "discussion-of-results")
+_VENDOR_IDS = ("acme-ad-unit", "zed-promo-tile", "cookie-law-info")
+
 
 def compose_page(words: Sequence[str], seed: int) -> tuple[str, list[str]]:
     """A page written with runs of ``words``, and the blocks of its article."""
@@ -79,12 +83,12 @@ class _Composer:
         blocks = [paragraph.format(self._main(1, 120))]
         blocks += [self._block(paragraph) for _ in range(self._chance.choice([0, 1, 2, 4, 8, 16]))]
         if self._maybe(0.15):
-            blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
+            blocks = [self._anchored("section", "".join(blocks[at : at + 3])) for at in range(0, len(blocks), 3)]
         body = "".join(blocks)
         if self._maybe(0.25):
             body = f"<div>{body}</div>"
         if self._manner != "bare":
-            body += self._some(0.12, self._share, self._footer, self._comments, self._form)
+            body += self._some(0.12, self._advert, self._share, self._footer, self._comments, self._form)
         if not is_enclosed:
             return title + body
         return title + self._part("article", body) if self._maybe(0.1) else self._part("article", title + body)
@@ -96,7 +100,8 @@ class _Composer:
         intruders = [self._share] if self._manner == "bare" else [self._advert, self._sidebar, self._notice, self._menu]
         makers = {
             lambda: paragraph.format(self._main(1, 150)): 24,
-            lambda: f"<h2>{self._main(1, 8)}</h2>": 2,
+            self._heading: 2,
+            lambda: self._anchored("section", self._heading() + paragraph.format(self._main(5, 150))): 1,
             lambda: f"<ul>{cells('li')}</ul>": 1,
             lambda: f"<table><tr>{cells('td')}<tr>{cells('td')}</table>": 1,
             lambda: f"<blockquote><p>{self._main(3, 60)}</p></blockquote>": 1,
@@ -107,6 +112,13 @@ class _Composer:
         }
         return self._chance.choices(list(makers), makers.values())[0]()
 
+    def _heading(self) -> str:
+        return self._anchored("h2", self._main(1, 8))
+
+    def _anchored(self, element: str, inner: str) -> str:
+        anchor = self._some(0.4, lambda: f' id="{self._chance.choice(_TOPIC_IDS)}"')
+        return f"<{element}{anchor}>{inner}</{element}>"
+
     def _header(self) -> str:
         name = self._chance.choice(["<div>{}</div>", "<h1><a href=/>{}</a></h1>", "<p>{}</p>", "{}"])
         if self._manner == "semantic" and self._maybe(0.3):
@@ -130,6 +142,10 @@ class _Composer:
         return self._part("notice", self._prose(40) + self._some(0.6, lambda: "<button>OK</button>"))
 
     def _advert(self) -> str:
+        if self._manner != "bare" and self._maybe(0.4):
+            vendor_box = f'<div id="{self._chance.choice(_VENDOR_IDS)}">{{}}</div>'
+            inline = self._chance.choice(["<div>{}</div>", "<p></p>{}<p></p>"]).format("<span class=promo>{}</span>")
+            return self._chance.choice([vendor_box, inline]).format(self._other(3, 40))
         return self._part("advert", f"<a href=/>{self._other(3, 15)}</a>" if self._maybe(0.4) else self._prose(30))
 
     def _form(self) -> str:

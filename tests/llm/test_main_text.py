@@ -36,6 +36,20 @@ HAND_WRITTEN = {
     "main only": f"<div>{MENU}</div><main><h1>Title</h1>{BODY}<div class=comments><p>{COMMENT}</div></main>",
 }
 
+# Markup between two paragraphs of an article, and what belongs to the article of it.
+INSERTS = {
+    '<p>See <a class="related-link" href=/r>the earlier report</a>, too.': "See the earlier report, too.",
+    '<p>It is un<mark class="search-hit">believ</mark>able.': "It is unbelievable.",
+    '<p>The writ (<span class="legal-term">habeas corpus</span>) held.': "The writ (habeas corpus) held.",
+    '<pre><code>x = 1 <span class="hljs-comment"># the start</span></code></pre>': "x = 1 # the start",
+    '<h2 id="legal-background">Legal background</h2>': "Legal background",
+    f'<section id="social-impact"><h2>Social impact</h2><p>{ASIDE}</p></section>': f"Social impact {ASIDE}",
+    f'<div class="kommentare"><p>{COMMENT}</p></div>': "",
+    "<p>Sp<span hidden>a<b>m</b></span>lit": "Split",
+    f'<span class="advert">{ASIDE}</span>': "",
+    '<div id="div-gpt-ad-12">Buy one and get another free</div>': "",
+}
+
 
 def composed(seeds: range) -> list[tuple[str, list[str]]]:
     return [compose_page(prose(random.Random(seed), 300).split(), seed) for seed in seeds]
@@ -87,6 +101,14 @@ def test_hand_written_layouts(model, layout):
     assert main_texts(model, [HAND_WRITTEN[layout]]) == [f"Title {FIRST} Yes. {SECOND}"]
 
 
+@pytest.mark.parametrize("markup, text", INSERTS.items(), ids=range(len(INSERTS)))
+def test_misleading_names_take_no_words_from_an_article(model, markup, text):
+    page = f"<nav>{MENU}</nav><article><h1>Title</h1><p>{FIRST}</p>{{}}</article><footer>{ASIDE}</footer>"
+    pages = [page.format(f"{markup}<p>{SECOND}</p>"), page.format(f"<p>{SECOND}</p>{markup}")]
+    orders = [("Title", FIRST, text, SECOND), ("Title", FIRST, SECOND, text)]
+    assert main_texts(model, pages) == [" ".join(filter(None, blocks)) for blocks in orders]
+
+
 def test_odd_pages(spark, model):
     expected = {
         None: "",
