@@ -30,6 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes
     The file must hold plain byte-level BPE. No begin or end tokens are added, and the string of a special token
     in a text counts as that one token. Null and empty texts have 0. Each row is counted alone and without a
     shuffle, so repeated rows stay and no rows give no rows. Other columns are kept; an ``n_tokens`` is replaced.
+    A very long text needs about three times its size in memory.
     """
     shared = PerWorker(docs.sparkSession, CountingTransducer, tokenizer_rules(read_tokenizer(tokenizer_file)))
 
@@ -82,14 +83,11 @@ def _state_maps(
     A map starts from one likely entry state, and is then extended to every state in which the chunk before it
     can be left. The true entry states are among those, as the first chunk's is known.
     """
-    new = np.arange(len(chunks)) << _STATE_BITS | _likely_entries(transducer, chunks, first)
-    entries = exits = emitted = np.zeros(0, np.int64)
-    while len(new):
-        chunk = new >> _STATE_BITS
-        states, tokens = transducer.run(new & _STATE_MASK, chunks[chunk])
-        onward = (chunk + 1) << _STATE_BITS | states
-        entries, exits, emitted = np.append(entries, new), np.append(exits, onward), np.append(emitted, tokens)
-        new = np.unique(onward[(chunk + 1 < len(chunks)) & ~np.isin(onward, entries)])
+    entries = np.arange(len(chunks)) << _STATE_BITS | _likely_entries(transducer, chunks, first)
+    states, emitted = transducer.run(entries & _STATE_MASK, chunks)
+    exits = np.arange(1, len(chunks) + 1) << _STATE_BITS | states
+    extensions = _extensions(transducer, chunks, entries, exits[:-1][exits[:-1] != entries[1:]].tolist())
+    entries, exits, emitted = np.hstack([[entries, exits, emitted], extensions])
 
     keys, places = np.unique(np.append(entries, exits), return_inverse=True)
     first_key = np.searchsorted(keys >> _STATE_BITS, np.arange(len(chunks) + 1))
@@ -100,6 +98,34 @@ def _state_maps(
     return targets, counts, keys[first_key[-1] :] & _STATE_MASK
 
 
+def _extensions(transducer: CountingTransducer, chunks: np.ndarray, guessed: np.ndarray, new: list[int]) -> np.ndarray:
+    """The entries, exits and tokens on the way from each ``new`` entry, until it meets one that is known.
+
+    In a long run, such as a line of dashes, a wrong guess never rights itself. So outcomes are remembered by a
+    chunk's bytes, and such a run takes a pass for each state that it cycles through, and not one for each chunk.
+    """
+
+    def situation(key: int) -> tuple[bytes, int]:
+        return chunks[key >> _STATE_BITS].tobytes(), key & _STATE_MASK
+
+    known, outcomes, found = set(guessed.tolist()), {}, []
+    while new:
+        keys = np.array(new)
+        states, tokens = transducer.run(keys & _STATE_MASK, chunks[keys >> _STATE_BITS])
+        outcomes.update(zip(map(situation, new), zip(states.tolist(), tokens.tolist())))
+        new = []
+        for key in keys.tolist():
+            while key >> _STATE_BITS < len(chunks) and key not in known:
+                if (outcome := outcomes.get(situation(key))) is None:
+                    new.append(key)
+                    break
+                known.add(key)
+                onward = ((key >> _STATE_BITS) + 1) << _STATE_BITS | outcome[0]
+                found.append((key, onward, outcome[1]))
+                key = onward
+    return np.array(found, np.int64).reshape(-1, 3).T
+
+
 def _likely_entries(transducer: CountingTransducer, chunks: np.ndarray, first: State) -> np.ndarray:
     """The state after the last whole words of the chunk before. The machine hardly remembers more than a word."""
     tails = chunks[:-1, -_GUESS_BYTES:]

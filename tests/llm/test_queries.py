@@ -68,14 +68,16 @@ def test_every_source_of_the_mix_comes_as_near_its_target_as_whole_documents_can
 def test_token_files_and_counts_agree_with_the_library(spark, folder):
     expected = manifest(list(frame(folder, "documents").text.items()))
     assert sorted_rows(queries.token_file_manifest(spark, folder)) == expected
-    counts = sorted_rows(queries.document_token_counts(spark, folder).drop("n_bytes"))
-    assert counts == [(doc_id, n_ids - 1, n_ids - 1 > 512) for doc_id, _, n_ids, _ in expected]
+    counts, texts = sorted_rows(queries.document_token_counts(spark, folder)), frame(folder, "documents").text
+    assert counts == [(doc_id, len(texts[doc_id].encode()), n - 1, n - 1 > 512) for doc_id, _, n, _ in expected]
 
 
 def test_shards_are_near_equal(spark, folder):
     shards = queries.byte_balanced_shards(spark, folder).toPandas().sort_values("doc_id")
     assert shards.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in frame(folder, "documents").text]
     assert shards.slot.tolist() == shards.groupby("shard").cumcount().tolist()
+    assert set(shards.law) == {"bytes"}
+    assert shards.grown_shard.isna().all()
     sizes = shards.groupby("shard")["size"].sum()
     assert sizes.tolist() == pytest.approx([sizes.mean()] * queries.N_SHARDS, abs=int(shards["size"].max()))
 

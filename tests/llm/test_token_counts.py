@@ -38,6 +38,14 @@ def test_runs_in_which_the_state_depends_on_all_that_came_before(transducer):
     assert_counts_like_the_library(transducer, ["x" * lead + unit * 2003 for unit in units for lead in (0, 1)], 50)
 
 
+@pytest.mark.parametrize("unit", ["-", "=", "ab", "中"])
+def test_a_long_run_takes_few_passes(transducer, monkeypatch, unit):
+    run, passes = transducer.run, []
+    monkeypatch.setattr(transducer, "run", lambda states, chunks: passes.append(len(states)) or run(states, chunks))
+    assert_counts_like_the_library(transducer, ["See:\n" + unit * 200_001], 128)
+    assert len(passes) <= 12
+
+
 def test_a_full_table_starts_anew_in_the_middle_of_a_text():
     small = CountingTransducer(tokenizer_rules(read_tokenizer()), max_states=10)
     assert_counts_like_the_library(small, ["".join(tricky_texts(1200))], 3)
