@@ -4,6 +4,8 @@
 
 reads ``documents``, ``labels`` and ``benchmark`` from the folder TABLES, and writes the token files to
 ``OUTPUT/tokens`` and their manifest to ``OUTPUT/manifest``.
+
+Every stage takes a text whole, however long it is. A task needs up to about twenty times its longest text in memory.
 """
 
 import argparse
@@ -23,7 +25,7 @@ from termloom.workspace import materialize, scratch_path, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the classifier rejects. A null text is judged as an empty one."""
+    """Remove the documents that the classifier rejects, among them all without a letter. Repeats share a fate."""
     return drop_low_quality(docs, quality_model(docs, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -33,7 +35,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts quote nothing and stay, and repeated rows are judged alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -29,7 +29,7 @@ def train_quality_model(
 
     At most ``max_training_rows`` labelled documents are used, drawn by a hash of their id. Tasks compute their
     statistics, and only those are collected. Null labels and ids are ignored, repeated rows count once, and
-    labels that disagree are averaged. Without any, the model scores everything one half.
+    labels that disagree are averaged. Without any, the model scores every text with a letter one half.
     """
 
     @F.arrow_udf("array<double>")
@@ -48,13 +48,16 @@ def train_quality_model(
 
 
 def quality_score(model: BoostedTrees, text: Column | str = "text") -> Column:
-    """The probability that a text is of good quality. Null is scored like the empty text."""
+    """The probability that a text is of good quality. One without a letter, such as a null or blank one, scores 0.
+
+    A very long text needs about fifteen times its size in memory.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(_feature_rows(texts)))
 
-    return score(whole_text(text))
+    return F.when(F.rlike(text, F.lit(r"\p{L}")), score(whole_text(text))).otherwise(0.0)
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:

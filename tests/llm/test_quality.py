@@ -61,8 +61,29 @@ def test_odd_rows_are_scored_even_with_no_labels_or_one_class(spark, known, low,
     docs = documents(spark, ODD_TEXTS)
     docs = with_clashes(docs.union(docs), "score", "quality", "features")
     scored = score_quality(docs, train_quality_model(docs, table(spark, "doc_id long, quality int", known)))
-    scores = [score for (score,) in rows(scored.select("score"))]
+    scores = rows(scored.select("text", "score"))
     assert len(scores) == 2 * len(ODD_TEXTS)
-    assert all(low <= score <= high for score in scores)
+    assert all(low <= score <= high if (text or "").strip() else score == 0 for text, score in scores)
     assert "Exchange" not in physical_plan(scored)
     assert_clashes_kept(scored)
+
+
+def test_wordless_texts_go_and_a_score_at_the_threshold_stays(spark):
+    undecided = fit_trees(np.zeros((0, 0)), np.zeros(0))
+    docs = documents(spark, [None, "", " \n", "404", "--- * ---", "中"])
+    assert rows(drop_low_quality(docs, undecided, 0.5)) == [(5, "中")]
+
+
+def test_the_first_split_is_the_best_of_an_exhaustive_search():
+    chance = np.random.default_rng(1)
+    points = chance.integers(0, 8, (500, 4)).astype(float)
+    labels = (points[:, 2] + points[:, 0] / 3 + chance.normal(size=500) > 5).astype(float)
+    model = fit_trees(points, labels, BoostingOptions(n_trees=1, depth=1, feature_share=1.0))
+    prior = 1 / (1 + np.exp(-model.base))
+
+    def gain(goes_right: np.ndarray) -> float:
+        sides = labels[goes_right], labels[~goes_right]
+        return sum((prior - side).sum() ** 2 / (len(side) * prior * (1 - prior) + 1) for side in sides)
+
+    best = max((column > value for column in points.T for value in range(7)), key=gain)
+    assert np.array_equal(points[:, model.features[0, 0]] > model.thresholds[0, 0], best)
