@@ -7,10 +7,11 @@ first few of each: their prefixes. The join runs in five steps.
 2. Collapse the remaining documents with equal sets into one.
 3. Order the sets by document frequency, and collapse those with equal size and prefix into groups.
 4. Pair the groups that share a prefix shingle, unless their sizes, its positions or their bitmaps rule a link out.
-5. Expand the pairs of groups to their members, and verify those on the whole sets.
+5. Expand the pairs of groups to their members, compare their signatures, and verify the rest on the whole sets.
 
 Shingles are compared by 64-bit hashes. A set's bitmap has a bit flipped for each shingle, so two bitmaps differ
-in no more bits than their sets in shingles (Sandes, Teodoro and Melo, 2020). No filter loses a link.
+in no more bits than their sets in shingles (Sandes, Teodoro and Melo, 2020). A signature is such a bitmap that
+grows with its set, and so still tells long documents of one template apart. No filter loses a link.
 """
 
 from fractions import Fraction
@@ -31,6 +32,9 @@ from termloom.workspace import materialize
 # A bitmap takes four longs. Several sets are described by the bits that all of them have, and that any has.
 _ALL_BITS, _ANY_BITS = ([f"{kind}{number}" for number in range(4)] for kind in ("all", "any"))
 
+# A signature has at least this many bits for each shingle that its set may lack in a partner.
+_BITS_PER_DIFFERENCE = 16
+
 
 class JaccardJoin:
     """The documents whose sets of ``n_words``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -38,7 +42,8 @@ class JaccardJoin:
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words has them as its one
     shingle; a null or blank text has none, and is linked with nothing. A similarity right at the threshold
     links. Rows that repeat a ``doc_id`` are one document, with the largest of their sets; rows without an id
-    are left out. No rows give no rows, and other columns are ignored.
+    are left out. No rows give no rows, and other columns are ignored. A very long text needs about fifteen times
+    its size in memory.
     """
 
     def __init__(self, docs: DataFrame, n_words: int = 5, threshold: float = 0.8):
@@ -101,14 +106,16 @@ class JaccardJoin:
         return self._is_enough(quotient(F.col("left_n_shared") + F.col("right_n_shared") - unmatched, 2))
 
     def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``doc_id, set_id`` for the documents, and ``set_id, size, shingles`` once for each of their sets."""
-        n_words = self._n_words
+        """``doc_id, set_id`` for the documents, and ``set_id, size, shingles, signature`` once for each set."""
+        n_words, bits_per_shingle = self._n_words, _BITS_PER_DIFFERENCE * (1 - self._above / self._below)
 
-        @F.arrow_udf("array<long>")
-        def shingles_of(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shingle_sets(slab, n_words).as_lists() for slab in slabs(texts)])
+        @F.arrow_udf("shingles array<long>, signature array<long>")
+        def set_of(texts: pa.Array) -> pa.Array:
+            found = (shingle_sets(slab, n_words) for slab in slabs(texts))
+            fields = zip(*((sets.as_lists(), sets.signatures(bits_per_shingle)) for sets in found))
+            return pa.StructArray.from_arrays(list(map(pa.concat_arrays, fields)), ["shingles", "signature"])
 
-        rows = docs.select("doc_id", shingles_of(whole_text()).alias("shingles")).withColumns(
+        rows = docs.select("doc_id", set_of(whole_text()).alias("set")).select("doc_id", "set.*").withColumns(
             {
                 "size": F.size("shingles").cast("long"),
                 "digest": F.struct(F.xxhash64(F.lit(1), "shingles"), F.xxhash64(F.lit(2), "shingles")),
@@ -124,7 +131,7 @@ class JaccardJoin:
         firsts = materialize(firsts)
         copies = attach(largest.drop("row_id"), firsts.drop("row_id"), "digest").drop("digest")
         sets = rows.join(broadcast_if_small(firsts.drop("digest")), "row_id")
-        return copies, materialize(sets.select("set_id", "size", "shingles"))
+        return copies, materialize(sets.select("set_id", "size", "shingles", "signature"))
 
     def _prefix_groups(self) -> tuple[DataFrame, DataFrame]:
         """The members ``group, set_id``, and the prefixes as ``group, size, n_shared, shingle, previous, room``.
@@ -166,7 +173,7 @@ class JaccardJoin:
         leaders = materialize(leaders.select("leader.*"))
         met = _sided(entries, "left", keep="shingle").join(_sided(leaders, "right", keep="shingle"), "shingle")
         across = self._plausible(met).select("left_group", "right_group")
-        return _ordered_pairs(across.union(self._members.select("group", "set_id"))).distinct()
+        return self._alike(across.union(self._members.select("group", "set_id")))
 
     def _candidates(self, components: DataFrame) -> DataFrame:
         """All pairs of sets that pass the filters and lie in different ``components`` (``set_id, component``).
@@ -192,7 +199,7 @@ class JaccardJoin:
             pairs = pairs.drop(*(f"{side}_{name}" for name in _ALL_BITS + _ANY_BITS))
             pairs = pairs.join(_sided(members, side), [f"{side}_group", f"{side}_component"])
             pairs = pairs.where(self._bitmaps_allow())
-        return _ordered_pairs(pairs.select("left_set_id", "right_set_id")).distinct()
+        return self._alike(pairs.select("left_set_id", "right_set_id"))
 
     def _plausible(self, met: DataFrame) -> DataFrame:
         """The entries that met under a shingle, if it may be their first in common and enough can follow it."""
@@ -200,10 +207,32 @@ class JaccardJoin:
         met = met.where(may_be_first & self._is_enough(F.least("left_room", "right_room")) & self._bitmaps_allow())
         return met.drop("shingle", "left_previous", "right_previous", "left_room", "right_room")
 
+    def _alike(self, pairs: DataFrame) -> DataFrame:
+        """``left, right`` once for each pair of different sets whose signatures allow a link."""
+        pairs = self._with_sets(_ordered_pairs(pairs).distinct(), "signature")
+        length = F.least(F.size("left_signature"), F.size("right_signature"))
+        pairs = pairs.withColumns({"length": length, "longs": F.concat("left_signature", "right_signature")})
+
+        def add_differences(so_far: Column, place: Column) -> Column:
+            overlaid = F.sequence(place, F.size("longs") - 1, F.col("length"))
+            bits = F.aggregate(overlaid, F.lit(0).cast("long"), lambda own, at: own.bitwiseXOR(F.col("longs")[at]))
+            return so_far + F.bit_count(bits)
+
+        unmatched = F.aggregate(F.sequence(F.lit(0), F.col("length") - 1), F.lit(0), add_differences)
+        # Through a generator, so that the filter isn't pushed below the columns and made to build them for each long.
+        pairs = pairs.withColumn("unmatched", F.explode(F.array(unmatched)))
+        most_common = quotient(F.col("left_size") + F.col("right_size") - F.col("unmatched"), 2)
+        return pairs.where(self._is_enough(most_common)).select("left", "right")
+
+    def _with_sets(self, pairs: DataFrame, column: str) -> DataFrame:
+        for side in ("right", "left"):
+            described = _sided(self._sets.select("set_id", "size", column), side)
+            pairs = pairs.join(described.withColumnRenamed(f"{side}_set_id", side), side)
+        return pairs
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """``left, right, jaccard`` for those pairs of sets that link."""
-        for side in ("right", "left"):
-            pairs = pairs.join(_sided(self._sets, side).withColumnRenamed(f"{side}_set_id", side), side)
+        pairs = self._with_sets(pairs, "shingles")
         common = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long")
         jaccard = common / (F.col("left_size") + F.col("right_size") - common)
         return pairs.where(self._is_enough(common)).select("left", "right", jaccard.alias("jaccard"))

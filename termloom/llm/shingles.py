@@ -23,6 +23,17 @@ class ShingleSets(NamedTuple):
     def as_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(offsets_of(self.sizes).astype(np.int32), self.hashes)
 
+    def signatures(self, bits_per_shingle: float) -> pa.ListArray:
+        """Each set's bitmap in a power of two of longs, with one bit flipped for each shingle.
+
+        The halves of a longer one, laid over each other, give the set's bitmap of half that length.
+        """
+        lengths = 1 << np.ceil(np.log2(np.maximum(self.sizes * bits_per_shingle / 64, 1))).astype(np.int64)
+        offsets = offsets_of(lengths)
+        longs, places = np.zeros(offsets[-1], np.int64), self.hashes >> 12 & lengths[self.owners] - 1
+        np.bitwise_xor.at(longs, offsets[self.owners] + places, 1 << (self.hashes >> 6 & 63))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), longs)
+
 
 def shingle_sets(texts: pa.Array, n_words: int) -> ShingleSets:
     """The distinct runs of ``n_words`` words, split at ASCII white space and with A-Z in lower case.

@@ -67,21 +67,37 @@ def test_own_shingles_are_counted_exactly_with_many_buckets_in_a_partition(spark
     assert found == [(number, 1, len(own), sum(holders[one] == 1 for one in own)) for number, own in enumerate(sets)]
 
 
-def test_a_large_family_costs_few_pairs_per_member(spark, monkeypatch):
-    words, n_verified = [f"w{number}" for number in range(150)], []
-    edited = [" ".join([*words[: at % 150], f"own{at}", *words[at % 150 + 1 :]]) for at in range(900)]
-    verified = JaccardJoin._verified
+@pytest.fixture
+def n_verified(monkeypatch) -> list[int]:
+    """The number of pairs in each verification on whole sets."""
+    verified, counts = JaccardJoin._verified, []
 
     def count_and_verify(join, pairs):
-        n_verified.append(pairs.count())
+        counts.append(pairs.count())
         return verified(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    return counts
+
+
+def test_a_large_family_costs_few_pairs_per_member(spark, n_verified):
+    words = [f"w{number}" for number in range(150)]
+    edited = [" ".join([*words[: at % 150], f"own{at}", *words[at % 150 + 1 :]]) for at in range(900)]
     classes = JaccardJoin(documents(spark, edited + [edited[0]] * 450)).classes()
     assert rows(classes.groupBy("component_id").count()) == [(0, 1350)]
     assert sum(n_verified) < 5 * len(edited)
 
 
+def test_long_documents_of_one_template_are_told_apart_without_their_sets(spark, n_verified):
+    chance = random.Random(0)
+    forms = [[f"w{at}" if at % 20 else f"v{chance.randrange(10)}" for at in range(2550)] for _ in range(200)]
+    # The appendix takes a copy's signature to twice the length of its original's.
+    copies = [words + [f"appendix{at}" for at in range(40)] for words in forms[:3]]
+    classes = JaccardJoin(documents(spark, map(" ".join, forms + copies)), n_words=3, threshold=0.9).classes()
+    assert [row[-1] for row in sorted_rows(classes)] == [*range(200), 0, 1, 2]
+    assert sum(n_verified) == 3
+
+
 def test_one_row_of_each_class_stays(spark):
     records = [(7, "a b"), (3, "A  b"), (3, "A  b"), (5, "c"), (5, "c d e f g h"), (None, "a b"), (8, None), (9, None)]
     kept = drop_near_duplicates(with_clashes(table(spark, "doc_id long, text string", records), "size", "stays"))
