@@ -41,6 +41,8 @@ _DECLARATIONS = (
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
 )
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+# The second-level labels under which country registries commonly sell names, as in example.co.uk.
+_TWO_LABEL_SUFFIX = r"\.(?:ac|co|com|edu|go|gob|gouv|gov|mil|ne|net|or|org)\.[a-z]{2}\z"
 _ADDRESS_LEVELS = ("suffix", "domain", "host")
 
 
@@ -107,7 +109,8 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_strength: float
 
     Missing evidence is left out: a null ``html`` is judged by its ``url``, and without that by the crawl's prior.
     Ties go to the first language by name. Repeated rows stay and count again, and no rows give no rows. Other
-    columns are kept, and any named like a result are replaced.
+    columns are kept, and any named like a result are replaced. A very long page needs about twenty times its size
+    in memory.
     """
     n_languages = len(model.languages)
     evidence = materialize(_evidence(pages, model))
@@ -160,12 +163,13 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
 
     declarations = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
     host = F.btrim(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1), F.lit("."))
+    suffix_labels = F.when(host.rlike(_TWO_LABEL_SUFFIX), 2).otherwise(1)
     packed = pack(
         pages,
         read=read_text(whole_text("html")),
         declared_lang=F.lower(F.coalesce(*declarations)),
         host=host,
-        domain=F.substring_index(host, ".", -2),
+        domain=F.call_function("substring_index", host, F.lit("."), -suffix_labels - 1),
         suffix=F.substring_index(host, ".", -1),
     )
     return packed.withColumn("row", F.col("row").dropFields("html")).select("*", "read.*").drop("read")

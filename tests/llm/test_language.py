@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from termloom.llm.language import TextModel, identify_languages, train_text_model
@@ -51,6 +53,33 @@ def test_context_decides_where_the_text_cannot_and_only_there(spark, model, eith
     assert found[None][-2:] == (None, None)
 
 
+def test_posteriors_equal_a_plain_computation(spark, model):
+    chance = random.Random(2)
+    domains = {"www.a.co.uk": "a.co.uk", "a.co.uk": "a.co.uk", "b.co.uk": "b.co.uk", "x.c.de": "c.de", "y.c.de": "c.de"}
+    crawl = [
+        (host, chance.choice(["de", "fr", "en", None]), chance.choice(["ente", "teen en", "que", "ich", "enung", ""]))
+        for host in chance.choices(list(domains), k=40)
+    ]
+    likelihoods = np.exp(model.log_likelihoods(pa.array([text for *_, text in crawl])))
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * (likelihoods < 1).any(axis=1, keepdims=True)
+
+    def posterior(page: int) -> np.ndarray:
+        (host, declared, _), prior = crawl[page], (votes.sum(axis=0) + 1) / (votes.sum() + 2)
+        for level in (lambda name: name[-2:], domains.get, str):
+            others = votes[[level(own[0]) == level(host) for own in crawl]].sum(axis=0) - votes[page]
+            prior = (others + 10 * prior) / (others.sum() + 10)
+        if declared:
+            trust = np.where(np.array(model.languages) == declared, 0.9, 0.05)
+            alike, declaring = votes[[own[1] == declared for own in crawl]], votes[[bool(own[1]) for own in crawl]]
+            prior *= (alike.sum(axis=0) + 10 * trust) / (declaring.sum(axis=0) + 10)
+        return prior * likelihoods[page] / (prior @ likelihoods[page])
+
+    records = [(f"//{host}/{at}", f"<html lang={lang or ''}><p>{text}") for at, (host, lang, text) in enumerate(crawl)]
+    found = {row.url: (row.lang, row.probability) for row in identify_languages(pages(spark, records), model).collect()}
+    expected = [(model.languages[own.argmax()], pytest.approx(own.max())) for own in map(posterior, range(len(crawl)))]
+    assert [found[url] for url, _ in records] == expected
+
+
 def test_odd_rows_all_get_a_language(spark, model):
     odd = pages(spark, zip(ODD_TEXTS, ODD_TEXTS))
     found = identify_languages(with_clashes(odd.union(odd), "lang", "prior"), model)
