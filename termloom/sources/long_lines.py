@@ -7,11 +7,9 @@ Each attempt of a task writes a file of its own. Once the job has succeeded, the
 renamed to part files and the folder is published. Those of lost or speculative tasks never are.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from termloom.operators.layouts import FIELD_SEPARATOR
 from termloom.operators.segments import is_segmented
 from termloom.sources import files
+from termloom.sources.arrow_files import arrow_location
 from termloom.sources.publishing import publishing
 
 _RENAMING_THREADS = 16
@@ -46,8 +45,8 @@ def write_pieced_lines(pieces: DataFrame, path: str, separator: str, presorted:
     """
     spark = pieces.sparkSession
     with publishing(spark, path) as draft, files.folder_beside(spark, draft.folder) as attempts:
-        address = _open_to_tasks(spark, attempts)
-        accepted = _write_attempts(_line_parts(pieces, separator, presorted), address).collect()
+        system, folder = _open_to_tasks(spark, attempts)
+        accepted = _write_attempts(_line_parts(pieces, separator, presorted), system, folder).collect()
 
         def commit(attempt: Row) -> None:
             files.rename(spark, f"{attempts}/{attempt.name}", draft / f"part-{attempt.partition:08d}.txt")
@@ -68,15 +67,15 @@ def _line_parts(pieces: DataFrame, separator: str, presorted: bool) -> DataFrame
     return pieces.select(F.concat(opening, "postings").alias("text"))
 
 
-def _write_attempts(parts: DataFrame, address: str) -> DataFrame:
-    """Write each non-empty partition to a new file at ``address``, and give its number and the file's ``name``."""
+def _write_attempts(parts: DataFrame, system: fs.FileSystem, folder: str) -> DataFrame:
+    """Write each non-empty partition to a new file in ``folder``, and give its number and the file's ``name``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (pa.ListArray.from_arrays([0, len(batch)], batch["text"]) for batch in batches)
         texts = (pc.binary_join(run, pa.scalar("", run.type.value_type))[0].as_buffer() for run in runs)
         if (first := next(texts, None)) is None:
             return
-        (system, folder), name = fs.FileSystem.from_uri(address), uuid.uuid4().hex
+        name = uuid.uuid4().hex
         with system.open_output_stream(f"{folder}/{name}") as stream:
             stream.write(first[len(b"\n") :])
             for text in texts:
@@ -87,15 +86,14 @@ def _write_attempts(parts: DataFrame, address: str) -> DataFrame:
     return parts.mapInArrow(write, "partition long, name string")
 
 
-def _open_to_tasks(spark: SparkSession, folder: str) -> str:
-    """Create ``folder``, and return its address for Arrow once Hadoop has seen a file that Arrow wrote there."""
+def _open_to_tasks(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Create ``folder``, and return its location for Arrow once Hadoop has seen a file that Arrow wrote there."""
     files.make_folder(spark, folder)
-    address = quote(re.sub(r"\As3[an]:", "s3:", files.unmounted(spark, folder)), safe=":/@")
     try:
-        system, location = fs.FileSystem.from_uri(address)
+        system, location = arrow_location(spark, files.unmounted(spark, folder))
         system.open_output_stream(f"{location}/probe").close()
         files.require_present(spark, f"{folder}/probe")
     except (OSError, pa.ArrowException) as error:
         where = folder.rpartition("/")[0]
         raise UnreachableDestinationError(f"Arrow can't write text under {where}; Parquet needs no Arrow") from error
-    return address
+    return system, location

@@ -120,7 +120,8 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool, excluded: list[str]) -> DataFrame:
     """A scan of the roots, or of their wanted files one by one if they also hold others."""
     scan, path = _scan(spark, roots), F.col("path")
-    is_wanted = F.lit(True) if recursive else path.isin(roots) | F.regexp_replace(path, r"/[^/]*\z", "").isin(roots)
+    is_in_root = F.regexp_replace(path, r"/[^/]*\z", "").isin([root.rstrip("/") for root in roots])
+    is_wanted = F.lit(recursive) | is_in_root | path.isin(roots)
     for other in excluded:
         is_wanted &= (path != other) & ~path.startswith(f"{other}/")
     listed = _listed(scan)

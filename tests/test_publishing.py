@@ -20,6 +20,7 @@ from termloom.plans.stop_words import run_stop_words
 from termloom.plans.text_input import TextInput, TextOptions
 from termloom.settings import SEGMENT_POSTINGS
 from termloom.sources import long_lines
+from termloom.sources.arrow_files import arrow_location
 from termloom.sources.long_lines import UnreachableDestinationError
 from termloom.sources.publishing import publishing
 from tests.support import configured, file_lines, physical_plan, rows, run, sorted_rows, table, write_files
@@ -82,9 +83,9 @@ def test_a_failed_write_leaves_nothing_and_can_be_run_again(spark, corpus, tmp_p
 def test_only_accepted_attempts_are_published(corpus, tmp_path, monkeypatch):
     write_attempts = long_lines._write_attempts
 
-    def twice(parts, address):
-        write_attempts(parts, address).collect()
-        return write_attempts(parts, address)
+    def twice(*arguments):
+        write_attempts(*arguments).collect()
+        return write_attempts(*arguments)
 
     monkeypatch.setattr(long_lines, "_write_attempts", twice)
     write_index(build_inverted_index(corpus), f"{tmp_path}/index", "text")
@@ -105,6 +106,16 @@ def test_an_unreachable_destination_is_refused_before_any_text_is_read(spark, tm
     assert os.listdir(tmp_path) == []
 
 
+def test_tasks_reach_s3_with_the_settings_of_the_session(spark, monkeypatch):
+    # The endpoint and keys are made up for the test, and nothing connects to them.
+    settings = {"fs.s3a.endpoint": "store.invalid", "fs.s3a.access.key": "me", "fs.s3a.secret.key": "sesame"}
+    for key, value in settings.items():
+        spark._jsc.hadoopConfiguration().set(key, value)
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", lambda **given: {name: own for name, own in given.items() if own})
+    options = {"endpoint_override": "store.invalid", "access_key": "me", "secret_key": "sesame"}
+    assert arrow_location(spark, "s3a://bucket/a #1/%41") == (options, "bucket/a #1/%41")
+
+
 def test_an_output_that_appears_meanwhile_is_left_alone(spark, tmp_path):
     with pytest.raises(FileExistsError), publishing(spark, f"{tmp_path}/out") as draft:
         spark.range(1).write.parquet(draft / "table")
