@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     job, master = arguments.pop("job"), arguments.pop("master")
     if "mode" in arguments:
-        arguments["options"] = TextOptions(*map(arguments.pop, ("case_sensitive", "mode", "skip_file", "recursive")))
+        arguments["options"] = TextOptions(*(arguments.pop(option.name) for option in fields(TextOptions)))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("termloom").setLevel(logging.INFO)
     try:
@@ -81,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("--case-sensitive", action="store_true", help="keep spellings that differ in case apart")
     text.add_argument("--tokenizer", dest="mode", choices=WORD_SHAPES, default="ascii", help="what makes a word")
     text.add_argument("--recursive", action="store_true", help="read the subfolders of the inputs too")
+    text.add_argument("--unspaced", action="store_true", help="also learn the words of scripts without spaces")
     totals = _option("--totals", dest="report_totals", action="store_true", help="log and store what was processed")
     as_text = _option("--text", action="store_true", help="write the indexes as text too")
     threshold = _option("--threshold", type=int, default=STOP_WORD_THRESHOLD, help="the count that stop words exceed")

@@ -1,5 +1,6 @@
 """Models learnt from the index.
 
 A model has a row per word, and the vocabulary grows with the corpus. So models stay tables that are
-joined to the postings, and no machine ever holds one whole.
+joined to the postings, and no machine ever holds one whole. The exception is the segmenter,
+whose vocabulary has a set size.
 """

@@ -67,13 +67,14 @@ def tokenize(corpus: DataFrame, case_sensitive: bool = False, mode: str = "ascii
 
 
 def tokenize_marking_lines(lines: DataFrame, case_sensitive: bool = False, mode: str = "ascii") -> DataFrame:
-    """:func:`tokenize` for single non-null lines, with a ``LINE_MARK`` for each.
+    """:func:`tokenize` for single non-null lines, with a ``LINE_MARK`` for each, and its fragments as ``line_size``.
 
     Whatever counts the words then counts the lines too, in the same pass and just as exactly when tasks run twice.
     """
     line = F.col("text") if case_sensitive else F.lower("text")
     words = text.words(line) if mode == "ascii" else F.filter(text.fragments(line), lambda own: text.is_word(own, mode))
-    return lines.withColumn("word", F.explode(F.array_append(words, LINE_MARK))).drop("text")
+    measured = lines.withColumn("line_size", text.fragment_count(F.col("text")))
+    return measured.withColumn("word", F.explode(F.array_append(words, LINE_MARK))).drop("text")
 
 
 def words_in_order(sequences: DataFrame) -> DataFrame:

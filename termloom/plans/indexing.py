@@ -17,7 +17,6 @@ from termloom.operators.index import (
 )
 from termloom.operators.index_forms import N_SHARDS, assign_shards, shard_manifest
 from termloom.operators.layouts import UNSAFE_IN_FREQUENCY_INDEX, UNSAFE_IN_INDEX
-from termloom.operators.stats import doc_sizes
 from termloom.operators.word_lists import remove_stopwords
 from termloom.plans.text_input import TOTALS, Tally, TextInput, TextOptions
 from termloom.sources import files
@@ -71,7 +70,7 @@ def run_inverted_index(
     if text:
         require_reachable(spark, output)
     with temporary_tables(spark), publishing(spark, output) as draft:
-        tally = source.tally_postings(stopwords)
+        tally = source.tally_postings(stopwords, with_sizes=True)
         with cached(inverted_index(tally.words, stored=True, numbered=True)) as index:
             write_index(index.drop("word_id"), draft / UNNUMBERED, presorted=True)
             write_index(index, draft / INDEX, presorted=True)
@@ -79,7 +78,7 @@ def run_inverted_index(
                 _write_index_texts(index, tally.words, draft)
         if report_totals:
             _report_totals(source, "inverted_index", tally, draft)
-        write_doc_sizes(doc_sizes(source.corpus), draft.place_of(sizes))
+        write_doc_sizes(tally.lines, draft.place_of(sizes))
 
 
 def run_frequency_index(

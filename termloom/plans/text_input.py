@@ -1,7 +1,7 @@
 """The input side that all jobs over text files share."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
+from termloom.models.segmentation import fit_segmenter, tokenize_unspaced
 from termloom.operators.counts import word_count
 from termloom.operators.index import term_frequency
 from termloom.operators.tokens import LINE_MARK, tokenize, tokenize_marking_lines
@@ -31,16 +32,21 @@ class OutputInCorpusError(ValueError):
 
 @dataclass(frozen=True)
 class TextOptions:
-    """How files become words: whether case matters, the tokenizer, words to skip, and whether subfolders count."""
+    """How files become words: whether case matters, the tokenizer, words to skip, and whether subfolders count.
+
+    With ``unspaced``, the words of scripts without spaces are learnt from the files and counted too. That takes two
+    more passes over the text.
+    """
 
     case_sensitive: bool = False
     mode: str = "ascii"
     skip_file: str | None = None
     recursive: bool = False
+    unspaced: bool = False
 
 
 class Tally(NamedTuple):
-    """What one pass over the text stored: its counts or postings of ``words``, and ``n_lines`` by the same keys."""
+    """What one pass over the text stored: its counts or postings of ``words``, and the measures of its ``lines``."""
 
     words: DataFrame
     lines: DataFrame
@@ -69,16 +75,17 @@ class TextInput:
 
     def postings(self, stopwords: DataFrame | None = None) -> DataFrame:
         """The postings of every word that is neither skipped nor a stop word."""
-        tokens = tokenize(self.corpus, self._options.case_sensitive, self._options.mode)
-        return remove_stopwords(skip_words(term_frequency(tokens), self._skip), stopwords)
+        return remove_stopwords(skip_words(term_frequency(self._tokens(tokenize)), self._skip), stopwords)
 
     def tally_counts(self) -> Tally:
-        """The count of every word that isn't skipped, and that of the lines."""
-        return self._tally(word_count(self._marked_tokens()), "freq")
+        """The count of every word that isn't skipped, and ``n_lines``."""
+        return self._tally(word_count(self._tokens(tokenize_marking_lines)), "freq")
 
-    def tally_postings(self, stopwords: DataFrame | None = None) -> Tally:
-        """The :meth:`postings`, and the lines of each ``doc``."""
-        return self._tally(remove_stopwords(term_frequency(self._marked_tokens()), stopwords), "tf")
+    def tally_postings(self, stopwords: DataFrame | None = None, with_sizes: bool = False) -> Tally:
+        """The :meth:`postings`, and ``n_lines`` of each ``doc``; ``with_sizes``, its ``n_fragments`` too."""
+        sizes = [F.sum(F.when(F.col("word") == LINE_MARK, F.col("line_size"))).alias("n_fragments")] * with_sizes
+        counted = self._tokens(tokenize_marking_lines).groupBy("word", "doc").agg(F.count("*").alias("tf"), *sizes)
+        return self._tally(remove_stopwords(counted, stopwords), "tf")
 
     def report_totals(self, job: str, lines: DataFrame, kept: DataFrame, written: DataFrame, path: str) -> None:
         """Log, and store at ``path``, a job's tallied ``lines``, the counts it ``kept``, and what it has ``written``.
@@ -102,9 +109,13 @@ class TextInput:
         )
         log.info("Totals: %s", write_table(totals, path).first().asDict())
 
-    def _marked_tokens(self) -> DataFrame:
-        return tokenize_marking_lines(self.corpus, self._options.case_sensitive, self._options.mode)
+    def _tokens(self, tokenizer: Callable[[DataFrame, bool, str], DataFrame]) -> DataFrame:
+        tokens = tokenizer(self.corpus, self._options.case_sensitive, self._options.mode)
+        if not self._options.unspaced:
+            return tokens
+        return tokens.unionByName(tokenize_unspaced(self.corpus, fit_segmenter(self.corpus)), allowMissingColumns=True)
 
     def _tally(self, counted: DataFrame, count: str) -> Tally:
         stored, is_line = materialize(skip_words(counted, self._skip)), F.col("word") == LINE_MARK
-        return Tally(stored.where(~is_line), stored.where(is_line).drop("word").withColumnRenamed(count, "n_lines"))
+        lines = stored.where(is_line).drop("word").withColumnRenamed(count, "n_lines")
+        return Tally(stored.where(~is_line).drop("n_fragments"), lines)

@@ -82,7 +82,7 @@ def file_lines(folder: Path | str) -> list[str]:
 def write_files(root: Path, contents: dict[str, str]) -> None:
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(content)
+        (root / name).write_text(content, encoding="utf-8")
 
 
 def run(root: Path, command: str) -> int:

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from termloom.models.segmentation import UnigramModel, fit_segmenter, tokenize_unspaced
-from tests.support import rows, table
+from termloom.queries.learning import index_unspaced_scripts
+from tests.support import data_folder, fetch, file_lines, rows, run, table, write_files
 
 CHANCE = random.Random(0)
 MODEL = UnigramModel.from_counts(["a", "b", "ab", "ba", "aab", "abab", "b\U00020000"], [7, 5, 11, 3, 2.3, 1.7, 1.3])
@@ -58,3 +59,17 @@ def test_the_words_of_an_unknown_language_are_recovered(spark):
 def test_without_a_vocabulary_every_letter_is_a_word(spark):
     corpus = table(spark, "doc long, text string", enumerate([None, "", "only spaced wörds", "ねこー、ไก่ ๑"]))
     assert rows(tokenize_unspaced(corpus, fit_segmenter(corpus.limit(0), n_steps=1))) == [(3, own) for own in "ねこーไก่"]
+
+
+def test_a_job_indexes_both_kinds_of_words(spark, tmp_path):
+    write_files(tmp_path, {"in/a": "cat 小猫喜欢小狗\n小狗喜欢\n小猫", "in/b": "喜欢小猫。小狗小猫。小狗，喜欢", "stop": "喜欢"})
+    assert run(tmp_path, "frequency-index @in @out --stop-list @stop --unspaced") == 0
+    assert file_lines(tmp_path / "out/index_text") == ["cat\ta #1, 1", "小狗\ta #2, b #2, 2", "小猫\ta #2, b #2, 3"]
+
+
+def test_the_sample_corpus_loses_no_letter(spark):
+    folder, found = data_folder("sf0.01"), Counter()
+    for word, doc, tf in rows(index_unspaced_scripts(spark, folder)):
+        found.update([(doc, letter) for letter in word] * tf)
+    letters = fetch(folder, r"SELECT doc, unnest(regexp_extract_all(text, '\p{Han}')) FROM corpus_lines")
+    assert found == Counter(letters) != {}
