@@ -1,9 +1,11 @@
 """Exact search for the nearest unit vectors, among as many words as one task holds."""
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 
 # Cosines are ranked by their grade, a whole number of these steps, so that rounding noise breaks no ties.
 _STEP = 1e-9
@@ -11,6 +13,8 @@ _STEP = 1e-9
 _SLACK = 1e-6
 _NO_MATCH = np.iinfo(np.int64).min
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Shard:
     """Rows of ``word, vector`` in alphabetical order, grouped into blocks of similar vectors."""

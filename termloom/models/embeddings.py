@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import quotient
 from termloom.models.algebra import SparseMatrix, scaled, weighted_sum
 from termloom.models.cosine_search import Shard, reachable_balls
 from termloom.models.regions import SAMPLE_PER_REGION, Regions, region_count

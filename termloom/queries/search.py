@@ -109,4 +109,5 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _opened(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Tables, SearchIndex]:
     tables = Tables(spark, data_dir)
-    return tables, SearchIndex(spark, output or scratch_path(spark), tables.fingerprint("corpus_lines", "stop_list"))
+    inputs = tables.fingerprint("corpus_lines", "stop_list") if output else ""
+    return tables, SearchIndex(spark, output or scratch_path(spark), inputs)
