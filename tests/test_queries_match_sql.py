@@ -21,6 +21,7 @@ SIZE_DEPENDENT = [
     "lookup_words",
     "phrase_search",
     "posting_history",
+    "refresh_search_index",
     "search_posting_blocks",
     "vocabulary_coverage",
 ]

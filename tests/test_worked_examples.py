@@ -26,6 +26,7 @@ TABLES = {
     ],
     "corpus_files": [("a", "one", 45, START), ("b", "two", 51, START), ("d", "two", 0, START), ("e", "two", 9, START)],
     "doc_revisions": [(1, "a", False, "elk", START, NEXT_WEEK), (2, "a", False, "the yak", NEXT_WEEK, START)],
+    "documents": [(1, "Red\nelk"), (2, None), (3, "the " * 3995)],
     "saved_searches": [(1, "RED hen, the", "hen")],
     "stop_list": [(1, "the")],
     "saved_count_lines": [(1, *line) for line in enumerate(["ant\t3", "cat\t2", "elk\t1", "the\t4001", "cut"], 1)],
@@ -112,6 +113,13 @@ EXPECTED = {
     ],
     "ranked_search_posting_blocks": [(1, 1, 2, "b", bm25(1, 2, 7) + bm25(6, 1, 7)), (1, 2, 1, "a", bm25(5, 2, 10))],
     "reorder_documents_job": [("a", 2, 1, 1, 0, 0), ("b", 2, 2, 2, 1, 1)],
+    "union_corpora_counts": [
+        ("elk", 0, 1, 1, False),
+        ("fox", 5, 0, 5, False),
+        ("hen", 6, 0, 6, False),
+        ("red", 6, 1, 7, False),
+        ("the", 6, 3995, 4001, True),
+    ],
     "revision_churn": [("fox", 0, 1, 0, -5), ("red", 0, 1, 0, -5), ("yak", 1, 0, 0, 1)],
     "merge_saved_counts": [("ant", 3, 1, False), ("cat", 2, 1, False), ("elk", 1, 1, False), ("the", 4001, 1, True)],
 }
@@ -130,6 +138,14 @@ def test_result(spark, tiny_dir, name):
     assert sorted_rows(QUERIES[name](spark, tiny_dir)) == [pytest.approx(row) for row in EXPECTED[name]]
 
 
+def test_families_follow_chains_of_rare_words_used_three_times(spark, tmp_path):
+    texts = {"c": "ant ant ant", "b": "ant ant ant bee bee bee", "d": "bee bee bee", "a": "ant ant", "e": None}
+    write_table(tmp_path, "corpus_lines", [(doc, "one", 0, text, START, START) for doc, text in texts.items()])
+    write_table(tmp_path, "stop_list", [])
+    families = [("a", "a", 1), ("b", "b", 3), ("c", "b", 3), ("d", "b", 3), ("e", "e", 1)]
+    assert sorted_rows(QUERIES["document_families"](spark, str(tmp_path))) == families
+
+
 def test_coverage_saves_the_counts_in_rank_order(spark, tiny_dir, tmp_path):
     QUERIES["vocabulary_coverage"](spark, tiny_dir, f"{tmp_path}/out")
     assert file_lines(tmp_path / "out") == ["hen\t6", "red\t6", "the\t6", "fox\t5"]
