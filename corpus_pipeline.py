@@ -5,7 +5,7 @@
 reads ``documents``, ``labels`` and ``benchmark`` from the folder TABLES, and writes the token files to
 ``OUTPUT/tokens`` and their manifest to ``OUTPUT/manifest``.
 
-Every stage takes a text whole, however long it is. A task needs up to about twenty times its longest text in memory.
+Every stage takes a text whole, however long it is, so a task needs some tens of times its longest text in memory.
 """
 
 import argparse

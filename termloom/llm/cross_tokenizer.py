@@ -63,7 +63,7 @@ class TokenizerPair:
 
         No special tokens are added, and their strings are plain text. A text has no tokens on either side if it is
         null or empty, or if one side's tokens don't spell it. Every row gives a row, whatever its id, and other
-        columns are ignored. A very long text needs about fifteen times its size in memory, here and when aligned.
+        columns are ignored. A very long text needs about twenty-five times its size in memory.
         """
         encoder = self._encoder
 

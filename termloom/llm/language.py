@@ -109,8 +109,8 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_strength: float
 
     Missing evidence is left out: a null ``html`` is judged by its ``url``, and without that by the crawl's prior.
     Ties go to the first language by name. Repeated rows stay and count again, and no rows give no rows. Other
-    columns are kept, and any named like a result are replaced. A very long page needs about twenty times its size
-    in memory.
+    columns are kept, and any named like a result are replaced. A very long page needs about twenty-five times its
+    size in memory.
     """
     n_languages = len(model.languages)
     evidence = materialize(_evidence(pages, model))

@@ -94,7 +94,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     one without an article, gives the empty string; broken markup is read as far as it makes sense. Each row is
     read alone and without a shuffle, so repeated rows stay and no rows give no rows. Other columns are kept,
     and a ``text`` is replaced. A block whose marginal is exactly one half is left out. A very long page needs
-    about twenty times its size in memory, and about two kilobytes for each element.
+    about fifteen times its size in memory, and more if it is mostly tags.
     """
 
     @F.arrow_udf("string")

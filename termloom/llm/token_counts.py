@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes
     The file must hold plain byte-level BPE. No begin or end tokens are added, and the string of a special token
     in a text counts as that one token. Null and empty texts have 0. Each row is counted alone and without a
     shuffle, so repeated rows stay and no rows give no rows. Other columns are kept; an ``n_tokens`` is replaced.
-    A very long text needs about three times its size in memory.
+    A very long text needs up to about eight times its size in memory.
     """
     shared = PerWorker(docs.sparkSession, CountingTransducer, tokenizer_rules(read_tokenizer(tokenizer_file)))
 

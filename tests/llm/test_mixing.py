@@ -43,6 +43,12 @@ def test_a_huge_budget_is_met_exactly_with_the_same_share_of_every_length():
     assert taken / counts == pytest.approx(1 / 3, abs=0.01)
 
 
+def test_an_excess_that_overfills_another_source_is_reshared_again(spark):
+    sources = table(spark, "doc_id long, source string, n long", [(1, "a", 10), (2, "b", 100), (3, "c", 890)])
+    plan = plan_mix(sources, weights(spark, ("a", 5), ("b", 2), ("c", 1)), F.col("n"))
+    assert sorted_rows(plan.select("source", "target")) == [("a", 30), ("b", 300), ("c", pytest.approx(670))]
+
+
 def test_sources_meet_their_targets_and_the_excess_is_reshared(spark, sized, either_plan):
     wanted = weights(spark, ("hot", 3), ("tiny", 5), (None, 0.5), (None, 0.5), ("absent", 9), ("unwanted", None))
     plan = plan_mix(sized, wanted, F.col("n")).collect()
