@@ -119,7 +119,8 @@ def find_contamination(
 
     Null and empty texts have no words and no windows. Items with equal ids are one item, and a null id is the
     empty string. Repeated documents stay, no documents give no rows, and an empty benchmark hits nothing.
-    Other columns are kept, and any named like a result are replaced.
+    Other columns are kept, and any named like a result are replaced. A very long text is scanned in one piece, and
+    needs some tens of times its size in memory.
     """
     scanned = _scanned(docs, benchmark, window_words, fields, automaton_bytes).select("row", "found.*")
     zero = F.lit(0).cast("long")

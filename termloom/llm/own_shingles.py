@@ -1,6 +1,7 @@
 """How many shingles each document has that no other document has, counted over the whole corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -19,9 +20,52 @@ from termloom.operators.joins import shuffle_partitions
 _BUCKET_TEXT_BYTES = 16 * 1024 * 1024
 _BATCH_TEXT_BYTES = 4 * 1024 * 1024
 
+# A sender makes at most this many parcels of a batch, so that they stay large however many buckets there are.
+_MAX_PARCELS = 4096
+
 # The owner of a shingle that several documents have.
 _SHARED = np.iinfo(np.int64).min
 
+# Some named columns, and the bucket that each of their rows goes to.
+Consignment = tuple[np.ndarray, dict[str, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class _Route:
+    """The way to the buckets for consignments whose columns have the given ``types``.
+
+    Buckets lie in lanes of ``lane_width``. If that is more than 1, a sender hands all that it has for a lane to one
+    of the lane's buckets, which adds it to what other senders brought and passes it on.
+    """
+
+    n_buckets: int
+    lane_width: int
+    types: tuple[dict[str, str], ...]
+
+    def schema(self, is_delivered: bool = False) -> str:
+        """That of the parcels. Until they are delivered, those for a relay also say where each row is going."""
+        fields = ["bucket int"]
+        for number, types in enumerate(self.types):
+            label = {} if is_delivered or self.lane_width == 1 else {f"to_{number}": "long"}
+            fields += [f"{name} array<{kind}>" for name, kind in (types | label).items()]
+        return ", ".join(fields)
+
+    def send(self, *consignments: Consignment) -> pa.RecordBatch:
+        """The parcels of one sender. Its relay follows from what it sends, so a task that runs again agrees."""
+        if self.lane_width == 1:
+            return _parcels(consignments)
+        relay = sum(buckets.sum() for buckets, _ in consignments) % self.lane_width
+        labelled = ((to, {**columns, f"to_{number}": to}) for number, (to, columns) in enumerate(consignments))
+        return _parcels([(to - to % self.lane_width + relay, columns) for to, columns in labelled])
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The parcels as their own buckets get them."""
+        return parcels if self.lane_width == 1 else _per_bucket(parcels, self._pass_on, self.schema(is_delivered=True))
+
+    def _pass_on(self, parcels: list[pa.RecordBatch]) -> pa.RecordBatch:
+        unpacked = (_contents(parcels, f"to_{number}", *names) for number, names in enumerate(self.types))
+        return _parcels([(buckets, dict(zip(names, rest))) for (buckets, *rest), names in zip(unpacked, self.types)])
+
 
 def count_own_shingles(docs: DataFrame, n_words: int) -> DataFrame:
     """``doc_id, n_rows, size, n_own``, by a shuffle to the shingles' buckets and one back to the documents'.
@@ -32,11 +76,14 @@ def count_own_shingles(docs: DataFrame, n_words: int) -> DataFrame:
     text_bytes = docs.agg(F.sum(byte_count())).first()[0] or 0
     n_partitions = shuffle_partitions(docs.sparkSession)
     n_buckets = n_partitions * max(round(text_bytes / (n_partitions * _BUCKET_TEXT_BYTES)), 1)
-    sizes = "bucket int, doc_ids array<long>, sizes array<long>, owners array<long>"
-    shingles = docs.withColumn("text", whole_text()).mapInArrow(
-        partial(_send_shingles, n_words=n_words, n_buckets=n_buckets), f"{sizes}, keys array<int>"
+    carried = {"doc_ids": "long", "sizes": "long"}
+    outward, homeward = (
+        _Route(n_buckets, -(-n_buckets // _MAX_PARCELS), (carried, {"owners": "long", **load}))
+        for load in ({"keys": "int"}, {"n_own": "long"})
     )
-    tallies = _per_bucket(shingles, partial(_send_tallies, n_buckets=n_buckets), f"{sizes}, n_own array<long>")
+    send_shingles = partial(_send_shingles, n_words=n_words, route=outward)
+    shingles = outward.delivered(docs.withColumn("text", whole_text()).mapInArrow(send_shingles, outward.schema()))
+    tallies = homeward.delivered(_per_bucket(shingles, partial(_send_tallies, route=homeward), homeward.schema()))
     return _per_bucket(tallies, _add_tallies, "doc_id long, n_rows long, size long, n_own long")
 
 
@@ -63,13 +110,13 @@ def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[order[firsts]], np.where(is_alone, owners[order[firsts]], _SHARED)
 
 
-def _parcels(n_buckets: int, *consignments: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
-    """A row for each bucket that gets anything. A consignment is some named columns and the bucket of each row."""
-    used = np.flatnonzero(sum(np.bincount(buckets, minlength=n_buckets) for buckets, _ in consignments))
+def _parcels(consignments: Sequence[Consignment]) -> pa.RecordBatch:
+    """A row for each bucket that gets anything."""
+    used = np.sort(pd.unique(np.concatenate([buckets for buckets, _ in consignments])))
     parcels = {"bucket": used.astype(np.int32)}
     for buckets, columns in consignments:
         order = np.argsort(buckets, kind="stable")
-        offsets = np.searchsorted(buckets[order], np.append(used, n_buckets)).astype(np.int32)
+        offsets = np.append(np.searchsorted(buckets[order], used), len(buckets)).astype(np.int32)
         parcels |= {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
     return pa.record_batch(parcels)
 
@@ -78,22 +125,22 @@ def _contents(parcels: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
     return [np.concatenate([batch[name].flatten().to_numpy() for batch in parcels]) for name in names]
 
 
-def _send_shingles(batches: Iterator[pa.RecordBatch], n_words: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_shingles(batches: Iterator[pa.RecordBatch], n_words: int, route: _Route) -> Iterator[pa.RecordBatch]:
     """The documents' sizes and shingles. A shingle is sent once per batch, so a common one overloads no bucket."""
     for docs in (batch[bounds] for batch in batches for bounds in slab_bounds(batch["text"], _BATCH_TEXT_BYTES)):
         sets, doc_ids = shingle_sets(docs["text"], n_words), docs["doc_id"].to_numpy()
-        keys, owners = _sole_owners(sets.hashes % (n_buckets << 32), doc_ids[sets.owners])
-        sizes = _doc_buckets(doc_ids, n_buckets), {"doc_ids": doc_ids, "sizes": sets.sizes}
-        yield _parcels(n_buckets, sizes, (keys >> 32, {"owners": owners, "keys": keys.astype(np.int32)}))
+        keys, owners = _sole_owners(sets.hashes % (route.n_buckets << 32), doc_ids[sets.owners])
+        sizes = _doc_buckets(doc_ids, route.n_buckets), {"doc_ids": doc_ids, "sizes": sets.sizes}
+        yield route.send(sizes, (keys >> 32, {"owners": owners, "keys": keys.astype(np.int32)}))
 
 
-def _send_tallies(parcels: list[pa.RecordBatch], n_buckets: int) -> pa.RecordBatch:
+def _send_tallies(parcels: list[pa.RecordBatch], route: _Route) -> pa.RecordBatch:
     """How many of one bucket's shingles each document has alone. The sizes are passed on."""
     doc_ids, sizes = _contents(parcels, "doc_ids", "sizes")
     _, owners = _sole_owners(*_contents(parcels, "keys", "owners"))
     owners, n_own = np.unique(owners[owners != _SHARED], return_counts=True)
-    tallies = _doc_buckets(owners, n_buckets), {"owners": owners, "n_own": n_own}
-    return _parcels(n_buckets, (_doc_buckets(doc_ids, n_buckets), {"doc_ids": doc_ids, "sizes": sizes}), tallies)
+    tallies = _doc_buckets(owners, route.n_buckets), {"owners": owners, "n_own": n_own}
+    return route.send((_doc_buckets(doc_ids, route.n_buckets), {"doc_ids": doc_ids, "sizes": sizes}), tallies)
 
 
 def _add_tallies(parcels: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -58,7 +58,9 @@ def test_links_and_classes_equal_a_comparison_of_all_pairs(spark, request, n_wor
     assert sorted_rows(join.classes()) == [(number, 1, len(own), components[number]) for number, own in enumerate(sets)]
 
 
-def test_own_shingles_are_counted_exactly_with_many_buckets_in_a_partition(spark, monkeypatch):
+@pytest.mark.parametrize("max_parcels", [4096, 7], ids=["direct", "by relays"])
+def test_own_shingles_are_counted_exactly_with_many_buckets_in_a_partition(spark, monkeypatch, max_parcels):
+    monkeypatch.setattr(own_shingles, "_MAX_PARCELS", max_parcels)
     monkeypatch.setattr(own_shingles, "_BUCKET_TEXT_BYTES", 5000)
     sets = [shingles(text, 3) for text in drifting_texts(0)]
     holders = Counter(shingle for own in sets for shingle in own)
