@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom import queries
 from termloom.functions.text import WORD_SHAPES
 from termloom.operators.counts import STOP_WORD_THRESHOLD
+from termloom.operators.passages import PASSAGE_WORDS
+from termloom.plans.copied_text import run_copied_text
 from termloom.plans.end_to_end import run_end_to_end
 from termloom.plans.indexing import run_frequency_index, run_inverted_index, run_publish_text
 from termloom.plans.input_list import run_index_inputs
@@ -75,13 +77,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    text = _option("inputs", nargs="+", metavar="INPUT", help="a text file, or a folder of them")
-    text.add_argument("output", metavar="OUTPUT", help="the folder for the results")
-    text.add_argument("--stop-list", required=True, metavar="PATH", help="the stop-word list")
+    paths = _option("inputs", nargs="+", metavar="INPUT", help="a text file, or a folder of them")
+    paths.add_argument("output", metavar="OUTPUT", help="the folder for the results")
+    paths.add_argument("--stop-list", required=True, metavar="PATH", help="the stop-word list")
+    paths.add_argument("--recursive", action="store_true", help="read the subfolders of the inputs too")
+    text = argparse.ArgumentParser(add_help=False, parents=[paths])
     text.add_argument("--skip", dest="skip_file", metavar="FILE", help="words to leave out, one per line")
     text.add_argument("--case-sensitive", action="store_true", help="keep spellings that differ in case apart")
     text.add_argument("--tokenizer", dest="mode", choices=WORD_SHAPES, default="ascii", help="what makes a word")
-    text.add_argument("--recursive", action="store_true", help="read the subfolders of the inputs too")
     text.add_argument("--unspaced", action="store_true", help="also learn the words of scripts without spaces")
     totals = _option("--totals", dest="report_totals", action="store_true", help="log and store what was processed")
     as_text = _option("--text", action="store_true", help="write the indexes as text too")
@@ -91,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("stop-words", run_stop_words, text, threshold, totals)
 
+    copied = add("copied-text", run_copied_text, paths, threshold)
+    copied.add_argument("--min-words", type=int, default=PASSAGE_WORDS, help="the length of the shortest passage")
+
     inverted = add("inverted-index", run_inverted_index, text, lenient, totals, as_text)
     inverted.add_argument("--sizes", required=True, metavar="PATH", help="the table of document sizes to replace")
 

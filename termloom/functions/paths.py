@@ -9,6 +9,16 @@ def is_hidden(file_name: Column) -> Column:
     return file_name.startswith("_") | file_name.startswith(".")
 
 
+def base_name(path: Column | str) -> Column:
+    """The last part of a path."""
+    return F.substring_index(path, "/", -1)
+
+
+def folder_path(path: Column | str) -> Column:
+    """All of a path but its last part."""
+    return F.left(path, F.length(path) - F.length(base_name(path)) - 1)
+
+
 def parent_folder(path: Column | str) -> Column:
     """The name of the folder that directly holds a file."""
     return F.substring_index(F.substring_index(path, "/", -2), "/", 1)

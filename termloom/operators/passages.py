@@ -50,11 +50,8 @@ class CopiedText:
         start = F.col("start")
         return closed.select(*FILE, (start + 1).alias("first_word_no"), (F.col("at") - start).alias("n_words"))
 
-    def inflation(self, threshold: int = STOP_WORD_THRESHOLD) -> DataFrame:
-        """``word, freq, n_copied, own_freq`` of every word that is ever copied.
-
-        It is a ``false_stop_word`` if only its copies lift it above ``threshold``.
-        """
+    def counts(self) -> DataFrame:
+        """Every ``word`` with its ``freq``, of which ``n_copied`` lie in copies and ``own_freq`` don't."""
         own = self._stretches.select(_words_between(self._own_start, self._own_end), F.lit(False).alias("is_copy"))
         spans = self._spans.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         copies = self._stretches.join(spans, list(_STRETCH)).select("words_before", "words", F.inline("spans"))
@@ -62,8 +59,7 @@ class CopiedText:
         counts = own.union(copies).groupBy("word").agg(
             F.count_if(~F.col("is_copy")).alias("freq"), F.count_if("is_copy").alias("n_copied")
         )
-        counts = counts.where(F.col("n_copied") > 0).withColumn("own_freq", F.col("freq") - F.col("n_copied"))
-        return counts.withColumn("false_stop_word", (F.col("freq") > threshold) & (F.col("own_freq") <= threshold))
+        return counts.withColumn("own_freq", F.col("freq") - F.col("n_copied"))
 
     def _cut_stretches(self, lines: DataFrame) -> DataFrame:
         """The ``words`` of every window that touches a stretch, and the file's ``words_before`` them."""
@@ -109,6 +105,12 @@ class CopiedText:
         return spans.where(F.col("start") < F.col("end"))
 
 
+def inflation(counts: DataFrame, threshold: int = STOP_WORD_THRESHOLD) -> DataFrame:
+    """The :meth:`CopiedText.counts` of copied words. Only its copies lift a ``false_stop_word`` above ``threshold``."""
+    is_false = (F.col("freq") > threshold) & (F.col("own_freq") <= threshold)
+    return counts.where(F.col("n_copied") > 0).withColumn("false_stop_word", is_false)
+
+
 def _slice(start: Column, end: Column) -> Column:
     """Those of a row's ``words`` whose place in the file, from 0, is at least ``start`` and less than ``end``."""
     return F.slice("words", (start - F.col("words_before") + 1).cast("int"), (end - start).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termloom.operators import stopwords
 from termloom.operators.counts import flag_stop_words, frequent_words, top_words, word_count
 from termloom.operators.index import build_postings, word_stats
-from termloom.operators.passages import CopiedText
+from termloom.operators.passages import CopiedText, inflation
 from termloom.operators.tokens import tokenize, union_corpora
 from termloom.operators.word_lists import skip_words
 from termloom.sources.results import read_counts, write_counts, write_word_list
@@ -72,7 +72,7 @@ def relative_stop_words(spark: SparkSession, data_dir: str, output: str | None =
 
 def stop_word_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each word's count is copied from earlier files, and which stop words owe their place to that."""
-    return CopiedText(Tables(spark, data_dir).read("corpus_lines")).inflation()
+    return inflation(CopiedText(Tables(spark, data_dir).read("corpus_lines")).counts())
 
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.paths import parent_folder, unescaped
+from termloom.functions.paths import base_name, folder_path, parent_folder, unescaped
 from termloom.operators.joins import broadcast_if_small
 from termloom.operators.layouts import FIELD_SEPARATOR
 from termloom.sources import files
@@ -50,11 +50,20 @@ class CorpusFiles:
 
         return reduce(DataFrame.union, (lines_of(*own) for own in self._scans))
 
+    def placed_lines(self) -> DataFrame:
+        """``folder, doc, byte_offset, text`` for the operators that need each file's lines in order.
+
+        The folder is a full path, and the line's number stands in for its offset. Reading a file again gives equal
+        rows, which those operators count once.
+        """
+        lines = reduce(DataFrame.union, (_numbered(scan) for scan, _ in self._scans))
+        placed = lines.select(folder_path("path"), base_name("path"), "line_no", "line")
+        return placed.toDF("folder", "doc", "byte_offset", "text")
+
     def listing(self) -> DataFrame:
         """``path, doc, n_reads`` for every file by its full path, empty ones included."""
         reads = reduce(DataFrame.union, (_listed(scan).withColumn("n_reads", F.lit(n)) for scan, n in self._scans))
-        doc = F.substring_index("path", "/", -1).alias("doc")
-        return reads.groupBy("path", doc).agg(F.sum("n_reads").alias("n_reads"))
+        return reads.groupBy("path", base_name("path").alias("doc")).agg(F.sum("n_reads").alias("n_reads"))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -70,19 +79,7 @@ def read_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
     splits before it are added afterwards.
     """
     _require_inputs(spark, paths)
-    lines = materialize(
-        _scan(spark, paths).select(
-            _file_path(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-    shift = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split")) - F.col("last")
-    shifts = materialize(splits.select("path", "split", shift.alias("shift")))
-    located = lines.join(broadcast_if_small(shifts), ["path", "split"])
-    return located.select("path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    return _numbered(_scan(spark, paths))
 
 
 def write_lines(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
@@ -120,7 +117,7 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool, excluded: list[str]) -> DataFrame:
     """A scan of the roots, or of their wanted files one by one if they also hold others."""
     scan, path = _scan(spark, roots), F.col("path")
-    is_in_root = F.regexp_replace(path, r"/[^/]*\z", "").isin([root.rstrip("/") for root in roots])
+    is_in_root = folder_path(path).isin([root.rstrip("/") for root in roots])
     is_wanted = F.lit(recursive) | is_in_root | path.isin(roots)
     for other in excluded:
         is_wanted &= (path != other) & ~path.startswith(f"{other}/")
@@ -130,6 +127,22 @@ def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool,
     return _scan(spark, [row.path for row in listed.where(is_wanted).collect()])
 
 
+def _numbered(scan: DataFrame) -> DataFrame:
+    lines = materialize(
+        scan.select(
+            _file_path(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
+    )
+    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
+    shift = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split")) - F.col("last")
+    shifts = materialize(splits.select("path", "split", shift.alias("shift")))
+    located = lines.join(broadcast_if_small(shifts), ["path", "split"])
+    return located.select("path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
 def _listed(scan: DataFrame) -> DataFrame:
     """The ``path`` of each file of a scan, from the listing that Spark already holds."""
     spark = scan.sparkSession

@@ -4,8 +4,9 @@ from itertools import groupby
 
 import pytest
 
-from termloom.operators.passages import CopiedText
-from tests.support import sorted_rows, table
+from termloom import read_table
+from termloom.operators.passages import CopiedText, inflation
+from tests.support import rows, run, sorted_rows, table, write_files
 
 LINES = "folder string, doc string, byte_offset long, text string"
 
@@ -46,14 +47,26 @@ def test_copies_equal_brute_force_wherever_stretches_and_lines_end(spark, reques
     copies = Counter(word for name in files for word, is_copy in zip(files[name], flags[name]) if is_copy)
     own = freqs - copies
     expected = [(word, freqs[word], copies[word], own[word], freqs[word] > 15 >= own[word]) for word in copies]
-    assert sorted_rows(copied.inflation(threshold=15)) == sorted(expected)
+    assert sorted_rows(inflation(copied.counts(), threshold=15)) == sorted(expected)
     assert {row[-1] for row in expected} == {False, True}
 
-    runs = ((name, list(run)) for name in files for _, run in groupby(enumerate(flags[name], 1), lambda at: at[1]))
-    passages = [(folder, doc, run[0][0], len(run)) for (doc, folder), run in runs if run[0][1]]
+    spans = ((name, list(span)) for name in files for _, span in groupby(enumerate(flags[name], 1), lambda at: at[1]))
+    passages = [(folder, doc, span[0][0], len(span)) for (doc, folder), span in spans if span[0][1]]
     assert sorted_rows(copied.passages()) == sorted(passages)
 
 
 def test_repetition_within_a_file_and_short_quotations_are_no_copies(spark):
     lines = [("z", "a", 0, "one two three " * 4), ("y", "b", 0, "one two"), ("z", "b", 0, "so one two three so")]
     assert sorted_rows(CopiedText(table(spark, LINES, lines), min_words=3).passages()) == [("z", "b", 2, 3)]
+
+
+def test_the_job_keeps_a_shared_notice_out_of_the_stop_list(spark, tmp_path):
+    books = {"1/in/a": "Free to\nshare. The end", "2/in/a": "the cat\nfree to share", "2/in/b": "FREE TO SHARE, so the"}
+    write_files(tmp_path, books)
+    assert run(tmp_path, "copied-text @1/in @2/in @2/in/b @out --stop-list @list --min-words 3 --threshold 2") == 0
+    assert (tmp_path / "list").read_text() == "the\n"
+    passages = sorted_rows(read_table(spark, f"{tmp_path}/out/passages"))
+    assert passages == [(f"file:{tmp_path}/2/in", "a", 3, 3), (f"file:{tmp_path}/2/in", "b", 1, 3)]
+    inflated = sorted_rows(read_table(spark, f"{tmp_path}/out/inflation"))
+    assert inflated == [(word, 3, 2, 1, True) for word in ("free", "share", "to")]
+    assert rows(read_table(spark, f"{tmp_path}/out/totals")) == [(15, 6)]
