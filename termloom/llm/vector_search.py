@@ -92,7 +92,9 @@ class VectorIndex:
         def hopeful_regions(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             (regions, centres, radii), points = balls.value, matrix_of(vectors, width).astype(np.float64)
             turns = np.arange(len(regions))[first // per_region : (end - 1) // per_region + 1]
-            chosen = np.argsort(-np.einsum("qw,rw->qr", points, centres), axis=1, kind="stable")[:, turns]
+            # In whole numbers, so that every wave, on whatever machine, finds the same order.
+            promises = np.einsum("qw,rw->qr", points, np.rint(centres * SAMPLE_PER_REGION))
+            chosen = np.argsort(-promises, axis=1, kind="stable")[:, turns]
             bounds = np.take_along_axis(upper_bounds(points, centres, radii), chosen, axis=1)
             may_gain = bounds >= floors.fill_null(NO_SCORE).to_numpy()[:, None]
             fields = turns[may_gain.nonzero()[1]], regions[chosen[may_gain]]
