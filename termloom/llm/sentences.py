@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from termloom.llm.tasks import non_empty_parts, offsets_of, run_starts, slab_bounds, spans, utf8_bytes
+from termloom.llm.tasks import non_empty_parts, offsets_of, run_starts, slab_bounds, spans, strings_of, utf8_bytes
 
 # A stem is a word less an ending of up to five letters, so that "idiot*" also stands for "idiots" and "idiotic".
 STEM_MARK = "*"
@@ -41,7 +41,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
         is_cut[_occurrences(data, stop) + len(stop)] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces, rows = _strings(data, cuts), np.searchsorted(offsets, cuts[:-1], side="right") - 1
+    pieces, rows = strings_of(data, cuts), np.searchsorted(offsets, cuts[:-1], side="right") - 1
 
     chars_before = offsets_of(pc.utf8_length(pieces).to_numpy())
     pieces = pc.utf8_ltrim_whitespace(pieces)
@@ -78,7 +78,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     blanked = np.frombuffer(bytearray(data).translate(_BLANK_ASCII_MARKS), np.uint8)
     for lead, length in _WIDE_MARKS.items():
         blanked[_occurrences(data, lead)[:, None] + np.arange(length)] = ord(" ")
-    return non_empty_parts(pc.ascii_split_whitespace(_strings(blanked, offsets).cast(pa.string())))
+    return non_empty_parts(pc.ascii_split_whitespace(strings_of(blanked, offsets).cast(pa.string())))
 
 
 def _with_stems(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -97,7 +97,3 @@ def _occurrences(data: np.ndarray, sought: bytes) -> np.ndarray:
     for distance, byte in enumerate(sought[1:], 1):
         places = places[data[places + distance] == byte]
     return places
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

@@ -52,6 +52,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`utf8_bytes`, also without a copy."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def non_empty_parts(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The non-empty strings of a list array, and the row that each comes from."""
     parts = lists.flatten()
