@@ -73,13 +73,15 @@ class ContextMixer:
             confidence = entry & 3
             voted = entry + (hit & (confidence < 3)) - ~hit
             table[context] = voted + (4 * narrow - voted) * (~hit & (confidence == 0))
-        np.add.at(self._counts, ids, 1)
-        outcome = hits[0].view(np.uint8) + 2 * hits[1].view(np.uint8)
-        np.add.at(self._outcomes, 4 * self._situation + outcome, 1)
         self._contexts = ids, (self._contexts[0] * _ORDER2_MULTIPLIER + ids) & (_ORDER2_SLOTS - 1)
         self._steps += 1
-        if self._steps.bit_count() == 1:
-            self._reweigh()
+        # The evidence doubles for the last time halfway through a lane, so later counts would never be used.
+        if 2 * self._steps <= LANE_IDS:
+            np.add.at(self._counts, ids, 1)
+            outcome = hits[0].view(np.uint8) + 2 * hits[1].view(np.uint8)
+            self._outcomes += np.bincount(4 * self._situation + outcome, minlength=len(self._outcomes))
+            if self._steps.bit_count() == 1:
+                self._reweigh()
         self._predict()
 
     def _predict(self) -> None:

@@ -12,13 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from termloom.llm.tasks import offsets_of, slabs, spans, utf8_bytes
+from termloom.llm.tasks import offsets_of, slabs, spans, strings_of, utf8_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_MAX_KNOWN_PIECES = 1_000_000
+# A remembered piece takes about 50 bytes, and is found through one of two slots.
+_MAX_KNOWN_PIECES = 2_000_000
+_SLOT_BITS = 23
 _PIECES_PER_CALL = 256
 
+# An odd multiplier without structure: 2**64 over the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # The first UTF-8 bytes of all white-space characters.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
@@ -106,7 +111,7 @@ class PieceMemory:
         is_cut[:-2] |= kinds == CUT_BEFORE
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        pieces = strings_of(data, cuts)
         ids, lengths = zip(*map(self._ids_of, list(slabs(pieces)) or [pieces]))
         return np.concatenate(ids), offsets_of(np.concatenate(lengths))[np.searchsorted(cuts, offsets)]
 
@@ -114,33 +119,72 @@ class PieceMemory:
         """The ids of pieces end to end, and how many each has."""
         pieces = pieces.dictionary_encode()
         numbers, occurrences = self._numbers_of(pieces.dictionary), pieces.indices.to_numpy().astype(np.intp)
-        starts = self._offsets[numbers]
-        lengths = (self._offsets[numbers + 1] - starts).take(occurrences)
-        return self._ids.take(spans(starts.take(occurrences), lengths)), lengths
+        starts = self._ids.offsets[numbers]
+        lengths = (self._ids.offsets[numbers + 1] - starts).take(occurrences)
+        return self._ids.values.take(spans(starts.take(occurrences), lengths)), lengths
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Start anew. Every slot then names piece 0, which is empty and so equals none."""
+        self._known, self._ids, self._slots = _Runs(np.uint8), _Runs(np.uint32), np.zeros(1 << _SLOT_BITS, np.int32)
 
     def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
-        """The places of distinct pieces in the memory, after encoding those that are new to it."""
+        """The places of distinct pieces in the memory, after encoding those that neither of their slots names."""
         if len(self._known) > _MAX_KNOWN_PIECES:
             self._forget()
-        places = pc.index_in(self._known, value_set=pieces)
-        numbers = np.full(len(pieces), -1)
-        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = pieces.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-
-        calls = (new[at : at + _PIECES_PER_CALL].to_pylist() for at in range(0, len(new), _PIECES_PER_CALL))
+        known = strings_of(self._known.values, self._known.offsets[: len(self._known) + 1])
+        numbers, missing, slots = np.zeros(len(pieces), np.int64), np.arange(len(pieces)), _slots_of(pieces)
+        for tried in slots:
+            numbers[missing] = named = self._slots[tried[missing]]
+            missing = missing[pc.not_equal(known.take(named), pieces.take(missing)).to_numpy(zero_copy_only=False)]
+        first, second = slots[:, missing]
+        numbers[missing] = len(self._known) + np.arange(len(missing))
+        self._slots[np.where(self._slots[first], second, first)] = numbers[missing]
+        self._remember(pieces.take(missing))
+        return numbers
+
+    def _remember(self, pieces: pa.Array) -> None:
+        strings, (data, offsets) = pieces.to_numpy(zero_copy_only=False).tolist(), utf8_bytes(pieces)
+        calls = (strings[at : at + _PIECES_PER_CALL] for at in range(0, len(strings), _PIECES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._encode_pieces, calls)), np.uint32)
+        self._known.extend(data, offsets[1:])
         # Tokens cover their piece byte for byte, which tells where each piece's ids end.
-        piece_ends = np.cumsum(pc.binary_length(new).to_numpy())
-        id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, side="right")
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + id_ends])
-        self._ids = np.concatenate([self._ids, ids])
-        return numbers
+        self._ids.extend(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], side="right"))
+
+
+class _Runs:
+    """Runs of ``values`` that ``offsets`` divide, starting with an empty one, in arrays that have room to grow."""
+
+    def __init__(self, dtype: type):
+        self.offsets, self.values, self._n_runs = np.zeros(2, np.int64), np.zeros(0, dtype), 1
+
+    def __len__(self) -> int:
+        return self._n_runs
+
+    def extend(self, values: np.ndarray, ends: np.ndarray) -> None:
+        n_values = self.offsets[self._n_runs]
+        self.values = _written(self.values, n_values, values)
+        self.offsets = _written(self.offsets, self._n_runs + 1, n_values + ends)
+        self._n_runs += len(ends)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    end = start + len(values)
+    if end > len(array):
+        array = np.pad(array, (0, end + end // 4 - len(array)))
+    array[start:end] = values
+    return array
+
+
+def _slots_of(pieces: pa.Array) -> np.ndarray:
+    """Two rows of slots, from a hash of each piece's length and its first and last eight bytes."""
+    data, offsets = utf8_bytes(pieces)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    hashes, beyond_piece = lengths.astype(np.uint64), 8 * np.maximum(8 - lengths, 0).astype(np.uint64)
+    for at in (starts, starts + np.maximum(lengths - 8, 0)):
+        hashes = (hashes + (eights[at] << beyond_piece >> beyond_piece)) * _MULTIPLIER
+        hashes ^= hashes >> 32
+    return np.array([hashes >> 64 - _SLOT_BITS, hashes & (1 << _SLOT_BITS) - 1], np.intp)
 
 
 def _certain_cuts(added_tokens: list[bytes]) -> np.ndarray:
