@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 
 from termloom.llm.lossless_tokenizers import joined_runs
-from termloom.llm.tasks import offsets_of, owners
+from termloom.llm.tasks import owners
 
 # What follows an id in the text of the groups: more of its side, the other side, the next group, or nothing.
 _MARKS = (",", "|", ";", "")
