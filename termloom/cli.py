@@ -22,6 +22,7 @@ from termloom.plans.reordering import run_reorder_documents
 from termloom.plans.saved_files import MalformedLinesError, run_number_index, run_rank_counts
 from termloom.plans.stop_words import run_stop_words
 from termloom.plans.text_input import OutputInCorpusError, TextOptions
+from termloom.plans.text_loading import run_load_text
 from termloom.plans.verification import run_verify_index
 from termloom.session import build_session
 from termloom.sources.results import replace_table
@@ -123,6 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     number.add_argument("--tables", nargs="+", default=[], metavar="PATH", help="indexes stored as Parquet")
     number.add_argument("--frequencies", dest="with_tf", action="store_true", help="the files are frequency indexes")
 
+    load = add("load-text", run_load_text)
+    load.add_argument("index", metavar="INDEX", help="a text index: a file, or a folder of them")
+    load.add_argument("output", metavar="OUTPUT", help="the folder for the Parquet index")
+    load.add_argument("--frequencies", dest="with_tf", action="store_true", help="it is a frequency index")
+    load.add_argument("--numbered", dest="with_ids", action="store_true", help="its lines end in word ids")
+
     reorder = add("reorder-documents", run_reorder_documents)
     reorder.add_argument("index", metavar="INDEX", help="the folder of a gap-coded index")
     reorder.add_argument("output", metavar="OUTPUT", help="the folder for the results")

@@ -23,6 +23,10 @@ WITH {CORPUS}
 SELECT word, word || chr(9) || {DOC_LIST} || ' ' || {WORD_ID} AS line
 FROM postings WHERE NOT regexp_matches(doc, '[{WHITE_SPACE}]') GROUP BY word"""
 
+RELOAD_INDEX_TEXT = f"""
+WITH {DOCUMENTS}
+SELECT dense_rank() OVER (ORDER BY word) AS word_id, word, doc, tf FROM document_postings"""
+
 POSTING_BLOCKS = f"""
 WITH {CORPUS},
 placed AS (

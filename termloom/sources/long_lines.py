@@ -1,18 +1,21 @@
 """The sink of the text indexes, whose lines may be too long to be held in one row.
 
 Spark's text writer ends a line after every row, so tasks stream the pieces of their lines through Arrow's file
-systems instead. They do so for an index of any size: a destination that works for a trial works for the full corpus.
+systems instead. Where Arrow can't write, :mod:`termloom.sources.stitched_lines` gives the same lines. The destination
+alone decides between the two, never the size: a destination that works for a trial works for the full corpus.
 
 Each attempt of a task writes a file of its own. Once the job has succeeded, the attempts that Spark accepted are
 renamed to part files and the folder is published. Those of lost or speculative tasks never are.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,18 +26,24 @@ from termloom.operators.segments import is_segmented
 from termloom.sources import files
 from termloom.sources.arrow_files import arrow_location
 from termloom.sources.publishing import publishing
+from termloom.sources.stitched_lines import write_stitched_lines
+
+log = logging.getLogger(__name__)
 
 _RENAMING_THREADS = 16
 
 
 class UnreachableDestinationError(OSError):
-    """Tasks have no way to stream text to a destination."""
+    """No file can be created at a destination."""
 
 
 def require_reachable(spark: SparkSession, path: str) -> None:
     """Raise :class:`UnreachableDestinationError` unless lines can be written at ``path``. Call it before indexing."""
     with files.folder_beside(spark, path) as folder:
-        _open_to_tasks(spark, folder)
+        try:
+            files.touch(spark, f"{folder}/probe")
+        except Py4JJavaError as error:
+            raise UnreachableDestinationError(f"Nothing can be written at {path}") from error
 
 
 def write_pieced_lines(pieces: DataFrame, path: str, separator: str, presorted: bool = False) -> None:
@@ -45,8 +54,10 @@ def write_pieced_lines(pieces: DataFrame, path: str, separator: str, presorted:
     """
     spark = pieces.sparkSession
     with publishing(spark, path) as draft, files.folder_beside(spark, draft.folder) as attempts:
-        system, folder = _open_to_tasks(spark, attempts)
-        accepted = _write_attempts(_line_parts(pieces, separator, presorted), system, folder).collect()
+        if (location := _open_to_tasks(spark, attempts)) is None:
+            write_stitched_lines(_in_order(pieces, presorted), draft.folder, separator)
+            return
+        accepted = _write_attempts(_line_parts(pieces, separator, presorted), *location).collect()
 
         def commit(attempt: Row) -> None:
             files.rename(spark, f"{attempts}/{attempt.name}", draft / f"part-{attempt.partition:08d}.txt")
@@ -56,15 +67,18 @@ def write_pieced_lines(pieces: DataFrame, path: str, separator: str, presorted:
             list(pool.map(commit, accepted))
 
 
-def _line_parts(pieces: DataFrame, separator: str, presorted: bool) -> DataFrame:
-    """The ``text`` in order, with every line in one partition. A line feed goes before each line."""
+def _in_order(pieces: DataFrame, presorted: bool) -> DataFrame:
+    """The pieces by word and ``segment``, with every line in one partition."""
     is_in_place = presorted and not is_segmented(pieces)
     if "segment" not in pieces.columns:
         pieces = pieces.withColumn("segment", F.lit(0))
-    if not is_in_place:
-        pieces = pieces.repartitionByRange("word").sortWithinPartitions("word", "segment")
+    return pieces if is_in_place else pieces.repartitionByRange("word").sortWithinPartitions("word", "segment")
+
+
+def _line_parts(pieces: DataFrame, separator: str, presorted: bool) -> DataFrame:
+    """The ``text`` of the pieces in order. A line feed goes before each line."""
     opening = F.when(F.col("segment") == 0, F.concat(F.lit("\n"), "word", F.lit(FIELD_SEPARATOR))).otherwise(separator)
-    return pieces.select(F.concat(opening, "postings").alias("text"))
+    return _in_order(pieces, presorted).select(F.concat(opening, "postings").alias("text"))
 
 
 def _write_attempts(parts: DataFrame, system: fs.FileSystem, folder: str) -> DataFrame:
@@ -86,14 +100,14 @@ def _write_attempts(parts: DataFrame, system: fs.FileSystem, folder: str) -> Dat
     return parts.mapInArrow(write, "partition long, name string")
 
 
-def _open_to_tasks(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Create ``folder``, and return its location for Arrow once Hadoop has seen a file that Arrow wrote there."""
+def _open_to_tasks(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str] | None:
+    """Create ``folder``, and return its location for Arrow if Hadoop sees a file that Arrow writes there."""
     files.make_folder(spark, folder)
     try:
         system, location = arrow_location(spark, files.unmounted(spark, folder))
         system.open_output_stream(f"{location}/probe").close()
         files.require_present(spark, f"{folder}/probe")
     except (OSError, pa.ArrowException) as error:
-        where = folder.rpartition("/")[0]
-        raise UnreachableDestinationError(f"Arrow can't write text under {where}; Parquet needs no Arrow") from error
+        log.info("Writing through Hadoop, as Arrow can't reach %s: %s", folder, error)
+        return None
     return system, location

@@ -12,6 +12,7 @@ from termloom.sources import files
 from termloom.sources.long_lines import write_pieced_lines
 from termloom.sources.publishing import publishing
 from termloom.sources.snapshots import latest_snapshot, new_snapshot, resolve
+from termloom.sources.split_lines import read_split_lines
 from termloom.sources.text_files import read_lines, write_lines
 
 log = logging.getLogger(__name__)
@@ -130,14 +131,20 @@ def write_frequency_index(index: DataFrame, path: str, fmt: str = "parquet", pre
         _write_index_table(index, path, presorted)
 
 
-def read_index(spark: SparkSession, path: str, with_tf: bool, with_ids: bool) -> DataFrame:
-    """Read the text form of an index, a row per line. A malformed line fails the job that reads it."""
-    lines = read_lines(spark, resolve(spark, path)).withColumn("numbered", F.lit(with_ids))
+def read_index(spark: SparkSession, path: str, with_tf: bool, with_ids: bool, in_segments: bool = False) -> DataFrame:
+    """Read the text form of an index, a row per line. A malformed line fails the job that reads it.
+
+    ``in_segments`` reads lines of any length, at the price of two shuffles: many tasks share a long line, and it
+    becomes several rows of bounded length, numbered by ``segment``.
+    """
+    folder, separator = resolve(spark, path), layouts.POSTING_SEPARATOR if with_tf else layouts.DOC_SEPARATOR
+    lines = read_split_lines(spark, folder, separator, with_ids) if in_segments else read_lines(spark, folder)
+    lines = lines.withColumn("numbered", F.lit(with_ids))
     if with_tf:
         parsed, listing = layouts.parse_frequency_index(lines, _LONG_DIGITS, commas_in_names=True), "postings"
     else:
         parsed, listing = layouts.parse_index(lines, _LONG_DIGITS), "docs"
-    index = _or_fail(parsed).select("word_id", "word", listing)
+    index = _or_fail(parsed).select("word_id", "word", *(["segment"] if in_segments else []), listing)
     return index if with_ids else index.drop("word_id")
 
 

@@ -72,14 +72,14 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return _scan(spark, paths).select(_file_path(), F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, *paths: str, terminator: str | None = None) -> DataFrame:
     """Like :func:`read_lines`, with each line's ``line_no`` in its file, from 1.
 
     A large file is still read by many tasks: each numbers its own split, and the line counts of the
-    splits before it are added afterwards.
+    splits before it are added afterwards. A ``terminator`` takes the place of the usual line ends.
     """
     _require_inputs(spark, paths)
-    return _numbered(_scan(spark, paths))
+    return _numbered(_scan(spark, paths, terminator))
 
 
 def write_lines(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
@@ -109,9 +109,10 @@ def _disjoint_groups(paths: Sequence[str]) -> list[tuple[list[str], int]]:
     return [(group, n_reads) for (_, n_reads), group in groups.items()]
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str], terminator: str | None = None) -> DataFrame:
+    literals = list(map(files.literal, paths))
     # Without recursion, one subfolder called like key=value would make Spark skip the files beside it.
-    return spark.read.text(list(map(files.literal, paths)), recursiveFileLookup=True, pathGlobFilter=_VISIBLE)
+    return spark.read.text(literals, lineSep=terminator, recursiveFileLookup=True, pathGlobFilter=_VISIBLE)
 
 
 def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool, excluded: list[str]) -> DataFrame:

@@ -98,12 +98,12 @@ def test_whole_lines_in_order_are_written_where_they_lie(spark):
     assert "Exchange" not in physical_plan(long_lines._line_parts(pieces, " ", presorted=True))
 
 
-def test_an_unreachable_destination_is_refused_before_any_text_is_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(long_lines.files, "unmounted", lambda spark, path: "tape://vault/index")
+def test_an_unreachable_destination_is_refused_before_any_text_is_read(spark, tmp_path):
+    write_files(tmp_path, {"no folder": ""})
     unreadable = spark.sql("SELECT 'a' AS doc, string(raise_error('read')) AS text")
     with pytest.raises(UnreachableDestinationError):
-        indexing.export_text_index(unreadable, None, f"{tmp_path}/out")
-    assert os.listdir(tmp_path) == []
+        indexing.export_text_index(unreadable, None, f"{tmp_path}/no folder/out")
+    assert os.listdir(tmp_path) == ["no folder"]
 
 
 def test_tasks_reach_s3_with_the_settings_of_the_session(spark, monkeypatch):
