@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
     copied = add("copied-text", run_copied_text, paths, threshold)
     copied.add_argument("--min-words", type=int, default=PASSAGE_WORDS, help="the length of the shortest passage")
+    copied.add_argument("--index", dest="with_index", action="store_true", help="also index what is not copied")
 
     inverted = add("inverted-index", run_inverted_index, text, lenient, totals, as_text)
     inverted.add_argument("--sizes", required=True, metavar="PATH", help="the table of document sizes to replace")

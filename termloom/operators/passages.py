@@ -38,7 +38,7 @@ class CopiedText:
         self._own_start, self._own_end = F.col("stretch") * stretch_words, (F.col("stretch") + 1) * stretch_words
         stretches = materialize(self._cut_stretches(numbered_lines(lines)))
         self._files = SortedRows(stretches.select(*FILE).distinct(), ["doc", "folder"]).numbered("file_no")
-        self._stretches = attach(stretches, self._files, FILE).select(*_STRETCH, "words_before", "words")
+        self._stretches = attach(stretches, self._files, FILE).select(*_STRETCH, "doc", "words_before", "words")
         self._spans = materialize(self._covered_spans(self._copied_windows()))
 
     def passages(self) -> DataFrame:
@@ -52,15 +52,24 @@ class CopiedText:
 
     def counts(self) -> DataFrame:
         """Every ``word`` with its ``freq``, of which ``n_copied`` lie in copies and ``own_freq`` don't."""
-        own = self._stretches.select(_words_between(self._own_start, self._own_end), F.lit(False).alias("is_copy"))
-        spans = self._spans.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        copies = self._stretches.join(spans, list(_STRETCH)).select("words_before", "words", F.inline("spans"))
-        copies = copies.select(_words_between(F.col("start"), F.col("end")), F.lit(True))
-        counts = own.union(copies).groupBy("word").agg(
+        counts = self._occurrences().groupBy("word").agg(
             F.count_if(~F.col("is_copy")).alias("freq"), F.count_if("is_copy").alias("n_copied")
         )
         return counts.withColumn("own_freq", F.col("freq") - F.col("n_copied"))
 
+    def own_postings(self) -> DataFrame:
+        """``word, doc, tf`` without the copies, so that a passage is found only in the file that has it first."""
+        tf = F.sum(F.when(F.col("is_copy"), -1).otherwise(1)).alias("tf")
+        return self._occurrences().groupBy("word", "doc").agg(tf).where(F.col("tf") > 0)
+
+    def _occurrences(self) -> DataFrame:
+        """``doc, word, is_copy``: every occurrence, and once more as a copy if it is one."""
+        every = self._stretches.select("doc", _words_between(self._own_start, self._own_end), F.lit(False))
+        spans = self._spans.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        copies = self._stretches.join(spans, list(_STRETCH)).select("doc", "words_before", "words", F.inline("spans"))
+        copies = copies.select("doc", _words_between(F.col("start"), F.col("end")), F.lit(True))
+        return every.union(copies).toDF("doc", "word", "is_copy")
+
     def _cut_stretches(self, lines: DataFrame) -> DataFrame:
         """The ``words`` of every window that touches a stretch, and the file's ``words_before`` them."""
         margin, before = self._min_words - 1, F.col("words_before")

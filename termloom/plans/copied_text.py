@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
 from termloom.operators.counts import STOP_WORD_THRESHOLD, frequent_words
+from termloom.operators.index import frequency_index
 from termloom.operators.passages import PASSAGE_WORDS, CopiedText, inflation
+from termloom.operators.word_lists import remove_stopwords
+from termloom.plans.indexing import INDEX
 from termloom.plans.text_input import TOTALS, TextInput, TextOptions
 from termloom.sources.publishing import publishing
-from termloom.sources.results import write_table, write_word_list
+from termloom.sources.results import write_frequency_index, write_table, write_word_list
 from termloom.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -29,12 +32,14 @@ def run_copied_text(
     min_words: int = PASSAGE_WORDS,
     threshold: int = STOP_WORD_THRESHOLD,
     recursive: bool = False,
+    with_index: bool = False,
 ) -> dict[str, int]:
     """Find the passages that text files repeat from earlier ones, and the stop words without those copies.
 
     The new folder ``output`` gets the ``passages``, the ``inflation`` of each copied word's count, and ``totals``,
     which are also logged and returned. The file ``stop_list`` is replaced by the words that occur more than
-    ``threshold`` times outside any copy.
+    ``threshold`` times outside any copy. If asked for, ``index`` is the numbered frequency index of the other words
+    outside any copy.
     """
     source = TextInput(spark, inputs, TextOptions(recursive=recursive), stop_list, [output])
     with temporary_tables(spark), publishing(spark, output) as draft:
@@ -45,6 +50,10 @@ def run_copied_text(
         totals = counts.agg(total("freq").alias("n_tokens"), total("n_copied").alias("n_copied"))
         totals = write_table(totals, draft / TOTALS).first().asDict()
         own_counts = counts.select("word", F.col("own_freq").alias("freq"))
-        write_word_list(frequent_words(own_counts, threshold), draft.place_of(stop_list))
+        stop_words = frequent_words(own_counts, threshold)
+        if with_index:
+            index = frequency_index(remove_stopwords(copied.own_postings(), stop_words), numbered=True)
+            write_frequency_index(index, draft / INDEX, presorted=True)
+        write_word_list(stop_words, draft.place_of(stop_list))
     log.info("Totals: %s", totals)
     return totals

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from termloom.operators import stopwords
 from termloom.operators.counts import flag_stop_words, frequent_words, top_words, word_count
-from termloom.operators.index import build_postings, word_stats
+from termloom.operators.index import build_postings, frequency_index, split_off_stop_words, word_stats
 from termloom.operators.passages import CopiedText, inflation
 from termloom.operators.tokens import tokenize, union_corpora
 from termloom.operators.word_lists import skip_words
-from termloom.sources.results import read_counts, write_counts, write_word_list
+from termloom.sources.publishing import publishing
+from termloom.sources.results import read_counts, read_table, write_counts, write_frequency_index, write_word_list
 from termloom.sources.tables import Tables
 from termloom.workspace import scratch_path
 
@@ -78,3 +79,13 @@ def stop_word_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each file repeats twenty or more words of earlier files, such as a shared notice."""
     return CopiedText(Tables(spark, data_dir).read("corpus_lines")).passages()
+
+
+def index_without_copied_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the ``stop_list`` and numbered ``index`` of the text that is no copy, and return its postings."""
+    output = output or scratch_path(spark)
+    stop_words, postings = split_off_stop_words(CopiedText(Tables(spark, data_dir).read("corpus_lines")).own_postings())
+    with publishing(spark, output) as draft:
+        write_frequency_index(frequency_index(postings, stored=True, numbered=True), draft / "index", presorted=True)
+        write_word_list(stop_words, draft / "stop_list")
+    return read_table(spark, f"{output}/index").select("word_id", "word", F.inline("postings"))

@@ -77,3 +77,10 @@ WITH {_COPIES},
 islands AS (
   SELECT *, word_no - row_number() OVER (PARTITION BY folder, doc ORDER BY word_no) AS island FROM copies WHERE is_copy)
 SELECT folder, doc, min(word_no) AS first_word_no, count(*) AS n_words FROM islands GROUP BY folder, doc, island"""
+
+INDEX_WITHOUT_COPIED_PASSAGES = f"""
+WITH {_COPIES},
+own AS (
+  SELECT word, doc, count(*) AS tf FROM copies WHERE NOT is_copy
+  GROUP BY word, doc QUALIFY sum(count(*)) OVER (PARTITION BY word) <= 4000)
+SELECT dense_rank() OVER (ORDER BY word) AS word_id, word, doc, tf FROM own"""

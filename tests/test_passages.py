@@ -54,6 +54,9 @@ def test_copies_equal_brute_force_wherever_stretches_and_lines_end(spark, reques
     passages = [(folder, doc, span[0][0], len(span)) for (doc, folder), span in spans if span[0][1]]
     assert sorted_rows(copied.passages()) == sorted(passages)
 
+    kept = Counter((word, name[0]) for name in files for word, is_copy in zip(files[name], flags[name]) if not is_copy)
+    assert sorted_rows(copied.own_postings()) == sorted((*posting, tf) for posting, tf in kept.items())
+
 
 def test_repetition_within_a_file_and_short_quotations_are_no_copies(spark):
     lines = [("z", "a", 0, "one two three " * 4), ("y", "b", 0, "one two"), ("z", "b", 0, "so one two three so")]
@@ -63,10 +66,14 @@ def test_repetition_within_a_file_and_short_quotations_are_no_copies(spark):
 def test_the_job_keeps_a_shared_notice_out_of_the_stop_list(spark, tmp_path):
     books = {"1/in/a": "Free to\nshare. The end", "2/in/a": "the cat\nfree to share", "2/in/b": "FREE TO SHARE, so the"}
     write_files(tmp_path, books)
-    assert run(tmp_path, "copied-text @1/in @2/in @2/in/b @out --stop-list @list --min-words 3 --threshold 2") == 0
+    options = "--stop-list @list --min-words 3 --threshold 2 --index"
+    assert run(tmp_path, f"copied-text @1/in @2/in @2/in/b @out {options}") == 0
     assert (tmp_path / "list").read_text() == "the\n"
     passages = sorted_rows(read_table(spark, f"{tmp_path}/out/passages"))
     assert passages == [(f"file:{tmp_path}/2/in", "a", 3, 3), (f"file:{tmp_path}/2/in", "b", 1, 3)]
     inflated = sorted_rows(read_table(spark, f"{tmp_path}/out/inflation"))
     assert inflated == [(word, 3, 2, 1, True) for word in ("free", "share", "to")]
     assert rows(read_table(spark, f"{tmp_path}/out/totals")) == [(15, 6)]
+    own_words = ["cat a", "end a", "free a", "share a", "so b", "to a"]
+    index = read_table(spark, f"{tmp_path}/out/index").selectExpr("word_id", "word", "inline(postings)")
+    assert sorted_rows(index) == [(word_id, *posting.split(), 1) for word_id, posting in enumerate(own_words, 1)]
