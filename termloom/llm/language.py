@@ -2,15 +2,16 @@
 
     P(language | page)  ~  P(text | language) * P(declared language | language) * P(language | host)
 
-The text's likelihood comes from a naive Bayes model of byte trigrams. The other two factors are estimated
-from the crawl itself, by adding up what the texts alone say: by declared language, and by address suffix,
-domain and host. Each of those three priors is smoothed towards the one above it, so a page of an unknown host
-falls back on its domain, then on its suffix, and then on the whole crawl.
+The text's likelihood comes from a naive Bayes model of byte trigrams, tempered as far as held-out texts show it to
+be too sure. The other two factors are estimated from the crawl itself, by adding up what the texts alone say: by
+declared language, and by address suffix, domain and host. Each of those three priors is smoothed towards the one above
+it, so a page of an unknown host falls back on its domain, then on its suffix, and then on the whole crawl.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,16 @@ _N_BUCKETS = 1 << _BUCKET_BITS
 # 2**32 over the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Every byte lies in three trigrams, which are far from independent.
+# Every byte lies in three trigrams, so a trigram is worth a third of an observation at most.
 _TRIGRAM_WEIGHT = 1 / 3
 
+# One text in this many is held out to choose among the tempers.
+_CALIBRATION_FOLDS = 5
+_SIDES = ("n_learnt", "n_held_out")
+
+# Losses are added up in whole millionths, so that the choice doesn't depend on the order of the rows.
+_LOSS_UNITS = 1_000_000
+
 # The first subtag of the root element's language, or else of a Content-Language header in the markup.
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
@@ -46,18 +54,44 @@ _TWO_LABEL_SUFFIX = r"\.(?:ac|co|com|edu|go|gob|gouv|gov|mil|ne|net|or|org)\.[a-
 _ADDRESS_LEVELS = ("suffix", "domain", "host")
 
 
+@dataclass(frozen=True)
+class Temper:
+    """What the trigrams of one text are worth: n of them count as ``weight * n / (1 + correlation * (n - 1))``.
+
+    With any correlation, length alone can't make a text's evidence outgrow all the other kinds.
+    """
+
+    weight: float = _TRIGRAM_WEIGHT
+    correlation: float = 0.0
+
+    def applied(self, scores: np.ndarray, n_trigrams: np.ndarray) -> np.ndarray:
+        return scores * (self.weight / (1 + self.correlation * np.maximum(n_trigrams - 1, 0)))[:, None]
+
+
+TEMPERS = [
+    Temper(_TRIGRAM_WEIGHT / 2 ** (step / 2), correlation)
+    for correlation in (0.0, *(2.0**power for power in range(-14, 0)))
+    for step in range(8)
+]
+
+
 @dataclass(frozen=True)
 class TextModel:
     """The log probabilities of hashed byte trigrams, a row per language."""
 
     languages: list[str]
     log_probabilities: np.ndarray
+    temper: Temper = Temper()
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text, with its best language at 0."""
+        return self.temper.applied(*self.naive_scores(texts))
+
+    def naive_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`log_likelihoods` as if all trigrams were independent, and each text's number of them."""
         buckets, offsets = _trigram_buckets(texts)
         scores = np.column_stack([run_sums(row.take(buckets), offsets, np.float64) for row in self.log_probabilities])
-        return _TRIGRAM_WEIGHT * (scores - scores.max(axis=1, keepdims=True))
+        return scores - scores.max(axis=1, keepdims=True), np.diff(offsets)
 
 
 def _trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,31 +107,68 @@ def _trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_text_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> TextModel:
     """Count the trigrams of every whole ``text`` by its ``lang``. Tasks send only their sums.
 
+    The temper is the one under which a model of four fifths of the texts predicts the languages of the others best.
+    Equal texts fall on the same side, and ties go to the mildest temper. The returned model counts both sides.
+
     Rows without a language are ignored, and without any text the model knows only ``und``. The model takes
     256 KiB per language, so more than ``max_languages`` raise ``ValueError``.
     """
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros(_N_BUCKETS, np.int64))
+        sums = defaultdict(lambda: np.zeros((len(_SIDES), _N_BUCKETS), np.int64))
         for batch in batches:
-            for language in batch["lang"].unique():
-                for slab in slabs(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    sums[language.as_py()] += np.bincount(_trigram_buckets(slab)[0], minlength=_N_BUCKETS)
+            for side, rows in enumerate([batch.filter(pc.invert(batch["held_out"])), batch.filter(batch["held_out"])]):
+                for language, slab in _slabs_by_language(rows):
+                    sums[language][side] += np.bincount(_trigram_buckets(slab)[0], minlength=_N_BUCKETS)
         for language, own in sums.items():
-            seen = np.flatnonzero(own)
-            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": own[seen]})
+            seen = np.flatnonzero(own.any(axis=0))
+            yield pa.record_batch([pa.repeat(language, len(seen)), seen, *own[:, seen]], ["lang", "bucket", *_SIDES])
 
     docs = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     if docs.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
-    cells = docs.mapInArrow(count_trigrams, "lang string, bucket long, n long")
-    cells = cells.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    docs = docs.withColumn("held_out", F.crc32("text") % _CALIBRATION_FOLDS == 0)
+    cells = docs.mapInArrow(count_trigrams, "lang string, bucket long, n_learnt long, n_held_out long")
+    cells = cells.groupBy("lang", "bucket").agg(*(F.sum(side).alias(side) for side in _SIDES)).toArrow()
+    temper = _best_temper(docs.where("held_out"), _counted_model(cells, cells["n_learnt"]))
+    return _counted_model(cells, pc.add(cells["n_learnt"], cells["n_held_out"]), temper)
+
+
+def _slabs_by_language(rows: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
+    for language in rows["lang"].unique():
+        for slab in slabs(rows["text"].filter(pc.equal(rows["lang"], language))):
+            yield language.as_py(), slab
+
+
+def _counted_model(cells: pa.Table, n_seen: pa.ChunkedArray, temper: Temper = Temper()) -> TextModel:
+    """The model of having seen each ``lang, bucket`` of ``cells`` so many times."""
+    cells = cells.append_column("n", n_seen).filter(pc.field("n") > 0)
     languages = sorted(cells["lang"].unique().to_pylist()) or [UNDETERMINED]
     counts = np.zeros((len(languages), _N_BUCKETS))
     counts[pc.index_in(cells["lang"], pa.array(languages)).to_numpy(), cells["bucket"].to_numpy()] = cells["n"]
     # A fixed share of noise, so that an unseen trigram costs the same however much text a language had.
     shares = 0.99 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + 0.01 / _N_BUCKETS
-    return TextModel(languages, np.log(shares).astype(np.float32))
+    return TextModel(languages, np.log(shares).astype(np.float32), temper)
+
+
+def _best_temper(docs: DataFrame, model: TextModel) -> Temper:
+    """The temper with the least log loss on all those ``docs`` whose language the model knows."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
+
+    def add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trial, losses = TextModel(*shared.value), np.zeros(len(TEMPERS), np.int64)
+        for language, slab in chain.from_iterable(map(_slabs_by_language, batches)):
+            naive, truth = trial.naive_scores(slab), trial.languages.index(language)
+            for at, temper in enumerate(TEMPERS):
+                scores = temper.applied(*naive)
+                own = np.log(np.exp(scores).sum(axis=1)) - scores[:, truth]
+                losses[at] += np.rint(own * _LOSS_UNITS).astype(np.int64).sum()
+        yield pa.record_batch({"temper": np.arange(len(TEMPERS)), "loss": losses})
+
+    losses = docs.where(F.col("lang").isin(model.languages)).mapInArrow(add_losses, "temper long, loss long")
+    totals = losses.groupBy("temper").agg(F.sum(F.col("loss").cast("decimal(28)")).alias("loss"))
+    best = totals.orderBy("loss", "temper").first()
+    return TEMPERS[best.temper] if best else Temper()
 
 
 def identify_languages(pages: DataFrame, model: TextModel, prior_strength: float = 10.0) -> DataFrame:
@@ -150,12 +221,12 @@ def _best_language(scores: str, model: TextModel) -> Column:
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """The packed pages with their address levels, declaration, ``text_scores``, and ``vote``: the text's posterior."""
-    shared = pages.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
+    shared, temper = pages.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities)), model.temper
 
     @F.arrow_udf("text_scores array<double>, vote array<double>, has_vote long")
     def read_text(htmls: pa.Array) -> pa.Array:
         texts = pa.array([" ".join(node.text for node in parse(html.as_py()) if node.text) for html in htmls])
-        scores = np.vstack([TextModel(*shared.value).log_likelihoods(slab) for slab in slabs(texts)])
+        scores = np.vstack([TextModel(*shared.value, temper).log_likelihoods(slab) for slab in slabs(texts)])
         has_vote = scores.any(axis=1)
         votes = np.exp(scores) * (has_vote / np.exp(scores).sum(axis=1))[:, None]
         columns = [pa.array(list(scores)), pa.array(list(votes)), pa.array(has_vote.astype(np.int64))]

@@ -1,12 +1,14 @@
 """The two languages, the pages and their addresses are made up for the tests."""
 
 import random
+import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from termloom.llm.language import TextModel, identify_languages, train_text_model
+from termloom.llm.language import TEMPERS, Temper, TextModel, identify_languages, train_text_model
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, prose, with_clashes
 from tests.support import rows, table
 
@@ -80,6 +82,35 @@ def test_posteriors_equal_a_plain_computation(spark, model):
     assert [found[url] for url, _ in records] == expected
 
 
+def test_the_temper_has_the_least_held_out_loss_and_the_model_counts_every_text(spark):
+    chance = random.Random(3)
+    texts = [(lang, prose(chance, chance.randint(1, 200), SYLLABLES[lang])) for lang in list(SYLLABLES) * 150]
+    texts = [(chance.choice(list(SYLLABLES)) if at % 7 == 0 else lang, text) for at, (lang, text) in enumerate(texts)]
+    held_out = [row for row in texts if zlib.crc32(row[1].encode()) % 5 == 0]
+    learnt = train_text_model(table(spark, "lang string, text string", [row for row in texts if row not in held_out]))
+    naive = replace(learnt, temper=Temper(1, 0)).log_likelihoods(pa.array([text for _, text in held_out]))
+
+    def loss(temper: Temper) -> float:
+        worths = [temper.weight / (1 + temper.correlation * (len(text.encode()) - 3)) for _, text in held_out]
+        truths = [learnt.languages.index(lang) for lang, _ in held_out]
+        return sum(np.logaddexp(*worth * own) - worth * own[truth] for worth, own, truth in zip(worths, naive, truths))
+
+    only_held_out = ("xx", next(text for text in map("zzz{}".format, range(99)) if zlib.crc32(text.encode()) % 5 == 0))
+    found = train_text_model(table(spark, "lang string, text string", [*texts, only_held_out]).repartition(3))
+    assert found.temper == min(TEMPERS, key=loss) != Temper()
+    assert found.languages == ["de", "fr", "xx"]
+
+
+def test_a_tempered_text_of_two_languages_yields_to_its_host_but_a_clear_one_does_not(spark, model):
+    chance = random.Random(4)
+    crawl = [(f"//site.fr/{n}", prose(chance, 300, SYLLABLES["fr"])) for n in range(30)]
+    crawl += [("//site.fr/mixed", prose(chance, 600, SYLLABLES["de"]) + prose(chance, 500, SYLLABLES["fr"]))]
+    crawl += [("//site.fr/clear", prose(chance, 300, SYLLABLES["de"]))]
+    for temper, mixed in ((Temper(), "de"), (Temper(correlation=1 / 8), "fr")):
+        found = dict(rows(identify_languages(pages(spark, crawl), replace(model, temper=temper)).select("url", "lang")))
+        assert (found["//site.fr/mixed"], found["//site.fr/clear"]) == (mixed, "de")
+
+
 def test_odd_rows_all_get_a_language(spark, model):
     odd = pages(spark, zip(ODD_TEXTS, ODD_TEXTS))
     found = identify_languages(with_clashes(odd.union(odd), "lang", "prior"), model)
