@@ -5,6 +5,8 @@ counts of line breaks and items then tell each item its line, and the items are
 layout, which the usual parsers take.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +32,19 @@ def read_split_lines(spark: SparkSession, path: str, separator: str, with_ids: b
     row on the way is a run of lines without any separator.
     """
     pieces = materialize(_pieces(read_numbered_lines(spark, path, terminator=separator), separator))
-    trimmed = F.btrim("text", F.lit(separator))
-    lines = pieces.groupBy(*_LINE).agg(
+    last_item = F.btrim(F.substring_index(F.rtrim("text"), " ", -1), F.lit(separator))
+    word = F.when(F.col("opens"), F.substring_index("text", FIELD_SEPARATOR, 1))
+    ends = pieces.select(*_LINE, "piece", word.alias("word"), last_item.alias("last_item"))
+    lines = ends.groupBy(*_LINE).agg(
         F.min("piece").alias("first"),
         F.max("piece").alias("last"),
-        F.max(F.when(F.col("opens"), F.substring_index("text", FIELD_SEPARATOR, 1))).alias("word"),
-        F.max_by(F.substring_index(trimmed, " ", -1), "piece").alias("last_item"),
+        F.max("word").alias("word"),
+        F.max_by("last_item", "piece").alias("last_item"),
     )
     pieces = attach(pieces, materialize(lines.where(F.col("first") < F.col("last"))), _LINE, "left")
     if with_ids:
-        is_bare_id = F.col("piece").eqNullSafe(F.col("last")) & (trimmed == F.col("last_item"))
+        is_number = F.col("text").rlike(rf"\A[{separator}]*[0-9]+[{separator}]*\z")
+        is_bare_id = F.col("piece").eqNullSafe(F.col("last")) & is_number
         word_id = F.when(F.col("piece") < F.col("last"), F.col("last_item"))
         pieces = pieces.where(~is_bare_id).withColumn("text", F.concat_ws(separator, "text", word_id))
     line = F.concat_ws(FIELD_SEPARATOR, F.when(~F.col("opens"), F.col("word")), "text")
@@ -50,25 +55,33 @@ def read_split_lines(spark: SparkSession, path: str, separator: str, with_ids: b
 def _pieces(records: DataFrame, separator: str) -> DataFrame:
     """The ``text`` of each line within each ``piece`` of its file, and whether that text ``opens`` the line."""
     size = SEGMENT_POSTINGS.get(records.sparkSession)
-    records = records.select(
+    own = {
+        "own_breaks": F.regexp_count("line", F.lit(_LINE_BREAK)),
+        "ends_item": F.col("line").rlike(_ITEM_ENDS[separator]).cast("int"),
+    }
+    in_files = PositionedRows(records.withColumns(own), ["path"], F.col("line_no"))
+    counted = in_files.with_totals({"n_breaks": F.col("own_breaks"), "n_items": F.col("ends_item")}).select(
         "path",
+        quotient(F.col("n_items") - F.col("ends_item"), size).alias("piece"),
+        (F.col("n_breaks") - F.col("own_breaks") + 1).alias("first_line"),
         F.col("line_no").alias("record_no"),
-        F.split("line", _LINE_BREAK).alias("parts"),
-        F.col("line").rlike(_ITEM_ENDS[separator]).cast("int").alias("ends_item"),
+        F.col("line").alias("text"),
     )
-    own_breaks = F.size("parts") - 1
-    in_files = PositionedRows(records, ["path"], F.col("record_no"))
-    counted = in_files.with_totals({"n_breaks": own_breaks, "n_items": F.col("ends_item")})
-    parts = counted.select(
+
+    # One piece at a time, where collect_list would keep over a hundred of them on the heap of each task.
+    def join_records(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by("record_no")
+        texts = piece["text"].combine_chunks()
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(separator, texts.type))
+        return piece.drop_columns("text").slice(0, 1).append_column("text", text)
+
+    joined = counted.groupBy("path", "piece").applyInArrow(join_records, counted.schema)
+    parts = F.posexplode(F.split("text", _LINE_BREAK)).alias("index", "text")
+    pieces = joined.select("path", "piece", "first_line", parts).select(
         "path",
-        "record_no",
-        (F.col("n_breaks") - own_breaks + 1).alias("first_line"),
-        quotient(F.col("n_items") - F.col("ends_item"), size).alias("piece"),
-        F.posexplode("parts").alias("index", "part"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "part")))["part"]
-    pieces = parts.groupBy("path", (F.col("first_line") + F.col("index")).alias("line_no"), "piece").agg(
-        F.array_join(in_order, separator).alias("text"),
-        F.bool_or((F.col("index") > 0) | (F.col("record_no") == 1)).alias("opens"),
+        (F.col("first_line") + F.col("index")).alias("line_no"),
+        "piece",
+        "text",
+        ((F.col("index") > 0) | (F.col("piece") == 0)).alias("opens"),
     )
-    return pieces.where(F.when(F.col("opens"), F.col("text")).otherwise(F.btrim("text", F.lit(separator))) != "")
+    return pieces.where(F.when(F.col("opens"), F.col("text") != "").otherwise(F.col("text").rlike(f"[^{separator}]")))

@@ -11,9 +11,10 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termloom.operators.joins import broadcast_if_small
 from termloom.operators.layouts import FIELD_SEPARATOR
 from termloom.sources import files
-from termloom.workspace import pin
+from termloom.workspace import materialize, pin
 
 _COMMITTING_THREADS = 16
 _COPY_BUFFER_BYTES = 1024 * 1024
@@ -24,10 +25,10 @@ def write_stitched_lines(pieces: DataFrame, folder: str, separator: str) -> None
 
     The pieces must be in order, with every line in one partition.
     """
-    spark, rows = pieces.sparkSession, pin(_file_rows(pieces, separator))
+    spark, rows = pieces.sparkSession, _file_rows(pieces, separator)
     with files.folder_beside(spark, folder) as staging:
         for is_long, terminator in ((False, "\n"), (True, separator)):
-            own = rows.where(F.col("is_long") == is_long).dropna(subset="value")
+            own = rows.where(F.col("is_long") == is_long).dropna(subset="value").repartition("file")
             writer = own.sortWithinPartitions("file", "serial").select("file", "value").write.partitionBy("file")
             writer.option("maxRecordsPerFile", 0).text(f"{staging}/{is_long}", "none", terminator)
 
@@ -46,29 +47,36 @@ def write_stitched_lines(pieces: DataFrame, folder: str, separator: str) -> None
 
 
 def _file_rows(pieces: DataFrame, separator: str) -> DataFrame:
-    """Each piece's ``file``, its ``serial`` place, the ``value`` that a task writes, and any ``last_item`` left over."""
-    placed = pin(pieces.withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
-    placed = placed.repartitionById(max(placed.rdd.getNumPartitions(), 1), "slice")
-    along, opens_line = Window.partitionBy("slice").orderBy("serial"), F.col("segment") == 0
-    placed = placed.withColumns(
-        {
-            "goes_on": F.lead("segment", default=0).over(along) > 0,
-            "follows_long": F.lag("segment", default=1).over(along) > 0,
-            "text": F.concat_ws(FIELD_SEPARATOR, F.when(opens_line, F.col("word")), "postings"),
-        }
-    )
-    opens_file = opens_line & (F.col("goes_on") | F.col("follows_long"))
-    ends_long = ~opens_line & ~F.col("goes_on")
-    last_item = F.substring_index("text", separator, -1)
-    return placed.select(
-        F.max(F.when(opens_file, F.col("serial"))).over(along).alias("file"),
+    """Each piece's ``file`` and ``serial`` place, the ``value`` that a task writes, and any ``last_item`` left over."""
+    text = F.concat_ws(FIELD_SEPARATOR, F.when(F.col("segment") == 0, F.col("word")), "postings")
+    places = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    placed = pin(pieces.withColumns(places).select(*places, "segment", text.alias("text")))
+    roles = broadcast_if_small(materialize(_roles(placed.drop("text"))))
+    ends_long, last_item = F.col("ends_long"), F.substring_index("text", separator, -1)
+    return placed.join(roles, "serial").select(
+        "file",
         "serial",
-        (~opens_line | F.col("goes_on")).alias("is_long"),
+        "is_long",
         F.when(ends_long, _before(last_item, separator)).otherwise(F.col("text")).alias("value"),
         F.when(ends_long, last_item).alias("last_item"),
     )
 
 
+def _roles(places: DataFrame) -> DataFrame:
+    """``serial, file, is_long, ends_long``. A window keeps thousands of rows on the heap, so it must see no text."""
+    along, opens_line = Window.partitionBy("slice").orderBy("serial"), F.col("segment") == 0
+    neighbours = {"next": F.lead("segment", default=0), "previous": F.lag("segment", default=1)}
+    places = places.withColumns({name: segment.over(along) for name, segment in neighbours.items()})
+    goes_on = F.col("next") > 0
+    opens_file = opens_line & (goes_on | (F.col("previous") > 0))
+    return places.select(
+        "serial",
+        F.max(F.when(opens_file, F.col("serial"))).over(along).alias("file"),
+        (~opens_line | goes_on).alias("is_long"),
+        (~opens_line & ~goes_on).alias("ends_long"),
+    )
+
+
 def _before(last_item: Column, separator: str) -> Column:
     """The ``text`` up to the separator before its last item; null if it has no other item."""
     n_characters = F.length("text") - F.length(last_item) - len(separator)
