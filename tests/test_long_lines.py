@@ -38,8 +38,8 @@ def either_file_system(spark, request, tmp_path) -> Iterator[None]:
 
 def posting_lists(with_tf: bool) -> dict[str, list[tuple[str, int]]]:
     chance = random.Random(0)
-    names = [f"{n:02d}{chance.choice(['é', ', x', ' #y', '𝔸'] if with_tf else ['é', ',', '𝔸'])}z" for n in range(40)]
-    names = [f"d{name}" for name in names]
+    oddities = ["é", ", x", " #y", "𝔸"] if with_tf else ["é", ",", "𝔸"]
+    names = [f"d{number:02d}{chance.choice(oddities)}z" for number in range(40)]
     return {
         f"w{at:02d}": [(doc, chance.randint(1, 99)) for doc in sorted(chance.sample(names, length))]
         for at, length in enumerate(LENGTHS)
