@@ -4,15 +4,24 @@ A run of at least n words stands in an earlier file only if its windows of n wor
 itself a run that counts. So copied text is the union of the windows first seen in another file, and one grouping
 of the windows finds it. No file is compared with another.
 
+Most windows never enter that grouping. A window's anchor is the least hash among its short runs of words, as in
+winnowing (Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, so a window whose anchor is in no
+other file is in no other file either. Neighbouring windows mostly share their anchor, so there are far fewer of them.
+
 Files are worked on in stretches that overlap by a window, so a huge one spreads over many tasks.
 """
 
+from functools import reduce
+from math import ceil
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
 from termloom.operators.counts import STOP_WORD_THRESHOLD
-from termloom.operators.joins import attach
+from termloom.operators.joins import attach, broadcast_if_small
 from termloom.operators.ordering import PositionedRows, SortedRows
 from termloom.operators.positions import FILE, numbered_lines
 from termloom.workspace import materialize
@@ -23,6 +32,10 @@ STRETCH_WORDS = 4096
 _STRETCH = ("file_no", "stretch")
 _FINGERPRINT = ("high", "low")
 
+# Anchors are runs of this share of a window. Shorter ones are fewer, but more often equal by chance.
+_ANCHOR_SHARE = 0.4
+_HASH_BASE = 0x2545F4914F6CDD1D
+
 
 class CopiedText:
     """The runs of ``min_words`` or more words in ``lines`` that also stand in an earlier file.
@@ -38,7 +51,7 @@ class CopiedText:
         self._own_start, self._own_end = F.col("stretch") * stretch_words, (F.col("stretch") + 1) * stretch_words
         stretches = materialize(self._cut_stretches(numbered_lines(lines)))
         self._files = SortedRows(stretches.select(*FILE).distinct(), ["doc", "folder"]).numbered("file_no")
-        self._stretches = attach(stretches, self._files, FILE).select(*_STRETCH, "doc", "words_before", "words")
+        self._stretches = attach(stretches, self._files, FILE).select(*_STRETCH, "doc", "words_before", "text")
         self._spans = materialize(self._covered_spans(self._copied_windows()))
 
     def passages(self) -> DataFrame:
@@ -64,36 +77,56 @@ class CopiedText:
 
     def _occurrences(self) -> DataFrame:
         """``doc, word, is_copy``: every occurrence, and once more as a copy if it is one."""
-        every = self._stretches.select("doc", _words_between(self._own_start, self._own_end), F.lit(False))
+        every = _with_words(self._stretches).select("doc", _words_between(self._own_start, self._own_end), F.lit(False))
         spans = self._spans.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        copies = self._stretches.join(spans, list(_STRETCH)).select("doc", "words_before", "words", F.inline("spans"))
+        copies = self._beside_words(spans).select("doc", "words_before", "words", F.inline("spans"))
         copies = copies.select("doc", _words_between(F.col("start"), F.col("end")), F.lit(True))
         return every.union(copies).toDF("doc", "word", "is_copy")
 
     def _cut_stretches(self, lines: DataFrame) -> DataFrame:
-        """The ``words`` of every window that touches a stretch, and the file's ``words_before`` them."""
+        """The words of every window that touches a stretch, as ``text``, and the file's ``words_before`` them."""
         margin, before = self._min_words - 1, F.col("words_before")
         reach = F.greatest(before - margin, F.lit(0)), before + F.size("words") - 1 + margin
         stretch = F.explode(F.sequence(*(quotient(word, self._stretch_words) for word in reach)))
         start = F.greatest(self._own_start - margin, before)
-        piece = F.struct(start.alias("start"), _slice(start, self._own_end + margin).alias("words"))
-        words = F.flatten(F.sort_array(F.collect_list("piece"))["words"]).alias("words")
+        piece = F.struct(start.alias("start"), F.array_join(_slice(start, self._own_end + margin), " ").alias("text"))
+        text = F.array_join(F.sort_array(F.collect_list("piece"))["text"], " ").alias("text")
         pieces = lines.withColumn("stretch", stretch).select(*FILE, "stretch", piece.alias("piece"))
-        return pieces.groupBy(*FILE, "stretch").agg(F.min("piece.start").alias("words_before"), words)
-
-    def _copied_windows(self) -> DataFrame:
-        """The ``start`` of each window that an earlier file holds. Only windows of several files are joined."""
-        hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
-        hashed = self._stretches.where(F.size("words") >= self._min_words).select(*_STRETCH, "words_before", hashes)
-        window = F.slice("hashes", F.col("index") + 1, self._min_words)
-        indexes = F.sequence(F.lit(0), F.size("hashes") - self._min_words)
-        windows = hashed.withColumn("index", F.explode(indexes)).select(
+        return pieces.groupBy(*FILE, "stretch").agg(F.min("piece.start").alias("words_before"), text)
+
+    def _beside_words(self, notes: DataFrame) -> DataFrame:
+        """Give a row per stretch that stretch's ``words``. The text stays in place if the rows are few."""
+        return _with_words(self._stretches.join(broadcast_if_small(materialize(notes)), list(_STRETCH)))
+
+    def _suspect_runs(self) -> DataFrame:
+        """Per stretch, the ``runs`` of windows from ``start`` up to ``end`` whose anchors another file has too."""
+        n_words = F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1
+        long_enough = _with_words(self._stretches.where(n_words >= self._min_words))
+        runs = long_enough.select(*_STRETCH, _anchor_runs(_word_hashes(), self._min_words).alias("runs"))
+        runs = runs.select(*_STRETCH, "runs.*")
+        anchors = materialize(runs.select(*_STRETCH, F.inline_outer(F.arrays_zip("anchor", "start", "end"))))
+        suspects = attach(anchors, _in_several_files(anchors, "anchor").select("anchor"), "anchor", "left_semi")
+        edges = suspects.groupBy(*_STRETCH).agg(*(F.collect_list(edge).alias(edge) for edge in ("start", "end")))
+        starts, ends = F.array_except("start", "end"), F.array_except("end", "start")
+        merged = F.arrays_zip(F.sort_array(starts).alias("start"), F.sort_array(ends).alias("end"))
+        return edges.select(*_STRETCH, merged.alias("runs"))
+
+    def _suspect_windows(self) -> DataFrame:
+        """The ``start`` and fingerprint of each window that may stand in another file too."""
+        suspects = self._beside_words(self._suspect_runs())
+        hashed = suspects.select(*_STRETCH, "words_before", "runs", _word_hashes().alias("hashes"))
+        indexes = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1)))
+        window = F.slice("hashes", (F.col("index") + 1).cast("int"), self._min_words)
+        return hashed.withColumn("indexes", indexes).withColumn("index", F.explode_outer("indexes")).select(
             *_STRETCH,
             (F.col("words_before") + F.col("index")).alias("start"),
             *(F.xxhash64(F.lit(half), window).alias(half) for half in _FINGERPRINT),
         )
-        holders = windows.groupBy(*_FINGERPRINT).agg(F.min("file_no").alias("first"), F.max("file_no").alias("last"))
-        shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
+
+    def _copied_windows(self) -> DataFrame:
+        """The ``start`` of each window that an earlier file holds. Only windows of several files are joined."""
+        windows = materialize(self._suspect_windows())
+        shared = _in_several_files(windows, *_FINGERPRINT)
         return attach(windows, shared, _FINGERPRINT).where(F.col("file_no") > F.col("first"))
 
     def _covered_spans(self, windows: DataFrame) -> DataFrame:
@@ -120,6 +153,38 @@ def inflation(counts: DataFrame, threshold: int = STOP_WORD_THRESHOLD) -> DataFr
     return counts.where(F.col("n_copied") > 0).withColumn("false_stop_word", is_false)
 
 
+def _anchor_runs(hashes: Column, min_words: int) -> Column:
+    """Three parallel arrays: the windows from ``start`` up to ``end``, counted from 0, have one ``anchor``."""
+    length = ceil(min_words * _ANCHOR_SHARE)
+
+    def runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n_runs, n_windows = len(words) - length + 1, len(words) - min_words + 1
+        short = reduce(lambda so_far, at: so_far * _HASH_BASE + words[at : at + n_runs], range(length), 0)
+        anchors = reduce(np.minimum, (short[at : at + n_windows] for at in range(min_words - length + 1)))
+        starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        return anchors[starts], starts, np.append(starts[1:], n_windows)
+
+    @F.pandas_udf("anchor array<long>, start array<long>, end array<long>")
+    def anchor_runs(stretches: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(runs, stretches)), columns=["anchor", "start", "end"])
+
+    return anchor_runs(hashes)
+
+
+def _in_several_files(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` that more than one file holds, with the ``first`` of those files."""
+    holders = rows.groupBy(*keys).agg(F.min("file_no").alias("first"), F.max("file_no").alias("last"))
+    return materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
+
+
+def _with_words(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("words", F.split("text", " ")).drop("text")
+
+
+def _word_hashes() -> Column:
+    return F.transform("words", lambda word: F.xxhash64(word))
+
+
 def _slice(start: Column, end: Column) -> Column:
     """Those of a row's ``words`` whose place in the file, from 0, is at least ``start`` and less than ``end``."""
     return F.slice("words", (start - F.col("words_before") + 1).cast("int"), (end - start).cast("int"))

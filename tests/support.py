@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -90,6 +91,12 @@ def run(root: Path, command: str) -> int:
     return main([word.replace("@", f"{root}/") for word in command.split()])
 
 
+def parquet_rows(folder: Path) -> list[int]:
+    """The number of rows of each Parquet table under ``folder``."""
+    tables = {path.parent for path in folder.rglob("*.parquet")}
+    return [sum(pq.read_metadata(part).num_rows for part in own.glob("*.parquet")) for own in tables]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

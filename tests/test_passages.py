@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from contextvars import ContextVar
 from itertools import groupby
 
 import pytest
 
-from termloom import read_table
+from termloom import read_table, workspace
 from termloom.operators.passages import CopiedText, inflation
-from tests.support import rows, run, sorted_rows, table, write_files
+from tests.support import parquet_rows, rows, run, sorted_rows, table, write_files
 
 LINES = "folder string, doc string, byte_offset long, text string"
 
@@ -77,3 +78,13 @@ def test_the_job_keeps_a_shared_notice_out_of_the_stop_list(spark, tmp_path):
     own_words = ["cat a", "end a", "free a", "share a", "so b", "to a"]
     index = read_table(spark, f"{tmp_path}/out/index").selectExpr("word_id", "word", "inline(postings)")
     assert sorted_rows(index) == [(word_id, *posting.split(), 1) for word_id, posting in enumerate(own_words, 1)]
+
+
+def test_original_text_is_not_stored_window_by_window(spark, as_if_large, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    first, second = (["".join(chance.choices("abcde", k=3)) for _ in range(5000)] for _ in range(2))
+    second[4090:4110] = first[100:120]
+    lines = table(spark, LINES, [("f", "a", 0, " ".join(first)), ("f", "b", 0, " ".join(second))])
+    monkeypatch.setattr(workspace, "_temporary_folder", ContextVar("folder", default=str(tmp_path)))
+    assert rows(CopiedText(lines).passages()) == [("f", "b", 4091, 20)]
+    assert sum(parquet_rows(tmp_path)) < (len(first) + len(second)) / 4
