@@ -1,12 +1,12 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from termloom.session import build_session
 from termloom.settings import BROADCAST_BYTES, SEGMENT_POSTINGS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import configured, data_folder, table
+from tests.support import configured, data_folder, physical_plan, table
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,16 @@ def collection(request, awkward_dir) -> str:
 def pets(spark) -> DataFrame:
     lines = [("a.txt", "The cat saw the cat."), ("a.txt", "The dog ran."), ("b.txt", "the Dog and the bird")]
     return table(spark, "doc string, text string", lines)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of every Parquet table that the test writes, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans

@@ -75,3 +75,13 @@ def test_previous_values_cross_slices(skewed, as_if_large):
     lagged = PositionedRows(skewed, ["key"], F.col("position")).with_previous("value", "result")
     assert sorted_rows(lagged) == with_plain_window(skewed, F.lag("value"))
     assert largest_share(lagged) < 0.4
+
+
+def test_hot_keys_are_found_without_a_shuffle_of_all_keys(spark, skewed, as_if_large, written_plans):
+    assert attach(skewed, spark.range(2000).toDF("position"), "position").count() == 2
+    assert not any("hashpartitioning(position" in plan for plan in written_plans.values())
+
+
+def test_a_salted_join_matches_keys_of_different_widths(spark, skewed, as_if_large):
+    lookup = table(spark, "key int", [(0,), (3,)])
+    assert sorted_rows(attach(skewed, lookup, "key")) == sorted_rows(skewed.join(lookup, "key"))
