@@ -84,3 +84,9 @@ def test_a_stored_index_is_rebuilt_when_its_inputs_change_and_only_then(spark, t
     assert answers_and_builds() == (["a", "b"], 2)
     write_table(tmp_path, "stop_list", [])
     assert answers_and_builds() == (["b"], 3)
+
+
+def test_positions_are_written_once_and_never_shuffled(spark, tmp_path, written_plans):
+    loaded(spark, tmp_path, UNREVISED)
+    (plan,) = (plan for plan in written_plans.values() if "next_word" in plan)
+    assert "partitioning" not in plan
