@@ -1,9 +1,10 @@
 import pytest
 
+from termloom.queries.indexes import positional_index
 from termloom.queries.search import phrase_search, proximity_search
 
 
-@pytest.mark.parametrize("query", [phrase_search, proximity_search])
+@pytest.mark.parametrize("query", [phrase_search, proximity_search, positional_index])
 def test_occurrences_are_stored_in_word_order_without_a_shuffle(spark, awkward_dir, tmp_path, written_plans, query):
     query(spark, awkward_dir, f"{tmp_path}/index")
     (plan,) = (plan for path, plan in written_plans.items() if str(tmp_path) in path)
