@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
-from termloom.models.algebra import SparseMatrix, elements, unit_rows, weighted_sum
+from termloom.models.algebra import SparseMatrix, elements
 from termloom.models.convergence import NotConvergedError
-from termloom.operators.joins import attach
-from termloom.operators.keywords import tf_idf
+from termloom.models.weighting import count_matrix, unit_tf_idf
 from termloom.operators.ordering import top_rows
 from termloom.workspace import Generations, materialize
 
@@ -33,32 +32,36 @@ def fit_clusters(postings: DataFrame, k: int = 6, tolerance: float = 0.02, max_i
     share of the documents are nearer to another mean. If that takes over ``max_iterations`` it raises
     ``NotConvergedError``. Documents whose vector is zero are left out.
     """
-    weights = tf_idf(postings).withColumnRenamed("weight", "value")
-    with SparseMatrix(unit_rows(weights, "doc"), "doc", "word") as matrix:
-        assignment, explained, tables = _around_seeds(matrix.entries, k), -math.inf, Generations()
-        for iteration in range(max_iterations):
-            sizes = list(assignment.agg(*(F.count_if(F.col("cluster_no") == number) for number in range(k))).first())
-            centres = tables.materialize(matrix.transposed_times(_memberships(assignment, sizes), k))
-            explained_before = explained
-            docs, explained = _measure(assignment.join(matrix.times(centres, k), "doc"), centres, sizes)
-            docs = tables.materialize(docs)
-            tables.advance()
-            if explained - explained_before <= tolerance * abs(explained) and _is_settled(docs, sizes, tolerance):
-                break
-            assignment = _reassigned(docs, sizes, hartigan=iteration < _HARTIGAN_ITERATIONS)
-        else:
-            raise NotConvergedError("clustering", max_iterations)
+    with count_matrix(postings) as counts:
+        return cluster_counts(counts, k, tolerance, max_iterations)
+
+
+def cluster_counts(counts: SparseMatrix, k: int, tolerance: float, max_iterations: int = 100) -> Clustering:
+    """:func:`fit_clusters` for postings that are a ``count_matrix`` already."""
+    matrix = unit_tf_idf(counts)
+    assignment, explained, tables = _around_seeds(matrix, k), -math.inf, Generations()
+    for iteration in range(max_iterations):
+        sizes = list(assignment.agg(*(F.count_if(F.col("cluster_no") == number) for number in range(k))).first())
+        centres = tables.materialize(matrix.transposed_times(_memberships(assignment, sizes), k))
+        explained_before = explained
+        docs, explained = _measure(assignment.join(matrix.times(centres, k), "doc"), centres, sizes)
+        docs = tables.materialize(docs)
+        tables.advance()
+        if explained - explained_before <= tolerance * abs(explained) and _is_settled(docs, sizes, tolerance):
+            break
+        assignment = _reassigned(docs, sizes, hartigan=iteration < _HARTIGAN_ITERATIONS)
+    else:
+        raise NotConvergedError("clustering", max_iterations)
     members = docs.select("doc", F.col("cluster_no").cast("long"), F.sqrt(_own_square()).alias("distance"))
     flat_centres = centres.select("word", F.posexplode("vector").alias("cluster_no", "weight"))
     return Clustering(members, flat_centres.where(F.col("weight") > 0))
 
 
-def _around_seeds(entries: DataFrame, k: int) -> DataFrame:
+def _around_seeds(matrix: SparseMatrix, k: int) -> DataFrame:
     """Pick ``k`` documents by hash, and send each document to the one most like it."""
-    seeds = _first(entries.select("doc").distinct(), F.xxhash64("doc"), list(range(k)))
-    seed_entries = entries.join(F.broadcast(_memberships(seeds, [1] * k)), "doc")
-    seed_vectors = materialize(seed_entries.groupBy("word").agg(weighted_sum("vector", "value", k)))
-    likeness = attach(entries, seed_vectors, "word", "left").groupBy("doc").agg(weighted_sum("vector", "value", k))
+    seeds = _first(matrix.keys("doc"), F.xxhash64("doc"), list(range(k)))
+    seed_vectors = materialize(matrix.transposed_times(_memberships(seeds, [1] * k), k))
+    likeness = matrix.keys("doc").join(matrix.times(seed_vectors, k), "doc", "left")
     likest = F.array_position("vector", F.array_max("vector")) - 1
     cluster_no = F.coalesce(likest, F.pmod(F.xxhash64("doc"), k)).cast("int")
     return materialize(likeness.select("doc", cluster_no.alias("cluster_no")))

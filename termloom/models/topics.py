@@ -4,14 +4,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import total
 from termloom.models.algebra import SparseMatrix, elements, scaled
-from termloom.models.clustering import fit_clusters
+from termloom.models.clustering import cluster_counts
 from termloom.models.convergence import NotConvergedError
-from termloom.operators.joins import attach, fits_broadcast
+from termloom.models.weighting import count_matrix
 from termloom.workspace import Generations, materialize
 
 # A document starts with this share in the topic of its cluster, and the rest spread evenly.
@@ -33,16 +34,13 @@ def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_ite
     Expectation-maximisation leaves a random start very slowly, so it starts from a rough clustering.
     If it is still rising after ``max_iterations``, it raises ``NotConvergedError``.
     """
-    postings = materialize(postings)
-    topic_sizes = [total(count) for count in elements("vector", k)]
-    mixes = materialize(_initial_mixes(postings, k))
-    mixes_fit, tables = fits_broadcast(mixes), Generations()
-    with SparseMatrix(postings.withColumnRenamed("tf", "value"), "doc", "word") as counts:
+    topic_sizes, tables = [total(count) for count in elements("vector", k)], Generations()
+    with count_matrix(postings) as counts:
 
         def expected_counts(words: DataFrame, mixes: DataFrame, key: str) -> DataFrame:
-            entries = attach(counts.by_column.attach(words), mixes.toDF("doc", "mix"), "doc", fits=mixes_fit)
-            return tables.materialize(_shared_among_topics(entries, key, k))
+            return tables.materialize(_shared_among_topics(counts, words, mixes, key, k))
 
+        mixes = materialize(_initial_mixes(counts, k))
         by_word = materialize(counts.transposed_times(mixes, k))
         words = _as_distributions(by_word, by_word.agg(*topic_sizes).first())
         fit = -math.inf
@@ -59,23 +57,26 @@ def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_ite
     raise NotConvergedError("topic model", max_iterations)
 
 
-def _initial_mixes(postings: DataFrame, k: int) -> DataFrame:
-    members = fit_clusters(postings, k, _ROUGH_CLUSTERING).members
+def _initial_mixes(counts: SparseMatrix, k: int) -> DataFrame:
+    members = cluster_counts(counts, k, _ROUGH_CLUSTERING).members
     own_topic = F.coalesce("cluster_no", F.pmod(F.xxhash64("doc"), k))
     shares = ((own_topic == topic).cast("double") * _HEAD_START + (1 - _HEAD_START) / k for topic in range(k))
-    docs = postings.select("doc").distinct().join(members, "doc", "left")
+    docs = counts.keys("doc").join(members, "doc", "left")
     return docs.select("doc", F.array(*shares).alias("vector"))
 
 
-def _shared_among_topics(entries: DataFrame, key: str, k: int) -> DataFrame:
+def _shared_among_topics(counts: SparseMatrix, words: DataFrame, mixes: DataFrame, key: str, k: int) -> DataFrame:
     """Share every occurrence among the topics by how well each explains it, and total that by ``key``."""
-    joint = [weight * share for weight, share in zip(elements("vector", k), elements("mix", k))]
-    explained = entries.withColumn("probability", sum(joint))
-    return explained.groupBy(key).agg(
-        F.array(*(F.sum(F.col("value") * part / F.col("probability")) for part in joint)).alias("vector"),
-        F.sum("value").alias("n_tokens"),
-        F.sum(F.col("value") * F.log("probability")).alias("log_probability"),
-    )
+
+    def terms(tf: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        joint = weights * shares
+        probability = joint.sum(axis=0)
+        return np.vstack([joint * (tf / probability), tf, tf * np.log(probability)])
+
+    *by_topic, n_tokens, log_probability = elements("vector", k + 2)
+    sums = counts.totals(key, terms, {"word": words, "doc": mixes}, k + 2)
+    sums = sums.select(key, F.array(*by_topic), n_tokens, log_probability)
+    return sums.toDF(key, "vector", "n_tokens", "log_probability")
 
 
 def _as_distributions(word_counts: DataFrame, topic_sizes: Sequence[float]) -> DataFrame:

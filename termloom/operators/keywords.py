@@ -15,13 +15,17 @@ from termloom.workspace import materialize
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def word_rarity(postings: DataFrame) -> DataFrame:
+    """``word, idf`` for the words that some document lacks. The postings are read twice."""
+    corpus_docs = count_documents(postings)
+    telling = word_stats(postings).where(F.col("n_docs") < corpus_docs)
+    return materialize(telling.select("word", idf(F.col("n_docs"), corpus_docs).alias("idf")))
+
+
 def tf_idf(postings: DataFrame) -> DataFrame:
     """The postings of positive ``weight``, which is ``tf`` times the word's ``idf``."""
     postings = materialize(postings)
-    corpus_docs = count_documents(postings)
-    telling = word_stats(postings).where(F.col("n_docs") < corpus_docs)
-    rarity = materialize(telling.select("word", idf(F.col("n_docs"), corpus_docs).alias("idf")))
-    return attach(postings, rarity, "word").withColumn("weight", F.col("tf") * F.col("idf"))
+    return attach(postings, word_rarity(postings), "word").withColumn("weight", F.col("tf") * F.col("idf"))
 
 
 def top_keywords(postings: DataFrame, k: int = 10) -> DataFrame:
