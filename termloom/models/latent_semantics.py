@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.models.algebra import SparseMatrix, unit_rows
+from termloom.models.algebra import unit_rows
 from termloom.models.svd import truncated_svd
+from termloom.models.weighting import count_matrix, unit_tf_idf
 from termloom.operators.joins import attach
-from termloom.operators.keywords import tf_idf
+from termloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -24,16 +25,16 @@ class SemanticSpace:
 
 def fit_semantic_space(postings: DataFrame, k: int = 10, tolerance: float = 0.08) -> SemanticSpace:
     """Reduce the documents' unit tf-idf vectors to their ``k`` strongest dimensions."""
-    weights = tf_idf(postings).withColumnRenamed("weight", "value")
-    with SparseMatrix(unit_rows(weights, "doc"), "doc", "word") as matrix:
+    with count_matrix(postings) as counts:
+        matrix = unit_tf_idf(counts)
         found = truncated_svd(matrix, k, tolerance)
-        loadings = matrix.transposed_times(found.vectors, max(len(found.values), 1))
+        loadings = materialize(matrix.transposed_times(found.vectors, max(len(found.values), 1)))
 
     parts = F.posexplode("vector").alias("index", "element")
     component = (F.col("index") + 1).cast("long").alias("component")
     value = F.lit(found.values.tolist()).cast("array<double>")[F.col("index")]
     docs = found.vectors.select("doc", parts)
-    words = loadings.join(weights.select("word", "idf").distinct(), "word").select("word", "idf", parts)
+    words = loadings.join(matrix.factors["word"].toDF("word", "idf"), "word").select("word", "idf", parts)
     return SemanticSpace(
         docs.select("doc", component, (F.col("element") * value).alias("coordinate"), value.alias("singular_value")),
         words.select("word", "idf", component, (F.col("element") / value).alias("weight")),

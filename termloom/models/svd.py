@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.models.algebra import SparseMatrix, gram, multiplied, weighted_sum
+from termloom.models.algebra import SparseMatrix, gram, multiplied
 from termloom.workspace import Generations, materialize
 
 _SPARE_COLUMNS = 6
@@ -61,8 +61,7 @@ def truncated_svd(matrix: SparseMatrix, k: int, tolerance: float, seed: int = 0)
 def _starting_block(matrix: SparseMatrix, width: int, seed: int) -> tuple[DataFrame, int]:
     """Orthonormal random mixes of the matrix's columns, and their number. Hashing makes them repeatable."""
     noise = F.array(*(F.xxhash64(matrix.column, F.lit(seed), F.lit(place)) / 2.0**63 for place in range(width)))
-    noisy = matrix.entries.withColumn("vector", noise)
-    mixes = materialize(noisy.groupBy(matrix.row).agg(weighted_sum("vector", "value", width)))
+    mixes = materialize(matrix.times(matrix.keys(matrix.column).withColumn("vector", noise), width))
     products = gram(mixes, width)
     whitening = _whitening(products, np.trace(products))
     return materialize(mixes.withColumn("vector", multiplied("vector", whitening))), whitening.shape[1]
