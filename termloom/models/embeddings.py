@@ -31,8 +31,8 @@ def fit_word_vectors(meetings: DataFrame, width: int = WIDTH, tolerance: float =
     spectral word embeddings (Stratos, Collins and Hsu, 2015). Every word that met another gets one,
     however rare it is.
     """
-    with SparseMatrix(_affinities(meetings), "word", "neighbour") as matrix:
-        found = truncated_svd(matrix, width, tolerance)
+    with SparseMatrix(meetings.withColumn("value", F.log1p("freq")), "word", "neighbour", tiled=True) as dampened:
+        found = truncated_svd(_affinities(dampened), width, tolerance)
     return _unit_vectors(found.vectors.withColumn("vector", scaled("vector", np.sqrt(found.values))))
 
 
@@ -137,10 +137,8 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
     return measured.withColumn("vector", F.transform("vector", lambda part: part / F.col("length"))).drop("length")
 
 
-def _affinities(meetings: DataFrame) -> DataFrame:
-    dampened = materialize(meetings).withColumn("value", F.log1p("freq"))
-    totals = materialize(dampened.groupBy("word").agg(F.sum("value").alias("total")))
+def _affinities(dampened: SparseMatrix) -> SparseMatrix:
+    totals = materialize(dampened.entries.groupBy("word").agg(F.sum("value").alias("total")))
     padding = SMOOTHING * (totals.agg(F.avg("total")).first()[0] or 0.0)
-    scales = totals.select("word", F.sqrt(F.col("total") + padding).alias("scale"))
-    described = attach(attach(dampened, scales, "word"), scales.toDF("neighbour", "neighbour_scale"), "neighbour")
-    return described.withColumn("value", F.col("value") / (F.col("scale") * F.col("neighbour_scale")))
+    factors = totals.select("word", 1 / F.sqrt(F.col("total") + padding))
+    return dampened.scaled("word", factors).scaled("neighbour", factors)

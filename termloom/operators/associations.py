@@ -24,10 +24,7 @@ def word_pairs(sequences: DataFrame, reach: int = 1, stopwords: DataFrame | None
 
     Pairs with a stop word are left out, but stop words keep their places.
     """
-    tokens = words_in_order(sequences.select("words"))
-    following = F.explode(F.slice("words", F.col("index") + 2, reach))
-    pairs = tokens.select(F.col("word").alias("first_word"), following.alias("second_word"))
-    counts = pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("freq"))
+    counts = _pair_occurrences(sequences, reach).groupBy("first_word", "second_word").agg(F.count("*").alias("freq"))
     return drop_words(drop_words(counts, stopwords, "first_word"), stopwords, "second_word")
 
 
@@ -41,6 +38,8 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def meetings(lines: DataFrame, stopwords: DataFrame | None = None, reach: int = 4) -> DataFrame:
     """How often each word stands at most ``reach`` places from each ``neighbour`` in a line."""
+    if stopwords is None:
+        return both_ways(_pair_occurrences(_line_words(lines), reach).withColumn("freq", F.lit(1)))
     return both_ways(word_pairs(_line_words(lines), reach, stopwords))
 
 
@@ -107,5 +106,11 @@ def rising_words(lines: DataFrame, stopwords: DataFrame | None = None, min_freq:
     return best.select("week_start", "place", "word", "freq", "previous_freq", "lift")
 
 
+def _pair_occurrences(sequences: DataFrame, reach: int) -> DataFrame:
+    tokens = words_in_order(sequences.select("words"))
+    following = F.explode(F.slice("words", F.col("index") + 2, reach))
+    return tokens.select(F.col("word").alias("first_word"), following.alias("second_word"))
+
+
 def _line_words(lines: DataFrame) -> DataFrame:
     return lines.select(folded_words("text").alias("words"))
