@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from termloom.functions.paths import base_name, folder_path, parent_folder, unescaped
 from termloom.operators.joins import broadcast_if_small
 from termloom.operators.layouts import FIELD_SEPARATOR
+from termloom.settings import SPLIT_BYTES
 from termloom.sources import files
+from termloom.sources.balance import scan_in_splits
 from termloom.workspace import materialize
 
 # The names of files that aren't hidden.
@@ -115,9 +117,14 @@ def _scan(spark: SparkSession, paths: Sequence[str], terminator: str | None = No
     return spark.read.text(literals, lineSep=terminator, recursiveFileLookup=True, pathGlobFilter=_VISIBLE)
 
 
+def _scan_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A scan whose tasks take many small files each, but no more text than they can count in memory."""
+    return scan_in_splits(spark, lambda own: _scan(own, paths).select("value", "_metadata"), SPLIT_BYTES.get(spark))
+
+
 def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool, excluded: list[str]) -> DataFrame:
     """A scan of the roots, or of their wanted files one by one if they also hold others."""
-    scan, path = _scan(spark, roots), F.col("path")
+    scan, path = _scan_corpus(spark, roots), F.col("path")
     is_in_root = folder_path(path).isin([root.rstrip("/") for root in roots])
     is_wanted = F.lit(recursive) | is_in_root | path.isin(roots)
     for other in excluded:
@@ -125,7 +132,7 @@ def _scan_without_strays(spark: SparkSession, roots: list[str], recursive: bool,
     listed = _listed(scan)
     if listed.where(~is_wanted).isEmpty():
         return scan
-    return _scan(spark, [row.path for row in listed.where(is_wanted).collect()])
+    return _scan_corpus(spark, [row.path for row in listed.where(is_wanted).collect()])
 
 
 def _numbered(scan: DataFrame) -> DataFrame:
