@@ -11,3 +11,10 @@ def test_a_task_takes_a_bounded_share_of_the_text(spark, tmp_path):
         corpus = read_corpus(spark, str(tmp_path))
     assert corpus.rdd.getNumPartitions() == 20
     assert corpus.where("doc = 'long.txt' AND text = 'one two three'").count() == 20_000
+
+
+def test_files_open_in_a_session_that_holds_application_wide_settings(spark, tmp_path):
+    write_files(tmp_path, {"a.txt": "one\n"})
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    assert read_corpus(session, str(tmp_path)).count() == 1
