@@ -36,20 +36,16 @@ def fit_topics(postings: DataFrame, k: int = 6, min_gain: float = 0.005, max_ite
     """
     topic_sizes, tables = [total(count) for count in elements("vector", k)], Generations()
     with count_matrix(postings) as counts:
-
-        def expected_counts(words: DataFrame, mixes: DataFrame, key: str) -> DataFrame:
-            return tables.materialize(_shared_among_topics(counts, words, mixes, key, k))
-
         mixes = materialize(_initial_mixes(counts, k))
         by_word = materialize(counts.transposed_times(mixes, k))
         words = _as_distributions(by_word, by_word.agg(*topic_sizes).first())
         fit = -math.inf
         for _ in range(max_iterations):
-            shares = F.transform("vector", lambda count: count / F.col("n_tokens"))
-            mixes = expected_counts(words, mixes, "doc").select("doc", shares.alias("vector"))
-            by_word = expected_counts(words, mixes, "word")
+            both = tables.materialize(_shared_among_topics(counts, words, mixes, k))
             tables.advance()
-            log_probability, *sizes = by_word.agg(total("log_probability"), *topic_sizes).first()
+            mixes = both.dropna(subset="doc").withColumn("vector", F.slice("vector", 1, k))
+            by_word = both.dropna(subset="word")
+            log_probability, *sizes = by_word.agg(total(F.col("vector")[k]), *topic_sizes).first()
             words = _as_distributions(by_word, sizes)
             before, fit = fit, log_probability / max(sum(sizes), 1)
             if fit - before < min_gain:
@@ -65,22 +61,23 @@ def _initial_mixes(counts: SparseMatrix, k: int) -> DataFrame:
     return docs.select("doc", F.array(*shares).alias("vector"))
 
 
-def _shared_among_topics(counts: SparseMatrix, words: DataFrame, mixes: DataFrame, key: str, k: int) -> DataFrame:
-    """Share every occurrence among the topics by how well each explains it, and total that by ``key``."""
+def _shared_among_topics(counts: SparseMatrix, words: DataFrame, mixes: DataFrame, k: int) -> DataFrame:
+    """Share every occurrence among the topics by how well each explains it.
+
+    That gives each ``doc`` its new mix and, under the new mixes, each ``word`` its count in every topic. A last
+    element follows in each ``vector``; a word's is the log-probability of its occurrences.
+    """
 
-    def terms(tf: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        joint = weights * shares
+    def terms(tf: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        joint = weights * shares[:k]
         probability = joint.sum(axis=0)
-        return np.vstack([joint * (tf / probability), tf, tf * np.log(probability)])
+        return np.vstack([joint * (tf / probability), tf * np.log(probability)])
 
-    *by_topic, n_tokens, log_probability = elements("vector", k + 2)
-    sums = counts.totals(key, terms, {"word": words, "doc": mixes}, k + 2)
-    sums = sums.select(key, F.array(*by_topic), n_tokens, log_probability)
-    return sums.toDF(key, "vector", "n_tokens", "log_probability")
+    return counts.totals_in_turn(terms, lambda sums: sums / sums[:k].sum(axis=0), mixes, words, k + 1)
 
 
 def _as_distributions(word_counts: DataFrame, topic_sizes: Sequence[float]) -> DataFrame:
-    return word_counts.select("word", scaled("vector", [1 / (size or 1) for size in topic_sizes]).alias("vector"))
+    return word_counts.withColumn("vector", scaled("vector", [1 / (size or 1) for size in topic_sizes]))
 
 
 def _flat(tall: DataFrame, key: str) -> DataFrame:

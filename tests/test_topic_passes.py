@@ -9,3 +9,11 @@ def test_no_iteration_joins_the_postings(pets, as_if_large, written_plans):
     mixes = fit_topics(build_postings(pets), k=2, min_gain=1.0).mixes
     assert [share for _, share in rows(mixes.groupBy("doc").sum("weight"))] == pytest.approx([1, 1])
     assert not any("_salt" in plan for plan in written_plans.values())
+
+
+def test_an_iteration_visits_the_blocks_once_and_joins_nothing(pets, written_plans):
+    fit_topics(build_postings(pets), k=2, min_gain=1.0)
+    *_, first, second = written_plans.values()
+    assert "homes" in first
+    assert second.count("FlatMapCoGroupsInArrow") == 1
+    assert "Join" not in second
