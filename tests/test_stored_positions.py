@@ -1,7 +1,9 @@
 import pytest
 
+from termloom.operators.positions import find_nearby, word_positions
 from termloom.queries.indexes import positional_index
 from termloom.queries.search import phrase_search, proximity_search
+from tests.support import physical_plan, sorted_rows, table
 
 
 @pytest.mark.parametrize("query", [phrase_search, proximity_search, positional_index])
@@ -10,3 +12,14 @@ def test_occurrences_are_stored_in_word_order_without_a_shuffle(spark, awkward_d
     (plan,) = (plan for path, plan in written_plans.items() if str(tmp_path) in path)
     assert "Sort [word" in plan
     assert "partitioning" not in plan
+
+
+def test_nearby_words_are_shuffled_once_for_all_searches_and_never_collected(spark):
+    texts = [("f", "d", 0, "a x x b a x c x b"), ("f", "e", 0, "c a"), ("g", "e", 0, "b")]
+    lines = table(spark, "folder string, doc string, byte_offset long, text string", texts)
+    searches = table(spark, "search_id long, terms string", enumerate(["a b", "c b a", "a c", "a z"]))
+    found = find_nearby(word_positions(lines), searches)
+    plan = physical_plan(found)
+    assert "collect_list" not in plan
+    assert plan.count("Exchange hashpartitioning(folder") == 1
+    assert sorted_rows(found) == [(0, "d", 2), (1, "d", 4), (2, "d", 3), (2, "e", 2)]
