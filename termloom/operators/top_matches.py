@@ -38,10 +38,33 @@ def top_matches(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
 
     ``queries`` has ``query, word, query_weight`` and ``postings`` has ``word, doc, weight``; weights
     are positive, and a score sums their products. Both are read several times. Scores and choice are exact.
+
+    It is meant for short lists on both sides, such as keywords. Each word takes its whole list along, so a pair is
+    scored in the task where it meets, and is shuffled only if it reaches its query's bar.
     """
-    nominees = nominate(queries, postings, k, k)
-    products = nominees.join(broadcast_if_small(queries), "query").join(broadcast_if_small(postings), ["word", "doc"])
-    return best_scores(products.groupBy("query", "doc").agg(_dot_product()), "query", k)
+    asked = queries.dropna(subset="query").groupBy(F.col("query").alias("name"))
+    asked = asked.agg(F.sort_array(F.collect_list(F.struct("word", "query_weight"))).alias("asked"))
+    asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
+    queries, postings = asked.select("query", F.inline("asked")), postings.dropna(subset=["word", "doc", "weight"])
+
+    champions = materialize(champion_lists(postings, _CHAMPIONS_PER_RESULT * k))
+    bars = _bars(_favourites(queries, champions, k), k)
+    floors = _weight_floors(attach(queries, _ceilings(champions), "word").join(bars, "query", "left"))
+    probes = materialize(floors.join(asked, "query").select("query", "word", "floor", "bar", "asked"))
+
+    held = F.collect_list(F.struct("word", "weight")).over(Window.partitionBy("doc"))
+    offers = postings.select("word", "doc", "weight", held.alias("held"))
+    offers = offers.withColumns({"words": F.col("held.word"), "weights": F.col("held.weight")}).drop("held")
+
+    def add_product(so_far: Column, term: Column) -> Column:
+        weight = F.get("weights", F.array_position("words", term["word"]).cast("int") - 1)
+        return so_far + F.coalesce(term["query_weight"] * weight, F.lit(0.0))
+
+    contenders = attach(offers, probes, "word").where(F.col("weight") >= F.col("floor"))
+    scored = contenders.withColumn("score", F.aggregate("asked", F.lit(0.0), add_product))
+    good = scored.where(F.col("score") >= F.coalesce("bar", F.lit(0.0))).select("query", "doc", "score").distinct()
+    best = best_scores(good, "query", k).join(asked.select("query", "name"), "query")
+    return best.select(F.col("name").alias("query"), "doc", "score", "place")
 
 
 def nominate(
@@ -53,11 +76,9 @@ def nominate(
     """
     if champions is None:
         champions = materialize(champion_lists(postings, _CHAMPIONS_PER_RESULT * k))
-    ceilings = champions.where(F.col("place") == 1).select("word", F.col("weight").alias("ceiling"))
-    fits = fits_broadcast(champions)
-    partial_scores = attach(queries, champions, "word", fits=fits).groupBy("query", "doc").agg(_dot_product())
-    favourites = materialize(best_scores(partial_scores, "query", k))
-    bars = favourites.where(F.col("place") == n_certain).select("query", (F.col("score") - _TIE_MARGIN).alias("bar"))
+    ceilings, fits = _ceilings(champions), fits_broadcast(champions)
+    favourites = materialize(_favourites(queries, champions, k, fits))
+    bars = _bars(favourites, n_certain)
 
     # The ceilings are part of the champions, so they need measuring only if those were too large.
     fits = fits or fits_broadcast(ceilings)
@@ -71,6 +92,22 @@ def nominate(
     return contenders.select("query", "doc").unionByName(favourites.select("query", "doc")).distinct()
 
 
+def _favourites(queries: DataFrame, champions: DataFrame, k: int, fits: bool | None = None) -> DataFrame:
+    """Each query's best ``k`` documents by its words' champions alone. One shuffle serves to add up and to rank."""
+    products = attach(queries, champions, "word", fits=fits)
+    products = products.select("query", "doc", (F.col("query_weight") * F.col("weight")).alias("score"))
+    scores = products.repartition("query").groupBy("query", "doc").agg(F.sum("score").alias("score"))
+    return best_scores(scores, "query", k)
+
+
+def _bars(favourites: DataFrame, place: int) -> DataFrame:
+    return favourites.where(F.col("place") == place).select("query", (F.col("score") - _TIE_MARGIN).alias("bar"))
+
+
+def _ceilings(champions: DataFrame) -> DataFrame:
+    return champions.where(F.col("place") == 1).select("word", F.col("weight").alias("ceiling"))
+
+
 def _weight_floors(terms: DataFrame) -> DataFrame:
     """The weight at which a posting exceeds its word's allowance, for the words where one can."""
     most = F.col("query_weight") * F.col("ceiling")
@@ -85,7 +122,3 @@ def _weight_floors(terms: DataFrame) -> DataFrame:
 
 def _band(weight: str) -> Column:
     return F.floor(F.col(weight) / F.col("ceiling") * _BANDS).cast("int")
-
-
-def _dot_product() -> Column:
-    return F.sum(F.col("query_weight") * F.col("weight")).alias("score")
