@@ -2,49 +2,115 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import quotient
+from termloom.functions.numbers import quotient, total
 from termloom.operators.joins import attach
 from termloom.operators.ordering import SortedRows
 from termloom.settings import SEGMENT_POSTINGS
 from termloom.workspace import materialize
 
+# A list of up to this many segments goes to one task. A longer one is shared out.
+_SEGMENTS_PER_TASK = 32
+# Merging holds its rows in several hash tables and sorts at once, so a task gets about this many.
+_MERGED_PER_TASK = 1_000_000
+
+_RANGES_PER_SEGMENT = 16
+_MOST_RANGES = 4096
+_DRAWS_PER_RANGE = 8
+
 
 def pack(rows: DataFrame, key: str, member: str, item: Column, name: str, key_id: str | None = None) -> DataFrame:
     """Collect each key's items, one per ``member`` and in that order, into the array ``name``.
 
-    A long list is cut into consecutive rows of equal length, numbered by ``segment`` from 0, so that no task
-    holds it whole. The column ``key_id``, if asked for, numbers the keys from 1. Lengths and ids both come from
+    A long list is cut into consecutive rows of equal length, numbered by ``segment`` from 0, so that no row or task
+    grows with it. The column ``key_id``, if asked for, numbers the keys from 1. Lengths and ids both come from
     one count of the keys. The result is sorted by key and segment. ``rows`` is read several times.
     """
     size = SEGMENT_POSTINGS.get(rows.sparkSession)
     keys = rows.groupBy(key).agg(quotient(F.count("*") - 1, size).alias("_last"))
     keys = SortedRows(keys, [key]).numbered(key_id) if key_id else materialize(keys)
-    hot_keys = keys.where(F.col("_last") > 0).select(key)
-    items = rows.select(key, member, item.alias("_item"))
-    if hot_keys.isEmpty():
+    most_segments = (keys.agg(F.max("_last")).first()[0] or 0) + 1
+    if most_segments == 1:
         order, aggregates = [key], [F.lit(0).cast("long").alias("segment")]
     else:
-        order, aggregates, items = [key, "segment"], [], _with_segments(items, hot_keys, key, member, size)
+        hot_keys = materialize(keys.where(F.col("_last") > 0).select(key, "_last"))
+        order, aggregates, rows = [key, "segment"], [], _with_segments(rows, hot_keys, key, member, most_segments)
     if key_id:
         # The ids take the same shuffle as the items, so no join is needed however many keys there are.
         labels = keys.select(key, key_id, F.explode(F.sequence(F.lit(0), "_last")).alias("segment"))
-        items = items.unionByName(labels, allowMissingColumns=True)
+        rows = rows.drop(key_id).unionByName(labels, allowMissingColumns=True)
+        item = F.when(F.col(key_id).isNull(), item)
         aggregates.append(F.max(key_id).alias(key_id))
-    in_order = F.sort_array(F.collect_list("_item")).alias(name)
-    packed = items.repartitionByRange(*order).groupBy(*order).agg(*aggregates, in_order)
+    in_order = F.sort_array(F.collect_list(item)).alias(name)
+    placed = rows.repartitionByRange(*(order if most_segments > _SEGMENTS_PER_TASK else [key]))
+    packed = placed.groupBy(*order).agg(*aggregates, in_order)
     return packed.select(*filter(None, [key_id, key, "segment", name])).orderBy(key, "segment")
 
 
-def _with_segments(items: DataFrame, hot_keys: DataFrame, key: str, member: str, size: int) -> DataFrame:
-    """Give each item the ``segment`` of its rank in its list. Only the hot keys' items need ranking."""
-    ranked = SortedRows(attach(items, hot_keys, key, "left_semi"), [key, member]).numbered("_rank")
-    starts = materialize(ranked.groupBy(key).agg(F.min("_rank").alias("_start")))
-    hot = attach(ranked, starts, key).withColumn("segment", quotient(F.col("_rank") - F.col("_start"), size))
-    others = attach(items, hot_keys, key, "left_anti").withColumn("segment", F.lit(0).cast("long"))
-    return others.unionByName(hot.select(*others.columns))
+def pack_merged(
+    rows: DataFrame, key: str, member: str, item: Column, name: str, key_id: str | None = None
+) -> DataFrame:
+    """:func:`pack` for rows that may repeat a key and member; ``item`` is an aggregate of such rows.
+
+    While every list fits a task, one shuffle serves to merge the rows, to cut the lists and to sort them.
+    """
+    spark, rows = rows.sparkSession, materialize(rows)
+    size, ids = SEGMENT_POSTINGS.get(spark), [key_id] if key_id else []
+    keys = materialize(rows.groupBy(key).count())
+    n_rows, longest = keys.agg(total("count"), F.coalesce(F.max("count"), F.lit(0))).first()
+    if longest > _SEGMENTS_PER_TASK * size:
+        merged = materialize(rows.groupBy(key, member).agg(item.alias("_item")))
+        return pack(merged, key, member, F.col("_item"), name, key_id)
+    if key_id:
+        rows = rows.unionByName(SortedRows(keys.select(key), [key]).numbered(key_id), allowMissingColumns=True)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _MERGED_PER_TASK)
+    merged = rows.repartitionByRange(n_tasks, key).groupBy(key, member, *ids).agg(item.alias("_item"))
+
+    # A key's id comes in a row of its own, which sorts before the items.
+    so_far = Window.partitionBy(key).orderBy(*map(F.desc, ids), member).rowsBetween(Window.unboundedPreceding, 0)
+    rank = F.row_number().over(so_far) - 1 - len(ids)
+    ranked = merged.withColumns({"_rank": rank, **{own: F.max(own).over(so_far) for own in ids}})
+    segments = ranked.where(F.col("_rank") >= 0).groupBy(*ids, key, quotient(F.col("_rank"), size).alias("segment"))
+    return segments.agg(F.sort_array(F.collect_list("_item")).alias(name)).orderBy(key, "segment")
+
+
+def _with_segments(rows: DataFrame, hot_keys: DataFrame, key: str, member: str, most_segments: int) -> DataFrame:
+    """Give each row the ``segment`` of its rank in its list.
+
+    The hot keys' rows are counted in ranges of members. Most ranges lie within one segment, so only the rows of
+    the few in which a segment ends are shuffled to be ranked.
+    """
+    size, keys = SEGMENT_POSTINGS.get(rows.sparkSession), [key, "_range"]
+    hot = attach(rows, hot_keys, key)
+    finest = _member_range(hot, key, member, min(_RANGES_PER_SEGMENT * most_segments, _MOST_RANGES))
+    hot = materialize(hot.withColumn("_range", quotient(finest * (F.col("_last") + 1), most_segments)).drop("_last"))
+    ranges = hot.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    ranges = ranges.withColumn("_end", F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")))
+    hot, start = attach(hot, materialize(ranges), keys), F.col("_end") - F.col("_rows")
+
+    is_cut = quotient(start, size) < quotient(F.col("_end") - 1, size)
+    rank = start + F.row_number().over(Window.partitionBy(*keys).orderBy(member)) - 1
+    cut = hot.where(is_cut).withColumn("segment", quotient(rank, size))
+    whole = hot.where(~is_cut).withColumn("segment", quotient(start, size))
+    others = attach(rows, hot_keys, key, "left_anti").withColumn("segment", F.lit(0).cast("long"))
+    return others.union(whole.select(*others.columns)).union(materialize(cut.select(*others.columns)))
+
+
+def _member_range(rows: DataFrame, key: str, member: str, n_ranges: int) -> Column:
+    """A number that rises with the member, and cuts the rows into about ``n_ranges`` even parts.
+
+    It is a binary search among bounds drawn by hash. Uneven bounds cost time, but change no segment.
+    """
+    drawn = rows.dropna(subset=member).orderBy(F.xxhash64(key, member)).select(member).take(n_ranges * _DRAWS_PER_RANGE)
+    if not (bounds := sorted(own for (own,) in drawn)[::_DRAWS_PER_RANGE]):
+        return F.lit(0)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(F.lit(bounds), passed + step - 1) <= F.col(member), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(len(bounds).bit_length()))]), F.lit(0), advance)
 
 
 def is_segmented(packed: DataFrame) -> bool:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from termloom.operators.index import drop_counts
 from termloom.operators.index_forms import decode_blocks, gap_coded_blocks, number_documents
 from termloom.operators.layouts import list_frequency_index
 from termloom.settings import SEGMENT_POSTINGS
-from tests.support import configured, rows, sorted_rows, table, word_list
+from tests.support import configured, physical_plan, rows, sorted_rows, table, word_list
 
 
 @pytest.fixture
@@ -112,3 +114,17 @@ def test_blocks_decode_to_the_postings(hot, either_plan):
         assert block.n_docs <= 2
         assert doc_no == block.last_doc_no
     assert sorted(decoded) == sorted_rows(decode_blocks(blocks, doc_numbers)) == sorted_rows(postings)
+
+
+@pytest.mark.parametrize("numbered, n_docs", [(False, 8), (True, 8), (True, 70)])
+def test_merged_lists_are_cut_evenly_and_take_one_shuffle_while_they_fit_a_task(spark, written_plans, numbered, n_docs):
+    names = [f"d{number:02d}" for number in range(n_docs)]
+    entries = [("Hot", [(doc.upper(), 1) for doc in names]), ("hot", [(doc, 2) for doc in names[::-1]])]
+    entries += [("none", []), ("Zoo", [("z", 1)])]
+    index = table(spark, "word string, postings array<struct<doc: string, tf: long>>", entries)
+    with configured(spark, {SEGMENT_POSTINGS.key: 3}):
+        merged = merge_index_entries(index, numbered=numbered)
+        plans, found = "".join([physical_plan(merged), *written_plans.values()]), rows(merged)
+    expected = [(1, "hot", at // 3, [(doc, 3) for doc in names[at : at + 3]]) for at in range(0, n_docs, 3)]
+    assert found == [row if numbered else row[1:] for row in [*expected, (2, "zoo", 0, [("z", 1)])]]
+    assert bool(re.search(r"partitioning\(word#[^,]*, doc#", plans)) == (n_docs == 70)
