@@ -16,4 +16,4 @@ def run_load_text(spark: SparkSession, index: str, output: str, with_tf: bool =
     files.require_absent(spark, output)
     write = write_frequency_index if with_tf else write_index
     with temporary_tables(spark):
-        write(read_index(spark, index, with_tf, with_ids, in_segments=True), output)
+        write(read_index(spark, index, with_tf, with_ids, in_segments=True), output, presorted=True)

@@ -1,25 +1,31 @@
 """Reading text indexes whose lines may be too long for one row or one task.
 
-The files are scanned item by item instead of line by line, so Spark can split them in the middle of a line. Running
-counts of line breaks and items then tell each item its line, and the items are regrouped into short lines of the same
-layout, which the usual parsers take.
+The files are scanned item by item instead of line by line, so Spark can split them in the middle of a line. The
+scanning task joins the items into runs again, so nothing is stored or shuffled item by item. Running counts of line
+breaks and items then tell each run its lines, and the runs are regrouped into short lines of the same layout, which
+the usual parsers take.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
-from termloom.operators.joins import attach
+from termloom.operators.joins import attach, broadcast_if_small
 from termloom.operators.layouts import DOC_SEPARATOR, FIELD_SEPARATOR, POSTING_SEPARATOR
-from termloom.operators.ordering import PositionedRows
 from termloom.settings import SEGMENT_POSTINGS
-from termloom.sources.text_files import read_numbered_lines
+from termloom.sources.text_files import read_records
 from termloom.workspace import materialize
 
 _LINE = ("path", "line_no")
 _LINE_BREAK = r"\r\n|[\r\n]"
+_RUNS_PER_PIECE = 10
 
 # For each separator, how the text before it ends where it divides two items and doesn't stand inside a name.
 _ITEM_ENDS = {DOC_SEPARATOR: r"[^\t\r\n]\z", POSTING_SEPARATOR: r" #[0-9]+\z"}
@@ -31,7 +37,7 @@ def read_split_lines(spark: SparkSession, path: str, separator: str, with_ids: b
     All of them carry the word and any id, and their ``segment`` counts from 0. Empty lines are skipped. The longest
     row on the way is a run of lines without any separator.
     """
-    pieces = materialize(_pieces(read_numbered_lines(spark, path, terminator=separator), separator))
+    pieces = materialize(_pieces(read_records(spark, path, separator), separator))
     last_item = F.btrim(F.substring_index(F.rtrim("text"), " ", -1), F.lit(separator))
     word = F.when(F.col("opens"), F.substring_index("text", FIELD_SEPARATOR, 1))
     ends = pieces.select(*_LINE, "piece", word.alias("word"), last_item.alias("last_item"))
@@ -55,22 +61,24 @@ def read_split_lines(spark: SparkSession, path: str, separator: str, with_ids: b
 def _pieces(records: DataFrame, separator: str) -> DataFrame:
     """The ``text`` of each line within each ``piece`` of its file, and whether that text ``opens`` the line."""
     size = SEGMENT_POSTINGS.get(records.sparkSession)
-    own = {
-        "own_breaks": F.regexp_count("line", F.lit(_LINE_BREAK)),
-        "ends_item": F.col("line").rlike(_ITEM_ENDS[separator]).cast("int"),
-    }
-    in_files = PositionedRows(records.withColumns(own), ["path"], F.col("line_no"))
-    counted = in_files.with_totals({"n_breaks": F.col("own_breaks"), "n_items": F.col("ends_item")}).select(
-        "path",
-        quotient(F.col("n_items") - F.col("ends_item"), size).alias("piece"),
-        (F.col("n_breaks") - F.col("own_breaks") + 1).alias("first_line"),
-        F.col("line_no").alias("record_no"),
-        F.col("line").alias("text"),
+    run_items = math.ceil(size / _RUNS_PER_PIECE)
+    own = {"serial": F.monotonically_increasing_id(), "n_breaks": F.regexp_count("text", F.lit(_LINE_BREAK))}
+    runs = materialize(_runs(records, separator, run_items).withColumns(own))
+
+    so_far = Window.partitionBy("path").orderBy("split", "serial").rowsBetween(Window.unboundedPreceding, 0)
+    before = {name: F.sum(name).over(so_far) - F.col(name) for name in ("n_items", "n_breaks")}
+    places = runs.select(
+        "serial",
+        # A piece leaves room for all of the last run that starts in it.
+        quotient(before["n_items"], size - run_items + 1).alias("piece"),
+        (before["n_breaks"] + 1).alias("first_line"),
     )
+    placed = runs.join(broadcast_if_small(materialize(places)), "serial")
+    counted = placed.select("path", "piece", "first_line", "split", "serial", "text")
 
     # One piece at a time, where collect_list would keep over a hundred of them on the heap of each task.
     def join_records(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("record_no")
+        piece = piece.sort_by([("split", "ascending"), ("serial", "ascending")])
         texts = piece["text"].combine_chunks()
         text = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(separator, texts.type))
         return piece.drop_columns("text").slice(0, 1).append_column("text", text)
@@ -85,3 +93,21 @@ def _pieces(records: DataFrame, separator: str) -> DataFrame:
         ((F.col("index") > 0) | (F.col("piece") == 0)).alias("opens"),
     )
     return pieces.where(F.when(F.col("opens"), F.col("text") != "").otherwise(F.col("text").rlike(f"[^{separator}]")))
+
+
+def _runs(records: DataFrame, separator: str, most_items: int) -> DataFrame:
+    """``path, split, n_items, text`` for runs of records. A run ends with an item, or else holds the end of none."""
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("path", "split")))
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                split = batch.slice(start, end - start)
+                ends, texts = np.flatnonzero(split["ends_item"]) + 1, split["record"]
+                cuts = np.unique([0, *ends[most_items - 1 :: most_items], *ends[-1:], len(split)]).astype(np.int32)
+                text = pc.binary_join(pa.ListArray.from_arrays(cuts, texts), pa.scalar(separator, texts.type))
+                origin = {name: split[name].take(cuts[:-1]) for name in ("path", "split")}
+                yield pa.record_batch({**origin, "n_items": np.diff(ends.searchsorted(cuts, "right")), "text": text})
+
+    marked = records.withColumn("ends_item", F.col("record").rlike(_ITEM_ENDS[separator]))
+    return marked.mapInArrow(join_runs, "path string, split long, n_items long, text string")

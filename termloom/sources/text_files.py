@@ -84,6 +84,16 @@ def read_numbered_lines(spark: SparkSession, *paths: str, terminator: str | None
     return _numbered(_scan(spark, paths, terminator))
 
 
+def read_records(spark: SparkSession, path: str, terminator: str) -> DataFrame:
+    """Every ``record`` up to a ``terminator``, with the ``path`` of its file and the offset of its ``split`` there.
+
+    A task gives the records of a split one after another, in their order.
+    """
+    _require_inputs(spark, [path])
+    split = F.col("_metadata.file_block_start").alias("split")
+    return _scan(spark, [path], terminator).select(_file_path(), split, F.col("value").alias("record"))
+
+
 def write_lines(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
     """Write each row as a line of tab-separated fields, without quoting, to a new folder.
 

@@ -114,3 +114,14 @@ def test_a_malformed_long_line_fails_the_reader(spark, tmp_path, damaged):
     write_files(tmp_path, {"index": damaged})
     with configured(spark, {SEGMENT_POSTINGS.key: 3}), pytest.raises(Exception, match="Malformed line"):
         rows(read_index(spark, f"{tmp_path}/index", with_tf=False, with_ids=True, in_segments=True))
+
+
+def test_items_are_stored_in_runs_on_their_way_and_come_back_in_order(spark, tmp_path, written_plans):
+    lists = {word: [(f"d{number:04d}, x", 1 + number % 7) for number in range(2500)] for word in ("cat", "dog")}
+    write_files(tmp_path, {"index": as_text(lists, with_tf=True, with_ids=True)})
+    with configured(spark, {SEGMENT_POSTINGS.key: 1000, "spark.sql.files.maxPartitionBytes": 9001}):
+        found = read_index(spark, f"{tmp_path}/index", with_tf=True, with_ids=True, in_segments=True).collect()
+    expected = [(word, item) for word in lists for item in lists[word]]
+    assert [(row.word, item) for row in found for item in row.postings] == expected
+    assert max(len(row.postings) for row in found) <= 1000
+    assert max(spark.read.parquet(path).count() for path in written_plans) < 100
