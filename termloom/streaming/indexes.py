@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_date
+from termloom.operators.deliveries import distinct_lines
 from termloom.operators.index import build_postings, merge_postings
-from termloom.operators.joins import broadcast_if_small
+from termloom.operators.joins import attach, broadcast_if_small
 from termloom.operators.revisions import latest_revisions
 from termloom.operators.searches import required_words
 from termloom.operators.tokens import tokenize
@@ -25,7 +26,7 @@ class LineIndexStream(StreamJob):
     """
 
     _SCHEMAS = {
-        "seen": "arrived_on date, folder string, doc string, byte_offset long",
+        "seen": "arrived_on date, folder string, doc string, byte_offset long, commit_no long",
         "postings": "word string, doc string, tf long",
     }
 
@@ -37,16 +38,22 @@ class LineIndexStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(utc_date("arrived_at").alias("arrived_on"), "folder", "doc", "byte_offset", "text")
         seen = on_days_of(self._log.read_unmerged()["seen"], lines, "arrived_on")
-        fresh = materialize(lines.distinct().join(seen, seen.columns, "left_anti"))
-        self._log.append({"seen": fresh, "postings": build_postings(fresh, self._stopwords)})
+        fresh = materialize(distinct_lines(lines, seen.drop("commit_no")))
+        keys = fresh.withColumn("commit_no", F.lit(self._log.n_commits()))
+        self._log.append({"seen": keys, "postings": build_postings(fresh, self._stopwords)})
 
     def result(self) -> DataFrame:
         return self._log.read()["postings"]
 
     @staticmethod
     def _merge(tables: TableSet) -> TableSet:
-        seen = tables["seen"].sortWithinPartitions("arrived_on")
-        return {"seen": seen, "postings": merge_postings(tables["postings"])}
+        """Only documents whose lines came in several commits, or in unknown ones, have postings to add up."""
+        is_whole = F.every(F.col("commit_no").isNotNull()) & (F.min("commit_no") == F.max("commit_no"))
+        docs = tables["seen"].groupBy("doc").agg((~is_whole).alias("is_spread"))
+        marked = attach(tables["postings"], materialize(docs.where("is_spread")), "doc", "left")
+        is_partial = F.col("is_spread").isNotNull() | F.col("doc").isNull()
+        postings = merge_postings(marked.where(is_partial)).unionByName(marked.where(~is_partial).drop("is_spread"))
+        return {"seen": tables["seen"].sortWithinPartitions("arrived_on"), "postings": postings}
 
 
 class RevisionIndexStream(StreamJob):
