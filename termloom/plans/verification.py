@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.index import flat_postings
+from termloom.functions.numbers import total
+from termloom.operators.index import flat_postings, merge_postings
 from termloom.plans.text_input import TextInput, TextOptions
 from termloom.sources.publishing import publishing
 from termloom.sources.results import read_table, read_word_list, write_table
@@ -23,12 +24,14 @@ SUMMARY = "summary"
 def compare_postings(stored: DataFrame, current: DataFrame) -> DataFrame:
     """``word, doc, stored_tf, corpus_tf, finding`` wherever two sets of postings differ; 0 stands for absent.
 
-    One aggregation of both sides takes the place of an outer join, and also adds up a posting stored twice.
+    Postings that were just counted are compared in the tasks that counted them, so only the stored ones move. A
+    posting stored twice is added up.
     """
-    zero = F.lit(0).cast("long")
-    both = stored.select("word", "doc", "tf", zero).union(current.select("word", "doc", zero, "tf"))
     sides = ("stored_tf", "corpus_tf")
-    counts = both.toDF("word", "doc", *sides).groupBy("word", "doc").agg(*(F.sum(side).alias(side) for side in sides))
+    stored, current = (merge_postings(own).withColumnRenamed("tf", side) for own, side in zip((stored, current), sides))
+    unequal = stored.join(current, ["word", "doc"], "full").where(~F.col("stored_tf").eqNullSafe(F.col("corpus_tf")))
+    # The join pairs no postings with a null name, so those meet here.
+    counts = unequal.groupBy("word", "doc").agg(*(total(side).alias(side) for side in sides))
     missing, extra, miscounted = KINDS
     finding = F.when(F.col("stored_tf") == 0, missing).when(F.col("corpus_tf") == 0, extra).otherwise(miscounted)
     return counts.where(F.col("stored_tf") != F.col("corpus_tf")).withColumn("finding", finding)
