@@ -66,3 +66,10 @@ def test_searches_fetch_their_words_from_the_stored_index_and_read_no_text(spark
     answers = getattr(search, name)(spark, awkward_dir, search_index)
     assert re.search(r"PushedFilters: \[[^\]]*In\(word", physical_plan(answers))
     assert not any("corpus_lines" in path for path in answers.inputFiles())
+
+
+def test_weights_are_stored_in_word_runs_without_a_shuffle(spark, awkward_dir, tmp_path, written_plans):
+    search.approx_ranked_search(spark, awkward_dir, str(tmp_path))
+    (plan,) = (plan for path, plan in written_plans.items() if f"{tmp_path}/weights" in path)
+    assert "Sort [word" in plan
+    assert shuffles(plan) == []

@@ -85,3 +85,14 @@ def test_hot_keys_are_found_without_a_shuffle_of_all_keys(spark, skewed, as_if_l
 def test_a_salted_join_matches_keys_of_different_widths(spark, skewed, as_if_large):
     lookup = table(spark, "key int", [(0,), (3,)])
     assert sorted_rows(attach(skewed, lookup, "key")) == sorted_rows(skewed.join(lookup, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_busiest_part_of_a_large_lookup_is_still_broadcast(spark, skewed, written_plans, how):
+    left = skewed.union(table(spark, "key long, position long, value long", [(None, 0, 0)]))
+    labels = [(0, "again"), (None, "null"), *((key, "x" * 100) for key in range(0, 100, 2))]
+    lookup = table(spark, "key int, label string", labels)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES.key: 1000}):
+        assert sorted_rows(attach(left, lookup, "key", how)) == sorted_rows(left.join(lookup, "key", how))
+    copies = (own for own in map(spark.read.parquet, written_plans) if "position" in own.columns)
+    assert min(own.count() for own in copies) < N_ROWS / 3
