@@ -14,6 +14,10 @@ from termloom.workspace import materialize
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# About this many postings count as heavy for every keyword to be picked.
+_HEAVY_PER_KEYWORD = 4
+_QUANTILES = 100
+
 
 def word_rarity(postings: DataFrame) -> DataFrame:
     """``word, idf`` for the words that some document lacks. The postings are read twice."""
@@ -30,10 +34,30 @@ def tf_idf(postings: DataFrame) -> DataFrame:
 
 def top_keywords(postings: DataFrame, k: int = 10) -> DataFrame:
     """Each document's ``k`` heaviest words, ties by word."""
-    best = top_per_group(tf_idf(postings), ["doc"], [F.round("weight", SCORE_DECIMALS).desc(), "word"], k)
+    contenders = _contenders(tf_idf(postings).select("doc", "word", "tf", "weight"), k)
+    best = top_per_group(contenders, ["doc"], [F.round("weight", SCORE_DECIMALS).desc(), "word"], k)
     return best.select("doc", "place", "word", "tf", "weight")
 
 
+def _contenders(weighted: DataFrame, k: int) -> DataFrame:
+    """All postings that can be among their document's first ``k``: the heavy ones, and others where those are too few.
+
+    A large corpus scatters a document's postings over so many tasks that none of them can drop any by itself.
+    The bar for being heavy is estimated, which decides how many postings are dropped but never which come first.
+    """
+    quantiles = F.percentile_approx("weight", [step / _QUANTILES for step in range(_QUANTILES + 1)], _QUANTILES)
+    n_postings, n_docs, bars = weighted.agg(F.count("*"), F.approx_count_distinct("doc"), quantiles).first()
+    n_heavy = _HEAVY_PER_KEYWORD * k * n_docs
+    if not 0 < n_heavy < n_postings / 2:
+        return weighted
+    bar = bars[(n_postings - n_heavy) * _QUANTILES // n_postings]
+    supplied = weighted.where(F.col("weight") >= bar).groupBy("doc").count().where(F.col("count") >= k)
+    # A weight just below the bar may tie with one above it once both are rounded.
+    is_heavy = F.col("weight") >= bar - 10.0 ** (1 - SCORE_DECIMALS)
+    others = attach(weighted.where(~is_heavy), materialize(supplied.select("doc")), "doc", "left_anti")
+    return weighted.where(is_heavy).unionByName(others)
+
+
 def nearest_documents(keywords: DataFrame, k: int = 5) -> DataFrame:
     """Each document's ``k`` most similar other documents, by the cosine of their keyword weights.
 
