@@ -98,7 +98,7 @@ class RelistableIndex:
     def postings(self) -> DataFrame:
         """``word_id, word, doc, tf, restored``; a word is restored if an earlier list left it out."""
         stored = self._log.read_unmerged()
-        live = attach(stored["postings"], self._latest(stored["dictionary"]), ["word", "since"])
+        live = attach(stored["postings"], self._latest(stored["dictionary"]), ["word", "since"], stored=True)
         return live.select("word_id", "word", "doc", "tf", (F.col("since") > 0).alias("restored"))
 
     def _commit(self, stopwords: DataFrame, added: DataFrame) -> None:
@@ -115,7 +115,8 @@ class RelistableIndex:
 
     def _merge(self, tables: TableSet) -> TableSet:
         latest = {name: self._latest(tables[name]) for name in ("stop_words", "dictionary")}
-        return {**latest, "postings": attach(tables["postings"], latest["dictionary"], ["word", "since"], "left_semi")}
+        live = attach(tables["postings"], latest["dictionary"], ["word", "since"], "left_semi", stored=True)
+        return {**latest, "postings": live}
 
 
 class RevisableCounts:
