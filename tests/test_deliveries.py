@@ -12,9 +12,9 @@ NOON = datetime(2025, 1, 6, 12, tzinfo=timezone.utc)
 
 def test_only_lines_at_repeated_places_leave_their_task(spark, monkeypatch):
     place = {"folder": F.lit("f"), "doc": F.lit("d"), "byte_offset": F.col("id") % 190}
-    lines = spark.range(0, 200, 1, 1).withColumns(place).drop("id")
+    lines = spark.range(-200, 200, 1, 2).where("id >= 0").withColumns(place).drop("id")
     seen = table(spark, "folder string, doc string, byte_offset long", [("f", "d", 0), ("f", "d", 189)])
-    fresh = sorted_rows(deliveries.distinct_lines(lines, seen).select("byte_offset", F.spark_partition_id() > 0))
+    fresh = sorted_rows(deliveries.distinct_lines(lines, seen).select("byte_offset", F.spark_partition_id() != 1))
     assert fresh == [(offset, offset < 10) for offset in range(1, 189)]
     monkeypatch.setattr(deliveries, "_CELLS", 1)
     assert sorted_rows(deliveries.distinct_lines(lines, seen)) == [("f", "d", offset) for offset in range(1, 189)]
